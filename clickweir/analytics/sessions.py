@@ -53,11 +53,11 @@ def session_chains(events: DataFrame) -> DataFrame:
     """
     links = events.where(is_filled("session_id")).select("session_id", "previous_session_id")
     links = checkpointed(links.distinct())
-    known = links.selectExpr("session_id AS previous_session_id")
-    usable = links.where("previous_session_id != session_id").join(known, "previous_session_id", "left_semi")
+    sessions = checkpointed(links.select("session_id").distinct())
+    known = sessions.toDF("previous_session_id")
+    usable = links.where("previous_session_id != session_id").join(known, known.columns, "left_semi")
     parents = checkpointed(
-        links.select("session_id")
-        .unionByName(usable, allowMissingColumns=True)
+        sessions.unionByName(usable, allowMissingColumns=True)
         .groupBy(F.col("session_id").alias("node"))
         .agg(F.min("previous_session_id").alias("parent"))
     )

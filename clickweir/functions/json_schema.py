@@ -79,8 +79,7 @@ def failed_fields_sql(fields: str, schema: dict) -> str:
         fails = f"CASE {cases} ELSE {fails} END"
     failed = f"map_keys(map_filter(members, (name, field) -> {fails}))"
     if required := literals(schema.get("required", [])):
-        missing = f"filter(array({required}), name -> NOT map_contains_key(members, name))"
-        failed = f"concat({missing}, {failed})"
+        failed = f"concat(array_except(array({required}), map_keys(members)), {failed})"
     return let_sql("members", fields, failed)
 
 

@@ -35,27 +35,38 @@ def nulls_last(*names: str) -> Column:
 def plain_decimal(name: str) -> Column:
     """The shortest decimal without exponent that reads back as the double; null if not finite.
 
-    The JVM's own text is right for everyday values. For the rest it uses an exponent and
-    sometimes a digit too many, so those try each precision and then move the point.
+    The JVM's own text is right for everyday values. For the rest it uses an exponent and sometimes a digit
+    too many, so those try each precision in turn.
     """
     value = identifier(name)
-    text = f"cast({value} AS string)"
-    candidates = f"transform(sequence(0, 16), p -> format_string('%.' || p || 'e', abs({value})))"
-    shortest = f"filter({candidates}, c -> cast(c AS double) = abs({value}))[0]"
+    text, size = f"cast({value} AS string)", f"abs({value})"
+    unsigned = f"if({size} BETWEEN 1e16 AND 9.223372036854775e18, {_whole_sql(size)}, {_spelled_sql(size)})"
+    return F.expr(
+        f"""CASE WHEN NOT coalesce({size} < double('inf'), false) THEN NULL
+                 WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
+                 ELSE if({value} < 0, '-', '') || {unsigned} END"""
+    )
+
+
+def _whole_sql(size: str) -> str:
+    """Shorten a large whole number from its exact digits; the JVM's are shortened once already."""
+    exact = f"cast(try_cast({size} AS bigint) AS decimal(20, 0))"
+    candidates = ", ".join(f"cast(bround({exact}, {-zeros}) AS string)" for zeros in range(4, -1, -1))
+    return f"filter(array({candidates}), c -> cast(c AS double) = {size})[0] || '.0'"
+
+
+def _spelled_sql(size: str) -> str:
+    candidates = f"transform(sequence(0, 16), p -> format_string('%.' || p || 'e', {size}))"
+    shortest = f"filter({candidates}, c -> cast(c AS double) = {size})[0]"
     split = let_sql(
         "s",
         f"split({shortest}, 'e')",
         "named_struct('digits', replace(s[0], '.'), 'point', cast(s[1] AS int) + 1)",
     )
-    spelled = let_sql(
+    return let_sql(
         "n",
         split,
         """CASE WHEN n.point <= 0 THEN '0.' || repeat('0', -n.point) || n.digits
                 WHEN n.point >= length(n.digits) THEN rpad(n.digits, n.point, '0') || '.0'
                 ELSE left(n.digits, n.point) || '.' || substr(n.digits, n.point + 1) END""",
     )
-    return F.expr(
-        f"""CASE WHEN NOT coalesce(abs({value}) < double('inf'), false) THEN NULL
-                 WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
-                 ELSE if({value} < 0, '-', '') || {spelled} END"""
-    )

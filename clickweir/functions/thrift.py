@@ -53,7 +53,8 @@ def encode_record(columns: Collection[str]) -> Column:
         if name in columns:
             header = f"X'{wire_type:02X}{field_id:04X}'"
             parts.append(f"coalesce(concat({header}, {_value_sql(name, wire_type)}), X'')")
-    return F.expr(rf"replace(base64(concat({', '.join(parts)}, X'{_STOP:02X}')), '\r\n')")
+    record = F.expr(f"concat({', '.join(parts)}, X'{_STOP:02X}')")
+    return F.regexp_replace(F.base64(record), "\r\n", "")
 
 
 def _value_sql(value: str, wire_type: int) -> str:

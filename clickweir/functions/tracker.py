@@ -23,13 +23,13 @@ class TrackerKey:
 
     def columns_sql(self, params: str) -> dict[str, str]:
         """The key's typed columns, null where the value is absent, empty or ill-formed."""
-        raw = f"{params}['{self.name}']"
+        raw = f"{params}.{self.name}"
         value = f"if({self._is_well_formed_sql(raw)}, {raw}, NULL)"
         return {name: template.format(value) for name, template in self.columns.items()}
 
     def is_invalid_sql(self, params: str) -> str:
         """True if the value is ill-formed, or absent though required."""
-        raw = f"{params}['{self.name}']"
+        raw = f"{params}.{self.name}"
         fails = f"({self._is_well_formed_sql(raw)}) IS NOT TRUE"
         return fails if self.required else f"if({raw} != '', {fails}, false)"
 
@@ -97,17 +97,22 @@ TRACKER_KEYS = (
 )
 TRACKER_COLUMNS = tuple(column for key in TRACKER_KEYS for column in key.columns)
 
+# The keys that hold an event's contexts and its custom event, as JSON text.
+ENTITY_KEYS = ("co", "ue_pr")
+KEY_NAMES = (*(key.name for key in TRACKER_KEYS), *ENTITY_KEYS)
+PARAMS_TYPE = f"struct<{', '.join(f'{name}: string' for name in KEY_NAMES)}>"
+
 
 def tracker_columns_sql(params: str) -> dict[str, str]:
-    """All typed columns of a map of tracker parameters, by name."""
+    """All typed columns of a struct of tracker parameters, by name."""
     return {name: sql for key in TRACKER_KEYS for name, sql in key.columns_sql(params).items()}
 
 
 def invalid_keys_sql(params: str) -> str:
-    """The keys that are ill-formed, or required and absent."""
+    """The keys that are ill-formed, or required and absent, sorted and joined by commas."""
     checks = ", ".join(
         f"if({key.is_invalid_sql(params)}, '{key.name}', NULL)"
-        for key in TRACKER_KEYS
+        for key in sorted(TRACKER_KEYS, key=lambda key: key.name)
         if key.form or key.required
     )
-    return f"array_compact(array({checks}))"
+    return f"concat_ws(',', {checks})"

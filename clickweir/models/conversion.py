@@ -72,7 +72,7 @@ def _openings(events: DataFrame) -> DataFrame:
 def _score(openings: DataFrame, model: DataFrame) -> DataFrame:
     estimate = "0.5D"
     for name, (context, prior_weight) in _CONTEXTS.items():
-        rates = model.withColumnRenamed("seen", f"by_{name}")
+        rates = model.where(F.col("context")[0] == name).withColumnRenamed("seen", f"by_{name}")
         openings = openings.withColumn("context", F.expr(context)).join(rates, "context", "left")
         conversions, sessions = (f"coalesce(by_{name}.{c}, 0)" for c in ("conversions", "sessions"))
         estimate = f"({conversions} + {prior_weight} * {estimate}) / ({sessions} + {prior_weight})"

@@ -15,7 +15,8 @@ _SIGNALS = {
     "rate": ("ln(events / active_hours)", 0.25),
     "resends": (f"resent_events / (events + {_SHARE_PRIOR})", 0.05),
     "errors": (f"bad_events / (events + {_SHARE_PRIOR})", 0.05),
-    "clock": ("log1p(abs(coalesce(clock_offset_seconds, 0)))", 1.5),
+    # Wide enough to let a clock pass that is merely set to the wrong time zone.
+    "clock": ("log1p(abs(coalesce(clock_offset_seconds, 0)))", 3.0),
 }
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_RANGE = 1.349

@@ -29,11 +29,20 @@ def segment_users(
         .groupBy("user_id")
         .agg(*(F.avg(is_in_area.cast("int")).alias(name) for name, is_in_area in shares.items()))
     )
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-    points = users.withColumn("features", array_to_vector(F.array(*shares)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    centres = [(number, *centre.tolist()) for number, centre in enumerate(model.clusterCenters())]
+    centres = _fit_centres(users.select(*shares), segments, seed)
     schema = ", ".join(["segment int", *(f"{name} double" for name in shares)])
-    local_rows(events.sparkSession, centres, schema).coalesce(1).write.parquet(f"{folder}/centres")
-    return model.transform(points).drop("features")
+    numbered = [(number, *centre) for number, centre in enumerate(centres)]
+    local_rows(events.sparkSession, numbered, schema).coalesce(1).write.parquet(f"{folder}/centres")
+    distances = [" + ".join(f"pow(`{name}` - {at}D, 2)" for name, at in zip(shares, c)) for c in centres]
+    ranking = ", ".join(f"struct({far} AS distance, {n} AS segment)" for n, far in enumerate(distances))
+    return users.withColumn("segment", F.expr(f"array_min(array({ranking})).segment"))
+
+
+def _fit_centres(points: DataFrame, count: int, seed: int) -> list[list[float]]:
+    """The centres of k-means; with no more distinct points than centres, the points themselves."""
+    distinct = points.distinct().take(count + 1)
+    if len(distinct) <= count:
+        return sorted(map(list, distinct)) or [[0.0] * len(points.columns)]
+    vectors = points.select(array_to_vector(F.array(points.columns)).alias("features"))
+    model = KMeans(k=count, seed=seed, initSteps=5, maxIter=100, tol=1e-3).fit(vectors)
+    return sorted(centre.tolist() for centre in model.clusterCenters())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.sql_text import let_sql, literal
+from clickweir.functions.sql_text import let_sql, literal, struct_sql
 from clickweir.functions.text import is_filled
 from clickweir.functions.thrift import decode_record, encode_record
+from clickweir.functions.tracker import KEY_NAMES
 from clickweir.functions.urls import query_params_sql
 from clickweir.operators.enrich import check_events, error_sql
 from clickweir.operators.payloads import explode_events, payload_sql
@@ -55,12 +56,10 @@ def web_hits(records: DataFrame) -> DataFrame:
 
 def explode_records(records: DataFrame) -> DataFrame:
     """One row per event of each record: the one in its query string, or else those in its body."""
-    hit = let_sql(
-        "hit",
-        query_params_sql("querystring"),
-        "if(hit IS NULL, NULL, array(map_from_arrays(hit.name, hit.value)))",
-    )
-    return explode_events(records, f"if(querystring != '', {hit}, {payload_sql('body')}.events)")
+    sent = let_sql("hit", query_params_sql("querystring"), "map_from_arrays(hit.name, hit.value)")
+    params = struct_sql({name: f"sent['{name}']" for name in KEY_NAMES})
+    hit = let_sql("sent", sent, f"if(sent IS NULL, NULL, array({params}))")
+    return explode_events(records, f"if(querystring != '', {hit}, {payload_sql('body')}.data)")
 
 
 def check_record_events(events: DataFrame, registry: Registry) -> DataFrame:

@@ -21,7 +21,7 @@ from clickweir.operators.entities import (
     verdict_sql,
     with_entities,
 )
-from clickweir.operators.payloads import explode_events, payload_sql, with_tracker_columns
+from clickweir.operators.payloads import explode_payloads, with_tracker_columns
 from clickweir.operators.projection import with_computed_once
 from clickweir.sources.registry import Registry
 
@@ -39,10 +39,10 @@ def error_sql(code: str, message: str) -> str:
 
 
 def _errors_sql(registry: Registry) -> str:
-    invalid_keys = """concat(invalid_keys, if(contexts IS NULL, array('co'), array()),
-                             if(custom_events IS NULL, array('ue_pr'), array()))"""
-    key_errors = f"""transform({invalid_keys}, key -> named_struct(
-        'code', '{INVALID_FIELD}', 'message', 'missing or ill-formed key ' || key))"""
+    invalid_keys = """concat_ws(',', nullif(invalid_keys, ''), if(contexts IS NULL, 'co', NULL),
+                                if(custom_events IS NULL, 'ue_pr', NULL))"""
+    key_errors = f"""if({invalid_keys} = '', array(), array(named_struct(
+        'code', '{INVALID_FIELD}', 'message', 'missing or ill-formed: ' || {invalid_keys})))"""
     entity_error = let_sql(
         "verdict",
         verdict_sql("entity.schema", "entity.data", registry),
@@ -70,8 +70,7 @@ def with_collector_time(messages: DataFrame) -> DataFrame:
 
 def check_messages(messages: DataFrame, registry: Registry) -> DataFrame:
     """The checked events of log messages; an unreadable message is one bad event."""
-    events = explode_events(with_collector_time(messages), payload_sql("body") + ".events")
-    return check_events(events, registry)
+    return check_events(explode_payloads(with_collector_time(messages)), registry)
 
 
 def is_good() -> Column:

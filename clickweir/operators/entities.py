@@ -40,8 +40,8 @@ def with_entities(events: DataFrame) -> DataFrame:
     Both are arrays, the second of at most one element. An absent key gives an empty array, and an
     ill-formed one null, even if only one of its entities is at fault.
     """
-    contexts = parse_json_sql("params['co']", f"struct<data: array<{_ENTITY_TYPE}>>") + ".data"
-    custom_event = parse_json_sql("params['ue_pr']", f"struct<data: {_ENTITY_TYPE}>") + ".data"
+    contexts = parse_json_sql("params.co", f"struct<data: array<{_ENTITY_TYPE}>>") + ".data"
+    custom_event = parse_json_sql("params.ue_pr", f"struct<data: {_ENTITY_TYPE}>") + ".data"
     return with_computed_once(
         events,
         contexts=F.expr(_well_formed_sql("co", contexts)),
@@ -52,7 +52,7 @@ def with_entities(events: DataFrame) -> DataFrame:
 def _well_formed_sql(key: str, entities: str) -> str:
     is_entity = f"{has_type_sql('e.data', 'object')} AND {matches_sql('e.schema', SCHEMA_URI_FORM)}"
     checked = let_sql("sent", entities, f"if(forall(sent, e -> {is_entity}), sent, NULL)")
-    return f"if(params['{key}'] != '', {checked}, array())"
+    return f"if(params.{key} != '', {checked}, array())"
 
 
 def explode_entities(events: DataFrame) -> DataFrame:

@@ -5,17 +5,19 @@ from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.functions.schema_types import merged_fields, typed_sql
 from clickweir.functions.sql_text import identifier, literal, literals
-from clickweir.functions.tracker import TRACKER_COLUMNS
+from clickweir.functions.tracker import PARAMS_TYPE, TRACKER_COLUMNS
 from clickweir.operators.enrich import Enrichment
-from clickweir.operators.entities import SCHEMA_URI_FORM
+from clickweir.operators.entities import SCHEMA_URI_FORM, with_entities
+from clickweir.operators.payloads import with_tracker_columns
 from clickweir.operators.projection import aliased
 from clickweir.sources.registry import Registry
+from clickweir.sources.storage import no_rows
 
 # The columns with which every flat event starts, in order.
 CANONICAL_COLUMNS = ("collector_tstamp", "etl_tstamp", *TRACKER_COLUMNS)
@@ -82,3 +84,9 @@ def flatten_events(
     return enriched.withColumn("etl_tstamp", stamp).selectExpr(
         *map(identifier, names), *aliased(entity_columns_sql(registry))
     )
+
+
+def flat_event_schema(spark: SparkSession, registry: Registry) -> StructType:
+    """The columns that a layout can choose from."""
+    events = no_rows(spark, f"collector_tstamp timestamp, params {PARAMS_TYPE}")
+    return flatten_events(with_tracker_columns(with_entities(events)), registry).schema

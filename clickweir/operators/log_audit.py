@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.operators.hot_keys import SlicedOrder, Total, with_group_totals
-from clickweir.sources.scratch import materialized
+from clickweir.sources.scratch import checkpointed, materialized
 from clickweir.sources.tables import HUB, PARTITION
 
 FROM_START = -1
@@ -82,7 +82,7 @@ def consumer_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """
     positions = materialized(positions)
     slowest = positions.groupBy(PARTITION).agg(F.min("next_sequence_number").alias("slowest"))
-    waiting = messages.join(slowest, PARTITION).where("sequence_number >= slowest")
+    waiting = messages.join(checkpointed(slowest), PARTITION).where("sequence_number >= slowest")
     marks = positions.dropna(subset=PARTITION).selectExpr(
         *PARTITION, "next_sequence_number AS sequence_number", "true AS is_position"
     )
@@ -104,7 +104,7 @@ def consumer_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     }
     backlogs = (
         _in_sequence()
-        .with_running(materialized(numbers), from_here=backlog)
+        .with_running(checkpointed(numbers), from_here=backlog)
         .where("is_position")
         .selectExpr(*PARTITION, "sequence_number AS next_sequence_number", *backlog)
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.json_values import has_type_sql, parse_json_sql
-from clickweir.functions.sql_text import let_sql, literals
-from clickweir.functions.tracker import invalid_keys_sql, tracker_columns_sql
+from clickweir.functions.json_values import parse_json_sql
+from clickweir.functions.sql_text import let_sql, literal, literals, matches_sql
+from clickweir.functions.tracker import PARAMS_TYPE, invalid_keys_sql, tracker_columns_sql
 from clickweir.operators.projection import aliased, with_computed_once
 
 # The envelope schemas of a readable payload.
@@ -17,32 +17,35 @@ PAYLOAD_SCHEMAS = (
 # The event_index of the single row that stands for an unreadable message.
 WHOLE_MESSAGE = -1
 
+# How Spark describes a variant that is an object with only string values.
+_STRING_OBJECT_FORM = r"OBJECT<(?:(?:\w++|(?:`[^`]*+`)++): STRING(?:, )?)*+>"
 
-def payload_sql(body: str) -> str:
-    """The ``version`` and ``events`` of a readable body; null for any other.
+
+def payload_sql(body: str, event_type: str = PARAMS_TYPE) -> str:
+    """The envelope's ``schema`` and its events as ``data``, or null if the body is unreadable.
 
     Readable means UTF-8 JSON in a known envelope whose data is a non-empty array of objects with
-    only string values.
+    only string values. The variant parser judges that, being strict and keeping types. The values
+    come from ``from_json``, which is cheaper than casting them out of the variant one by one.
     """
-    envelope = parse_json_sql(
-        f"try_validate_utf8(cast({body} AS string))",
-        "struct<schema: string, data: array<map<string, variant>>>",
+    is_readable = let_sql(
+        "envelope",
+        parse_json_sql("text", "struct<schema: string, data: array<variant>>"),
+        f"""envelope.schema IN ({literals(PAYLOAD_SCHEMAS)})
+            AND array_size(envelope.data) > 0
+            AND forall(envelope.data,
+                       event -> {matches_sql("schema_of_variant(event)", _STRING_OBJECT_FORM)})""",
     )
+    envelope_type = literal(f"schema string, data array<{event_type}>")
     return let_sql(
-        "envelope",
-        envelope,
-        f"""if(envelope.schema IN ({literals(PAYLOAD_SCHEMAS)})
-               AND array_size(envelope.data) > 0
-               AND forall(envelope.data,
-                          e -> forall(map_values(e), v -> {has_type_sql("v", "string")})),
-               named_struct('version', substring_index(envelope.schema, '/', -1),
-                            'events', cast(envelope.data AS array<map<string, string>>)),
-               NULL)""",
+        "text",
+        f"try_validate_utf8(cast({body} AS string))",
+        f"if({is_readable}, from_json(text, {envelope_type}), NULL)",
     )
 
 
 def explode_events(records: DataFrame, events_sql: str) -> DataFrame:
-    """One row per map in an array of events, as ``event_index`` and ``params``.
+    """One row per element of an array of events, as ``event_index`` and ``params``.
 
     A record whose array is null stays as one row, with null ``params``.
     """
@@ -51,10 +54,16 @@ def explode_events(records: DataFrame, events_sql: str) -> DataFrame:
 
 
 def explode_payloads(messages: DataFrame) -> DataFrame:
-    """One row per event in each ``body``, with ``payload_version``, ``event_index``, ``params``."""
-    parsed = with_computed_once(messages, payload=F.expr(payload_sql("body")))
-    versioned = parsed.withColumn("payload_version", F.col("payload.version"))
-    return explode_events(versioned, "payload.events").drop("payload")
+    """One row per event in each ``body``; ``params`` has a field for each known key."""
+    return explode_events(messages, payload_sql("body") + ".data")
+
+
+def explode_raw_payloads(messages: DataFrame) -> DataFrame:
+    """One row per event, with ``payload_version`` and all its keys, known or not, as a map."""
+    payload = F.expr(payload_sql("body", "map<string, string>"))
+    parsed = with_computed_once(messages, payload=payload)
+    versioned = parsed.withColumn("payload_version", F.substring_index("payload.schema", "/", -1))
+    return explode_events(versioned, "payload.data").drop("payload")
 
 
 def with_tracker_columns(events: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.sql_text import identifier, literal, struct_sql
-from clickweir.operators.layouts import layout_columns, nested_field_names, parse_layouts
+from clickweir.operators.layouts import nested_field_names, parse_layouts, project_layout, wanted_columns
 from clickweir.plans.concurrency import map_concurrently
 from clickweir.sources.scratch import cached
-from clickweir.sources.storage import local_rows, no_rows
+from clickweir.sources.storage import local_rows, no_rows, stored
 
 logger = logging.getLogger(__name__)
 
@@ -32,19 +32,15 @@ def write_layout_tables(events: DataFrame, configs: DataFrame, folder: str) -> D
         problems.write.json(f"{folder}/invalid_layouts")
     if not layouts:
         return no_rows(spark, _REPORT_SCHEMA)
-    texts = {f"layout_{number}": text for number, text in enumerate(sorted(layouts))}
-    shaped = events.select(
-        [F.struct(layout_columns(events.schema, layouts[text])).alias(n) for n, text in texts.items()]
-    )
-
-    def write(name: str) -> DataFrame:
-        rows = shaped.select(f"{name}.*")
-        rows.write.parquet(f"{folder}/{name}")
-        return _fill_report(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"), texts[name])
-
-    with cached(shaped):
-        shaped.count()
-        return reduce(DataFrame.union, map_concurrently(write, texts))
+    wanted = project_layout(events, wanted_columns(events.schema, layouts.values()))
+
+    def write(numbered: tuple[int, str]) -> DataFrame:
+        number, text = numbered
+        return _fill_report(stored(project_layout(wanted, layouts[text]), f"{folder}/layout_{number}"), text)
+
+    with cached(wanted):
+        wanted.count()
+        return reduce(DataFrame.union, map_concurrently(write, enumerate(sorted(layouts))))
 
 
 def _fill_report(table: DataFrame, layout: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.json_values import as_object_sql
-from clickweir.functions.text import sorted_list
 from clickweir.operators.enrich import (
     MALFORMED_PAYLOAD,
     Enrichment,
@@ -18,7 +17,11 @@ from clickweir.operators.enrich import (
 )
 from clickweir.operators.entities import URI_PARTS, explode_entities, with_uri_parts
 from clickweir.operators.flatten import flatten_events
-from clickweir.operators.payloads import explode_payloads, with_tracker_columns
+from clickweir.operators.payloads import (
+    explode_payloads,
+    explode_raw_payloads,
+    with_tracker_columns,
+)
 from clickweir.operators.quality import reconcile_ingestion, triage_errors
 from clickweir.operators.routing import EventRouter
 from clickweir.plans.ingestion import store_routed
@@ -59,7 +62,7 @@ def valid_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_explode(spark: SparkSession, folder: str) -> DataFrame:
     """One row per tracker event in each message, or one with an error if it is unreadable."""
-    return explode_payloads(messages_to_parse(spark, folder)).selectExpr(
+    return explode_raw_payloads(messages_to_parse(spark, folder)).selectExpr(
         *EVENT_POSITION,
         "payload_version",
         "array_size(map_keys(params)) AS key_count",
@@ -92,7 +95,7 @@ def tracker_field_map(spark: SparkSession, folder: str) -> DataFrame:
         "se_value",
         "screen_width",
         "screen_height",
-        sorted_list("invalid_keys").alias("invalid_keys"),
+        "invalid_keys",
     )
 
 

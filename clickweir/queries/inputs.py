@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.times import LOCAL_ZONE
-from clickweir.operators.bookkeeping import ControlTables
+from clickweir.operators.bookkeeping import ControlTables, LoadSettings
 from clickweir.operators.enrich import check_messages
 from clickweir.sources.registry import Registry, load_registry
 from clickweir.sources.scratch import scratch_folder
@@ -42,6 +42,12 @@ def control_tables(spark: SparkSession, folder: str, now: datetime = AS_OF) -> C
     return ControlTables(*(read_table(spark, folder, name) for name in names), now)
 
 
+def load_settings(spark: SparkSession, folder: str) -> LoadSettings:
+    """The folder's configs, connections and registry."""
+    configs, connections = (read_table(spark, folder, n) for n in ("load_configs", "connection_configs"))
+    return LoadSettings(configs, connections, registry(spark, folder))
+
+
 def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """An empty warehouse whose ledger starts as a copy of the folder's."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

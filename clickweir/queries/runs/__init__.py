@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweir.operators import run_audit
 from clickweir.operators.bookkeeping import CONNECTION_DETAILS, SECRET_NAME, SUCCESS
 from clickweir.plans.loads import BatchLoader
-from clickweir.queries.inputs import AS_OF, control_tables, new_warehouse, registry
+from clickweir.queries.inputs import AS_OF, control_tables, load_settings, new_warehouse
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.scratch import checkpointed, scratch_folder
 from clickweir.sources.tables import read_table
@@ -35,8 +35,7 @@ def _loader(spark: SparkSession, folder: str, now: datetime) -> BatchLoader:
     """A loader that reads a new archive of the message log and fills a new warehouse."""
     archive = MessageArchive(spark, scratch_folder(spark, "archive"))
     archive.append(read_table(spark, folder, "hub_messages"), "log")
-    control = control_tables(spark, folder, now)
-    return BatchLoader(control, registry(spark, folder), archive, new_warehouse(spark, folder))
+    return BatchLoader(load_settings(spark, folder), archive, new_warehouse(spark, folder), now)
 
 
 def config_connections(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +95,7 @@ def runs_update_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_load(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Load the window of every pending config into its target, and return the closed runs."""
-    return _loader(spark, folder, now).load_daily().select(
+    return _loader(spark, folder, now).load_all_daily().select(
         "config_id",
         "run_id",
         "environment_name",

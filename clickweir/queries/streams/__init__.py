@@ -8,7 +8,7 @@ from clickweir.operators.enrich import error_codes, with_visit_columns
 from clickweir.operators.merges import device_values
 from clickweir.operators.routing import EventRouter
 from clickweir.queries.ingestion import EVENT_OVERVIEW
-from clickweir.queries.inputs import AS_OF, control_tables, new_warehouse, registry
+from clickweir.queries.inputs import AS_OF, load_settings, new_warehouse, registry
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.catalog import new_database
 from clickweir.sources.scratch import scratch_folder
@@ -67,17 +67,16 @@ def stream_self_monitoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_job_run(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Run every streaming config into its target, and return how each run was closed."""
-    control = control_tables(spark, folder, now)
+    settings = load_settings(spark, folder)
     warehouse = new_warehouse(spark, folder)
     job = StreamJob(
-        control,
-        registry(spark, folder),
+        settings,
         warehouse,
         new_database(spark, warehouse.root),
         open_log=lambda connections: _log(spark, folder),
         clock=lambda: now,
     )
-    return job.run_all(control.configs.where("run_mode = 'stream'"))
+    return job.run_all(settings.configs.where("run_mode = 'stream'"))
 
 
 def stream_dedup_events(spark: SparkSession, folder: str) -> DataFrame:

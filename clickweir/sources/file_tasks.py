@@ -4,6 +4,7 @@ Spark's own file sources skip empty files and names that start with ``_`` or ``.
 files in memory. Replication must see every file, of any size, so it works through this module.
 """
 
+import hashlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -64,6 +65,11 @@ class Folder:
             return []
         return self.file_system.get_file_info(fs.FileSelector(path))
 
+    def move_unless_present(self, staged: str, destination: str) -> None:
+        """Rename a staged file or folder into place, unless an earlier attempt has filled that place."""
+        if not self.exists(destination):
+            self.file_system.move(self.path(staged), self.writable_path(destination))
+
     def chunks(self, relative: str) -> Iterator[bytes]:
         """A file's bytes as stored, a piece at a time."""
         with self.file_system.open_input_stream(self.path(relative), compression=None) as stream:
@@ -78,7 +84,7 @@ class Folder:
         """
         path = self.writable_path(relative)
         parent, _, name = path.rpartition("/")
-        growing = f"{parent}/.{name}.copying"
+        growing = f"{parent}/.{hashlib.sha256(name.encode()).hexdigest()}.copying"
         with self.file_system.open_output_stream(growing, compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.sql_text import matches_sql
 from clickweir.functions.times import SECOND_FORM, parse_date_sql, parse_time_sql, utc_date
 from clickweir.sources.file_tasks import Folder, dealt_out, map_files
+from clickweir.sources.storage import require_existing
 
 # db/table/yyyy-MM-dd/rest
 _EXTRACT_FORM = r"(?s)[^/]+/[^/]+/[^/]+/.+"
@@ -35,6 +36,7 @@ def list_files_in(folders: DataFrame, root: str, fan_out: int = 1) -> DataFrame:
 
 
 def _list_entries(folders: DataFrame, root: str, fan_out: int) -> DataFrame:
+    require_existing(folders.sparkSession, root)
     entries = folders.selectExpr("file_path", "cast(NULL AS bigint) AS size_bytes")
     for _ in range(fan_out):
         level = map_files(entries, partial(_expand, deep=False), _ENTRY_SCHEMA, root)

@@ -95,4 +95,6 @@ class KeyedTable:
     def _scan(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
         rows = self.spark.read.schema(schema).parquet(*folders)
-        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi")
+        if keys is None:
+            return rows
+        return rows.join(keys.select(self.key).distinct(), self.key, "left_semi")

@@ -34,8 +34,7 @@ class RunLedger:
 
     def read(self) -> DataFrame:
         """Every run with its latest update: that of the greatest time, then request id."""
-        change = F.struct("requested_at", "request_id", "new_status", "records_processed")
-        latest = self._updates.read().groupBy(RUN).agg(F.max(change).alias("change"))
+        latest = _latest(self._updates.read(), RUN)
         changed = {
             "last_known_status": "change.new_status",
             "final_records_processed": "change.records_processed",
@@ -78,9 +77,15 @@ class RunLedger:
 
         A request without a status, or for a run that does not exist, changes nothing.
         """
-        updates = requests.where("new_status IS NOT NULL").drop("environment_name")
+        named = ["config_id", "run_id"]
+        updates = _latest(requests.where("new_status IS NOT NULL"), named).select(*named, "change.*")
         known = self._runs.read().select(RUN).distinct()
-        self._append_updates(updates.join(known, ["config_id", "run_id"]))
+        self._append_updates(updates.join(known, named))
 
     def _append_updates(self, updates: DataFrame) -> None:
         self._updates.append(updates.to(self._updates.schema), f"update-{uuid.uuid4().hex}")
+
+
+def _latest(updates: DataFrame, keys: list[str]) -> DataFrame:
+    change = F.struct("requested_at", "request_id", "new_status", "records_processed")
+    return updates.groupBy(keys).agg(F.max(change).alias("change"))

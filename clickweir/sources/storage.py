@@ -38,16 +38,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def require_existing(spark: SparkSession, path: str) -> None:
+    """Raise FileNotFoundError, so that a mistyped input is not taken for an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create the folder and its parents unless they exist."""
     file_system, hadoop_path = _locate(spark, path)
     file_system.mkdirs(hadoop_path)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total size of the files at or under a path."""
     file_system, hadoop_path = _locate(spark, path)
-    return file_system.getContentSummary(hadoop_path).getLength()
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getFileCount(), summary.getLength()
 
 
 def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.storage import escape_pattern, total_bytes
+from clickweir.sources.storage import escape_pattern, files_and_bytes
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -82,5 +82,6 @@ def stream_table(
 def _spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    is_small = total_bytes(spark, f"{folder}/{name}.parquet") < cores * _ROW_GROUP_BYTES
+    files, size = files_and_bytes(spark, f"{folder}/{name}.parquet")
+    is_small = files < cores and size < cores * _ROW_GROUP_BYTES
     return rows.repartition(cores, rows.columns[0]) if is_small else rows

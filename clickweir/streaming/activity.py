@@ -49,7 +49,11 @@ def start_page_flow(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived, earlier = history.record(batch, batch_id)
-        before = earlier.join(arrived, "session_id", "left_semi")
+        if batch_id == 0:
+            table.replace(_moves(arrived), batch_id)
+            return
+        touched = materialized(arrived.select("session_id").distinct())
+        before = materialized(earlier.join(touched, "session_id", "left_semi"))
         withdrawn = _moves(before).withColumn("moves", -F.col("moves"))
         changes = _moves(before.unionByName(arrived)).unionByName(withdrawn)
         totals = changes.unionByName(table.read()).groupBy(_MOVE).agg(F.sum("moves").alias("moves"))

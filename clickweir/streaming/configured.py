@@ -9,18 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.functions.text import is_filled
-from clickweir.operators.bookkeeping import SECRET_NAME, ControlTables
+from clickweir.operators.bookkeeping import SECRET_NAME, LoadSettings
 from clickweir.operators.layouts import parse_layouts
 from clickweir.operators.routing import EventRouter
 from clickweir.plans.concurrency import map_concurrently
 from clickweir.sources.batch_table import BATCH_COLUMN
 from clickweir.sources.event_store import EventStore
-from clickweir.sources.registry import Registry
-from clickweir.sources.run_ledger import RUN
+from clickweir.sources.run_ledger import LOAD, RUN
 from clickweir.sources.scratch import checkpointed, materialized
 from clickweir.sources.storage import local_rows
 from clickweir.sources.tables import HUB
-from clickweir.sources.warehouse import Warehouse, dead_letter_folder, target_folder, target_name
+from clickweir.sources.warehouse import Warehouse, target_folder, target_name
 from clickweir.streaming.ingest import start_storing
 from clickweir.streaming.status import StreamMonitor
 
@@ -30,19 +29,25 @@ ENVIRONMENTS = ("dev", "UAT", "UAT1", "UAT2", "PRE", "PROD")
 
 BAD_PARAMETER, BAD_CONFIG = "bad_parameter", "bad_config"
 
-# Opens the message log for a config, given its hubs, consumer groups and secret names.
+# Each stream needs a thread and a query plan of its own in the application that runs it.
+MAX_STREAMS = 256
+
+LOG_COORDINATES = [*HUB, "event_consumer_group", *SECRET_NAME]
+# Opens the message log as a stream, given the LOG_COORDINATES of a config's connections.
 OpenLog = Callable[[DataFrame], DataFrame]
 
+_LAUNCH_SCHEMA = "group_id bigint, environment_name string, config_id bigint"
+_OUTCOME_SCHEMA = "config_id bigint, environment_name string, run_id bigint, status string, records bigint"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """Streams the events of configs into their targets, which are registered in ``database``.
 
-    ``clock`` tells the time at which a run ends.
+    ``clock`` tells the time at which a run is opened or closed.
     """
 
-    control: ControlTables
-    registry: Registry
+    settings: LoadSettings
     warehouse: Warehouse
     database: str
     open_log: OpenLog
@@ -51,42 +56,44 @@ class StreamJob:
 
     def run(self, group_id: int, environment: str, config_id: int) -> DataFrame:
         """Run one config until its stream ends."""
-        schema = "group_id bigint, environment_name string, config_id bigint"
-        return self.run_all(local_rows(self.warehouse.spark, [(group_id, environment, config_id)], schema))
+        launch = (group_id, environment, config_id)
+        return self.run_all(local_rows(self.warehouse.spark, [launch], _LAUNCH_SCHEMA))
 
     def run_all(self, launches: DataFrame) -> DataFrame:
-        """Run a stream for each row of ``group_id``, ``environment_name`` and ``config_id``.
+        """Run a stream for each row of ``group_id``, ``environment_name`` and ``config_id``, side by side.
 
-        Returns each config's target and ``outcome`` and, if a run was opened, its ``run_id`` and
-        the ``records`` that it stored, as the ledger has them.
+        Returns each config's target and ``outcome`` and, if a run was opened, its ``run_id`` and the
+        ``records`` that it stored, as the ledger has them.
         """
-        ledger = self.warehouse.ledger
-        launched = launches.select("config_id", "environment_name", F.col("group_id").alias("group"))
-        configs = launched.join(self.control.configs, ["config_id", "environment_name"], "left")
-        configs = checkpointed(self.control.next_runs(configs))
-        connections = self.control.config_connections().join(launches, "config_id", "left_semi")
-        connections = materialized(
-            connections.select("config_id", *HUB, "event_consumer_group", *SECRET_NAME)
-        )
+        warehouse = self.warehouse
+        control = self.settings.control(warehouse.ledger, self.clock())
+        launched = launches.select(*LOAD, F.col("group_id").alias("launched_group"))
+        configs = launched.join(control.configs, LOAD, "left")
+        connections = control.config_connections().join(launched, "config_id", "left_semi")
+        connections = materialized(connections.select("config_id", *LOG_COORDINATES))
         layouts, _ = parse_layouts(configs)
-        judged = checkpointed(_with_refusal(configs, connections, list(layouts)))
-        runs = judged.where("refusal IS NULL")
-        ledger.open_runs(runs, self.control.now)
-
-        monitor = StreamMonitor(
-            self.warehouse.spark, f"{self.warehouse.root}/stream_status", f"{self.database}.stream_status"
-        )
-
-        def stream(run: Row) -> None:
-            own = connections.where(F.col("config_id") == run.config_id)
-            self._stream(run, own, layouts[run.event_struct_layout], monitor)
+        judged = checkpointed(_with_refusal(control.next_runs(configs), connections, list(layouts)))
+        runs = judged.where("refusal IS NULL").withColumns({"table": target_name(), "path": target_folder()})
+        streams = runs.take(MAX_STREAMS + 1)
+        if len(streams) > MAX_STREAMS:
+            raise ValueError(f"one application runs at most {MAX_STREAMS} streams; launch them in parts")
+        warehouse.ledger.open_runs(runs, control.now)
+        status_path, status_name = f"{warehouse.root}/stream_status", f"{self.database}.stream_status"
+        monitor = StreamMonitor(warehouse.spark, status_path, status_name)
+
+        def run_and_close(run: Row) -> None:
+            status, records = "failed", None
+            try:
+                own = connections.where(F.col("config_id") == run.config_id)
+                records = self._stream(run, own, layouts[run.event_struct_layout], monitor)
+                status = "stopped"
+            finally:
+                outcome = (run.config_id, run.environment_name, run.run_id, status, records)
+                outcomes = local_rows(warehouse.spark, [outcome], _OUTCOME_SCHEMA)
+                warehouse.ledger.close_runs(outcomes, self.clock())
 
-        placed = runs.withColumns(
-            {"table": target_name(), "events": target_folder(), "dead_letters": dead_letter_folder()}
-        )
-        streams = list(placed.toLocalIterator())
-        map_concurrently(stream, streams, workers=len(streams))
-        closed = ledger.read().select(*RUN, "last_known_status", "final_records_processed")
+        map_concurrently(run_and_close, streams, workers=len(streams))
+        closed = warehouse.ledger.read().select(*RUN, "last_known_status", "final_records_processed")
         return judged.join(closed, RUN, "left").selectExpr(
             "config_id",
             "target_table_name",
@@ -95,41 +102,30 @@ class StreamJob:
             "final_records_processed AS records",
         )
 
-    def _stream(
-        self, run: Row, connections: DataFrame, layout: StructType, monitor: StreamMonitor
-    ) -> None:
-        """Run one stream to its end and close its run, as failed if it raises."""
-        root = self.warehouse.root
-        status, records = "failed", None
+    def _stream(self, run: Row, connections: DataFrame, layout: StructType, monitor: StreamMonitor) -> int:
+        """Run one stream to its end. Returns the number of events that it added to its target."""
+        folder = self.warehouse.stream_folder(run.config_id)
+        messages = self.open_log(connections).join(connections, HUB, "left_semi")
+        routed = EventRouter(self.settings.registry, layout=layout).route_messages(messages)
+        store = EventStore(routed, f"{self.warehouse.root}/{run.path}", f"{folder}/dead_letters")
+        store.events.register(f"{self.database}.{run.table}")
+        earlier = store.events.batch_names()
+        query = start_storing(routed, store, folder, self.interval).query
         try:
-            messages = self.open_log(connections).join(connections, HUB, "left_semi")
-            routed = EventRouter(self.registry, layout=layout).route_messages(messages)
-            store = EventStore(routed, f"{root}/{run.events}", f"{root}/{run.dead_letters}")
-            store.events.register(f"{self.database}.{run.table}")
-            before = store.events.read_with_batch()
-            folder = f"{root}/streams/config_{run.config_id}"
-            query = start_storing(routed, store, folder, self.interval).query
-            try:
-                monitor.watch(query)
-            finally:
-                query.stop()
-            is_own = F.col(BATCH_COLUMN).startswith(str(query.id))
-            records = store.events.read_with_batch().where(is_own).count() - before.where(is_own).count()
-            status = "stopped"
+            monitor.watch(query)
         finally:
-            outcome = (run.config_id, run.environment_name, run.run_id, status, records)
-            schema = "config_id bigint, environment_name string, run_id bigint, status string, records bigint"
-            self.warehouse.ledger.close_runs(local_rows(self.warehouse.spark, [outcome], schema), self.clock())
+            query.stop()
+        own = str(query.id)
+        resumed_after = max((name for name in earlier if name.startswith(own)), default=own)
+        batch = F.col(BATCH_COLUMN)
+        return store.events.read_with_batch().where(batch.startswith(own) & (batch > resumed_after)).count()
 
 
 def _with_refusal(configs: DataFrame, connections: DataFrame, layouts: list[str]) -> DataFrame:
     """Add ``refusal``, the reason why a launch opens no run, or null."""
     connected = connections.select("config_id", F.lit(True).alias("is_connected")).distinct()
-    is_allowed = (F.col("group") == STREAM_GROUP) & F.col("environment_name").isin(*ENVIRONMENTS)
-    is_complete = (
-        F.col("is_connected")
-        & is_filled("target_table_name")
-        & F.col("event_struct_layout").isin(layouts)
-    )
-    refusal = F.when(is_allowed & is_complete, None).when(is_allowed, BAD_CONFIG).otherwise(BAD_PARAMETER)
+    is_allowed = (F.col("launched_group") == STREAM_GROUP) & F.col("environment_name").isin(*ENVIRONMENTS)
+    has_layout = F.col("event_struct_layout").isin(layouts)
+    can_run = is_allowed & F.col("is_connected") & is_filled("target_table_name") & has_layout
+    refusal = F.when(can_run, None).when(is_allowed, BAD_CONFIG).otherwise(BAD_PARAMETER)
     return configs.join(connected, "config_id", "left").withColumn("refusal", refusal)
