@@ -45,7 +45,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     week = F.trunc(local_date("collector_tstamp"), "week").alias("week")
     user_weeks = events.where(is_filled("user_id")).select("user_id", week).distinct()
     cohort_week = F.min("week").over(Window.partitionBy("user_id"))
-    active = checkpointed(user_weeks.withColumn("cohort_week", cohort_week).groupBy("cohort_week", "week").count())
+    in_cohorts = user_weeks.withColumn("cohort_week", cohort_week)
+    active = checkpointed(in_cohorts.groupBy("cohort_week", "week").count())
     last_week = active.select(F.max("week")).scalar()
     calendar = (
         active.where("week = cohort_week")

@@ -99,8 +99,9 @@ def _steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         inherited = F.min(F.expr(f"if(step = {step - 1}, needs, NULL)")).over(so_far)
         views = views.withColumn("needs", F.least("needs", F.when(F.col("step") == step, inherited)))
     needs = ", ".join(f"min(if(step = {step}, needs, NULL))" for step in numbers)
-    chained = """aggregate(sort_array(collect_list(struct(slice, needs))), 0, (taken, s) ->
-        array_max(transform(s.needs, (needed, place) -> if(needed <= taken, place + 1, 0)) || array(taken)))"""
+    furthest = "array_max(transform(s.needs, (needed, place) -> if(needed <= taken, place + 1, 0)))"
+    summaries = "sort_array(collect_list(struct(slice, needs)))"
+    chained = f"aggregate({summaries}, 0, (taken, s) -> greatest(taken, {furthest}))"
     return (
         views.groupBy("session_id", "slice")
         .agg(F.expr(f"array({needs}) AS needs"))
@@ -148,8 +149,8 @@ def screen_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
     start = events.sparkSession.range(1).selectExpr(f"{shared} AS node", f"{evenly}D AS value")
     values = propagate(start, weights, iterations).selectExpr("node.screen AS screen_name", "value")
     common = values.where("screen_name IS NULL").select("value").scalar()
-    score = F.coalesce("value", F.lit(0.0)) + common
-    return screens.join(values, "screen_name", "left").select("screen_name", "views", score.alias("score"))
+    score = (F.coalesce("value", F.lit(0.0)) + common).alias("score")
+    return screens.join(values, "screen_name", "left").select("screen_name", "views", score)
 
 
 def goal_odds(events: DataFrame, goal: str = PAYMENT_DONE, max_moves: int = 20) -> DataFrame:

@@ -61,7 +61,7 @@ def session_chains(events: DataFrame) -> DataFrame:
         .groupBy(F.col("session_id").alias("node"))
         .agg(F.min("previous_session_id").alias("parent"))
     )
-    chains = with_group_totals(find_roots(parents), ["root"], ["node"], size=Total.sum(F.lit(1)))
+    chains = with_group_totals(find_roots(parents), ["root"], ["node"], size=Total.count())
     return parents.join(chains, "node", "left").selectExpr(
         "node AS session_id",
         "parent AS parent_session_id",

@@ -6,13 +6,13 @@ import inspect
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir import queries
-from clickweir.functions.times import LOCAL_ZONE, local_midnight
+from clickweir.functions.times import DAY, LOCAL_ZONE, local_date, local_midnight
 from clickweir.operators.routing import EventRouter
 from clickweir.plans import replication
 from clickweir.plans.compaction import compact_by_day
@@ -86,8 +86,13 @@ def replay(spark: SparkSession, args: Namespace) -> int:
 def reprocess(spark: SparkSession, args: Namespace) -> int:
     """Rebuild an event table from the archive files that the broker captured."""
     files = with_path_parts(list_files(spark, args.source)).where("layout = 'archive'")
+    if args.day:
+        files = files.where(F.col("folder_date").between(args.day - DAY, args.day))
     checked = checkpointed(check_containers(files, args.source))
-    rebuild_days(read_captured(checked, args.source), EventRouter(registry(spark, args.tables)), args.output)
+    messages = read_captured(checked, args.source)
+    if args.day:
+        messages = messages.where(local_date("enqueued_time") == args.day)
+    rebuild_days(messages, EventRouter(registry(spark, args.tables)), args.output)
     return _report(checked.groupBy("problem").count(), "problem IS NOT NULL")
 
 
@@ -184,6 +189,7 @@ def _options() -> dict[str, dict]:
         "end": {"help": "local date or time, exclusive", "default": ""},
         "target": {"help": "table to load instead of the config's", "default": ""},
         "now": {"help": "the current time, ISO 8601", "type": _time, "default": datetime.now(UTC)},
+        "day": {"help": "the only local day to replace", "type": date.fromisoformat, "default": None},
         "manifests": {"help": "manifest file, or a folder of them"},
         "kind": {"help": "what the manifests list", "choices": ["table", "archive"]},
         "file-megabytes": {"help": "file size to aim for", "type": int, "default": 256},
@@ -203,7 +209,7 @@ _COMMANDS = {
     daily_load: "tables archive warehouse group environment now",
     backfill: "tables archive warehouse environment namespace hub start end target now",
     replay: "tables folder output",
-    reprocess: "tables source output",
+    reprocess: "tables source output day",
     compact: "source output name file-megabytes",
     replicate: "manifests kind source replica output now",
     verify: "source replica output",

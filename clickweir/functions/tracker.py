@@ -97,10 +97,8 @@ TRACKER_KEYS = (
 )
 TRACKER_COLUMNS = tuple(column for key in TRACKER_KEYS for column in key.columns)
 
-# The keys that hold an event's contexts and its custom event, as JSON text.
-ENTITY_KEYS = ("co", "ue_pr")
-KEY_NAMES = (*(key.name for key in TRACKER_KEYS), *ENTITY_KEYS)
-PARAMS_TYPE = f"struct<{', '.join(f'{name}: string' for name in KEY_NAMES)}>"
+# An event as sent. `co` and `ue_pr` hold its contexts and its custom event, as JSON text.
+PARAMS_TYPE = f"struct<{', '.join(f'{key.name}: string' for key in TRACKER_KEYS)}, co: string, ue_pr: string>"
 
 
 def tracker_columns_sql(params: str) -> dict[str, str]:

@@ -14,17 +14,22 @@ def query_params_sql(querystring: str) -> str:
 
     Null if any escape is broken or decodes to invalid UTF-8.
     """
-    pieces = f"transform(array_remove(split({querystring}, '&'), ''), p -> split(p, '=', 2))"
-    params = let_sql(
+    pair = let_sql(
+        "halves",
+        "split(piece, '=', 2)",
+        """named_struct('name', try_url_decode(halves[0]),
+                        'value', try_url_decode(coalesce(get(halves, 1), '')), 'occurrences', 1)""",
+    )
+    last_first = f"transform(reverse(array_remove(split({querystring}, '&'), '')), piece -> {pair})"
+    merged = let_sql(
         "names",
-        "transform(pieces, piece -> try_url_decode(piece[0]))",
-        """transform(array_distinct(names), name -> named_struct(
-               'name', name,
-               'value', try_url_decode(
-                   coalesce(get(pieces[array_position(names, name) - 1], 1), '')),
-               'occurrences', size(names) - size(array_remove(names, name))))""",
+        "pairs.name",
+        """if(size(array_distinct(names)) = size(names), pairs,
+              transform(array_distinct(names), name -> named_struct(
+                  'name', name, 'value', pairs[array_position(names, name) - 1].value,
+                  'occurrences', size(names) - size(array_remove(names, name)))))""",
     )
-    decoded = let_sql("pieces", f"reverse({pieces})", params)
+    decoded = let_sql("pairs", last_first, merged)
     return f"if({_is_decodable_sql(querystring)}, {decoded}, NULL)"
 
 

@@ -40,7 +40,7 @@ def _moves(events: DataFrame, cutoff: datetime) -> DataFrame:
     arrived = with_group_totals(rows, ["session_id"], ["event_id"], arrival=Total.min("seen"))
     views = checkpointed(arrived.dropna().select(*VIEW, (F.col("arrival") < cutoff).alias("is_training")))
     order = view_order()
-    numbered = order.with_running(views, {"number": Total.sum(F.lit(1))})
+    numbered = order.with_running(views, {"number": Total.count()})
     return (
         order.with_neighbours(numbered, "screen_name", previous=-1, actual_next=1)
         .where("actual_next IS NOT NULL")
@@ -64,7 +64,7 @@ def _fit(moves: DataFrame) -> DataFrame:
         return F.sum("count").over(Window.partitionBy(*keys))
 
     by_screen = counts.groupBy("screen_name", "next").agg(F.sum("count").alias("count"))
-    by_screen = by_screen.select("screen_name", "next", (F.col("count") / total("screen_name")).alias("chance"))
+    by_screen = by_screen.withColumn("chance", F.col("count") / total("screen_name")).drop("count")
     favourite = _best(by_screen, "screen_name")
     # Only a successor seen in the context, or the screen's favourite, can come out on top.
     unseen = counts.join(favourite, "screen_name").selectExpr("previous", "screen_name", "best.next", "0L")

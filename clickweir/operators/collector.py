@@ -1,12 +1,14 @@
 """Collector records: HTTP hits as the collector saw them, and log messages wrapped as such."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.sql_text import let_sql, literal, struct_sql
+from clickweir.functions.sql_text import let_sql, literal
 from clickweir.functions.text import is_filled
 from clickweir.functions.thrift import decode_record, encode_record
-from clickweir.functions.tracker import KEY_NAMES
+from clickweir.functions.tracker import PARAMS_TYPE
 from clickweir.functions.urls import query_params_sql
 from clickweir.operators.enrich import check_events, error_sql
 from clickweir.operators.payloads import explode_events, payload_sql
@@ -56,19 +58,13 @@ def web_hits(records: DataFrame) -> DataFrame:
 
 def explode_records(records: DataFrame) -> DataFrame:
     """One row per event of each record: the one in its query string, or else those in its body."""
-    sent = let_sql("hit", query_params_sql("querystring"), "map_from_arrays(hit.name, hit.value)")
-    params = struct_sql({name: f"sent['{name}']" for name in KEY_NAMES})
-    hit = let_sql("sent", sent, f"if(sent IS NULL, NULL, array({params}))")
+    as_json = "'[' || to_json(map_from_arrays(hit.name, hit.value)) || ']'"
+    hit = let_sql("hit", query_params_sql("querystring"), f"from_json({as_json}, 'array<{PARAMS_TYPE}>')")
     return explode_events(records, f"if(querystring != '', {hit}, {payload_sql('body')}.data)")
 
 
-def check_record_events(events: DataFrame, registry: Registry) -> DataFrame:
+def check_record_events(events: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
     """Check rows of ``explode_records``; a corrupt line is one bad event with a code of its own."""
     corrupt = error_sql(CORRUPT_RECORD, "the line holds no whole collector record")
     errors = F.expr(f"if(is_corrupt, {corrupt}, errors)")
-    return check_events(events, registry).withColumn("errors", errors)
-
-
-def check_lines(lines: DataFrame, registry: Registry) -> DataFrame:
-    """The checked events of encoded collector lines."""
-    return check_record_events(explode_records(decode_lines(lines)), registry)
+    return check_events(events, registry, etl_time).withColumn("errors", errors)

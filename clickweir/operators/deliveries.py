@@ -1,10 +1,11 @@
-"""Whether daily extracts arrive."""
+"""Whether daily extracts arrive, and what they bring."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweir.operators.merges import RECORD
 from clickweir.sources.extracts import extract_files
 
 
@@ -31,3 +32,25 @@ def missing_days(files: DataFrame, last_due: date) -> DataFrame:
             "is_open": F.col("last_missing") == last_due,
         }
     )
+
+
+def record_changes(records: DataFrame) -> DataFrame:
+    """What each day's extracts of a table bring: new, changed, unchanged and outdated records.
+
+    A record's latest version of the day is compared with its latest version of all earlier days. Records
+    are reduced to one row per day first, so a record's history is no longer than the calendar.
+    """
+    version = F.struct("updated_at", "amount", "status", "note", "account_ref")
+    daily = records.where("is_sound").groupBy(*RECORD, "extract_date").agg(F.max(version).alias("version"))
+    history = Window.partitionBy(RECORD).orderBy("extract_date")
+    earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily.withColumn("known", F.max("version").over(earlier_days))
+        .groupBy("table_name", "extract_date")
+        .agg(
+            F.expr("count_if(known IS NULL) AS new_records"),
+            F.expr("count_if(version > known) AS changed_records"),
+            F.expr("count_if(version = known) AS unchanged_records"),
+            F.expr("count_if(version < known) AS outdated_records"),
+        )
+    )

@@ -6,6 +6,7 @@ DataFrames are treated alike. A *checked event* has its typed tracker columns, i
 """
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from clickweir.operators.entities import (
     verdict_sql,
     with_entities,
 )
-from clickweir.operators.payloads import explode_payloads, with_tracker_columns
+from clickweir.operators.payloads import explode_payloads, with_invalid_keys, with_tracker_columns
 from clickweir.operators.projection import with_computed_once
 from clickweir.sources.registry import Registry
 
@@ -56,11 +57,16 @@ def _errors_sql(registry: Registry) -> str:
     return f"if(params IS NULL, {unreadable}, concat({key_errors}, {entity_errors}))"
 
 
-def check_events(events: DataFrame, registry: Registry) -> DataFrame:
-    """Turn rows with ``params`` into checked events. Every check runs, whatever the others find."""
-    typed = with_tracker_columns(with_entities(events))
-    checked = with_computed_once(typed, errors=F.expr(_errors_sql(registry)))
-    return checked.drop("params", "invalid_keys")
+def check_events(events: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
+    """Turn rows with ``params`` into checked events. Every check runs, whatever the others find.
+
+    ``etl_tstamp`` is ``etl_time``, by default the time of the batch. It is added beside the errors so that
+    it is no literal in the wide projections that follow, whose code would be compiled anew for each batch.
+    """
+    stamp = F.current_timestamp() if etl_time is None else F.lit(etl_time)
+    parsed = with_entities(with_invalid_keys(events))
+    checked = with_computed_once(parsed, errors=F.expr(_errors_sql(registry)), etl_tstamp=stamp)
+    return with_tracker_columns(checked).drop("params", "invalid_keys")
 
 
 def with_collector_time(messages: DataFrame) -> DataFrame:
@@ -68,9 +74,9 @@ def with_collector_time(messages: DataFrame) -> DataFrame:
     return messages.withColumn("collector_tstamp", whole_seconds("enqueued_time"))
 
 
-def check_messages(messages: DataFrame, registry: Registry) -> DataFrame:
+def check_messages(messages: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
     """The checked events of log messages; an unreadable message is one bad event."""
-    return check_events(explode_payloads(with_collector_time(messages)), registry)
+    return check_events(explode_payloads(with_collector_time(messages)), registry, etl_time)
 
 
 def is_good() -> Column:

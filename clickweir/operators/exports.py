@@ -43,7 +43,8 @@ _JSON_OPTIONS = {
 }
 # Java looks behind by whole code points only if the pattern holds one beyond the basic plane.
 _WORD_CHARACTER = "[\\p{L}\\p{Nd}_\N{MATHEMATICAL BOLD CAPITAL A}]"
-_NULL_WORD = f"(?<!{_WORD_CHARACTER})null(?!{_WORD_CHARACTER})"
+# The word comes first so that the search can skip ahead to it.
+_NULL_WORD = f"null(?<!{_WORD_CHARACTER}null)(?!{_WORD_CHARACTER})"
 
 
 def to_tsv(events: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -3,10 +3,8 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickweir.functions.schema_types import merged_fields, typed_sql
@@ -63,16 +61,12 @@ def _structs_sql(entities: str, versions: Registry) -> str:
 
 
 def flatten_events(
-    checked: DataFrame,
-    registry: Registry,
-    keep: Sequence[str] = (),
-    enrichments: Sequence[Enrichment] = (),
-    etl_time: datetime | None = None,
+    checked: DataFrame, registry: Registry, keep: Sequence[str] = (), enrichments: Sequence[Enrichment] = ()
 ) -> DataFrame:
     """Turn checked events into flat events.
 
-    The columns are those named in ``keep``, the canonical ones, whatever the enrichments add,
-    and the entity columns. ``etl_tstamp`` is ``etl_time``, by default the time of the batch.
+    The columns are those named in ``keep``, the canonical ones, whatever the enrichments add, and the
+    entity columns.
     """
     enriched = checked
     for enrichment in enrichments:
@@ -80,13 +74,10 @@ def flatten_events(
     known = {*checked.columns, *CANONICAL_COLUMNS}
     added = [name for name in enriched.columns if name not in known]
     names = [name for name in (*keep, *CANONICAL_COLUMNS, *added) if name != PII_COLUMN]
-    stamp = F.current_timestamp() if etl_time is None else F.lit(etl_time)
-    return enriched.withColumn("etl_tstamp", stamp).selectExpr(
-        *map(identifier, names), *aliased(entity_columns_sql(registry))
-    )
+    return enriched.selectExpr(*map(identifier, names), *aliased(entity_columns_sql(registry)))
 
 
 def flat_event_schema(spark: SparkSession, registry: Registry) -> StructType:
     """The columns that a layout can choose from."""
-    events = no_rows(spark, f"collector_tstamp timestamp, params {PARAMS_TYPE}")
+    events = no_rows(spark, f"collector_tstamp timestamp, etl_tstamp timestamp, params {PARAMS_TYPE}")
     return flatten_events(with_tracker_columns(with_entities(events)), registry).schema

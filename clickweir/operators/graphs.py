@@ -8,6 +8,8 @@ from clickweir.sources.scratch import checkpointed, materialized
 
 _HOPS_PER_PASS = 4
 _STEPS_PER_CHECKPOINT = 5
+# A matrix with no more entries than this is sent to every task; a larger one is joined by shuffling.
+_BROADCAST_WEIGHTS = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -81,6 +83,8 @@ def propagate(values: DataFrame, weights: DataFrame, steps: int) -> DataFrame:
     A node that receives nothing has no row in the result.
     """
     weights = materialized(weights)
+    if weights.count() <= _BROADCAST_WEIGHTS:
+        weights = F.broadcast(weights)
     for step in range(1, steps + 1):
         values = (
             weights.join(values, "node")

@@ -27,6 +27,11 @@ class Total:
         """The sum of a value; null if it is always null."""
         return cls(value, F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
+    @classmethod
+    def count(cls) -> "Total":
+        """The number of rows."""
+        return cls.sum(F.lit(1))
+
     @classmethod
     def min(cls, value: Column | str) -> "Total":
         """The least non-null value."""

@@ -67,6 +67,10 @@ def explode_raw_payloads(messages: DataFrame) -> DataFrame:
 
 
 def with_tracker_columns(events: DataFrame) -> DataFrame:
-    """Add the typed columns of ``params``, and ``invalid_keys``, the keys that fail."""
-    columns = {**tracker_columns_sql("params"), "invalid_keys": invalid_keys_sql("params")}
-    return events.selectExpr("*", *aliased(columns))
+    """Add the typed columns of ``params``."""
+    return events.selectExpr("*", *aliased(tracker_columns_sql("params")))
+
+
+def with_invalid_keys(events: DataFrame) -> DataFrame:
+    """Add ``invalid_keys``, the keys in ``params`` that are ill-formed, or required and absent."""
+    return events.withColumn("invalid_keys", F.expr(invalid_keys_sql("params")))

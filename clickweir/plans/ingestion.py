@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from clickweir.functions.times import local_date
-from clickweir.operators.collector import check_record_events, decode_lines, explode_records
+from clickweir.operators.collector import decode_lines, explode_records
 from clickweir.operators.payloads import WHOLE_MESSAGE
 from clickweir.operators.routing import LETTER_FACTS, EventRouter, split_routed
 from clickweir.sources.batch_table import BatchTable
@@ -38,7 +38,7 @@ def replay_dead_letters(
     own_events = explode_records(decode_lines(letters)).where(
         f"event_index = own OR {WHOLE_MESSAGE} IN (own, event_index)"
     )
-    routed = router.route(check_record_events(own_events, router.registry), origin)
+    routed = router.route_record_events(own_events, origin)
     store = EventStore(routed, events_path, remaining_path)
     batch = f"replay-{uuid.uuid4().hex}"
     with cached(routed):

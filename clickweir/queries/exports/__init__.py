@@ -27,7 +27,7 @@ def events_to_json(spark: SparkSession, folder: str) -> DataFrame:
 def events_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Load legacy event lines into a typed table, set aside those that fail, and list both."""
     output = scratch_folder(spark, "tsv-import")
-    with cached(from_tsv(read_table(spark, folder, "event_lines"))) as parsed:
+    with cached(from_tsv(read_table(spark, folder, "event_lines", spread=True))) as parsed:
         valid = stored(parsed.where("errors = ''").drop("line", "errors"), f"{output}/events")
         failed = parsed.where("errors != ''").select("line_id", "line", "errors")
         rejected = stored(failed, f"{output}/rejected")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import DAY, local_midnight
-from clickweir.operators.deliveries import missing_days
+from clickweir.operators.deliveries import missing_days, record_changes
 from clickweir.operators.enrich import with_visit_columns
 from clickweir.operators.routing import EventRouter
 from clickweir.plans.increments import merge_extracts, split_at
@@ -179,6 +179,12 @@ def extract_missing_days(spark: SparkSession, folder: str, now: datetime = AS_OF
     return missing_days(_source_listing(spark, folder), local_midnight(now).date() - DAY)
 
 
+def extract_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table and day, how many extracted records are new, changed, unchanged or outdated."""
+    source = _container(spark, folder)
+    return record_changes(read_extracts(with_path_parts(source.files), source.root))
+
+
 def archive_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The messages in the slices of the raw archive that manifests list."""
     source = _container(spark, folder)

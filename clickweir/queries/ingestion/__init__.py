@@ -20,6 +20,7 @@ from clickweir.operators.flatten import flatten_events
 from clickweir.operators.payloads import (
     explode_payloads,
     explode_raw_payloads,
+    with_invalid_keys,
     with_tracker_columns,
 )
 from clickweir.operators.quality import reconcile_ingestion, triage_errors
@@ -75,7 +76,7 @@ def payload_explode(spark: SparkSession, folder: str) -> DataFrame:
 def tracker_field_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each event's short keys as typed columns, and the keys that fail."""
     events = explode_payloads(with_collector_time(messages_to_parse(spark, folder)))
-    return with_tracker_columns(events.where("params IS NOT NULL")).select(
+    return with_tracker_columns(with_invalid_keys(events.where("params IS NOT NULL"))).select(
         *EVENT_POSITION,
         "event",
         "event_id",

@@ -1,6 +1,7 @@
 """The state of the message log, and of the streams that read it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweir.models.capacity import fit_batch_costs
 from clickweir.operators import log_audit, progress
@@ -48,6 +49,11 @@ def approx_heavy_publishers(spark: SparkSession, folder: str) -> DataFrame:
     return log_audit.heavy_publishers(_messages(spark, folder))
 
 
+def progress_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """The range of each log partition that each usable progress report says its batch has read."""
+    return _reports(spark, folder).select("report_id", "stream_id", "trigger_time", F.inline("offsets"))
+
+
 def stream_health_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Each stream's hourly throughput, batch times, restarts and unsampled batches."""
     return progress.hourly_health(_batches(spark, folder))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweir.operators import run_audit
+from clickweir.operators import config_audit, run_audit
 from clickweir.operators.bookkeeping import CONNECTION_DETAILS, SECRET_NAME, SUCCESS
 from clickweir.plans.loads import BatchLoader
 from clickweir.queries.inputs import AS_OF, control_tables, load_settings, new_warehouse
@@ -73,6 +73,13 @@ def run_descriptors(spark: SparkSession, folder: str, now: datetime = AS_OF) ->
     return control_tables(spark, folder, now).describe_runs(_requests(spark, folder, "regular"))
 
 
+def adhoc_config_lookup(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Preview the config, run id, window and target of each ad hoc request, without opening a run."""
+    return control_tables(spark, folder, now).plan_adhoc_runs(_requests(spark, folder, "adhoc")).select(
+        "request_id", "return_code", "config_id", "run_id", "window_start", "window_end", "target_table_name"
+    )
+
+
 def runs_open(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Open a run for each ad hoc request in a copy of the ledger, and return the new rows.
 
@@ -121,6 +128,16 @@ def adhoc_backfill(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
     )
 
 
+def config_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Configs with a misspelled flag, a missing or ambiguous connection, or no usable target."""
+    return config_audit.config_problems(control_tables(spark, folder))
+
+
+def hub_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which hubs have messages that no active config loads, and which are loaded but silent."""
+    return config_audit.hub_coverage(control_tables(spark, folder), read_table(spark, folder, "hub_messages"))
+
+
 def interrupted_runs(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Runs that a failure left open, and whether a later run has made them good."""
     return run_audit.interrupted_runs(read_table(spark, folder, "run_ledger"), now)

@@ -10,8 +10,9 @@ WITH RECURSIVE cases AS (
     UNION ALL
     SELECT schema_uri, data, coalesce(top_field, name), child, CASE
         WHEN json_type(node) = 'ARRAY' THEN json_extract(rules, '$.items')
-        ELSE coalesce(json_extract(rules, '$.properties.*')[list_position(json_keys(rules, '$.properties'), name)],
-                      json_extract(rules, '$.additionalProperties')) END
+        ELSE coalesce(
+            json_extract(rules, '$.properties.*')[list_position(json_keys(rules, '$.properties'), name)],
+            json_extract(rules, '$.additionalProperties')) END
     FROM (SELECT *, unnest(json_keys(node)) AS name,
                  unnest(json_extract(node, '$.*') || json_extract(node, '$[*]')) AS child
           FROM nodes WHERE json_type(rules) = 'OBJECT')

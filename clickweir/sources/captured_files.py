@@ -1,8 +1,9 @@
 """Archives that the message broker captured itself, at ``namespace/hub/partition/<time>.avro``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from io import SEEK_CUR, BufferedReader
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,23 +45,36 @@ def read_captured(checked: DataFrame, root: str, files_per_scan: int = 100_000)
         return _scan(spark, root, paths)
     table = BatchTable(spark, scratch_folder(spark, "captured"), _scan(spark, root, []).schema)
     remaining = (row.file_path for row in readable.toLocalIterator())
-    for number, paths in enumerate(iter(lambda: list(islice(remaining, files_per_scan)), [])):
+    for number, paths in enumerate(batched(remaining, files_per_scan)):
         table.append(_scan(spark, root, paths), f"scan-{number}")
     return table.read()
 
 
-def _scan(spark: SparkSession, root: str, paths: list[str]) -> DataFrame:
+def _scan(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     if paths:
         patterns = [escape_pattern(f"{root}/{path}") for path in paths]
         # The source reports a URI, in which a plus sign stands for itself.
         relative = "url_decode(replace(substring_index(_metadata.file_path, '/', -9), '+', '%2B'))"
-        stored = spark.read.load(patterns, AVRO_FORMAT, _RECORD_SCHEMA)
+        with _listing_in_one_wave(spark):
+            stored = spark.read.load(patterns, AVRO_FORMAT, _RECORD_SCHEMA)
         stored = stored.withColumn("file_path", F.expr(relative))
     else:
         stored = no_rows(spark, f"{_RECORD_SCHEMA}, file_path string")
     return with_path_parts(stored).select(*PARTITION, "folder_date", *_RECORD_COLUMNS)
 
 
+@contextmanager
+def _listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
+    """Look up listed paths with a task per core, where Spark would start a task per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _check_container(file: dict, root: Folder) -> Iterator[dict]:
     with BufferedReader(root.file_system.open_input_file(root.path(file["file_path"]))) as stream:
         try:

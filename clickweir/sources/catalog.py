@@ -25,7 +25,7 @@ def new_database(spark: SparkSession, folder: str) -> str:
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str
 ) -> None:
-    """Declare a partitioned Parquet folder as a table. Doing so again is harmless.
+    """Declare a partitioned Parquet folder as a table. Doing so again only adds new columns.
 
     Raises ValueError if the name is taken by a table at another location.
     """
@@ -42,3 +42,6 @@ def register_table(
     location = [row.data_type for row in details if row.col_name == "Location"][-1]
     if urlsplit(unquote(location)) != urlsplit(unquote(path)):
         raise ValueError(f"table {name} is registered at {location}, not {path}")
+    known = spark.table(table).columns
+    if added := StructType([field for field in schema if field.name not in known]):
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")

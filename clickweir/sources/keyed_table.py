@@ -3,11 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.sources.scratch import cached
 from clickweir.sources.storage import child_names, no_rows, write_once
 
 _VERSION, _DELETED = "_version", "_deleted"
@@ -49,19 +48,13 @@ class KeyedTable:
         marks = {_VERSION: F.lit(version).cast("bigint"), _DELETED: F.lit(False)}
         return self._store(rows.select(self.schema.names).withColumns(marks), version, "snapshot")
 
-    def merge(
-        self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert rows together with the stored rows of their keys.
 
-        ``combine`` reduces rows of the table's schema to one per key, in any grouping or order.
+        ``combine`` reduces rows of the table's schema to one per key, in any grouping or order. The rows
+        are read a second time for their keys, so cache them if they are costly.
         """
-        changes = combine(rows)
-        if not self._live_folders():
-            self.upsert(changes, version)
-            return
-        with cached(changes):
-            self.upsert(combine(changes.unionByName(self.read(keys=changes))), version)
+        self.upsert(combine(rows.unionByName(self.read(keys=rows))), version)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
@@ -71,8 +64,10 @@ class KeyedTable:
         rows = self._scan(folders[:1], keys)
         if folders[1:]:
             changes = self._scan(folders[1:], keys)
-            newest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), _VERSION).alias("row"))
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest.select("row.*"))
+            # A key has at most one row in each of these few folders.
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
         return rows.where(~F.col(_DELETED)).select(self.schema.names)
 
     def register(self, name: str) -> None:

@@ -11,10 +11,14 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_TASK_BYTES = 64 * 2**20
+_TINY_FILE_BYTES = 2**20
+_MANY_FILES = 8
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -50,11 +54,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number and total size of the files at or under a path."""
-    file_system, hadoop_path = _locate(spark, path)
+def spread_if_small(rows: DataFrame, path: str, *by: Column | str) -> DataFrame:
+    """Deal the rows read from a path out to all cores, if its scan would leave most of them idle.
+
+    That is so with little data in a handful of files, or in a mass of tiny ones, which Spark packs into
+    tasks by number rather than by size. Any other input is returned as it is, without a shuffle.
+    """
+    file_system, hadoop_path = _locate(rows.sparkSession, path)
     summary = file_system.getContentSummary(hadoop_path)
-    return summary.getFileCount(), summary.getLength()
+    files, size = summary.getFileCount(), summary.getLength()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_uneven = files < cores or (files > _MANY_FILES * cores and size < files * _TINY_FILE_BYTES)
+    return rows.repartition(cores, *by) if is_uneven and size < cores * _TASK_BYTES else rows
 
 
 def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:

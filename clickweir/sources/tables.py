@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.storage import escape_pattern, files_and_bytes
+from clickweir.sources.storage import escape_pattern, spread_if_small
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -50,9 +50,6 @@ SCHEMAS = {
     "copy_manifests": "manifest_id bigint, kind string, content string",
 }
 
-# A scan starts at most one task per row group, so less input than this per core leaves cores idle.
-_ROW_GROUP_BYTES = 64 * 2**20
-
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table.
@@ -60,8 +57,9 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     Ask for ``spread`` before heavy per-row work such as parsing. It deals the rows out to all
     cores if the table is too small to occupy them, and adds no shuffle to a larger table.
     """
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return _spread_if_small(table, folder, name) if spread else table
+    path = f"{folder}/{name}.parquet"
+    table = spark.read.schema(SCHEMAS[name]).parquet(escape_pattern(path))
+    return spread_if_small(table, path, table.columns[0]) if spread else table
 
 
 def stream_table(
@@ -76,12 +74,4 @@ def stream_table(
     pattern = f"{escape_pattern(folder)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(pattern)
-    return _spread_if_small(stream, folder, name) if spread else stream
-
-
-def _spread_if_small(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files, size = files_and_bytes(spark, f"{folder}/{name}.parquet")
-    is_small = files < cores and size < cores * _ROW_GROUP_BYTES
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+    return spread_if_small(stream, f"{folder}/{name}.parquet", stream.columns[0]) if spread else stream

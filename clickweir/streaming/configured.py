@@ -81,18 +81,15 @@ class StreamJob:
         status_path, status_name = f"{warehouse.root}/stream_status", f"{self.database}.stream_status"
         monitor = StreamMonitor(warehouse.spark, status_path, status_name)
 
-        def run_and_close(run: Row) -> None:
+        def run_stream(run: Row) -> None:
+            own = connections.where(F.col("config_id") == run.config_id)
             status, records = "failed", None
             try:
-                own = connections.where(F.col("config_id") == run.config_id)
-                records = self._stream(run, own, layouts[run.event_struct_layout], monitor)
-                status = "stopped"
+                status, records = "stopped", self._stream(run, own, layouts[run.event_struct_layout], monitor)
             finally:
-                outcome = (run.config_id, run.environment_name, run.run_id, status, records)
-                outcomes = local_rows(warehouse.spark, [outcome], _OUTCOME_SCHEMA)
-                warehouse.ledger.close_runs(outcomes, self.clock())
+                self._close(run, status, records)
 
-        map_concurrently(run_and_close, streams, workers=len(streams))
+        map_concurrently(run_stream, streams, workers=len(streams))
         closed = warehouse.ledger.read().select(*RUN, "last_known_status", "final_records_processed")
         return judged.join(closed, RUN, "left").selectExpr(
             "config_id",
@@ -102,6 +99,11 @@ class StreamJob:
             "final_records_processed AS records",
         )
 
+    def _close(self, run: Row, status: str, records: int | None) -> None:
+        outcome = (run.config_id, run.environment_name, run.run_id, status, records)
+        outcomes = local_rows(self.warehouse.spark, [outcome], _OUTCOME_SCHEMA)
+        self.warehouse.ledger.close_runs(outcomes, self.clock())
+
     def _stream(self, run: Row, connections: DataFrame, layout: StructType, monitor: StreamMonitor) -> int:
         """Run one stream to its end. Returns the number of events that it added to its target."""
         folder = self.warehouse.stream_folder(run.config_id)

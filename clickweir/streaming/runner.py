@@ -6,6 +6,7 @@ on the same folder resumes it.
 """
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickweir.sources.batch_table import BATCH_COLUMN, BatchTable
 from clickweir.sources.keyed_table import KeyedTable
+from clickweir.sources.scratch import cached
+from clickweir.sources.storage import exists
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,11 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
 
 def table_for(rows: DataFrame, key: list[str], folder: str) -> KeyedTable:
     """The result table, shaped like ``rows``, of the job in a folder."""
-    return KeyedTable(rows.sparkSession, f"{folder}/table", rows.schema, key)
+    spark, path = rows.sparkSession, f"{folder}/table"
+    if exists(spark, path) and not exists(spark, f"{folder}/checkpoint"):
+        # Batch ids would start again, and the table would take the new batches for retries.
+        raise FileNotFoundError(f"{folder} has a table but has lost its checkpoint")
+    return KeyedTable(spark, path, rows.schema, key)
 
 
 def start_merging(
@@ -75,7 +82,9 @@ def start_merging(
         table.register(view_name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, combine)
+        # The first batch finds no stored rows to look up, and is read only once.
+        with cached(batch) if batch_id > 0 else nullcontext():
+            table.merge(batch, batch_id, combine)
 
     return LiveTable(start_batches(versions, merge, folder, interval), table)
 

@@ -48,6 +48,33 @@ def message(offset: int, content: bytes | None, time: str = "2024-01-30 10:00:00
     }
 
 
+def config(config_id: int, **columns) -> dict:
+    """A daily batch config that reads CONNECTION."""
+    return {
+        "config_id": config_id,
+        "group_id": 1,
+        "environment_name": "PROD",
+        "conn_name": "log",
+        "active_flag": "y",
+        "run_mode": "batch",
+        "run_frequency": "daily",
+        "target_table_name": f"target_{config_id}",
+        "event_struct_layout": "event_id string, absent int",
+        **columns,
+    }
+
+
+CONNECTION = {"db_name": "log", "env": "PROD", "event_namespace": "ns", "event_hub": "hub"}
+# Messages on both sides of the local midnights, at 16:00 UTC, that bound a daily window.
+LOG = [
+    message(0, body(event("before")), "2024-01-29 15:59:59.999999"),
+    message(1, body(event("first"), event("")), "2024-01-29 16:00:00"),
+    message(2, body(event("last")), "2024-01-30 15:59:59.999999"),
+    message(3, body(event("today")), "2024-01-30 16:00:00"),
+    message(4, body(event("elsewhere")), event_namespace="other"),
+]
+
+
 def messages(spark: SparkSession, bodies: Iterable[bytes | None]) -> DataFrame:
     """A message log whose offsets number the bodies."""
     return table(spark, "hub_messages", [message(offset, content) for offset, content in enumerate(bodies)])

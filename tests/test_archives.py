@@ -90,7 +90,8 @@ def log(spark):
     chance = random.Random(4)
     busy = [message(offset, chance.randbytes(chance.choice([100, 9000]))) for offset in range(200)]
     odd = [message(0, None, event_hub=name) for name in ("", "007", "a/b=c %20+", "_值")]
-    return table(spark, "hub_messages", [*busy, *odd, message(0, b"", "2024-01-29 23:59:59", partition_id=-1)])
+    odd.append(message(0, b"", "2024-01-29 23:59:59", partition_id=-1))
+    return table(spark, "hub_messages", busy + odd)
 
 
 def test_the_archive_keeps_messages_unchanged_in_files_of_bounded_size(spark, log, tmp_path):

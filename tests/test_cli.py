@@ -4,8 +4,20 @@ import pytest
 
 from clickweir.cli import main
 from clickweir.sources.catalog import new_database
-from tests.samples import body, entity, event, message, read_files, read_rows, write_files, write_table
-from tests.test_loads import LOG, config
+from tests.comparing import assert_rows, rows_of
+from tests.samples import (
+    CONNECTION,
+    LOG,
+    body,
+    config,
+    entity,
+    event,
+    message,
+    read_files,
+    read_rows,
+    write_files,
+    write_table,
+)
 
 
 def run(command: str, **options) -> int:
@@ -14,8 +26,7 @@ def run(command: str, **options) -> int:
 
 @pytest.fixture
 def folder(spark, tables, tmp_path):
-    connection = {"db_name": "log", "env": "PROD", "event_namespace": "ns", "event_hub": "hub"}
-    write_table(tmp_path, "connection_configs", [connection])
+    write_table(tmp_path, "connection_configs", [CONNECTION])
     write_table(tmp_path, "load_configs", [config(1), config(2, group_id=0, run_mode="stream")])
     write_table(tmp_path, "schema_registry", read_rows(tables, "schema_registry"))
     write_table(tmp_path, "hub_messages", LOG)
@@ -41,11 +52,14 @@ def test_ingest_replay_and_compact(spark, folder):
     uri = "com.shop/cart/jsonschema/1-0-0"
     write_table(folder, "hub_messages", [message(9, body(event("waits", [entity(uri)])))])
     database, job = new_database(spark, str(folder)), {"tables": folder, "folder": folder / "job"}
-    assert run("ingest", name=f"{database}.live", log_option=f"path={folder}/hub_messages.parquet", **job) == 0
+    log = f"path={folder}/hub_messages.parquet"
+    assert run("ingest", name=f"{database}.live", log_option=log, **job) == 0
     assert spark.table(f"{database}.live").count() == 5
     published = {"repository": "new", "priority": 0, "vendor_prefixes": [], "json_schema": "{}"}
     write_table(folder, "schema_registry", [{"schema_uri": f"iglu:{uri}", **published}])
     assert run("replay", output=folder / "still_dead", **job) == 0
+    assert run("ingest", name=f"{database}.live", log_option=log, **job) == 0
+    assert spark.table(f"{database}.live").where("contexts_com_shop_cart_1 IS NOT NULL").count() == 1
     assert run("compact", source=folder / "job/events", output=folder / "days", name=f"{database}.days") == 0
     assert spark.table(f"{database}.days").count() == 6
 
@@ -60,6 +74,18 @@ def test_replicate_then_verify(spark, tmp_path):
     assert run("verify", output=tmp_path / "verified", **containers) == 1
 
 
+def test_reprocessing_one_day_again_changes_no_row(spark, tables, tmp_path):
+    files = read_rows(tables, "stored_files")
+    stored = {file["file_path"]: file["content"] for file in files if file["container"] == "source"}
+    job = {"tables": tables, "source": write_files(tmp_path / "source", stored), "output": tmp_path / "out"}
+    run("reprocess", **job)
+    whole = spark.read.parquet(f"{tmp_path}/out/events").drop("revision", "etl_tstamp")
+    day = whole.first().local_date
+    run("reprocess", day=day, **job)
+    again = spark.read.parquet(f"{tmp_path}/out/events").where("revision = 1").select(whole.columns)
+    assert_rows(again, rows_of(whole.where(whole.local_date == day)))
+
+
 def test_a_ready_made_job(spark, folder):
     assert run("query", job="partition_offset_summary", tables=folder, output=folder / "result") == 0
     assert spark.read.parquet(f"{folder}/result").count() == 2

@@ -146,7 +146,8 @@ def test_decoding(spark, folder, records):
         if record:
             texts = [record.get(field_id) for field_id in (100, 220, 300, 310, 320, 330, 360, 400, 410)]
             digest = hashlib.sha256(record[BODY]).hexdigest() if BODY in record else None
-            values = [time_of(record), *texts, digest, "\n".join(record[HEADERS]) if HEADERS in record else None]
+            headers = "\n".join(record[HEADERS]) if HEADERS in record else None
+            values = [time_of(record), *texts, digest, headers]
         expected.append((line_id, record is None, *values))
     assert_rows(collector.collector_records_decode(spark, folder), expected)
 

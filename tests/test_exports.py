@@ -56,7 +56,8 @@ def test_lines_that_fail_name_their_fields_and_yield_no_values(spark):
 
 
 def test_json_lines_keep_nulls_and_escape_only_what_they_must(spark):
-    events = spark.createDataFrame([(utc("2024-01-01 00:00:00.0019"), '/"\\\n\x1f值😀\x7f', 1e-5, None)], SCHEMA)
+    row = (utc("2024-01-01 00:00:00.0019"), '/"\\\n\x1f值😀\x7f', 1e-5, None)
+    events = spark.createDataFrame([row], SCHEMA)
     (line,) = to_json_lines(events).first()
     label = '"/\\"\\\\\\n\\u001F值😀\x7f"'
     assert line == f'{{"at":"2024-01-01T00:00:00.001Z","label":{label},"value":0.00001,"count":null}}'

@@ -18,7 +18,7 @@ def rows(spark):
     """Half the rows have one key; the other keys have slices of a row or two."""
     chance = random.Random(11)
     data = [
-        (chance.choice([0, chance.randrange(40)]), place, chance.choice([None, 7, chance.randrange(-999, 999)]))
+        (chance.choice([0, chance.randrange(40)]), place, chance.choice([None, 7, chance.randint(-999, 999)]))
         for place in range(-300, 300)
     ]
     return spark.createDataFrame(data, "key int, place int, value bigint").cache()

@@ -71,7 +71,8 @@ def test_next_screen(spark, events, sessions, tmp_path):
     seen = {following for _, following in counts}
     assert all(predicted in seen and 0 <= chance <= 1 for _, predicted, chance in predictions)
     assert accuracy >= baseline - 0.02
-    assert report(spark, tmp_path) == pytest.approx({"model_accuracy": accuracy, "baseline_accuracy": baseline})
+    expected = {"model_accuracy": accuracy, "baseline_accuracy": baseline}
+    assert report(spark, tmp_path) == pytest.approx(expected)
 
 
 def test_session_conversion(spark, events, sessions, tmp_path):

@@ -62,7 +62,8 @@ def test_upserts_replace_and_delete_keys_across_snapshots_and_retries(spark, tmp
 
 def test_replacing_a_day_leaves_the_others(spark, tmp_path):
     def rows(*pairs):
-        return spark.createDataFrame([(v, date(2024, 1, day)) for v, day in pairs], "v string, local_date date")
+        dated = [(value, date(2024, 1, day)) for value, day in pairs]
+        return spark.createDataFrame(dated, "value string, local_date date")
 
     days = DayTable(spark, f"{tmp_path}/days", rows().schema)
     name = f"{new_database(spark, str(tmp_path))}.days"

@@ -132,6 +132,12 @@ def test_a_late_row_joins_two_visits(deliver):
     assert_rows(deliver("landed_events", [at("10:30")], visits), [(first, 3)])
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, tables, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileNotFoundError, match="lost its checkpoint"):
+        activity.start_device_state(stream_table(spark, tables, "landed_events"), str(tmp_path))
+
+
 def test_the_monitor_records_each_batch_once(spark, registry, tmp_path):
     for size in (1, 2, 3):
         write_table(tmp_path, "hub_messages", [message(10 * size + n, body(event())) for n in range(size)])

@@ -10,7 +10,7 @@ from clickweir.functions.json_schema import UnsupportedSchema
 from clickweir.functions.text import sorted_list
 from clickweir.operators.enrich import check_messages, error_codes
 from clickweir.operators.entities import explode_entities, validate_entities
-from clickweir.operators.payloads import explode_payloads, with_tracker_columns
+from clickweir.operators.payloads import explode_payloads, with_invalid_keys, with_tracker_columns
 from clickweir.sources.registry import load_registry
 from tests.comparing import assert_rows
 from tests.samples import body, entity, event, messages, table
@@ -88,7 +88,7 @@ def test_ill_formed_keys_are_named_and_leave_other_columns_intact(spark):
         event("", se_va="1e3", res="1x", dtm="9" * 14, cookie="true"),
         event(se_va="1\n", res="١x١", vid="1234567890", f_pdf="2"),
     ]
-    typed = with_tracker_columns(explode_payloads(messages(spark, [body(*events)])))
+    typed = with_tracker_columns(with_invalid_keys(explode_payloads(messages(spark, [body(*events)]))))
     assert_rows(
         typed.select("event", "se_value", "screen_height", "cookies_enabled", "se_label", "invalid_keys"),
         [
