@@ -44,6 +44,11 @@ def _is_decodable_sql(querystring: str) -> str:
     )
 
 
+def unescape_path(path: Column) -> Column:
+    """Decode the percent escapes of a path, in which a plus sign stands for itself."""
+    return F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def url_host(url: Column | str) -> Column:
     """The lower-case host of an http or https URL, without user and port; otherwise null."""
     host = F.regexp_extract(url, r"(?i)\Ahttps?://(?:[^/?#]*@)?(\[[^/?#\]]*\]|[^/?#:]*)", 1)

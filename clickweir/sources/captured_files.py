@@ -1,23 +1,24 @@
 """Archives that the message broker captured itself, at ``namespace/hub/partition/<time>.avro``."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from io import SEEK_CUR, BufferedReader
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.functions.urls import unescape_path
 from clickweir.sources.archive import AVRO_FORMAT
 from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.file_tasks import Folder, dealt_out, map_files
 from clickweir.sources.inventory import with_path_parts
 from clickweir.sources.scratch import scratch_folder
-from clickweir.sources.storage import escape_pattern, no_rows
+from clickweir.sources.storage import no_rows, read_paths
 from clickweir.sources.tables import PARTITION
 
 _RECORD_SCHEMA = "message_offset bigint, sequence_number bigint, enqueued_time timestamp, body binary"
 _RECORD_COLUMNS = ["message_offset", "sequence_number", "enqueued_time", "body"]
+_PATH_SEGMENTS = 9
 _AVRO_MAGIC = b"Obj\x01"
 _SYNC_MARK_BYTES = 16
 
@@ -52,29 +53,15 @@ def read_captured(checked: DataFrame, root: str, files_per_scan: int = 100_000)
 
 def _scan(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     if paths:
-        patterns = [escape_pattern(f"{root}/{path}") for path in paths]
-        # The source reports a URI, in which a plus sign stands for itself.
-        relative = "url_decode(replace(substring_index(_metadata.file_path, '/', -9), '+', '%2B'))"
-        with _listing_in_one_wave(spark):
-            stored = spark.read.load(patterns, AVRO_FORMAT, _RECORD_SCHEMA)
-        stored = stored.withColumn("file_path", F.expr(relative))
+        reader = spark.read.format(AVRO_FORMAT).schema(_RECORD_SCHEMA)
+        relative = unescape_path(F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS))
+        stored = read_paths(spark, reader, (f"{root}/{path}" for path in paths))
+        stored = stored.withColumn("file_path", relative)
     else:
         stored = no_rows(spark, f"{_RECORD_SCHEMA}, file_path string")
     return with_path_parts(stored).select(*PARTITION, "folder_date", *_RECORD_COLUMNS)
 
 
-@contextmanager
-def _listing_in_one_wave(spark: SparkSession) -> Iterator[None]:
-    """Look up listed paths with a task per core, where Spark would start a task per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _check_container(file: dict, root: Folder) -> Iterator[dict]:
     with BufferedReader(root.file_system.open_input_file(root.path(file["file_path"]))) as stream:
         try:

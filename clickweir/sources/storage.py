@@ -1,23 +1,23 @@
 """Folders on the cluster's file system.
 
-Nothing here deletes or overwrites. Output is written under a hidden name and renamed into place,
-so it appears whole or not at all, and a job that finds it in place knows that the step is done.
-Like streaming checkpoints, this needs a file system with atomic renames.
+Output is never overwritten. It is written under a hidden name and renamed into place, so it appears whole
+or not at all, and a job that finds it in place knows that the step is done. Like streaming checkpoints,
+this needs a file system with atomic renames.
 """
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# About the least that a scan gives a task of its own.
 _TASK_BYTES = 64 * 2**20
-_TINY_FILE_BYTES = 2**20
-_MANY_FILES = 8
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -54,18 +54,28 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
-def spread_if_small(rows: DataFrame, path: str, *by: Column | str) -> DataFrame:
-    """Deal the rows read from a path out to all cores, if its scan would leave most of them idle.
-
-    That is so with little data in a handful of files, or in a mass of tiny ones, which Spark packs into
-    tasks by number rather than by size. Any other input is returned as it is, without a shuffle.
-    """
-    file_system, hadoop_path = _locate(rows.sparkSession, path)
+def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number and total size of the files at or under a path."""
+    file_system, hadoop_path = _locate(spark, path)
     summary = file_system.getContentSummary(hadoop_path)
-    files, size = summary.getFileCount(), summary.getLength()
+    return summary.getFileCount(), summary.getLength()
+
+
+def spread_if_small(rows: DataFrame, stored_bytes: int, *by: Column | str) -> DataFrame:
+    """Deal rows out to all cores if their files are too small to occupy them; else add no shuffle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_uneven = files < cores or (files > _MANY_FILES * cores and size < files * _TINY_FILE_BYTES)
-    return rows.repartition(cores, *by) if is_uneven and size < cores * _TASK_BYTES else rows
+    return rows.repartition(cores, *by) if stored_bytes < cores * _TASK_BYTES else rows
+
+
+def read_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """Load many files or folders, looked up with a task per core where Spark would start one per path."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        return reader.load([escape_pattern(path) for path in paths])
+    finally:
+        spark.conf.set(setting, before)
 
 
 def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
@@ -77,9 +87,18 @@ def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def staging_name() -> str:
-    """A new folder name that Spark's readers skip."""
-    return f"_staged-{uuid.uuid4().hex}"
+@contextmanager
+def staging_area(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The name of a new folder in ``parent`` that Spark's readers skip, for use inside the block.
+
+    Whatever is left under that name afterwards was made by the block, and is removed.
+    """
+    name = f"_staged-{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        file_system, own_folder = _locate(spark, f"{parent}/{name}")
+        file_system.delete(own_folder, True)
 
 
 def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
@@ -87,10 +106,11 @@ def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         return False
-    staged = f"{target.getParent().toString()}/{staging_name()}"
-    writer.save(staged)
-    if not file_system.rename(_locate(spark, staged)[1], target):
-        raise OSError(f"could not rename {staged} to {path}")
+    parent = target.getParent().toString()
+    with staging_area(spark, parent) as staging:
+        writer.save(f"{parent}/{staging}")
+        if not file_system.rename(_locate(spark, f"{parent}/{staging}")[1], target):
+            raise OSError(f"could not rename {staging} to {path}")
     return True
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.storage import escape_pattern, spread_if_small
+from clickweir.sources.storage import escape_pattern, files_and_bytes, spread_if_small
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -59,7 +59,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """
     path = f"{folder}/{name}.parquet"
     table = spark.read.schema(SCHEMAS[name]).parquet(escape_pattern(path))
-    return spread_if_small(table, path, table.columns[0]) if spread else table
+    return _spread(table, path) if spread else table
 
 
 def stream_table(
@@ -74,4 +74,10 @@ def stream_table(
     pattern = f"{escape_pattern(folder)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(pattern)
-    return spread_if_small(stream, f"{folder}/{name}.parquet", stream.columns[0]) if spread else stream
+    return _spread(stream, f"{folder}/{name}.parquet") if spread else stream
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    files, size = files_and_bytes(rows.sparkSession, path)
+    has_file_per_core = files >= rows.sparkSession.sparkContext.defaultParallelism
+    return rows if has_file_per_core else spread_if_small(rows, size, rows.columns[0])

@@ -1,7 +1,8 @@
 """Live views of the message log's health.
 
-These are streaming aggregations whose state grows with hubs and time, not with messages. They set
-no watermark, so no message is ever dropped as late.
+These are streaming aggregations whose state grows with hubs and time, not with messages. By default they
+set no watermark, so no message is ever dropped as late. Where ``max_lateness`` is given, such as
+``"7 days"``, older groups leave the state and their rows in the table no longer change.
 """
 
 from datetime import timedelta
@@ -9,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, micros, micros_between, slot_start, time_slot
+from clickweir.functions.times import HOUR, micros, micros_between, time_slot
 from clickweir.operators.enrich import ERROR_CODES, check_messages, is_good
 from clickweir.operators.log_audit import body_bytes
 from clickweir.sources.registry import Registry
@@ -24,17 +25,17 @@ def start_throughput(
     folder: str,
     length: str = "15 minutes",
     slide: str = "5 minutes",
+    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> LiveTable:
     """Each hub's messages, bytes and active partitions in sliding windows."""
-    windows = messages.groupBy(*HUB, F.window("enqueued_time", length, slide)).agg(
+    windows = _watermarked(messages, max_lateness).groupBy(*HUB, F.window("enqueued_time", length, slide)).agg(
         F.count("*").alias("messages"),
         F.sum(body_bytes()).alias("body_bytes"),
         F.max(body_bytes()).alias("largest_body"),
         F.size(F.collect_set("partition_id")).cast("bigint").alias("active_partitions"),
     )
-    started = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
-    return start_upserting(started, [*HUB, "window_start"], folder, interval)
+    return start_upserting(_by_start(windows, "window_start"), [*HUB, "window_start"], folder, interval)
 
 
 def start_bad_rate_alerts(
@@ -43,6 +44,7 @@ def start_bad_rate_alerts(
     folder: str,
     min_events: int = 20,
     max_bad_percent: float = 10,
+    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> LiveTable:
     """The hours in which a hub's share of bad events is too high, with the most frequent error.
@@ -54,8 +56,8 @@ def start_bad_rate_alerts(
         for code in ERROR_CODES
     )
     hours = (
-        check_messages(messages, registry)
-        .groupBy(*HUB, slot_start("enqueued_time", HOUR).alias("hour_start"))
+        check_messages(_watermarked(messages, max_lateness), registry)
+        .groupBy(*HUB, F.window("enqueued_time", "1 hour"))
         .agg(
             F.count("*").alias("events"),
             F.count_if(~is_good()).alias("bad_events"),
@@ -64,7 +66,15 @@ def start_bad_rate_alerts(
         )
     )
     is_alert = F.expr(f"events >= {min_events} AND bad_events * 100 > events * {max_bad_percent}")
-    return start_upserting(hours, [*HUB, "hour_start"], folder, interval, deleted=~is_alert)
+    return start_upserting(_by_start(hours, "hour_start"), [*HUB, "hour_start"], folder, interval, ~is_alert)
+
+
+def _watermarked(messages: DataFrame, max_lateness: str | None) -> DataFrame:
+    return messages.withWatermark("enqueued_time", max_lateness) if max_lateness else messages
+
+
+def _by_start(windows: DataFrame, name: str) -> DataFrame:
+    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
 
 
 def start_silence_watch(

@@ -102,6 +102,21 @@ def test_the_archive_keeps_messages_unchanged_in_files_of_bounded_size(spark, lo
     folder = tmp_path / "event_namespace=ns/event_hub=hub/partition_id=0/year=2024/month=01/day=30"
     sizes = [len(content) for content in read_files(folder).values()]
     assert len(sizes) > 20 and max(sizes) < 30_000 + 10_000
+    assert [path.name for path in tmp_path.iterdir()] == ["event_namespace=ns"]
+
+
+@pytest.mark.parametrize("max_folders", [1, 100])
+def test_windows_are_read_from_the_folders_that_they_touch(spark, log, tmp_path, max_folders):
+    archive = MessageArchive(spark, str(tmp_path))
+    archive.append(log, "batch")
+    midnight = utc("2024-01-30")
+    rows = [("ns", hub, midnight, utc("9999-01-01")) for hub in ("", "a/b=c %20+", "a/b=c %20+", "7")]
+    rows.append(("ns", "hub", utc("1900-01-01"), midnight))
+    windows = spark.createDataFrame(rows, ["event_namespace", "event_hub", "window_start", "window_end"])
+    found = archive.read_windows(windows, max_folders)
+    assert_rows(found.select("event_hub", "partition_id"), [("", 0), ("a/b=c %20+", 0), ("hub", -1)])
+    assert max_folders == 1 or len(found.inputFiles()) == 3
+    assert archive.read_windows(windows.where("event_hub = '7'"), max_folders).isEmpty()
 
 
 @pytest.mark.parametrize("files_per_scan", [1, 100])

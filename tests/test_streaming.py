@@ -120,6 +120,16 @@ def test_an_alert_is_withdrawn_when_later_messages_are_good(deliver, registry):
     assert_rows(deliver("hub_messages", [message(11, body(*[event()] * 180))], alerts), [])
 
 
+def test_old_windows_are_final_only_if_a_lateness_is_given(deliver):
+    def windows(log, folder):
+        live = hub_watch.start_throughput(log, folder, "1 day", "1 day", max_lateness="2 days")
+        return live.result().select("messages")
+
+    deliver("hub_messages", [message(0, None, "2024-01-01"), message(1, None, "2024-01-20")], windows)
+    late = [message(2, None, "2024-01-01"), message(3, None, "2024-01-20")]
+    assert_rows(deliver("hub_messages", late, windows), [(1,), (2,)])
+
+
 def test_a_late_row_joins_two_visits(deliver):
     def visits(events, folder):
         return activity.start_visits(events, folder).result().select("visit_start", "events")
