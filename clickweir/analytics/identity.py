@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.text import is_filled, non_blank
-from clickweir.functions.times import MINUTE, micros, micros_between, time_slot
+from clickweir.functions.times import MINUTE, micros, micros_between
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.hot_keys import SlicedOrder, Total, with_group_totals
 from clickweir.sources.scratch import checkpointed
@@ -39,13 +39,10 @@ def backfill_user_ids(events: DataFrame, sign_in_within: timedelta = 30 * MINUTE
     ``sign_in_within``, or else the previous one.
     """
     order = ["device_created_tstamp", "event_id"]
-    distinct_events = (
-        events.where(is_filled("domain_userid") & F.isnotnull("device_created_tstamp"))
-        .groupBy("domain_userid", *order)
-        .agg(F.min(non_blank("user_id")).alias("user"))
-    )
+    timed = events.where(is_filled("domain_userid") & F.isnotnull("device_created_tstamp"))
+    distinct_events = timed.groupBy("domain_userid", *order).agg(F.min(non_blank("user_id")).alias("user"))
     signed_in = F.when(F.isnotnull("user"), F.struct(*order, "user"))
-    timeline = SlicedOrder(["domain_userid"], order, time_slot("device_created_tstamp", 10 * MINUTE))
+    timeline = SlicedOrder.balanced(timed, ["domain_userid"], order)
     flanked = timeline.with_running(
         distinct_events, {"previous": Total.max(signed_in)}, {"next": Total.min(signed_in)}
     )

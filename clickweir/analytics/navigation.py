@@ -24,7 +24,7 @@ from clickweir.sources.scratch import checkpointed
 def page_flow(events: DataFrame) -> DataFrame:
     """Moves between screens and out of the app, with their share and the median time before them."""
     following = F.struct("screen_name", "device_created_tstamp")
-    paired = view_order().with_neighbours(screen_views(events), following, next=1)
+    paired = view_order(events).with_neighbours(screen_views(events), following, next=1)
     moves = checkpointed(
         paired.select(
             "session_id",
@@ -46,7 +46,7 @@ def page_flow(events: DataFrame) -> DataFrame:
 
 def top_paths(events: DataFrame, length: int = 4, top: int = 100) -> DataFrame:
     """The journeys of ``length`` screens that the most sessions take; a reload is no step."""
-    order = view_order()
+    order = view_order(events)
     changes = (
         order.with_neighbours(screen_views(events), "screen_name", before=-1)
         .where("screen_name IS DISTINCT FROM before")
@@ -83,12 +83,13 @@ def funnel(events: DataFrame, steps: Sequence[str] = PAYMENT_STEPS) -> DataFrame
 def _steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """How many steps each session has ``reached``.
 
-    Each time slice of a session is reduced, on its own, to the number of steps that must have been
+    Each slice of a session is reduced, on its own, to the number of steps that must have been
     taken before the slice for each step to be reached in it. Those summaries are then chained.
     """
-    views = screen_views(events.where(F.col("screen_name").isin(*steps))).withColumns(
+    on_steps = events.where(F.col("screen_name").isin(*steps))
+    views = screen_views(on_steps).withColumns(
         {
-            "slice": view_order().slice_of,
+            "slice": view_order(on_steps).slice_of,
             "step": F.expr(f"array_position(array({literals(steps)}), screen_name)"),
         }
     )
@@ -113,7 +114,7 @@ def _steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
 def _move_chances(events: DataFrame) -> DataFrame:
     """Moves with the ``views`` of their first screen and their ``chance`` among those."""
     views = F.sum("moves").over(Window.partitionBy("from_screen"))
-    moves = screen_moves(screen_views(events)).withColumn("views", views)
+    moves = screen_moves(events).withColumn("views", views)
     return checkpointed(moves.withColumn("chance", F.col("moves") / F.col("views")))
 
 

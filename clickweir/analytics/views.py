@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import MINUTE, time_slot
 from clickweir.operators.hot_keys import SlicedOrder
 
 VIEW_ORDER = ["device_created_tstamp", "event_id", "screen_name"]
@@ -19,13 +18,13 @@ def screen_views(events: DataFrame) -> DataFrame:
     return events.select(VIEW).dropna().distinct()
 
 
-def view_order() -> SlicedOrder:
-    """Each session's views by device time. An endless session is handled ten minutes at a time."""
-    return SlicedOrder(["session_id"], VIEW_ORDER, time_slot("device_created_tstamp", 10 * MINUTE))
+def view_order(events: DataFrame) -> SlicedOrder:
+    """The order of each session's views, in slices that share an endless session among tasks."""
+    return SlicedOrder.balanced(events.dropna(subset=VIEW), ["session_id"], VIEW_ORDER)
 
 
-def screen_moves(views: DataFrame) -> DataFrame:
+def screen_moves(events: DataFrame) -> DataFrame:
     """The number of ``moves`` from screen to screen; ``to_screen`` is null for leaving the app."""
-    paired = view_order().with_neighbours(views, "screen_name", to_screen=1)
+    paired = view_order(events).with_neighbours(screen_views(events), "screen_name", to_screen=1)
     from_screen = F.col("screen_name").alias("from_screen")
     return paired.groupBy(from_screen, "to_screen").agg(F.count("*").alias("moves"))

@@ -39,7 +39,7 @@ def _moves(events: DataFrame, cutoff: datetime) -> DataFrame:
     rows = events.dropna(subset="session_id").groupBy(VIEW).agg(F.min("collector_tstamp").alias("seen"))
     arrived = with_group_totals(rows, ["session_id"], ["event_id"], arrival=Total.min("seen"))
     views = checkpointed(arrived.dropna().select(*VIEW, (F.col("arrival") < cutoff).alias("is_training")))
-    order = view_order()
+    order = view_order(views)
     numbered = order.with_running(views, {"number": Total.count()})
     return (
         order.with_neighbours(numbered, "screen_name", previous=-1, actual_next=1)

@@ -10,8 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from clickweir.operators.projection import with_computed_once
+from clickweir.sources.storage import task_count
+
 _SLICE = "_slice"
 _SALTS = 1024
+_CUTS_PER_TASK = 16
+_MAX_CUTS = 8191
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -45,45 +51,56 @@ class Total:
 
 @dataclass(frozen=True)
 class SlicedOrder:
-    """The rows of each key in ascending ``order``, cut into slices.
+    """The rows of each non-null key in ascending ``order``, cut into slices.
 
-    ``slice_of`` must never decrease along the order, like a time slot of the first order column.
-    Neither it nor the keys may be null.
+    ``slice_of`` must never decrease along the order, nor be null. Where the order is a single distinct
+    number, a range of that number bounds the size of a slice; any other order should be ``balanced``.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_of: Column
 
+    @classmethod
+    def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedOrder":
+        """Cut at a bounded sample of the rows, so that slices are even however keys and times cluster.
+
+        The sample decides only where the work is divided, never a result.
+        """
+        count = min(_CUTS_PER_TASK * task_count(rows.sparkSession), _MAX_CUTS)
+        place = F.struct(*keys, *order)
+        sample = rows.select(place.alias("cut")).orderBy(F.xxhash64("cut")).limit(count)
+        listed = sample.select(F.collect_list("cut").alias("cuts"))
+        (text,) = listed.select(F.to_json("cuts", _EXACT_TIMES)).first()
+        cuts = F.sort_array(F.from_json(F.lit(text), listed.schema["cuts"].dataType, _EXACT_TIMES))
+
+        def bisect(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+
+        strides = F.lit([2**power for power in reversed(range(count.bit_length()))])
+        return cls(keys, order, F.aggregate(strides, F.lit(0), bisect))
+
     def with_neighbours(self, rows: DataFrame, value: Column | str, **steps: int) -> DataFrame:
         """Add, under each name, the value of the row that many steps ahead (or back if negative).
 
-        Rows near the edge of a slice meet the edge rows of their key's other slices in a second
-        window. The order must not have ties.
+        Rows near the edge of a slice meet the edge rows of their key's other slices in a second window.
+        The order must not have ties.
         """
         reach = max(map(abs, steps.values()))
-        in_slice = self._window(_SLICE)
-
-        def lacks_neighbour(step: int) -> Column:
-            return F.lead(_SLICE, step).over(in_slice).isNull()
-
-        local = rows.withColumn(_SLICE, self.slice_of).withColumns(
-            {
-                "_inner_slice": F.when(~lacks_neighbour(reach) & ~lacks_neighbour(-reach), F.col(_SLICE)),
-                **{name: F.lead(value, step).over(in_slice) for name, step in steps.items()},
-                **{f"_{name}_is_far": lacks_neighbour(step) for name, step in steps.items()},
-            }
-        )
-        among_edges = self._window("_inner_slice")
-        return local.select(
-            *rows.columns,
-            *(
-                F.when(F.col(f"_{name}_is_far"), F.lead(value, step).over(among_edges))
-                .otherwise(F.col(name))
-                .alias(name)
-                for name, step in steps.items()
-            ),
-        )
+        in_slice, among_edges = self._window(_SLICE), self._window("_inner_slice")
+
+        def has_neighbour(step: int) -> Column:
+            return F.lead(_SLICE, step).over(in_slice).isNotNull()
+
+        local = {"_inner_slice": F.when(has_neighbour(reach) & has_neighbour(-reach), F.col(_SLICE))}
+        settled = {}
+        for name, step in steps.items():
+            local[name] = F.lead(value, step).over(in_slice)
+            local[f"_{name}_is_near"] = has_neighbour(step)
+            beyond = F.lead(value, step).over(among_edges)
+            settled[name] = F.when(F.col(f"_{name}_is_near"), F.col(name)).otherwise(beyond)
+        sliced = rows.withColumn(_SLICE, self.slice_of)
+        return sliced.withColumns(local).withColumns(settled).select(*rows.columns, *steps)
 
     def with_running(
         self,
@@ -94,7 +111,7 @@ class SlicedOrder:
         """Add totals over each row and those before it, and over each row and those after it."""
         totals = [(name, total, F.asc) for name, total in (so_far or {}).items()]
         totals += [(name, total, F.desc) for name, total in (from_here or {}).items()]
-        sliced = rows.withColumn(_SLICE, self.slice_of)
+        sliced = with_computed_once(rows, **{_SLICE: self.slice_of})
         per_slice = sliced.groupBy(*self.keys, _SLICE).agg(
             *(total.aggregate(total.value).alias(name) for name, total, _ in totals)
         )

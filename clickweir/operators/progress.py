@@ -11,9 +11,10 @@ from clickweir.functions.json_values import (
     parse_json_sql,
 )
 from clickweir.functions.sql_text import let_sql, matches_sql, struct_sql
-from clickweir.functions.times import HOUR, parse_iso_time_sql, slot_start, time_slot
+from clickweir.functions.times import HOUR, parse_iso_time_sql, slot_start
 from clickweir.operators.hot_keys import SlicedOrder, exact_percentile
 from clickweir.operators.projection import aliased, with_computed_once
+from clickweir.sources.scratch import checkpointed
 from clickweir.sources.tables import PARTITION
 
 BATCH = ["stream_id", "stream_run_id", "batch_id"]
@@ -110,9 +111,8 @@ def hourly_health(batches: DataFrame) -> DataFrame:
         F.expr("coalesce(input_rows, 0) AS input_rows"),
         slot_start("trigger_time", HOUR).alias("hour_start"),
     )
-    order = SlicedOrder(
-        ["stream_id"], ["trigger_time", "batch_id", "stream_run_id"], time_slot("trigger_time", HOUR)
-    )
+    timed = checkpointed(timed)
+    order = SlicedOrder.balanced(timed, ["stream_id"], ["trigger_time", "batch_id", "stream_run_id"])
     totals = (
         order.with_neighbours(timed, F.struct("stream_run_id", "batch_id"), before=-1)
         .groupBy(hour)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, micros_between, time_slot
+from clickweir.functions.times import micros_between
 from clickweir.operators.hot_keys import SlicedOrder, Total, exact_median, with_group_totals
 from clickweir.sources.run_ledger import LOAD, RUN
 from clickweir.sources.scratch import checkpointed
@@ -58,15 +58,15 @@ def coverage_gaps(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
     )
-    sweep = SlicedOrder(LOAD, ["at"], time_slot("at", HOUR))
+    bounds = checkpointed(bounds)
+    sweep = SlicedOrder.balanced(bounds, LOAD, ["at"])
     counted = sweep.with_running(bounds, {"covering": Total.sum("step")})
-    is_turn = "least(covering, 2) != least(covering - step, 2)"
-    # A stretch belongs to the range from the latest turn up to it to the first turn after it.
-    stretches = sweep.with_running(
-        checkpointed(counted).withColumn("turn", F.expr(f"if({is_turn}, 1, 0)")),
-        {"range_number": Total.sum("turn")},
-    )
-    roles = "stack(2, range_number, covering, range_number - turn, bigint(NULL)) AS (number, runs)"
+    # A new range starts where the cover turns between none, one and several runs.
+    turn = F.expr("int(least(covering, 2) != least(covering - step, 2))")
+    marked = checkpointed(counted.withColumn("turn", turn))
+    stretches = sweep.with_running(marked, {"turns": Total.sum("turn")})
+    # Each bound starts a stretch of its own range, and a turn also ends the range before it.
+    roles = "stack(2, turns, covering, turns - turn, bigint(NULL)) AS (number, runs)"
     return (
         stretches.selectExpr(*LOAD, "at", roles)
         .groupBy(*LOAD, "number")
@@ -101,13 +101,11 @@ def interrupted_runs(
     # sort after successes of the same instant, so that only strictly later ones answer.
     covers = _covering_windows(stale.select(*LOAD, *_WINDOW).distinct(), successes)
     questions = stale.join(covers, [*LOAD, *_WINDOW]).withColumn("is_question", F.lit(True))
-    timeline = successes.withColumn("is_question", F.lit(False)).unionByName(questions, True)
-    answered = SlicedOrder(
-        [*LOAD, "cover"], ["create_timestamp", "is_question"], time_slot("create_timestamp", HOUR)
-    ).with_running(
-        checkpointed(timeline),
-        from_here={"recovered_by": Total.min(F.expr("if(is_question, NULL, run_id)"))},
-    )
+    answers = successes.withColumn("is_question", F.lit(False))
+    timeline = checkpointed(answers.unionByName(questions, allowMissingColumns=True))
+    order = SlicedOrder.balanced(timeline, [*LOAD, "cover"], ["create_timestamp", "is_question", "run_id"])
+    lowest_later = Total.min(F.expr("if(is_question, NULL, run_id)"))
+    answered = order.with_running(timeline, from_here={"recovered_by": lowest_later})
     return (
         stale.unionByName(answered.where("is_question"), allowMissingColumns=True)
         .groupBy(*identity, "newest")

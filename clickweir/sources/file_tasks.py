@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickweir.sources.storage import qualified
+from clickweir.sources.storage import qualified, task_count
 
 CHUNK_BYTES = 2**20
 _OUTPUT_BATCH_ROWS = 10_000
@@ -93,9 +93,7 @@ class Folder:
 
 def dealt_out(rows: DataFrame, *columns: str) -> DataFrame:
     """Spread rows over all cores: their size says nothing about the file work they stand for."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
 
 
 def map_files(

@@ -61,10 +61,14 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def spread_if_small(rows: DataFrame, stored_bytes: int, *by: Column | str) -> DataFrame:
-    """Deal rows out to all cores if their files are too small to occupy them; else add no shuffle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *by) if stored_bytes < cores * _TASK_BYTES else rows
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session divides work that should occupy the whole cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def leaves_cores_idle(spark: SparkSession, stored_bytes: int) -> bool:
+    """Whether a scan of so few bytes cannot occupy every core."""
+    return stored_bytes < spark.sparkContext.defaultParallelism * _TASK_BYTES
 
 
 def read_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:

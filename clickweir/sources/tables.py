@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.storage import escape_pattern, files_and_bytes, spread_if_small
+from clickweir.sources.storage import escape_pattern, files_and_bytes, leaves_cores_idle
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -78,6 +78,8 @@ def stream_table(
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:
-    files, size = files_and_bytes(rows.sparkSession, path)
-    has_file_per_core = files >= rows.sparkSession.sparkContext.defaultParallelism
-    return rows if has_file_per_core else spread_if_small(rows, size, rows.columns[0])
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files, size = files_and_bytes(spark, path)
+    is_small = files < cores and leaves_cores_idle(spark, size)
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows

@@ -17,7 +17,7 @@ from clickweir.analytics.payments import (
     submissions_of,
 )
 from clickweir.analytics.sessions import VISIT_GAP, cut_visits
-from clickweir.analytics.views import VIEW_ORDER, screen_moves, screen_views
+from clickweir.analytics.views import VIEW_ORDER, screen_moves
 from clickweir.functions.text import is_filled
 from clickweir.functions.times import micros, micros_between
 from clickweir.operators.enrich import check_messages, is_good, with_visit_columns
@@ -28,6 +28,7 @@ from clickweir.sources.storage import no_rows
 from clickweir.streaming.runner import History, LiveTable, start_batches, start_merging, table_for
 
 _MOVE = ["from_screen", "to_screen"]
+_MOVES_SCHEMA = "from_screen string, to_screen string, moves bigint"
 _VISIT = ["domain_userid", "visit_start"]
 
 
@@ -45,7 +46,7 @@ def start_page_flow(
     views = with_visit_columns(good).selectExpr("client_session_id AS session_id", *VIEW_ORDER)
     views = views.dropna()
     history = History(views, folder)
-    table = table_for(_moves(no_rows(views.sparkSession, views.schema)), _MOVE, folder)
+    table = table_for(no_rows(views.sparkSession, _MOVES_SCHEMA), _MOVE, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived, earlier = history.record(batch, batch_id)
@@ -63,7 +64,7 @@ def start_page_flow(
 
 
 def _moves(views: DataFrame) -> DataFrame:
-    return screen_moves(screen_views(views)).where("to_screen IS NOT NULL")
+    return screen_moves(views).where("to_screen IS NOT NULL")
 
 
 def start_visits(

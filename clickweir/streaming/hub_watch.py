@@ -29,7 +29,8 @@ def start_throughput(
     interval: str | None = None,
 ) -> LiveTable:
     """Each hub's messages, bytes and active partitions in sliding windows."""
-    windows = _watermarked(messages, max_lateness).groupBy(*HUB, F.window("enqueued_time", length, slide)).agg(
+    sliding = F.window("enqueued_time", length, slide)
+    windows = _watermarked(messages, max_lateness).groupBy(*HUB, sliding).agg(
         F.count("*").alias("messages"),
         F.sum(body_bytes()).alias("body_bytes"),
         F.max(body_bytes()).alias("largest_body"),

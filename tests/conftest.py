@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", 4)
+        .config("spark.sql.shuffle.partitions", 2)
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .getOrCreate()

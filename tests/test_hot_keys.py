@@ -24,21 +24,22 @@ def rows(spark):
     return spark.createDataFrame(data, "key int, place int, value bigint").cache()
 
 
-def sliced(width: int) -> SlicedOrder:
-    return SlicedOrder(["key"], ["place"], F.floor(F.col("place") / width))
+@pytest.fixture(params=[1, 7, 40, 10_000, "balanced"])
+def order(request, rows):
+    if request.param == "balanced":
+        return SlicedOrder.balanced(rows, ["key"], ["place"])
+    return SlicedOrder(["key"], ["place"], F.floor(F.col("place") / request.param))
 
 
-@pytest.mark.parametrize("width", [1, 7, 40, 10_000])
-def test_neighbours(rows, width):
+def test_neighbours(rows, order):
     steps = {"second_last": -2, "last": -1, "own": 0, "next": 1, "third_next": 3}
     plain = Window.partitionBy("key").orderBy("place")
     expected = rows.withColumns({name: F.lead("value", step).over(plain) for name, step in steps.items()})
-    assert_rows(sliced(width).with_neighbours(rows, "value", **steps), rows_of(expected))
+    assert_rows(order.with_neighbours(rows, "value", **steps), rows_of(expected))
 
 
-@pytest.mark.parametrize("width", [1, 40, 10_000])
-def test_running_totals(rows, width):
-    found = sliced(width).with_running(
+def test_running_totals(rows, order):
+    found = order.with_running(
         rows, {"total": Total.sum("value"), "most": Total.max("value")}, {"least": Total.min("value")}
     )
     expected = rows.selectExpr(
@@ -65,15 +66,17 @@ def test_exact_quantiles(rows):
     assert_rows(exact_percentile(rows, ["key"], "value", 95, "high"), highs)
 
 
-def test_the_rows_of_a_single_key_stay_spread_over_tasks(spark):
+def test_the_rows_of_a_single_key_and_instant_stay_spread_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 16)
     one_key = session.range(50_000).selectExpr("id DIV 50000 AS key", "id AS place")
+    one_key = one_key.withColumn("stuck_clock", F.timestamp_micros(F.col("key") + 123_456_789))
+    order = SlicedOrder.balanced(one_key, ["key"], ["stuck_clock", "place"])
     for result in (
-        sliced(100).with_neighbours(one_key, "place", answer=1),
-        sliced(100).with_running(one_key, {"answer": Total.sum("place")}),
+        order.with_neighbours(one_key, "place", answer=1),
+        order.with_running(one_key, {"answer": Total.sum("place")}),
         with_group_totals(one_key, ["key"], ["place"], answer=Total.sum("place")),
     ):
         per_task = result.groupBy(F.spark_partition_id()).agg(F.count("answer").alias("rows"))
