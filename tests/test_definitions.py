@@ -1,7 +1,7 @@
 """Every job that has an SQL definition returns what that definition says."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -22,66 +22,68 @@ def test_job_matches_its_definition(spark, tables, name):
     assert_matches_sql(JOBS[name](spark, tables), definition(name), tables)
 
 
-@pytest.fixture(scope="module")
-def crowded_tables(spark, tmp_path_factory):
-    """Made-up tables drawn from so few values that ties, hot keys, blanks and exact limits abound."""
-    chance = random.Random(7)
+class Crowd(random.Random):
+    """Made-up rows drawn from so few values that ties, hot keys, blanks and exact limits abound."""
 
-    def key(prefix: str, count: int, *odd: str | None) -> str | None:
-        return chance.choice([f"{prefix}-hot", f"{prefix}{chance.randrange(count)}"] * 3 + list(odd))
+    def key(self, prefix: str, count: int, *odd: str | None) -> str | None:
+        return self.choice([f"{prefix}-hot", f"{prefix}{self.randrange(count)}"] * 3 + list(odd))
 
-    def time(step: timedelta, steps: int, null_share: float = 0):
-        return None if chance.random() < null_share else utc("2024-01-29") + step * chance.randrange(steps)
+    def time(self, minutes: int, steps: int, null_share: float = 0) -> datetime | None:
+        if self.random() < null_share:
+            return None
+        return utc("2024-01-29") + timedelta(minutes=minutes * self.randrange(steps))
 
-    events = [
-        {
-            "event_id": key("e", 300),
+    def event(self) -> dict:
+        return {
+            "event_id": self.key("e", 300),
             "event": "struct",
-            "app_id": key("app", 2, None),
-            "user_id": key("u", 60, None, "", None, ""),
-            "domain_userid": key("d", 40, None, ""),
-            "collector_tstamp": time(timedelta(minutes=10), 1500),
-            "etl_tstamp": utc("2023-12-25") + timedelta(days=7 * chance.randrange(5)),
-            "device_created_tstamp": time(timedelta(minutes=2), 400, 0.05),
-            "device_sent_tstamp": time(timedelta(minutes=2), 400, 0.05),
-            "se_action": chance.choice(["pay_submit", "pay_result", None]),
-            "se_label": chance.choice(["ok", "declined", None]),
-            "se_property": key("ref", 4, None, ""),
-            "se_value": chance.choice([1.5, 20.0, None]),
-            "screen_name": chance.choice([*PAYMENT_STEPS, "home", "Home", "", None]),
-            "session_id": key("s", 50, None, ""),
-            "previous_session_id": chance.choice([f"s{chance.randrange(60)}", *[None] * 8, ""]),
+            "app_id": self.key("app", 2, None),
+            "user_id": self.key("u", 60, None, "", None, ""),
+            "domain_userid": self.key("d", 40, None, ""),
+            "collector_tstamp": self.time(10, 1500),
+            "etl_tstamp": utc("2023-12-25") + timedelta(weeks=self.randrange(5)),
+            "device_created_tstamp": self.time(2, 400, 0.05),
+            "device_sent_tstamp": self.time(2, 400, 0.05),
+            "se_action": self.choice(["pay_submit", "pay_result", None]),
+            "se_label": self.choice(["ok", "declined", None]),
+            "se_property": self.key("ref", 4, None, ""),
+            "se_value": self.choice([1.5, 20.0, None]),
+            "screen_name": self.choice([*PAYMENT_STEPS, "home", "Home", "", None]),
+            "session_id": self.key("s", 50, None, ""),
+            "previous_session_id": self.choice([f"s{self.randrange(60)}", *[None] * 8, ""]),
         }
-        for _ in range(1500)
-    ]
-    runs = [
-        {
-            "config_id": chance.choice([1, chance.randrange(25)]),
-            "environment_name": chance.choice(["PROD", "PROD", "prod"]),
-            "run_id": chance.randrange(30),
-            "start_run_timestamp": (start := time(timedelta(hours=1), 60, 0.1)),
-            "end_run_timestamp": (start or utc("2024-01-29")) + timedelta(hours=chance.randrange(-2, 7)),
-            "last_known_status": chance.choice(["running", "success", "success", "failed", "stopped"]),
-            "final_records_processed": chance.choice([None, 5]),
-            "create_timestamp": time(timedelta(minutes=30), 100),
-            "update_timestamp": time(timedelta(minutes=30), 100),
+
+    def run(self) -> dict:
+        start = self.time(60, 60, 0.1)
+        return {
+            "config_id": self.choice([1, self.randrange(25)]),
+            "environment_name": self.choice(["PROD", "PROD", "prod"]),
+            "run_id": self.randrange(30),
+            "start_run_timestamp": start,
+            "end_run_timestamp": (start or utc("2024-01-29")) + timedelta(hours=self.randrange(-2, 7)),
+            "last_known_status": self.choice(["running", "success", "success", "failed", "stopped"]),
+            "final_records_processed": self.choice([None, 5]),
+            "create_timestamp": self.time(30, 100),
+            "update_timestamp": self.time(30, 100),
         }
-        for _ in range(500)
-    ]
-    log = [
-        message(
+
+    def message(self, offset: int) -> dict:
+        return message(
             offset,
-            chance.choice([None, b"", b"xyz"]),
-            partition_id=chance.randrange(3),
-            sequence_number=chance.randrange(5) * 2**16 + chance.randrange(-4, 4),
-            enqueued_time=time(timedelta(minutes=30), 300),
+            self.choice([None, b"", b"xyz"]),
+            partition_id=self.randrange(3),
+            sequence_number=self.randrange(5) * 2**16 + self.randrange(-4, 4),
+            enqueued_time=self.time(30, 300),
         )
-        for offset in range(150)
-    ]
-    folder = tmp_path_factory.mktemp("crowded")
+
+
+@pytest.fixture(scope="module")
+def crowded_tables(spark, tmp_path_factory):
+    crowd, folder = Crowd(7), tmp_path_factory.mktemp("crowded")
+    events, runs = [crowd.event() for _ in range(1500)], [crowd.run() for _ in range(500)]
     write_table(folder, "landed_events", events + events[:100])
     write_table(folder, "run_ledger", runs + runs[:50])
-    write_table(folder, "hub_messages", log)
+    write_table(folder, "hub_messages", [crowd.message(offset) for offset in range(150)])
     return str(folder)
 
 

@@ -32,6 +32,12 @@ def test_a_filter_on_the_outcome_parses_no_layer_of_json_twice(spark, tables, re
     assert (plan.count("parseJson"), plan.count("from_json")) == (3, 1)
 
 
+def test_only_bad_events_have_their_message_encoded(spark, tables, registry, plan_of):
+    plan = plan_of(EventRouter(registry).route_messages(read_table(spark, tables, "hub_messages")))
+    (before,) = re.findall(r"(\S+) regexp_replace\(\S*Base64", plan)
+    assert before in ("THEN", "line,")
+
+
 def test_a_collector_line_is_decoded_once(spark, tables, registry, plan_of):
     good, _ = split_routed(EventRouter(registry).route_lines(read_table(spark, tables, "collector_lines")))
     assert plan_of(good).count("decode_collector_line(") == 1
