@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickweir.operators.projection import with_computed_once
-from clickweir.sources.storage import task_count
+from clickweir.sources.cluster import task_count
 
 _SLICE = "_slice"
 _SALTS = 1024

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.file_tasks import Folder, dealt_out, map_files
+from clickweir.sources.cluster import dealt_out
+from clickweir.sources.file_tasks import Folder, map_files
 from clickweir.sources.inventory import list_files
 from clickweir.sources.manifests import list_named_files, select_files, with_selected_totals
 from clickweir.sources.scratch import checkpointed

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from clickweir.functions.urls import unescape_path
 from clickweir.sources.archive import AVRO_FORMAT
 from clickweir.sources.batch_table import BatchTable
-from clickweir.sources.file_tasks import Folder, dealt_out, map_files
+from clickweir.sources.cluster import dealt_out
+from clickweir.sources.file_tasks import Folder, map_files
 from clickweir.sources.inventory import with_path_parts
 from clickweir.sources.scratch import scratch_folder
 from clickweir.sources.storage import no_rows, read_paths

@@ -11,7 +11,8 @@ from clickweir.functions.json_values import has_type_sql, parse_json_sql
 from clickweir.functions.sql_text import identifier, let_sql, literal, matches_sql, struct_sql
 from clickweir.functions.times import SECOND_FORM, parse_date_sql, parse_time_sql
 from clickweir.operators.projection import with_computed_once
-from clickweir.sources.file_tasks import CHUNK_BYTES, Folder, dealt_out, map_files
+from clickweir.sources.cluster import dealt_out
+from clickweir.sources.file_tasks import CHUNK_BYTES, Folder, map_files
 
 _SPLIT_BYTES = 128 * 2**20
 _INTEGER_TYPES = ("int", "bigint")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.sql_text import matches_sql
 from clickweir.functions.times import SECOND_FORM, parse_date_sql, parse_time_sql, utc_date
-from clickweir.sources.file_tasks import Folder, dealt_out, map_files
+from clickweir.sources.cluster import dealt_out
+from clickweir.sources.file_tasks import Folder, map_files
 from clickweir.sources.storage import require_existing
 
 # db/table/yyyy-MM-dd/rest

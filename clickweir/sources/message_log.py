@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweir.sources.storage import streamable
 from clickweir.sources.tables import SCHEMAS
 
 # For each message column, the column of Spark's Kafka source that supplies it.
@@ -34,9 +35,10 @@ def message_stream(
     """Open the log with the given reader options.
 
     ``kafka`` needs Spark's Kafka connector and the ``namespace`` that its topics belong to. Any
-    other format is a file source whose files have the columns of the message log.
+    other format is a file source whose ``path`` holds the columns of the message log.
     """
-    reader = spark.readStream.format(source_format).options(**options)
+    reader = spark.readStream.format(source_format)
     if source_format == "kafka":
-        return messages_from_kafka(reader.load(), namespace)
-    return reader.schema(SCHEMAS["hub_messages"]).load()
+        return messages_from_kafka(reader.load(**options), namespace)
+    located = {**options, "path": streamable(spark, options["path"])}
+    return reader.load(schema=SCHEMAS["hub_messages"], **located)

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.sources.file_tasks import Folder, dealt_out, map_files
+from clickweir.sources.cluster import dealt_out
+from clickweir.sources.file_tasks import Folder, map_files
 from clickweir.sources.scratch import checkpointed, scratch_folder
 from clickweir.sources.storage import make_folder
 

@@ -12,13 +12,10 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# About the least that a scan gives a task of its own.
-_TASK_BYTES = 64 * 2**20
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -36,6 +33,14 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def streamable(spark: SparkSession, path: str) -> str:
+    """The path as a streaming file source needs it, which takes a single file only by a pattern."""
+    file_system, hadoop_path = _locate(spark, path)
+    if not file_system.isFile(hadoop_path):
+        return path
+    return f"{escape_pattern(hadoop_path.getParent().toString() or '.')}/{{{hadoop_path.getName()}}}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _locate(spark, path)
@@ -61,16 +66,6 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Into how many tasks the session divides work that should occupy the whole cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def leaves_cores_idle(spark: SparkSession, stored_bytes: int) -> bool:
-    """Whether a scan of so few bytes cannot occupy every core."""
-    return stored_bytes < spark.sparkContext.defaultParallelism * _TASK_BYTES
-
-
 def read_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
     """Load many files or folders, looked up with a task per core where Spark would start one per path."""
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

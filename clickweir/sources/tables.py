@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.storage import escape_pattern, files_and_bytes, leaves_cores_idle
+from clickweir.sources.cluster import leaves_cores_idle
+from clickweir.sources.storage import files_and_bytes, streamable
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -58,7 +59,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     cores if the table is too small to occupy them, and adds no shuffle to a larger table.
     """
     path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(escape_pattern(path))
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
     return _spread(table, path) if spread else table
 
 
@@ -70,11 +71,10 @@ def stream_table(
     files_per_batch: int = 10_000,
 ) -> DataFrame:
     """Read a table, a single file or a folder that files are added to, as a stream."""
-    # The file source takes a single file only if a pattern names it.
-    pattern = f"{escape_pattern(folder)}/{{{name}.parquet}}"
+    path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(pattern)
-    return _spread(stream, f"{folder}/{name}.parquet") if spread else stream
+    stream = reader.parquet(streamable(spark, path))
+    return _spread(stream, path) if spread else stream
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

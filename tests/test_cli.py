@@ -34,7 +34,7 @@ def folder(spark, tables, tmp_path):
 
 
 def test_capture_then_load(spark, folder):
-    log = f"path={folder}/hub_messages.parquet"
+    log = f"path={folder}/hub_messages.parquet/0.parquet"
     places = {"tables": folder, "warehouse": folder / "warehouse", "environment": "PROD"}
     loading = {**places, "archive": folder / "archive", "now": "2024-01-31T09:00"}
     assert run("capture", archive=folder / "archive", folder=folder / "capture", log_option=log) == 0
