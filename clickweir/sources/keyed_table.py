@@ -2,30 +2,39 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.sources.storage import child_names, no_rows, write_once
+from clickweir.sources.scratch import materialized
+from clickweir.sources.storage import child_names, exists, files_and_bytes, no_rows, write_once
 
 _VERSION, _DELETED = "_version", "_deleted"
+_PREFIX = "versions-"
+
+
+class _Part(NamedTuple):
+    """A folder with the newest row of each key that a range of versions has changed."""
+
+    first: int
+    last: int
 
 
 @dataclass
 class KeyedTable:
     """An upsert stores only the rows that it changes; readers take each key's newest row.
 
-    Versions must count up, as the batch ids of a stream do. An upsert whose version is stored
-    already changes nothing, which makes retries safe. After ``snapshot_every`` upserts the
-    current rows are stored together, and readers no longer open anything older. Keys are not null.
+    Versions count up from 0, as the batch ids of a stream do. An upsert whose version is stored already
+    changes nothing, which makes retries safe. Readers open at most ``max_parts`` folders. Keys are not null.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: list[str]
-    snapshot_every: int = 32
+    max_parts: int = 32
     view_name: str | None = None
 
     def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> bool:
@@ -33,20 +42,16 @@ class KeyedTable:
 
         Returns False if the version was stored before.
         """
-        marked = rows.select(
-            *self.schema.names,
-            F.lit(version).cast("bigint").alias(_VERSION),
-            (F.lit(False) if deleted is None else deleted).alias(_DELETED),
-        )
-        is_new = self._store(marked, version, "changes")
-        if is_new and len(self._live_folders()) > self.snapshot_every:
-            self.replace(self.read(), version)
+        part = _Part(version, version)
+        if any(p.last > version for p in self._parts()) and not exists(self.spark, self._folder(part)):
+            raise ValueError(f"version {version} of {self.path} comes after a later one")
+        is_new = self._store(self._marked(rows, version, deleted), part)
+        self._combine_newest_parts()
         return is_new
 
-    def replace(self, rows: DataFrame, version: int) -> bool:
-        """Make the rows the whole table. Returns False if the version was stored before."""
-        marks = {_VERSION: F.lit(version).cast("bigint"), _DELETED: F.lit(False)}
-        return self._store(rows.select(self.schema.names).withColumns(marks), version, "snapshot")
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make the rows the whole table."""
+        self._store(self._marked(rows, version), _Part(0, version))
 
     def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert rows together with the stored rows of their keys.
@@ -58,38 +63,61 @@ class KeyedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``keys``."""
-        folders = self._live_folders()
-        if not folders:
+        parts = self._parts()
+        if not parts:
             return no_rows(self.spark, self.schema)
-        rows = self._scan(folders[:1], keys)
-        if folders[1:]:
-            changes = self._scan(folders[1:], keys)
-            # A key has at most one row in each of these few folders.
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest)
-        return rows.where(~F.col(_DELETED)).select(self.schema.names)
+        # With their size measured, few keys are broadcast and the table is not shuffled at all.
+        wanted = None if keys is None else materialized(keys.select(self.key).distinct())
+        return self._newest(parts, wanted).where(~F.col(_DELETED)).select(self.schema.names)
 
     def register(self, name: str) -> None:
         """Keep a view of the current rows under a name, for SQL in this session."""
         self.view_name = name
         self.read().createOrReplaceTempView(name)
 
-    def _store(self, rows: DataFrame, version: int, kind: str) -> bool:
-        is_new = write_once(self.spark, rows.write, f"{self.path}/v{version:012d}-{kind}")
+    def _marked(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
+        is_deleted = F.lit(False) if deleted is None else deleted
+        marks = [F.lit(version).cast("bigint").alias(_VERSION), is_deleted.alias(_DELETED)]
+        return rows.select(*self.schema.names, *marks)
+
+    def _store(self, rows: DataFrame, part: _Part) -> bool:
+        is_new = write_once(self.spark, rows.write, self._folder(part))
         if self.view_name:
             self.register(self.view_name)
         return is_new
 
-    def _live_folders(self) -> list[str]:
-        """The newest snapshot and the changes after it, oldest first."""
-        names = child_names(self.spark, self.path, prefix="v")
-        start = max((i for i, name in enumerate(names) if name.endswith("snapshot")), default=0)
-        return [f"{self.path}/{name}" for name in names[start:]]
-
-    def _scan(self, folders: list[str], keys: DataFrame | None) -> DataFrame:
+    def _combine_newest_parts(self) -> None:
+        """Keep the parts few. One is rewritten only when those after it have grown as large."""
+        parts = self._parts()
+        if len(parts) > self.max_parts:
+            sizes = [files_and_bytes(self.spark, self._folder(part))[1] for part in parts]
+            start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
+            self._store(self._newest(parts[start:]), _Part(parts[start].first, parts[-1].last))
+
+    def _parts(self) -> list[_Part]:
+        """The parts that no wider one includes, oldest first."""
+        names = child_names(self.spark, self.path, _PREFIX)
+        stored = (_Part(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in names)
+        parts = []
+        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
+            if not parts or part.last > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{_PREFIX}{part.first}-{part.last}"
+
+    def _newest(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
+        """Each key's newest row. The oldest part, usually by far the largest, is only filtered."""
+        oldest = self._scan(parts[:1], keys)
+        if len(parts) == 1:
+            return oldest
+        changes = self._scan(parts[1:], keys)
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return oldest.join(changes, self.key, "left_anti").unionByName(newest)
+
+    def _scan(self, parts: list[_Part], keys: DataFrame | None) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(*folders)
-        if keys is None:
-            return rows
-        return rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
+        return rows if keys is None else rows.join(keys, self.key, "left_semi")

@@ -12,9 +12,12 @@ pytest.register_assert_rewrite("tests.comparing")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose zone is neither UTC nor local and has daylight saving, to expose any use of it."""
+    """A session whose zone is neither UTC nor local and has daylight saving, to expose any use of it.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .config("spark.ui.enabled", False)
         .config("spark.ui.showConsoleProgress", False)
         .config("spark.driver.memory", "4g")

@@ -43,11 +43,11 @@ def test_a_name_is_not_taken_from_another_table(spark, tmp_path):
         BatchTable(spark, f"{tmp_path}/second", schema).register(name)
 
 
-def test_upserts_replace_and_delete_keys_across_snapshots_and_retries(spark, tmp_path):
+def test_upserts_replace_and_delete_keys_across_rewrites_and_retries(spark, tmp_path):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key string, value int")
 
-    keyed = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], snapshot_every=2)
+    keyed = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], max_parts=2)
     keyed.register("keyed_rows")
     current = {}
     changes = [{"a": 1, "b": 1}, {"a": None, "c": 2}, {"b": 3}, {"a": 4, "c": None}, {"d": 5}, {"d": None}]
@@ -57,7 +57,23 @@ def test_upserts_replace_and_delete_keys_across_snapshots_and_retries(spark, tmp
         current = {key: value for key, value in (current | change).items() if value is not None}
         assert_rows(spark.table("keyed_rows"), current.items())
     assert_rows(keyed.read(keys=rows(("b", 0), ("b", 1), ("c", 0))), [("b", 3)])
-    assert not any("v000000000000" in path for path in keyed.read().inputFiles())
+    assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) <= 2
+
+
+def test_a_skipped_version_cannot_be_slipped_in_later(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
+    keyed.upsert(spark.range(1), 2)
+    with pytest.raises(ValueError, match="after a later one"):
+        keyed.upsert(spark.range(1), 1)
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], max_parts=2)
+    keyed.upsert(spark.range(100_000), 0)
+    for version in range(1, 5):
+        keyed.upsert(spark.range(version, version + 1), version, deleted=F.lit(True))
+    assert keyed.read().count() == 100_000 - 4
+    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"versions-0-0", "versions-1-4"}
 
 
 def test_replacing_a_day_leaves_the_others(spark, tmp_path):
