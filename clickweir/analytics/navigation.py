@@ -19,6 +19,7 @@ from clickweir.functions.times import local_date, micros_between
 from clickweir.operators.graphs import propagate
 from clickweir.operators.hot_keys import exact_median
 from clickweir.sources.scratch import checkpointed
+from clickweir.sources.storage import local_rows
 
 
 def page_flow(events: DataFrame) -> DataFrame:
@@ -100,6 +101,7 @@ def _steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         inherited = F.min(F.expr(f"if(step = {step - 1}, needs, NULL)")).over(so_far)
         views = views.withColumn("needs", F.least("needs", F.when(F.col("step") == step, inherited)))
     needs = ", ".join(f"min(if(step = {step}, needs, NULL))" for step in numbers)
+    # A session has one summary per slice, and the number of slices is fixed.
     furthest = "array_max(transform(s.needs, (needed, place) -> if(needed <= taken, place + 1, 0)))"
     summaries = "sort_array(collect_list(struct(slice, needs)))"
     chained = f"aggregate({summaries}, 0, (taken, s) -> greatest(taken, {furthest}))"
@@ -141,13 +143,14 @@ def screen_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
         f"{shared} AS receiver",
         f"if(is_dead_end, 1D, 1 - {damping}D) * {evenly}D AS weight",
     )
+    # The extra node's value is part of every score, so it travels along every screen's edges too.
     weights = (
         links.union(jumps)
         .selectExpr(f"explode(array(node, {shared})) AS node", "receiver", "weight")
         .groupBy("node", "receiver")
         .agg(F.sum("weight").alias("weight"))
     )
-    start = events.sparkSession.range(1).selectExpr(f"{shared} AS node", f"{evenly}D AS value")
+    start = local_rows(events.sparkSession, [((None,), evenly)], "node struct<screen: string>, value double")
     values = propagate(start, weights, iterations).selectExpr("node.screen AS screen_name", "value")
     common = values.where("screen_name IS NULL").select("value").scalar()
     score = (F.coalesce("value", F.lit(0.0)) + common).alias("score")

@@ -13,7 +13,6 @@ from clickweir.sources.storage import stored
 # Ever narrower descriptions of how a session opens, each with the number of sessions it takes for
 # its own conversion rate to weigh as much as the estimate from the wider ones.
 _CONTEXTS = {
-    "any": ("array('any')", 1),
     "area": ("array('area', substring_index(screens[2], ':', 1))", 5),
     "screen": ("array('screen', screens[2])", 10),
     "pair": ("array('pair', screens[1], screens[2])", 100),
@@ -33,7 +32,7 @@ def predict_conversions(events: DataFrame, cutoff: datetime, folder: str) -> Dat
     contexts = ", ".join(context for context, _ in _CONTEXTS.values())
     fitted = (
         openings.where(is_training)
-        .selectExpr("converted", f"explode(array({contexts})) AS context")
+        .selectExpr("converted", f"explode(array(array('any'), {contexts})) AS context")
         .groupBy("context")
         .agg(F.expr("struct(count(*) AS sessions, count_if(converted) AS conversions) AS seen"))
     )
@@ -70,7 +69,9 @@ def _openings(events: DataFrame) -> DataFrame:
 
 
 def _score(openings: DataFrame, model: DataFrame) -> DataFrame:
-    estimate = "0.5D"
+    overall = model.where("context[0] = 'any'").selectExpr("(seen.conversions + 0.5D) / (seen.sessions + 1)")
+    openings = openings.withColumn("overall", F.coalesce(overall.scalar(), F.lit(0.5)))
+    estimate = "overall"
     for name, (context, prior_weight) in _CONTEXTS.items():
         rates = model.where(F.col("context")[0] == name).withColumnRenamed("seen", f"by_{name}")
         openings = openings.withColumn("context", F.expr(context)).join(rates, "context", "left")

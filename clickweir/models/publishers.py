@@ -23,7 +23,10 @@ _QUARTILE_RANGE = 1.349
 
 
 def publisher_behaviour(checked: DataFrame) -> DataFrame:
-    """Each publisher's events, active hours, resends, errors and typical clock offset."""
+    """Each publisher's events, active hours, resends, errors and typical clock offset.
+
+    The set of a publisher's hours is bounded by the calendar, however much it sends.
+    """
     offset = F.unix_seconds("device_sent_tstamp") - F.unix_seconds("enqueued_time")
     return (
         checked.dropna(subset="publisher")

@@ -1,7 +1,5 @@
 """Batch ingestion, replay of dead letters and rebuilding from captured archives."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
 from clickweir.functions.times import local_date
@@ -12,7 +10,7 @@ from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.day_table import DAY_COLUMN, DayTable
 from clickweir.sources.event_store import EventStore
 from clickweir.sources.scratch import cached
-from clickweir.sources.tables import POSITION
+from clickweir.sources.tables import EVENT_POSITION, POSITION
 
 
 def store_routed(routed: DataFrame, folder: str, batch: str = "initial") -> EventStore:
@@ -40,11 +38,10 @@ def replay_dead_letters(
     )
     routed = router.route_record_events(own_events, origin)
     store = EventStore(routed, events_path, remaining_path)
-    batch = f"replay-{uuid.uuid4().hex}"
     with cached(routed):
         recovered, failing = split_routed(routed)
-        store.events.append(recovered.join(store.events.read(), identity, "left_anti"), batch)
-        store.dead_letters.append(failing.join(store.dead_letters.read(), identity, "left_anti"), batch)
+        store.events.append_missing(recovered, identity)
+        store.dead_letters.append_missing(failing, identity)
     return store
 
 
@@ -53,7 +50,7 @@ def rebuild_days(messages: DataFrame, router: EventRouter, folder: str) -> tuple
 
     Messages that were captured twice count once. The local days on which the messages have good
     events are replaced and all others stay, so pass whole days. Returns the event table and the
-    dead letters, to which each rebuild adds a batch.
+    dead letters.
     """
     distinct = messages.select(*POSITION, "enqueued_time", "body").distinct()
     with cached(router.route_messages(distinct)) as routed:
@@ -61,7 +58,7 @@ def rebuild_days(messages: DataFrame, router: EventRouter, folder: str) -> tuple
         good = good.withColumn(DAY_COLUMN, local_date("collector_tstamp"))
         spark = messages.sparkSession
         dead_letters = BatchTable(spark, f"{folder}/dead_letters", bad.schema, "json")
-        dead_letters.append(bad, f"rebuild-{uuid.uuid4().hex}")
+        dead_letters.append_missing(bad, EVENT_POSITION)
         events = DayTable(spark, f"{folder}/events", good.schema)
         events.replace_days(good.hint("rebalance", DAY_COLUMN))
     return events, dead_letters

@@ -72,16 +72,25 @@ def _check_container(file: dict, root: Folder) -> Iterator[dict]:
     yield file
 
 
-def _walk_frames(stream: BufferedReader, size: int) -> None:
+def _read_header(stream: BufferedReader, size: int) -> bytes:
     if stream.read(len(_AVRO_MAGIC)) != _AVRO_MAGIC:
         raise ValueError("not an Avro container")
     while entries := _read_long(stream):
         # A negative count is followed by the length of all its entries together.
         for _ in range(2 * entries if entries > 0 else 1):
             _skip_sized(stream, size)
-    sync_mark = stream.read(_SYNC_MARK_BYTES)
-    if len(sync_mark) < _SYNC_MARK_BYTES:
+    length = stream.tell() + _SYNC_MARK_BYTES
+    if length > size:
         raise ValueError("cut short")
+    stream.seek(0)
+    return stream.read(length)
+
+
+def _walk_frames(stream: BufferedReader, size: int) -> None:
+    header = _read_header(stream, size)
+    if not all(f'"{name}"'.encode() in header for name in _RECORD_COLUMNS):
+        raise ValueError("its records are not messages")
+    sync_mark = header[-_SYNC_MARK_BYTES:]
     while stream.tell() < size:
         _read_long(stream)
         _skip_sized(stream, size)

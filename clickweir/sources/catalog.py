@@ -1,5 +1,6 @@
 """Names under which SQL users find stored tables."""
 
+import threading
 import uuid
 from urllib.parse import unquote, urlsplit
 
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 from clickweir.functions.sql_text import identifier, literal
 from clickweir.sources.storage import make_folder, qualified
 
+# Streams that share a target register it from their own threads.
+_CATALOG_CHANGES = threading.Lock()
+
 
 def table_identifier(name: str) -> str:
     """Quote ``table`` or ``database.table``."""
@@ -29,19 +33,27 @@ def register_table(
 
     Raises ValueError if the name is taken by a table at another location.
     """
-    table = table_identifier(name)
-    path = qualified(spark, path)
-    if not spark.catalog.tableExists(table):
+    table, path = table_identifier(name), qualified(spark, path)
+    with _CATALOG_CHANGES:
+        if spark.catalog.tableExists(table):
+            _require_location(spark, table, path)
+            _add_new_columns(spark, table, schema)
+            return
         make_folder(spark, path)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schema.toNullable().toDDL()}) USING parquet "
             f"PARTITIONED BY ({identifier(partition_column)}) LOCATION {literal(path)}"
         )
-        return
+
+
+def _require_location(spark: SparkSession, table: str, path: str) -> None:
     details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     location = [row.data_type for row in details if row.col_name == "Location"][-1]
     if urlsplit(unquote(location)) != urlsplit(unquote(path)):
-        raise ValueError(f"table {name} is registered at {location}, not {path}")
-    known = spark.table(table).columns
-    if added := StructType([field for field in schema if field.name not in known]):
+        raise ValueError(f"table {table} is registered at {location}, not {path}")
+
+
+def _add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:
+    known = {name.lower() for name in spark.table(table).columns}
+    if added := StructType([field for field in schema if field.name.lower() not in known]):
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")

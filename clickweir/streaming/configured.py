@@ -29,8 +29,8 @@ ENVIRONMENTS = ("dev", "UAT", "UAT1", "UAT2", "PRE", "PROD")
 
 BAD_PARAMETER, BAD_CONFIG = "bad_parameter", "bad_config"
 
-# Each stream needs a thread and a query plan of its own in the application that runs it.
-MAX_STREAMS = 256
+# Each stream needs a thread and a query plan of its own in the application that runs it; others wait.
+STREAMS_AT_ONCE = 32
 
 LOG_COORDINATES = [*HUB, "event_consumer_group", *SECRET_NAME]
 # Opens the message log as a stream, given the LOG_COORDINATES of a config's connections.
@@ -74,9 +74,8 @@ class StreamJob:
         layouts, _ = parse_layouts(configs)
         judged = checkpointed(_with_refusal(control.next_runs(configs), connections, list(layouts)))
         runs = judged.where("refusal IS NULL").withColumns({"table": target_name(), "path": target_folder()})
-        streams = runs.take(MAX_STREAMS + 1)
-        if len(streams) > MAX_STREAMS:
-            raise ValueError(f"one application runs at most {MAX_STREAMS} streams; launch them in parts")
+        if self.interval and runs.count() > STREAMS_AT_ONCE:
+            raise ValueError(f"streams that never end must be launched at most {STREAMS_AT_ONCE} at a time")
         warehouse.ledger.open_runs(runs, control.now)
         status_path, status_name = f"{warehouse.root}/stream_status", f"{self.database}.stream_status"
         monitor = StreamMonitor(warehouse.spark, status_path, status_name)
@@ -89,7 +88,7 @@ class StreamJob:
             finally:
                 self._close(run, status, records)
 
-        map_concurrently(run_stream, streams, workers=len(streams))
+        map_concurrently(run_stream, runs.toLocalIterator(), STREAMS_AT_ONCE)
         closed = warehouse.ledger.read().select(*RUN, "last_known_status", "final_records_processed")
         return judged.join(closed, RUN, "left").selectExpr(
             "config_id",

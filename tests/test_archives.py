@@ -125,9 +125,10 @@ def test_an_archive_cut_in_any_block_holds_no_messages(spark, log, tmp_path, fil
     MessageArchive(spark, f"{tmp_path}/own").append(busy, "batch")
     (whole,) = read_files(tmp_path / "own/event_namespace=ns").values()
     contents = [whole, whole, b"", b"Obj", whole[:40], whole[: len(whole) // 2], whole[:-1], whole + b"x"]
+    contents.append(whole.replace(b'"body"', b'"else"', 1))
     named = {f"_n s+%/h[1]/07/2024/01/30/10/00/{n:02d}.avro": content for n, content in enumerate(contents)}
     root = write_files(tmp_path / "captured", named)
     checked = check_containers(list_files(spark, root), root)
-    assert checked.where("problem IS NOT NULL").count() == 6
+    assert checked.where("problem IS NOT NULL").count() == 7
     found = read_captured(checked, root, files_per_scan)
     assert_rows(found.groupBy(found.columns[:4]).count(), [("_n s+%", "h[1]", 7, date(2024, 1, 30), 400)])

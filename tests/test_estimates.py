@@ -9,21 +9,42 @@ import pytest
 from clickweir.analytics.audience import daily_user_sketches, rolling_users
 from clickweir.queries import behaviour
 from tests.comparing import rows_of
-from tests.samples import read_rows
+from tests.samples import read_rows, utc, write_table
 
 
 @pytest.fixture(scope="module")
-def events(large_tables):
-    rows = read_rows(large_tables, "landed_events")
+def folder(spark, large_tables, tmp_path_factory):
+    """The given events with odd ones: blanks, repeats, days far apart and waits below a millisecond."""
+    start, tick = utc("2023-06-01 16:00"), timedelta(microseconds=1)
+    cases = [("a", 0, 1001), ("A", 6, 998), ("", 7, None), ("b", 27, 2999), ("b", 28, 999)]
+    odd = [
+        {
+            "app_id": app,
+            "user_id": user,
+            "collector_tstamp": start + timedelta(days) - tick,
+            "device_created_tstamp": start + 999 * tick,
+            "device_sent_tstamp": sent and start + sent * tick,
+        }
+        for app in ("", None)
+        for user, days, sent in cases
+    ]
+    path = tmp_path_factory.mktemp("estimates")
+    write_table(path, "landed_events", read_rows(large_tables, "landed_events") + odd * 2)
+    return str(path)
+
+
+@pytest.fixture(scope="module")
+def events(folder):
+    rows = read_rows(folder, "landed_events")
     return [row | {"day": (row["collector_tstamp"] + timedelta(hours=8)).date()} for row in rows]
 
 
-def test_rolling_users(spark, large_tables, events):
+def test_rolling_users(spark, folder, events):
     users = defaultdict(set)
     for row in events:
         if row["user_id"]:
             users[row["app_id"], row["day"]].add(row["user_id"])
-    found = rows_of(behaviour.approx_rolling_users(spark, large_tables))
+    found = rows_of(behaviour.approx_rolling_users(spark, folder))
     assert len(found) == len(users) and {row[:2] for row in found} == set(users)
     for app, day, *estimates in found:
         for span, estimate in zip((1, 7, 28), estimates):
@@ -43,13 +64,13 @@ def test_a_sketch_of_many_users_stays_small_and_close(spark):
     assert (second_day.users_1d, second_day.users_7d) == pytest.approx((200_000, 300_000), rel=0.03)
 
 
-def test_delivery_delay(spark, large_tables, events):
+def test_delivery_delay(spark, folder, events):
     delays = defaultdict(list)
     for row in events:
         created, sent = row["device_created_tstamp"], row["device_sent_tstamp"]
         if created and sent and sent >= created:
             delays[row["day"], row["tracker_version"]].append((sent - created) // timedelta(milliseconds=1))
-    found = rows_of(behaviour.approx_delivery_delay(spark, large_tables))
+    found = rows_of(behaviour.approx_delivery_delay(spark, folder))
     assert len(found) == len(delays)
     for day, version, count, longest, *estimates in found:
         exact = sorted(delays[day, version])
