@@ -39,10 +39,12 @@ def plain_decimal(name: str) -> Column:
     too many, so those try each precision in turn.
     """
     value = identifier(name)
-    text, size = f"cast({value} AS string)", f"abs({value})"
-    unsigned = f"if({size} BETWEEN 1e16 AND 9.223372036854775e18, {_whole_sql(size)}, {_spelled_sql(size)})"
+    text = f"cast({value} AS string)"
+    is_long = "size BETWEEN 1e16 AND 9.223372036854775e18"
+    spelled = f"if({is_long}, {_whole_sql('size')}, {_spelled_sql('size')})"
+    unsigned = let_sql("size", f"abs({value})", spelled)
     return F.expr(
-        f"""CASE WHEN NOT coalesce({size} < double('inf'), false) THEN NULL
+        f"""CASE WHEN NOT coalesce(abs({value}) < double('inf'), false) THEN NULL
                  WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
                  ELSE if({value} < 0, '-', '') || {unsigned} END"""
     )

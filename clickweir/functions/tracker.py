@@ -107,10 +107,7 @@ def tracker_columns_sql(params: str) -> dict[str, str]:
 
 
 def invalid_keys_sql(params: str) -> str:
-    """The keys that are ill-formed, or required and absent, sorted and joined by commas."""
-    checks = ", ".join(
-        f"if({key.is_invalid_sql(params)}, '{key.name}', NULL)"
-        for key in sorted(TRACKER_KEYS, key=lambda key: key.name)
-        if key.form or key.required
-    )
-    return f"concat_ws(',', {checks})"
+    """An array with the name of each key that is ill-formed, or required and absent, among nulls."""
+    checked = [key for key in TRACKER_KEYS if key.form or key.required]
+    names = ", ".join(f"if({key.is_invalid_sql(params)}, '{key.name}', NULL)" for key in checked)
+    return f"array({names})"

@@ -11,7 +11,7 @@ from clickweir.functions.thrift import decode_record, encode_record
 from clickweir.functions.tracker import PARAMS_TYPE
 from clickweir.functions.urls import query_params_sql
 from clickweir.operators.enrich import check_events, error_sql
-from clickweir.operators.payloads import explode_events, payload_sql
+from clickweir.operators.payloads import WHOLE_MESSAGE, numbered_sql, payload_sql
 from clickweir.operators.projection import aliased, with_computed_once
 from clickweir.sources.registry import Registry
 
@@ -56,15 +56,20 @@ def web_hits(records: DataFrame) -> DataFrame:
     return with_computed_once(hits, query_params=F.expr(query_params_sql("querystring")))
 
 
-def explode_records(records: DataFrame) -> DataFrame:
-    """One row per event of each record: the one in its query string, or else those in its body."""
+def check_lines(
+    lines: DataFrame, registry: Registry, etl_time: datetime | None = None, only: str | None = None
+) -> DataFrame:
+    """The checked events of encoded lines: the one in a query string, or else those in a body.
+
+    A corrupt line is one bad event with a code of its own. ``only`` may name a column with the index of
+    the one event that is wanted from each line.
+    """
     as_json = "'[' || to_json(map_from_arrays(hit.name, hit.value)) || ']'"
     hit = let_sql("hit", query_params_sql("querystring"), f"from_json({as_json}, 'array<{PARAMS_TYPE}>')")
-    return explode_events(records, f"if(querystring != '', {hit}, {payload_sql('body')}.data)")
-
-
-def check_record_events(events: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
-    """Check rows of ``explode_records``; a corrupt line is one bad event with a code of its own."""
+    events = numbered_sql(f"if(querystring != '', {hit}, {payload_sql('body')}.data)")
+    if only:
+        is_wanted = f"e.event_index = {only} OR {WHOLE_MESSAGE} IN (e.event_index, {only})"
+        events = f"filter({events}, e -> {is_wanted})"
     corrupt = error_sql(CORRUPT_RECORD, "the line holds no whole collector record")
-    errors = F.expr(f"if(is_corrupt, {corrupt}, errors)")
-    return check_events(events, registry, etl_time).withColumn("errors", errors)
+    checked = check_events(decode_lines(lines), events, "line", registry, etl_time)
+    return checked.withColumn("errors", F.expr(f"if(is_corrupt, {corrupt}, errors)"))

@@ -6,24 +6,25 @@ DataFrames are treated alike. A *checked event* has its typed tracker columns, i
 """
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.sql_text import let_sql, literal
+from clickweir.functions.sql_text import let_sql, literal, struct_sql
 from clickweir.functions.text import sorted_list
 from clickweir.functions.times import whole_seconds
+from clickweir.functions.tracker import invalid_keys_sql
 from clickweir.operators.entities import (
     SCHEMA_NOT_FOUND,
     SCHEMA_VIOLATION,
     VALID,
+    contexts_sql,
+    custom_events_sql,
     first_field_sql,
     verdict_sql,
-    with_entities,
 )
-from clickweir.operators.payloads import explode_payloads, with_invalid_keys, with_tracker_columns
-from clickweir.operators.projection import with_computed_once
+from clickweir.operators.payloads import message_events_sql, with_tracker_columns
 from clickweir.sources.registry import Registry
 
 MALFORMED_PAYLOAD = "malformed_payload"
@@ -39,34 +40,57 @@ def error_sql(code: str, message: str) -> str:
     return f"array(named_struct('code', {literal(code)}, 'message', {literal(message)}))"
 
 
-def _errors_sql(registry: Registry) -> str:
-    invalid_keys = """concat_ws(',', nullif(invalid_keys, ''), if(contexts IS NULL, 'co', NULL),
-                                if(custom_events IS NULL, 'ue_pr', NULL))"""
-    key_errors = f"""if({invalid_keys} = '', array(), array(named_struct(
-        'code', '{INVALID_FIELD}', 'message', 'missing or ill-formed: ' || {invalid_keys})))"""
-    entity_error = let_sql(
+def _key_errors_sql(event: str) -> str:
+    nested = f"if({event}.contexts IS NULL, 'co', NULL), if({event}.custom_events IS NULL, 'ue_pr', NULL)"
+    invalid = f"concat_ws(',', {invalid_keys_sql(f'{event}.params')}, {nested})"
+    error = f"named_struct('code', '{INVALID_FIELD}', 'message', 'missing or ill-formed: ' || invalid)"
+    return let_sql("invalid", invalid, f"if(invalid = '', array(), array({error}))")
+
+
+def _entity_errors_sql(event: str, registry: Registry) -> str:
+    errors = let_sql(
         "verdict",
         verdict_sql("entity.schema", "entity.data", registry),
-        f"""if(verdict.outcome = '{VALID}', NULL, named_struct(
+        f"""if(verdict.outcome = '{VALID}', array(), array(named_struct(
                 'code', verdict.outcome,
-                'message', concat_ws(' ', entity.schema, sort_array(verdict.failed_fields))))""",
+                'message', concat_ws(' ', entity.schema, sort_array(verdict.failed_fields)))))""",
     )
-    entities = "concat(coalesce(contexts, array()), coalesce(custom_events, array()))"
-    entity_errors = f"array_compact(transform({entities}, entity -> {entity_error}))"
+    entities = f"coalesce({event}.contexts, array()) || coalesce({event}.custom_events, array())"
+    return f"flatten(transform({entities}, entity -> {errors}))"
+
+
+def _errors_sql(event: str, registry: Registry) -> str:
     unreadable = error_sql(MALFORMED_PAYLOAD, "no tracker events can be read from the record")
-    return f"if(params IS NULL, {unreadable}, concat({key_errors}, {entity_errors}))"
+    found = f"{_key_errors_sql(event)} || {_entity_errors_sql(event, registry)}"
+    return f"if({event}.params IS NULL, {unreadable}, {found})"
 
 
-def check_events(events: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
-    """Turn rows with ``params`` into checked events. Every check runs, whatever the others find.
+def check_events(
+    records: DataFrame, events_sql: str, original: str, registry: Registry, etl_time: datetime | None = None
+) -> DataFrame:
+    """One checked event per entry of each record's numbered events. Every check runs, whatever others find.
 
-    ``etl_tstamp`` is ``etl_time``, by default the time of the batch. It is added beside the errors so that
-    it is no literal in the wide projections that follow, whose code would be compiled anew for each batch.
+    The column ``original`` holds the whole record. Events are checked before they become rows, so that
+    only the bad ones get a copy of it and a large message costs no more per event than a small one. That
+    also keeps Catalyst from repeating the checks in a later filter, and ``etl_tstamp`` (by default the
+    time of the batch) out of generated code, which would be compiled anew for each batch.
     """
-    stamp = F.current_timestamp() if etl_time is None else F.lit(etl_time)
-    parsed = with_entities(with_invalid_keys(events))
-    checked = with_computed_once(parsed, errors=F.expr(_errors_sql(registry)), etl_tstamp=stamp)
-    return with_tracker_columns(checked).drop("params", "invalid_keys")
+    parts = {
+        "event_index": "numbered.event_index",
+        "params": "numbered.params",
+        "contexts": contexts_sql("numbered.params"),
+        "custom_events": custom_events_sql("numbered.params"),
+    }
+    findings = {
+        "errors": "errors",
+        "etl_tstamp": f"TIMESTAMP '{etl_time.astimezone(UTC)}'" if etl_time else "current_timestamp()",
+        original: f"if(size(errors) > 0, {original}, NULL)",
+    }
+    unpacked = f"transform({events_sql}, numbered -> {struct_sql(parts)})"
+    row = struct_sql({name: f"event.{name}" for name in parts} | findings)
+    checked = f"transform({unpacked}, event -> {let_sql('errors', _errors_sql('event', registry), row)})"
+    rows = records.selectExpr(f"* EXCEPT ({original})", f"inline({checked})")
+    return with_tracker_columns(rows).drop("params")
 
 
 def with_collector_time(messages: DataFrame) -> DataFrame:
@@ -76,7 +100,7 @@ def with_collector_time(messages: DataFrame) -> DataFrame:
 
 def check_messages(messages: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
     """The checked events of log messages; an unreadable message is one bad event."""
-    return check_events(explode_payloads(with_collector_time(messages)), registry, etl_time)
+    return check_events(with_collector_time(messages), message_events_sql(), "body", registry, etl_time)
 
 
 def is_good() -> Column:

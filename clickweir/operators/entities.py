@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from clickweir.functions.json_schema import declared_types, failed_fields_sql, violates_sql
 from clickweir.functions.json_values import as_object_sql, has_type_sql, parse_json_sql
 from clickweir.functions.sql_text import let_sql, literal, literals, matches_sql
-from clickweir.operators.projection import with_computed_once
 from clickweir.sources.registry import Registry
 
 _NAME = r"([A-Za-z0-9._-]+)"
@@ -34,36 +33,32 @@ SCHEMA_VIOLATION = "schema_violation"
 _ENTITY_TYPE = "struct<schema: string, data: variant>"
 
 
-def with_entities(events: DataFrame) -> DataFrame:
-    """Add ``contexts`` and ``custom_events``, the entities under the keys ``co`` and ``ue_pr``.
+def contexts_sql(params: str) -> str:
+    """An event's contexts: empty if the key is absent, and null if any part of it is ill-formed."""
+    sent = parse_json_sql(f"{params}.co", f"struct<data: array<{_ENTITY_TYPE}>>")
+    return _well_formed_sql(f"{params}.co", f"{sent}.data")
 
-    Both are arrays, the second of at most one element. An absent key gives an empty array, and an
-    ill-formed one null, even if only one of its entities is at fault.
-    """
-    contexts = parse_json_sql("params.co", f"struct<data: array<{_ENTITY_TYPE}>>") + ".data"
-    custom_event = parse_json_sql("params.ue_pr", f"struct<data: {_ENTITY_TYPE}>") + ".data"
-    return with_computed_once(
-        events,
-        contexts=F.expr(_well_formed_sql("co", contexts)),
-        custom_events=F.expr(_well_formed_sql("ue_pr", f"array({custom_event})")),
-    )
+
+def custom_events_sql(params: str) -> str:
+    """Like ``contexts_sql`` for the custom event, as an array of at most one entity."""
+    sent = parse_json_sql(f"{params}.ue_pr", f"struct<data: {_ENTITY_TYPE}>")
+    return _well_formed_sql(f"{params}.ue_pr", f"array({sent}.data)")
 
 
-def _well_formed_sql(key: str, entities: str) -> str:
+def _well_formed_sql(text: str, entities: str) -> str:
     is_entity = f"{has_type_sql('e.data', 'object')} AND {matches_sql('e.schema', SCHEMA_URI_FORM)}"
     checked = let_sql("sent", entities, f"if(forall(sent, e -> {is_entity}), sent, NULL)")
-    return f"if(params.{key} != '', {checked}, array())"
+    return f"if({text} != '', {checked}, array())"
 
 
 def explode_entities(events: DataFrame) -> DataFrame:
     """One row per entity, with ``source_key``, ``entity_index``, ``schema_uri`` and ``data``."""
     listed = [
-        f"""transform(coalesce({column}, array()), (e, i) -> named_struct(
+        f"""transform(coalesce({entities}, array()), (e, i) -> named_struct(
                 'source_key', '{key}', 'entity_index', i, 'schema_uri', e.schema, 'data', e.data))"""
-        for key, column in (("co", "contexts"), ("ue_pr", "custom_events"))
+        for key, entities in (("co", contexts_sql("params")), ("ue_pr", custom_events_sql("params")))
     ]
-    exploded = with_entities(events).selectExpr("*", f"inline(concat({', '.join(listed)}))")
-    return exploded.drop("params", "contexts", "custom_events")
+    return events.selectExpr("*", f"inline(concat({', '.join(listed)}))").drop("params")
 
 
 def with_uri_parts(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from clickweir.functions.schema_types import merged_fields, typed_sql
 from clickweir.functions.sql_text import identifier, literal, literals
-from clickweir.functions.tracker import PARAMS_TYPE, TRACKER_COLUMNS
-from clickweir.operators.enrich import Enrichment
-from clickweir.operators.entities import SCHEMA_URI_FORM, with_entities
-from clickweir.operators.payloads import with_tracker_columns
+from clickweir.functions.tracker import TRACKER_COLUMNS
+from clickweir.operators.enrich import Enrichment, check_messages
+from clickweir.operators.entities import SCHEMA_URI_FORM
 from clickweir.operators.projection import aliased
 from clickweir.sources.registry import Registry
 from clickweir.sources.storage import no_rows
@@ -79,5 +78,5 @@ def flatten_events(
 
 def flat_event_schema(spark: SparkSession, registry: Registry) -> StructType:
     """The columns that a layout can choose from."""
-    events = no_rows(spark, f"collector_tstamp timestamp, etl_tstamp timestamp, params {PARAMS_TYPE}")
-    return flatten_events(with_tracker_columns(with_entities(events)), registry).schema
+    checked = check_messages(no_rows(spark, "enqueued_time timestamp, body binary"), registry={})
+    return flatten_events(checked, registry).schema

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.json_values import parse_json_sql
 from clickweir.functions.sql_text import let_sql, literal, literals, matches_sql
+from clickweir.functions.text import sorted_list
 from clickweir.functions.tracker import PARAMS_TYPE, invalid_keys_sql, tracker_columns_sql
 from clickweir.operators.projection import aliased, with_computed_once
 
@@ -44,26 +45,27 @@ def payload_sql(body: str, event_type: str = PARAMS_TYPE) -> str:
     )
 
 
-def explode_events(records: DataFrame, events_sql: str) -> DataFrame:
-    """One row per element of an array of events, as ``event_index`` and ``params``.
+def numbered_sql(events: str) -> str:
+    """An array of events as ``(event_index, params)``; a null array gives one entry without params."""
+    entry = f"named_struct('event_index', if(params IS NULL, {WHOLE_MESSAGE}, i), 'params', params)"
+    return f"transform(coalesce({events}, array(NULL)), (params, i) -> {entry})"
 
-    A record whose array is null stays as one row, with null ``params``.
-    """
-    exploded = records.selectExpr("*", f"posexplode_outer({events_sql}) AS (event_index, params)")
-    return exploded.withColumn("event_index", F.coalesce("event_index", F.lit(WHOLE_MESSAGE)))
+
+def message_events_sql() -> str:
+    """The numbered events in a message's ``body``; ``params`` has a field for each known key."""
+    return numbered_sql(payload_sql("body") + ".data")
 
 
 def explode_payloads(messages: DataFrame) -> DataFrame:
-    """One row per event in each ``body``; ``params`` has a field for each known key."""
-    return explode_events(messages, payload_sql("body") + ".data")
+    """One row per event, with ``event_index`` and ``params``; an unreadable message stays as one row."""
+    return messages.selectExpr("*", f"inline({message_events_sql()})")
 
 
 def explode_raw_payloads(messages: DataFrame) -> DataFrame:
-    """One row per event, with ``payload_version`` and all its keys, known or not, as a map."""
-    payload = F.expr(payload_sql("body", "map<string, string>"))
-    parsed = with_computed_once(messages, payload=payload)
+    """Like ``explode_payloads``, with ``payload_version`` and all keys, known or not, as a map."""
+    parsed = with_computed_once(messages, payload=F.expr(payload_sql("body", "map<string, string>")))
     versioned = parsed.withColumn("payload_version", F.substring_index("payload.schema", "/", -1))
-    return explode_events(versioned, "payload.data").drop("payload")
+    return versioned.selectExpr("*", f"inline({numbered_sql('payload.data')})").drop("payload")
 
 
 def with_tracker_columns(events: DataFrame) -> DataFrame:
@@ -73,4 +75,4 @@ def with_tracker_columns(events: DataFrame) -> DataFrame:
 
 def with_invalid_keys(events: DataFrame) -> DataFrame:
     """Add ``invalid_keys``, the keys in ``params`` that are ill-formed, or required and absent."""
-    return events.withColumn("invalid_keys", F.expr(invalid_keys_sql("params")))
+    return events.withColumn("invalid_keys", sorted_list(F.expr(invalid_keys_sql("params"))))

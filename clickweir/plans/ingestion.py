@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame
 
 from clickweir.functions.times import local_date
-from clickweir.operators.collector import decode_lines, explode_records
-from clickweir.operators.payloads import WHOLE_MESSAGE
-from clickweir.operators.routing import LETTER_FACTS, EventRouter, split_routed
+from clickweir.operators.routing import EventRouter, letter_identity, split_routed
 from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.day_table import DAY_COLUMN, DayTable
 from clickweir.sources.event_store import EventStore
@@ -30,13 +28,8 @@ def replay_dead_letters(
     table must keep the events' origin for that. Events that still fail are written as dead
     letters to ``remaining_path``.
     """
-    identity = dead_letters.drop("line", "errors", *LETTER_FACTS).columns
-    origin = [name for name in identity if name != "event_index"]
-    letters = dead_letters.dropDuplicates(identity).selectExpr(*origin, "event_index AS own", "line")
-    own_events = explode_records(decode_lines(letters)).where(
-        f"event_index = own OR {WHOLE_MESSAGE} IN (own, event_index)"
-    )
-    routed = router.route_record_events(own_events, origin)
+    identity = letter_identity(dead_letters)
+    routed = router.route_dead_letters(dead_letters.dropDuplicates(identity))
     store = EventStore(routed, events_path, remaining_path)
     with cached(routed):
         recovered, failing = split_routed(routed)

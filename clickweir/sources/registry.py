@@ -12,7 +12,7 @@ from clickweir.functions.json_schema import UnsupportedSchema, require_supported
 Registry = Mapping[str, dict]
 
 # Schemas are code, not data: each becomes part of the query plan, so their number must be small.
-MAX_REGISTRY_ROWS = 10_000
+MAX_REGISTRY_ROWS = 2_000
 
 
 def _ranked(entries: DataFrame) -> DataFrame:

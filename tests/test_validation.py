@@ -82,6 +82,12 @@ def test_events_of_a_message_are_judged_separately_and_by_every_check(spark, reg
     assert_rows(found, [(0, index, codes) for index, (_, codes) in enumerate(cases)])
 
 
+def test_only_bad_events_carry_their_message(spark, registry):
+    sent = body(event(), event(""))
+    checked = check_messages(messages(spark, [sent]), registry)
+    assert_rows(checked.select("event_index", "body"), [(0, None), (1, sent)])
+
+
 def test_ill_formed_keys_are_named_and_leave_other_columns_intact(spark):
     events = [
         event(se_va="-1.50", res="1x99999", dtm="", cookie="0", se_la="a null\x01b"),
