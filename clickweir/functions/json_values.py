@@ -1,12 +1,19 @@
 """Strict access to JSON through the variant type: nothing is coerced and nothing throws."""
 
+import secrets
+
 from clickweir.functions.sql_text import let_sql, literal, matches_sql
 
 JSON_TYPES = ("string", "integer", "number", "boolean", "null", "array", "object")
 
-_END_MARK = "end of text"
+# No input can hold this mark, since it is drawn when the application starts.
+_END_MARK = secrets.token_hex(16)
 # Integers beyond 64 bits are kept as decimals of 19 or more digits.
 _WIDE_INTEGER = r"DECIMAL\((19|[23]\d),0\)"
+_HIGH_HALF, _LOW_HALF = r"[89abAB]\p{XDigit}{2}", r"[c-fC-F]\p{XDigit}{2}"
+_LONE_SURROGATE = (
+    rf"\\u[dD]({_HIGH_HALF}(?!\\u[dD]{_LOW_HALF})|(?<!\\u[dD]{_HIGH_HALF}\\u[dD]){_LOW_HALF})"
+)
 
 
 def parse_json_sql(text: str, data_type: str) -> str:
@@ -17,12 +24,23 @@ def parse_json_sql(text: str, data_type: str) -> str:
     """
     return let_sql(
         "parsed",
-        f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))""",
+        f"""try_parse_json(concat('[', {_without_lone_surrogates_sql(text)}, ',"{_END_MARK}"]'))""",
         f"""if(try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}',
                try_variant_get(parsed, '$[0]', {literal(data_type)}), NULL)""",
     )
 
 
+def _without_lone_surrogates_sql(text: str) -> str:
+    """Move each escape of half a surrogate pair to a private-use character of its own.
+
+    UTF-8 has no form for such a half, so a variant would store them all as ``?``. Two different keys could
+    then become one, and every later access to the variant would throw.
+    """
+    unambiguous = f"replace({text}, {literal(r'\\')}, {literal(r'\u005c')})"
+    moved = f"regexp_replace({unambiguous}, {literal(_LONE_SURROGATE)}, {literal(r'\\ue$1')})"
+    return f"if(contains({text}, {literal(r'\u')}), {moved}, {text})"
+
+
 def has_type_sql(value: str, json_type: str) -> str:
     """Whether a variant has the JSON type; an integer is also a number, but ``1.0`` no integer."""
     kind = f"schema_of_variant({value})"
