@@ -1,13 +1,15 @@
 """Column types derived from JSON Schemas, and variants cast to them."""
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import types as T
 
 from clickweir.functions.json_schema import declared_types
-from clickweir.functions.json_values import as_array_sql
-from clickweir.functions.sql_text import identifier, let_sql, struct_sql
+from clickweir.functions.json_values import as_array_sql, as_object_sql
+from clickweir.functions.sql_text import identifier, let_sql, literal, struct_sql
 
+_PROPERTY = "property"
 _SCALAR_TYPES = {
     frozenset({"boolean"}): T.BooleanType(),
     frozenset({"integer"}): T.LongType(),
@@ -29,12 +31,36 @@ def type_sql(data_type: T.DataType) -> str:
 
 
 def merged_fields(versions: Sequence[dict]) -> T.StructType:
-    """Every property that any version of an object schema declares, in order of appearance."""
+    """Every property that any version of an object schema declares, in order of appearance.
+
+    Spark and most SQL engines ignore case in field names. A property whose name differs from an earlier one
+    only in case therefore gets the suffix ``_2`` (or the next free number), and its real name as metadata.
+    """
     by_name = {}
     for version in versions:
         for name, rules in version.get("properties", {}).items():
             by_name.setdefault(name, []).append(rules)
-    return T.StructType([T.StructField(name, merged_type(rules)) for name, rules in by_name.items()])
+    fields = {}
+    for name, rules in by_name.items():
+        spellings = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(spelling for spelling in spellings if spelling.lower() not in fields)
+        origin = {} if free == name else {_PROPERTY: name}
+        fields[free.lower()] = T.StructField(free, merged_type(rules), metadata=origin)
+    return T.StructType(list(fields.values()))
+
+
+def widened(known: T.DataType, other: T.DataType) -> T.DataType:
+    """A type with the fields, at any depth, that only ``other`` has. Where the two disagree it stays."""
+    if isinstance(known, T.ArrayType) and isinstance(other, T.ArrayType):
+        return T.ArrayType(widened(known.elementType, other.elementType))
+    if not (isinstance(known, T.StructType) and isinstance(other, T.StructType)):
+        return known
+    others = {field.name.lower(): field for field in other}
+    kept = [
+        T.StructField(f.name, widened(f.dataType, others.pop(f.name.lower(), f).dataType), True, f.metadata)
+        for f in known
+    ]
+    return T.StructType([*kept, *others.values()])
 
 
 def merged_type(versions: Sequence[dict]) -> T.DataType:
@@ -56,7 +82,7 @@ def typed_sql(value: str, schema: dict | None, data_type: T.DataType) -> str:
     """A variant as a merged type. Fields that its own schema does not declare are null."""
     if schema is None:
         return f"cast(NULL AS {type_sql(data_type)})"
-    if merged_type([schema]) != data_type:
+    if merged_type([schema]) != data_type or _has_renamed_field(data_type):
         if isinstance(data_type, T.StructType):
             return _typed_struct_sql(value, schema.get("properties", {}), data_type)
         if isinstance(data_type, T.ArrayType) and isinstance(schema.get("items"), dict):
@@ -65,11 +91,15 @@ def typed_sql(value: str, schema: dict | None, data_type: T.DataType) -> str:
     return f"try_cast({value} AS {type_sql(data_type)})"
 
 
+def _has_renamed_field(data_type: T.DataType) -> bool:
+    if isinstance(data_type, T.StructType):
+        return any(_PROPERTY in field.metadata or _has_renamed_field(field.dataType) for field in data_type)
+    return isinstance(data_type, T.ArrayType) and _has_renamed_field(data_type.elementType)
+
+
 def _typed_struct_sql(value: str, properties: dict, data_type: T.StructType) -> str:
-    members = T.StructType([T.StructField(name, T.VariantType()) for name in properties])
-    fields = {
-        f.name: typed_sql(f"members.{identifier(f.name)}", properties.get(f.name), f.dataType)
-        for f in data_type
-    }
-    body = f"if(members IS NULL, NULL, {struct_sql(fields)})"
-    return let_sql("members", f"try_cast({value} AS {type_sql(members)})", body)
+    fields = {}
+    for field in data_type:
+        name = field.metadata.get(_PROPERTY, field.name)
+        fields[field.name] = typed_sql(f"members[{literal(name)}]", properties.get(name), field.dataType)
+    return let_sql("members", as_object_sql(value), f"if(members IS NULL, NULL, {struct_sql(fields)})")

@@ -7,6 +7,7 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from clickweir.functions.schema_types import widened
 from clickweir.functions.sql_text import identifier, literal
 from clickweir.sources.storage import make_folder, qualified
 
@@ -22,14 +23,20 @@ def table_identifier(name: str) -> str:
 def new_database(spark: SparkSession, folder: str) -> str:
     """Create a database for the tables of one folder, under a name that no other has."""
     name = f"clickweir_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {literal(folder)}")
+    create_database(spark, name, folder)
     return name
 
 
+def create_database(spark: SparkSession, name: str, folder: str) -> None:
+    """Create a database unless one has that name."""
+    with _CATALOG_CHANGES:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)} LOCATION {literal(qualified(spark, folder))}")
+
+
 def register_table(
     spark: SparkSession, name: str, path: str, schema: StructType, partition_column: str
 ) -> None:
-    """Declare a partitioned Parquet folder as a table. Doing so again only adds new columns.
+    """Declare a partitioned Parquet folder as a table. Doing so again only adds new columns and nested fields.
 
     Raises ValueError if the name is taken by a table at another location.
     """
@@ -37,7 +44,7 @@ def register_table(
     with _CATALOG_CHANGES:
         if spark.catalog.tableExists(table):
             _require_location(spark, table, path)
-            _add_new_columns(spark, table, schema)
+            _add_new_fields(spark, table, schema, partition_column)
             return
         make_folder(spark, path)
         spark.sql(
@@ -53,7 +60,14 @@ def _require_location(spark: SparkSession, table: str, path: str) -> None:
         raise ValueError(f"table {table} is registered at {location}, not {path}")
 
 
-def _add_new_columns(spark: SparkSession, table: str, schema: StructType) -> None:
-    known = {name.lower() for name in spark.table(table).columns}
-    if added := StructType([field for field in schema if field.name.lower() not in known]):
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added.toNullable().toDDL()})")
+def _add_new_fields(spark: SparkSession, table: str, schema: StructType, partition_column: str) -> None:
+    known, wanted = (
+        StructType([field for field in fields.toNullable() if field.name != partition_column])
+        for fields in (spark.table(table).schema, schema)
+    )
+    if (wider := widened(known, wanted)) != known:
+        # SQL can add only top-level columns to a Parquet table, but the catalog takes any wider schema.
+        state = spark._jsparkSession.sessionState()
+        name = state.sqlParser().parseTableIdentifier(table)
+        state.catalog().alterTableDataSchema(name, spark._jsparkSession.parseDataType(wider.json()))
+        spark.catalog.refreshTable(table)
