@@ -1,6 +1,7 @@
 """The files of a storage container as a table, and what their paths say."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyarrow import fs
@@ -22,31 +23,30 @@ _ARCHIVE_FORM = r"[^/]+/[^/]+/\d+/\d{4}(/\d\d){5}\.avro"
 _ENTRY_SCHEMA = "file_path string, size_bytes bigint"
 
 
-def list_files(spark: SparkSession, root: str, fan_out: int = 2) -> DataFrame:
+def list_files(spark: SparkSession, root: str, strides: Sequence[int] = (2, 1, 3)) -> DataFrame:
     """Every file under ``root``, as relative ``file_path`` and ``size_bytes``; none is opened.
 
-    The folders are dealt out anew after each of the first ``fan_out`` levels, so that a large
-    subtree is shared among tasks.
+    Folders are dealt out anew after each stride of so many levels. In an archive the default strides end
+    at hubs, partitions and days, so no task walks more than one day of one partition.
     """
-    return _list_entries(spark.range(0, 1, 1, 1).selectExpr("'' AS file_path"), root, fan_out)
+    return _list_entries(spark.range(0, 1, 1, 1).selectExpr("'' AS file_path"), root, strides)
 
 
-def list_files_in(folders: DataFrame, root: str, fan_out: int = 1) -> DataFrame:
+def list_files_in(folders: DataFrame, root: str, strides: Sequence[int] = (1, 3)) -> DataFrame:
     """Like ``list_files``, but only under the distinct relative paths in a one-column DataFrame."""
-    return _list_entries(dealt_out(folders.toDF("file_path"), "file_path").distinct(), root, fan_out)
+    return _list_entries(dealt_out(folders.toDF("file_path"), "file_path").distinct(), root, strides)
 
 
-def _list_entries(folders: DataFrame, root: str, fan_out: int) -> DataFrame:
+def _list_entries(folders: DataFrame, root: str, strides: Sequence[int]) -> DataFrame:
     require_existing(folders.sparkSession, root)
     entries = folders.selectExpr("file_path", "cast(NULL AS bigint) AS size_bytes")
-    for _ in range(fan_out):
-        level = map_files(entries, partial(_expand, deep=False), _ENTRY_SCHEMA, root)
-        entries = dealt_out(level, "file_path")
-    return map_files(entries, partial(_expand, deep=True), _ENTRY_SCHEMA, root)
+    for levels in strides:
+        entries = dealt_out(map_files(entries, partial(_expand, levels=levels), _ENTRY_SCHEMA, root), "file_path")
+    return map_files(entries, partial(_expand, levels=math.inf), _ENTRY_SCHEMA, root)
 
 
-def _expand(entry: dict, root: Folder, deep: bool) -> Iterator[dict]:
-    if entry["size_bytes"] is not None:
+def _expand(entry: dict, root: Folder, levels: float) -> Iterator[dict]:
+    if entry["size_bytes"] is not None or not levels:
         yield entry
         return
     for info in root.children(entry["file_path"]):
@@ -54,8 +54,7 @@ def _expand(entry: dict, root: Folder, deep: bool) -> Iterator[dict]:
         if info.type == fs.FileType.File:
             yield {"file_path": path, "size_bytes": info.size}
         elif info.type == fs.FileType.Directory:
-            folder = {"file_path": path, "size_bytes": None}
-            yield from _expand(folder, root, deep) if deep else [folder]
+            yield from _expand({"file_path": path, "size_bytes": None}, root, levels - 1)
 
 
 def with_path_parts(files: DataFrame) -> DataFrame:

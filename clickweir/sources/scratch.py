@@ -4,13 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.sources.cluster import is_single_machine
-from clickweir.sources.storage import qualified, stored
+from clickweir.sources.storage import qualified, staging_area, stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,7 +33,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder inside the shared folder."""
-    return qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    return qualified(spark, f"{_SCOPE.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove afterwards the scratch folders that this thread makes inside the block."""
+    parent = shared_folder(spark)
+    with staging_area(spark, parent) as name:
+        outer = _SCOPE.set(f"{parent}/{name}")
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

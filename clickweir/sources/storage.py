@@ -13,9 +13,14 @@ from contextlib import contextmanager
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickweir.functions.urls import unescape_path
+
+_SCHEME_AND_AUTHORITY = "^[^:/]+:(//[^/]*)?"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -66,15 +71,12 @@ def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def read_paths(spark: SparkSession, reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
-    """Load many files or folders, looked up with a task per core where Spark would start one per path."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        return reader.load([escape_pattern(path) for path in paths])
-    finally:
-        spark.conf.set(setting, before)
+def read_paths(reader: DataFrameReader, root: str, paths: Iterable[str]) -> DataFrame:
+    """Load files or folders under a root, adding each row's ``file_path`` relative to that root."""
+    rows = reader.load([escape_pattern(f"{root}/{path}") for path in paths])
+    root_path = re.sub(_SCHEME_AND_AUTHORITY, "", qualified(rows.sparkSession, root)).rstrip("/")
+    full_path = unescape_path(F.regexp_replace("_metadata.file_path", _SCHEME_AND_AUTHORITY, ""))
+    return rows.withColumn("file_path", F.substr(full_path, F.lit(len(root_path) + 2)))
 
 
 def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
@@ -100,19 +102,30 @@ def staging_area(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(own_folder, True)
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> bool:
-    """Save to ``path`` atomically unless it exists. Returns whether anything was written."""
+def write_once(spark: SparkSession, writer: DataFrameWriter, path: str, subfolders: Iterable[str] = ()) -> bool:
+    """Save to ``path`` atomically unless it exists. Returns whether anything was written.
+
+    The ``subfolders`` are there afterwards even if no row went into them.
+    """
     file_system, target = _locate(spark, path)
     if file_system.exists(target):
         return False
     parent = target.getParent().toString()
     with staging_area(spark, parent) as staging:
         writer.save(f"{parent}/{staging}")
-        if not file_system.rename(_locate(spark, f"{parent}/{staging}")[1], target):
-            raise OSError(f"could not rename {staging} to {path}")
+        for name in subfolders:
+            make_folder(spark, f"{parent}/{staging}/{name}")
+        move_into_place(spark, f"{parent}/{staging}", path)
     return True
 
 
+def move_into_place(spark: SparkSession, staged: str, path: str) -> None:
+    """Give a staged folder its final name, which must be free."""
+    file_system, target = _locate(spark, path)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, staged)[1], target):
+        raise OSError(f"could not rename {staged} to {path}")
+
+
 def stored(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as a new Parquet table, and read it back."""
     rows.write.parquet(path)

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweir.sources.cluster import leaves_cores_idle
-from clickweir.sources.storage import files_and_bytes, streamable
+from clickweir.sources.storage import streamable
+
+# Input is normally parsed where Spark's file settings split it. Input with fewer row groups than there are
+# cores can be shuffled into this many tasks first.
+PARSE_TASKS_SETTING = "spark.clickweir.parseTasks"
 
 HUB = ["event_namespace", "event_hub"]
 PARTITION = [*HUB, "partition_id"]
@@ -49,18 +52,15 @@ SCHEMAS = {
     "progress_reports": "report_id bigint, sampled_at timestamp, report string",
     "stored_files": "file_path string, container string, modified_at timestamp, content binary",
     "copy_manifests": "manifest_id bigint, kind string, content string",
+    "layout_drafts": "layout_id bigint, layout string",
 }
+SCHEMAS["public_messages"] = SCHEMAS["hub_messages"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table.
-
-    Ask for ``spread`` before heavy per-row work such as parsing. It deals the rows out to all
-    cores if the table is too small to occupy them, and adds no shuffle to a larger table.
-    """
-    path = f"{folder}/{name}.parquet"
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(table, path) if spread else table
+    """Read a table. Ask for ``spread`` before heavy per-row work, so that ``PARSE_TASKS_SETTING`` applies."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return _spread(table) if spread else table
 
 
 def stream_table(
@@ -71,15 +71,11 @@ def stream_table(
     files_per_batch: int = 10_000,
 ) -> DataFrame:
     """Read a table, a single file or a folder that files are added to, as a stream."""
-    path = f"{folder}/{name}.parquet"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(streamable(spark, path))
-    return _spread(stream, path) if spread else stream
+    stream = reader.parquet(streamable(spark, f"{folder}/{name}.parquet"))
+    return _spread(stream) if spread else stream
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files, size = files_and_bytes(spark, path)
-    is_small = files < cores and leaves_cores_idle(spark, size)
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
+def _spread(rows: DataFrame) -> DataFrame:
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
