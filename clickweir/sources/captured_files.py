@@ -1,72 +1,65 @@
 """Archives that the message broker captured itself, at ``namespace/hub/partition/<time>.avro``."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from io import SEEK_CUR, BufferedReader
-from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.urls import unescape_path
+from clickweir.functions.sql_text import literals
 from clickweir.sources.archive import AVRO_FORMAT
-from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.cluster import dealt_out
 from clickweir.sources.file_tasks import Folder, map_files
 from clickweir.sources.inventory import with_path_parts
-from clickweir.sources.scratch import scratch_folder
+from clickweir.sources.scratch import materialized
 from clickweir.sources.storage import no_rows, read_paths
 from clickweir.sources.tables import PARTITION
 
 _RECORD_SCHEMA = "message_offset bigint, sequence_number bigint, enqueued_time timestamp, body binary"
 _RECORD_COLUMNS = ["message_offset", "sequence_number", "enqueued_time", "body"]
-_PATH_SEGMENTS = 9
+_DAY_FOLDER_DEPTH = 6
 _AVRO_MAGIC = b"Obj\x01"
 _SYNC_MARK_BYTES = 16
 
 
 def check_containers(files: DataFrame, root: str) -> DataFrame:
-    """Each ``file_path`` with its ``problem``, which is null for a whole Avro container.
+    """Each archive of some whole day folders, with its ``problem``: null if all of it can be read.
 
-    Avro readers take a file that was cut short for a smaller one, so the frame of every block is
-    checked first. The blocks' contents are skipped.
+    Spark decodes the files, and stops at the first damage in each. It does not say where that happened,
+    and takes a file that was cut short for a smaller one, so what it found is held against the number of
+    messages that the file's blocks declare.
     """
     sized = dealt_out(files.select("file_path", "size_bytes"), "file_path")
-    return map_files(sized, _check_container, "file_path string, problem string", root)
+    framed = materialized(map_files(sized, _check_frames, "file_path string, problem string, declared bigint", root))
+    messages = _scan(framed, root, ignoreCorruptFiles=True)
+    # Avro skips unread fields unchecked, so the count has to depend on all of them.
+    decoded = messages.groupBy("file_path").agg(F.count_if(F.bit_count(F.hash(*_RECORD_COLUMNS)) >= 0).alias("decoded"))
+    damage = "if(declared = coalesce(decoded, 0), NULL, 'a block cannot be decoded')"
+    return framed.join(decoded, "file_path", "left").selectExpr("file_path", f"coalesce(problem, {damage}) AS problem")
 
 
-def read_captured(checked: DataFrame, root: str, files_per_scan: int = 100_000) -> DataFrame:
-    """The messages in the files without a problem, with the partition and date of their paths.
+def read_captured(checked: DataFrame, root: str) -> DataFrame:
+    """The messages in the checked files without a problem, with the partition and date of their paths."""
+    return _scan(checked, root, ignoreCorruptFiles=False).select(*PARTITION, "folder_date", *_RECORD_COLUMNS)
 
-    A scan is planned from a list of paths, so more than ``files_per_scan`` files are read list by
-    list into a scratch table.
-    """
+
+def _scan(checked: DataFrame, root: str, **options: bool) -> DataFrame:
+    """Read by day folder. Filters on the path alone keep Spark from opening any file that they reject."""
     spark = checked.sparkSession
-    readable = checked.where("problem IS NULL").select("file_path")
-    paths = [row.file_path for row in readable.coalesce(1).take(files_per_scan + 1)]
-    if len(paths) <= files_per_scan:
-        return _scan(spark, root, paths)
-    table = BatchTable(spark, scratch_folder(spark, "captured"), _scan(spark, root, []).schema)
-    remaining = (row.file_path for row in readable.toLocalIterator())
-    for number, paths in enumerate(batched(remaining, files_per_scan)):
-        table.append(_scan(spark, root, paths), f"scan-{number}")
-    return table.read()
-
-
-def _scan(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
-    if paths:
-        reader = spark.read.format(AVRO_FORMAT).schema(_RECORD_SCHEMA)
-        relative = unescape_path(F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS))
-        stored = read_paths(spark, reader, (f"{root}/{path}" for path in paths))
-        stored = stored.withColumn("file_path", relative)
-    else:
-        stored = no_rows(spark, f"{_RECORD_SCHEMA}, file_path string")
-    return with_path_parts(stored).select(*PARTITION, "folder_date", *_RECORD_COLUMNS)
-
-
-def _check_container(file: dict, root: Folder) -> Iterator[dict]:
+    days = checked.groupBy(F.substring_index("file_path", "/", _DAY_FOLDER_DEPTH).alias("folder"))
+    days = days.agg(F.expr("collect_list(file_path) FILTER (WHERE problem IS NOT NULL) AS damaged")).collect()
+    if not days:
+        return with_path_parts(no_rows(spark, f"{_RECORD_SCHEMA}, file_path string"))
+    reader = spark.read.format(AVRO_FORMAT).schema(_RECORD_SCHEMA).options(recursiveFileLookup=True, **options)
+    stored = read_paths(reader, root, (day.folder for day in days))
+    damaged = literals(["", *(path for day in days for path in day.damaged)])
+    return with_path_parts(stored.where(f"file_path NOT IN ({damaged})")).where("layout = 'archive'")
+
+
+def _check_frames(file: dict, root: Folder) -> Iterator[dict]:
     with BufferedReader(root.file_system.open_input_file(root.path(file["file_path"]))) as stream:
         try:
-            _walk_frames(stream, file["size_bytes"])
+            file["declared"] = sum(_block_counts(stream, file["size_bytes"]))
         except ValueError as error:
             file["problem"] = str(error)
     yield file
@@ -86,13 +79,13 @@ def _read_header(stream: BufferedReader, size: int) -> bytes:
     return stream.read(length)
 
 
-def _walk_frames(stream: BufferedReader, size: int) -> None:
+def _block_counts(stream: BufferedReader, size: int) -> Iterator[int]:
     header = _read_header(stream, size)
     if not all(f'"{name}"'.encode() in header for name in _RECORD_COLUMNS):
         raise ValueError("its records are not messages")
     sync_mark = header[-_SYNC_MARK_BYTES:]
     while stream.tell() < size:
-        _read_long(stream)
+        yield _read_long(stream)
         _skip_sized(stream, size)
         if stream.read(_SYNC_MARK_BYTES) != sync_mark:
             raise ValueError("a block lacks its end mark")

@@ -4,14 +4,16 @@ import hashlib
 import io
 import random
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 
 from clickweir.queries import files
 from clickweir.queries.definitions import with_used_statements
-from clickweir.sources.archive import MessageArchive
+from clickweir.sources.archive import MessageArchive, _find_days
 from clickweir.sources.captured_files import check_containers, read_captured
-from clickweir.sources.inventory import list_files
+from clickweir.sources.file_tasks import Folder
+from clickweir.sources.inventory import list_files, with_path_parts
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.samples import message, read_files, read_rows, table, utc, write_files, write_table
 
@@ -105,30 +107,50 @@ def test_the_archive_keeps_messages_unchanged_in_files_of_bounded_size(spark, lo
     assert [path.name for path in tmp_path.iterdir()] == ["event_namespace=ns"]
 
 
-@pytest.mark.parametrize("max_folders", [1, 100])
-def test_windows_are_read_from_the_folders_that_they_touch(spark, log, tmp_path, max_folders):
+def test_windows_are_read_from_the_folders_that_they_touch(spark, log, tmp_path):
     archive = MessageArchive(spark, str(tmp_path))
     archive.append(log, "batch")
     midnight = utc("2024-01-30")
     rows = [("ns", hub, midnight, utc("9999-01-01")) for hub in ("", "a/b=c %20+", "a/b=c %20+", "7")]
     rows.append(("ns", "hub", utc("1900-01-01"), midnight))
     windows = spark.createDataFrame(rows, ["event_namespace", "event_hub", "window_start", "window_end"])
-    found = archive.read_windows(windows, max_folders)
+    found = archive.read_windows(windows)
     assert_rows(found.select("event_hub", "partition_id"), [("", 0), ("a/b=c %20+", 0), ("hub", -1)])
-    assert max_folders == 1 or len(found.inputFiles()) == 3
-    assert archive.read_windows(windows.where("event_hub = '7'"), max_folders).isEmpty()
+    assert sum(path.endswith(".avro") for path in found.inputFiles()) == 3
+    assert archive.read_windows(windows.where("event_hub = '7'")).isEmpty()
 
 
-@pytest.mark.parametrize("files_per_scan", [1, 100])
-def test_an_archive_cut_in_any_block_holds_no_messages(spark, log, tmp_path, files_per_scan):
+def test_an_archive_cut_or_garbled_in_any_block_holds_no_messages(spark, log, tmp_path):
     busy = log.where("event_hub = 'hub' AND partition_id = 0")
     MessageArchive(spark, f"{tmp_path}/own").append(busy, "batch")
     (whole,) = read_files(tmp_path / "own/event_namespace=ns").values()
     contents = [whole, whole, b"", b"Obj", whole[:40], whole[: len(whole) // 2], whole[:-1], whole + b"x"]
     contents.append(whole.replace(b'"body"', b'"else"', 1))
+    contents += [whole[:at] + b"?" * 40 + whole[at + 40 :] for at in (2000, len(whole) - 100)]
     named = {f"_n s+%/h[1]/07/2024/01/30/10/00/{n:02d}.avro": content for n, content in enumerate(contents)}
-    root = write_files(tmp_path / "captured", named)
-    checked = check_containers(list_files(spark, root), root)
-    assert checked.where("problem IS NOT NULL").count() == 7
-    found = read_captured(checked, root, files_per_scan)
+    root = write_files(tmp_path / "captured", named | {"_n s+%/h[1]/07/2024/01/30/notes.avro": b"no archive"})
+    checked = check_containers(with_path_parts(list_files(spark, root)).where("layout = 'archive'"), root)
+    assert checked.where("problem IS NOT NULL").count() == 9
+    found = read_captured(checked, root)
     assert_rows(found.groupBy(found.columns[:4]).count(), [("_n s+%", "h[1]", 7, date(2024, 1, 30), 400)])
+
+
+def test_a_garbled_block_without_a_checksum_is_found_by_decoding_it(spark, tables, tmp_path):
+    stored = (file for file in read_rows(tables, "stored_files") if file["file_path"].endswith(".avro"))
+    whole = max((file["content"] for file in stored), key=lambda content: len(read_avro(content)))
+    last_record = whole.rindex(read_avro(whole)[-1]["body"]) - 15
+    garbled = whole[:last_record] + bytes([255] * 40) + whole[last_record + 40 :]
+    root = write_files(tmp_path, {f"n/h/0/2024/01/30/10/00/0{n}.avro": c for n, c in enumerate([whole, garbled])})
+    checked = check_containers(list_files(spark, root), root)
+    assert_rows(checked.select("problem"), [(None,), ("a block cannot be decoded",)])
+    assert read_captured(checked, root).count() == len(read_avro(whole))
+
+
+def test_a_window_lists_no_folder_of_another_hub_or_month(spark, tmp_path):
+    old = [message(1, None, "2023-12-31"), message(2, None, "2024-02-01"), message(3, None, event_hub="other")]
+    MessageArchive(spark, str(tmp_path)).append(table(spark, "hub_messages", [message(0, None), *old]), "log")
+    listed, folder = [], Folder.open(f"file:{tmp_path}")
+    watched = SimpleNamespace(children=lambda path: listed.append(path) or folder.children(path))
+    day = (date(2024, 1, 30) - date(1970, 1, 1)).days
+    (found,) = _find_days({"event_namespace": "ns", "event_hub": "hub", "days": [[day, day]]}, watched)
+    assert len(listed) == 4 and all(found["folder"].startswith(path) for path in listed)
