@@ -1,18 +1,16 @@
 """Collector records as base64 lines of Thrift binary.
 
 Encoding is plain byte concatenation in the JVM. Decoding has to follow lengths from field to
-field, which is the one step of ingestion that runs in Python, on Arrow batches.
+field, which is the one step of ingestion that runs in Python, as NumPy over Arrow buffers.
 """
 
-import base64
-from collections.abc import Collection
-from io import BytesIO
+from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
 # Type bytes of the Thrift binary protocol.
 _STOP, _INTEGER, _BYTES, _LIST = 0, 10, 11, 15
@@ -40,6 +38,8 @@ RECORD_FIELDS = {
 RECORD_TYPE = T.StructType(list(RECORD_FIELDS.values()))
 
 _EXPECTED = {id_: (field.name, _WIRE_TYPES[field.dataType]) for id_, field in RECORD_FIELDS.items()}
+_RAW_TYPES = {_INTEGER: T.LongType(), _BYTES: T.BinaryType(), _LIST: T.ArrayType(T.BinaryType())}
+_RAW_TYPE = T.StructType([T.StructField(name, _RAW_TYPES[wire]) for name, wire in _EXPECTED.values()])
 _TIMESTAMP_LIMIT = 10**13
 
 
@@ -71,52 +71,93 @@ def _big_endian_sql(number: str, width: int) -> str:
     return f"unhex(lpad(hex({number}), {2 * width}, '0'))"
 
 
-def decode_record(line: Column | str) -> Column:
-    """The record that a base64 line holds, or null if the line is corrupt."""
-    arrow_type = to_arrow_type(RECORD_TYPE)
-
-    @F.arrow_udf(RECORD_TYPE)
-    def decode_collector_line(lines: pa.Array) -> pa.Array:
-        return pa.array([_decode_line(text) for text in lines.to_pylist()], arrow_type)
-
-    return decode_collector_line(line)
-
-
-def _decode_line(line: str | None) -> dict | None:
-    record = {}
-    try:
-        stream = BytesIO(base64.b64decode(line or "", validate=True))
-        while (wire_type := _read_integer(stream, 1)) != _STOP:
-            name, expected = _EXPECTED.get(_read_integer(stream, 2), (None, wire_type))
-            value = _read_value(stream, wire_type, as_text=name not in (None, "body"))
-            if wire_type != expected:
-                return None
-            if name:
-                record[name] = value
-    except ValueError:
-        return None
-    has_time = 0 <= record.get("timestamp_ms", -1) < _TIMESTAMP_LIMIT
-    return record if has_time and not stream.read(1) else None
-
-
-def _read_value(stream: BytesIO, wire_type: int, as_text: bool) -> int | bytes | str | list:
-    if wire_type == _INTEGER:
-        return _read_integer(stream, 8)
-    if wire_type == _BYTES:
-        data = _read_exactly(stream, _read_integer(stream, 4))
-        return data.decode() if as_text else data
-    if wire_type == _LIST and _read_integer(stream, 1) == _BYTES:
-        return [_read_value(stream, _BYTES, as_text) for _ in range(_read_integer(stream, 4))]
-    raise ValueError(f"unknown field type {wire_type}")
-
-
-def _read_integer(stream: BytesIO, width: int) -> int:
-    """Read as unsigned, so that a negative length or time comes out as too large."""
-    return int.from_bytes(_read_exactly(stream, width), "big")
-
-
-def _read_exactly(stream: BytesIO, size: int) -> bytes:
-    data = stream.read(size)
-    if len(data) != size:
-        raise ValueError("the record is cut short")
-    return data
+def decode_record(line: str) -> Column:
+    """The fields of the record in a column of base64 lines, as bytes; null if it is no whole record."""
+    is_base64 = F.col(line).rlike(r"\A[A-Za-z0-9+/]*+={0,2}\z") & (F.octet_length(line) % 4 == 0)
+
+    @F.arrow_udf(_RAW_TYPE)
+    def decode_collector_line(records: pa.Array) -> pa.Array:
+        return _FieldWalk(records).fields()
+
+    return decode_collector_line(F.when(is_base64, F.unbase64(line)).otherwise(F.lit(b"")))
+
+
+def typed_record(raw: str) -> Column:
+    """A column of ``decode_record`` as ``RECORD_TYPE``; null without a usable time or if text is no UTF-8."""
+    checks = [f"{raw}.timestamp_ms >= 0 AND {raw}.timestamp_ms < {_TIMESTAMP_LIMIT}"]
+    for field in RECORD_TYPE:
+        if field.dataType == _TEXT:
+            checks.append(f"is_valid_utf8(string({raw}.{field.name})) IS NOT FALSE")
+        elif isinstance(field.dataType, T.ArrayType):
+            checks.append(f"forall({raw}.{field.name}, item -> is_valid_utf8(string(item))) IS NOT FALSE")
+    return F.when(F.expr(" AND ".join(checks)), F.col(raw).cast(RECORD_TYPE))
+
+
+class _FieldWalk:
+    """Follows the lengths in all records of a batch at once: each step passes one field of every record."""
+
+    def __init__(self, records: pa.Array) -> None:
+        _, offsets, data = (records := records.cast(pa.large_binary())).buffers()
+        offsets = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
+        self._data = np.frombuffer(data or b"\0", np.uint8)
+        self._starts, self._ends = offsets[:-1], offsets[1:]
+
+    def fields(self) -> pa.StructArray:
+        """The last value of each known field of each record."""
+        ids = np.array(list(_EXPECTED))
+        wire_types = np.array([wire_type for _, wire_type in _EXPECTED.values()])
+        value_at, is_whole = np.full((len(ids), len(self._ends)), -1), np.zeros(len(self._ends), bool)
+        rows = np.flatnonzero(self._starts < self._ends)
+        at = self._starts[rows]
+        while len(rows):
+            wire_type, field_id, ends = self._number(at, 1), self._number(at + 1, 2), self._ends[rows]
+            is_whole[rows] = (wire_type == _STOP) & (at + 1 == ends)
+            field = np.searchsorted(ids, field_id) % len(ids)
+            is_known = (ids[field] == field_id) & (wire_type != _STOP)
+            value_at[field[is_known], rows[is_known]] = at[is_known] + 3
+            at = self._value_ends(wire_type, at + 3, ends)
+            goes_on = (at < ends) & (~is_known | (wire_types[field] == wire_type))
+            rows, at = rows[goes_on], at[goes_on]
+        columns = [self._values(wire_type, at, is_whole & (at >= 0)) for wire_type, at in zip(wire_types, value_at)]
+        return pa.StructArray.from_arrays(columns, RECORD_TYPE.names, mask=pa.array(~is_whole))
+
+    def _number(self, at: np.ndarray, width: int) -> np.ndarray:
+        """Big-endian numbers; those of up to four bytes unsigned, so that a negative length is too large."""
+        digits = self._data.take(at[:, None] + np.arange(width), mode="clip").astype(np.int64)
+        return np.bitwise_or.reduce(digits << np.arange(8 * width - 8, -1, -8), axis=1)
+
+    def _value_ends(self, wire_type: np.ndarray, at: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Where each value ends; at or beyond its limit if it is broken or of an unknown type."""
+        ends = np.select([wire_type == _INTEGER, wire_type == _BYTES], [at + 8, at + 4 + self._number(at, 4)], limits)
+        lists = np.flatnonzero((wire_type == _LIST) & (self._number(at, 1) == _BYTES))
+        ends[lists] = at[lists] + 5
+        for owners, _, item_ends in self._items(at[lists], limits[lists]):
+            ends[lists[owners]] = item_ends
+        return ends
+
+    def _items(self, at: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the first item of all lists, then the second and so on: which lists have one, and its bounds."""
+        owners, left, at = np.arange(len(at)), self._number(at + 1, 4), at + 5
+        while (has_more := (left > 0) & (at < limits[owners])).any():
+            owners, left, starts = owners[has_more], left[has_more] - 1, at[has_more] + 4
+            at = starts + self._number(starts - 4, 4)
+            yield owners, starts, at
+
+    def _values(self, wire_type: int, at: np.ndarray, is_present: np.ndarray) -> pa.Array:
+        at = at[is_present]
+        if wire_type == _INTEGER:
+            values = pa.array(self._number(at, 8))
+        elif wire_type == _BYTES:
+            values = self._slices(at + 4)
+        else:
+            starts = [starts for _, starts, _ in self._items(at, self._ends[is_present])]
+            items = self._slices(np.sort(np.concatenate([at[:0], *starts])))
+            values = pa.ListArray.from_arrays(np.append(0, np.cumsum(self._number(at + 1, 4))), items)
+        return values.take(pa.array(np.cumsum(is_present) - 1, mask=~is_present))
+
+    def _slices(self, starts: np.ndarray) -> pa.Array:
+        """The byte strings at ascending positions, each of which follows its length."""
+        bounds = np.append(np.column_stack([starts, starts + self._number(starts - 4, 4)]), len(self._data))
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(self._data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        return with_gaps.take(np.arange(0, len(with_gaps), 2)).cast(pa.binary())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweir.functions.sql_text import let_sql, literal
 from clickweir.functions.text import is_filled
-from clickweir.functions.thrift import decode_record, encode_record
+from clickweir.functions.thrift import decode_record, encode_record, typed_record
 from clickweir.functions.tracker import PARAMS_TYPE
 from clickweir.functions.urls import query_params_sql
 from clickweir.operators.enrich import check_events, error_sql
@@ -41,7 +41,8 @@ def encode_records(records: DataFrame) -> DataFrame:
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add the record fields of each ``line``, ``collector_tstamp`` and ``is_corrupt``."""
-    decoded = with_computed_once(lines, record=decode_record("line"))
+    decoded = with_computed_once(lines, raw=decode_record("line"))
+    decoded = with_computed_once(decoded, record=typed_record("raw")).drop("raw")
     return decoded.selectExpr(
         "*",
         "record.*",
