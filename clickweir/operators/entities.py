@@ -3,7 +3,9 @@
 An entity is a struct of ``schema``, its URI, and ``data``, a variant that holds an object.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from clickweir.functions.json_schema import declared_types, failed_fields_sql, v
 from clickweir.functions.json_values import as_object_sql, has_type_sql, parse_json_sql
 from clickweir.functions.sql_text import let_sql, literal, literals, matches_sql
 from clickweir.sources.registry import Registry
+from clickweir.sources.storage import local_rows
 
 _NAME = r"([A-Za-z0-9._-]+)"
 _NUMBER = r"([0-9]{1,9})"
@@ -31,6 +34,8 @@ SCHEMA_NOT_FOUND = "schema_not_found"
 SCHEMA_VIOLATION = "schema_violation"
 
 _ENTITY_TYPE = "struct<schema: string, data: variant>"
+# Up to this many schemas are cheaper to compile than to look for in the input.
+_COMPILED_UNSEEN = 64
 
 
 def contexts_sql(params: str) -> str:
@@ -71,6 +76,28 @@ def with_uri_parts(rows: DataFrame) -> DataFrame:
     )
 
 
+def entity_type(uri: str) -> str | None:
+    """What the columns of a URI's vendor, name and model end in; None for an ill-formed URI."""
+    if parts := re.fullmatch(SCHEMA_URI_FORM, uri):
+        vendor, name, _, model, _, _ = parts.groups()
+        return re.sub("[^a-z0-9]", "_", f"{vendor}_{name}_{int(model)}".lower())
+    return None
+
+
+def schemas_to_compile(registry: Registry, entities: Callable[[], DataFrame]) -> Registry:
+    """The schemas that a plan needs to judge some entities as the whole registry would.
+
+    Schemas become expressions, so a large registry is narrowed to all versions of the types that occur,
+    at the price of one more pass over the input.
+    """
+    if len(registry) <= _COMPILED_UNSEEN or (sent := entities()).isStreaming:
+        return registry
+    types = [(uri, entity_type(uri)) for uri in registry]
+    known = local_rows(sent.sparkSession, types, "schema_uri string, type string")
+    used = {row.type for row in known.join(sent.select("schema_uri").distinct(), "schema_uri").collect()}
+    return {uri: registry[uri] for uri, own_type in types if own_type in used}
+
+
 def verdict_sql(uri: str, data: str, registry: Registry) -> str:
     """A struct of ``outcome`` and ``failed_fields`` for data checked against a URI's schema."""
     uris_by_verdict = defaultdict(list)

@@ -1,17 +1,17 @@
 """Flat events: one typed column per tracker key, per context type and per custom event type."""
 
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from clickweir.functions.schema_types import merged_fields, typed_sql
+from clickweir.functions.schema_types import merged_fields, type_sql, typed_sql
 from clickweir.functions.sql_text import identifier, literal, literals
 from clickweir.functions.tracker import TRACKER_COLUMNS
-from clickweir.operators.enrich import Enrichment, check_messages
-from clickweir.operators.entities import SCHEMA_URI_FORM
+from clickweir.operators.enrich import Enrichment, check_messages, is_good
+from clickweir.operators.entities import entity_type, explode_entities, schemas_to_compile
+from clickweir.operators.payloads import explode_payloads
 from clickweir.operators.projection import aliased
 from clickweir.sources.registry import Registry
 from clickweir.sources.storage import no_rows
@@ -30,12 +30,18 @@ def entity_types(registry: Registry) -> dict[str, Registry]:
     """The registered versions of each vendor, name and model, under its column-name suffix."""
     types = defaultdict(dict)
     for uri, schema in registry.items():
-        if parts := re.fullmatch(SCHEMA_URI_FORM, uri):
-            vendor, name, _, model, _, _ = parts.groups()
-            types[re.sub("[^a-z0-9]", "_", f"{vendor}_{name}_{int(model)}".lower())][uri] = schema
+        if name := entity_type(uri):
+            types[name][uri] = schema
     return dict(sorted(types.items()))
 
 
+def entity_fields(registry: Registry) -> list[StructField]:
+    """The names and types of ``entity_columns_sql``, which need no plan to be known."""
+    types = [(name, _struct_type(versions)) for name, versions in entity_types(registry).items()]
+    contexts = [StructField(f"contexts_{name}", ArrayType(struct)) for name, struct in types]
+    return contexts + [StructField(f"unstruct_event_{name}", struct) for name, struct in types]
+
+
 def entity_columns_sql(registry: Registry) -> dict[str, str]:
     """An array column per context type and a struct column per custom event type, by name."""
     types = entity_types(registry).items()
@@ -47,9 +53,13 @@ def entity_columns_sql(registry: Registry) -> dict[str, str]:
     return contexts | custom_events
 
 
+def _struct_type(versions: Registry) -> StructType:
+    return merged_fields(list(versions.values())) or _NO_FIELDS
+
+
 def _structs_sql(entities: str, versions: Registry) -> str:
     """The entities of these versions as structs, in the order sent; null if there are none."""
-    struct_type = merged_fields(list(versions.values())) or _NO_FIELDS
+    struct_type = _struct_type(versions)
     cases = " ".join(
         f"WHEN {literal(uri)} THEN {typed_sql('e.data', schema, struct_type)}"
         for uri, schema in versions.items()
@@ -76,7 +86,17 @@ def flatten_events(
     return enriched.selectExpr(*map(identifier, names), *aliased(entity_columns_sql(registry)))
 
 
+def good_flat_events(
+    messages: DataFrame, registry: Registry, keep: Sequence[str] = (), enrichments: Sequence[Enrichment] = ()
+) -> DataFrame:
+    """The good events of log messages as flat events, with a column for every type in the registry."""
+    compiled = schemas_to_compile(registry, lambda: explode_entities(explode_payloads(messages)))
+    flat = flatten_events(check_messages(messages, compiled).where(is_good()), compiled, keep, enrichments)
+    absent = entity_fields({uri: schema for uri, schema in registry.items() if uri not in compiled})
+    return flat.selectExpr("*", *aliased({f.name: f"cast(NULL AS {type_sql(f.dataType)})" for f in absent}))
+
+
 def flat_event_schema(spark: SparkSession, registry: Registry) -> StructType:
     """The columns that a layout can choose from."""
     checked = check_messages(no_rows(spark, "enqueued_time timestamp, body binary"), registry={})
-    return flatten_events(checked, registry).schema
+    return StructType([*flatten_events(checked, {}).schema, *entity_fields(registry)])

@@ -41,7 +41,7 @@ def undeclared_fields(entities: DataFrame, registry: Registry) -> DataFrame:
     is_undeclared = "array_contains(declared, name) IS NOT TRUE"
     extra = f"map_filter({as_object_sql('data')}, (name, value) -> {is_undeclared})"
     return (
-        entities.join(F.broadcast(declared), "schema_uri", "left")
+        entities.join(declared, "schema_uri", "left")
         .selectExpr("*", f"explode({extra}) AS (field_name, value)")
         .groupBy(
             "schema_uri",
@@ -60,7 +60,7 @@ def upgrade_impact(entities: DataFrame, registry: Registry) -> DataFrame:
         [(*model, uri) for model, uri in _latest_versions(registry).items()],
         "vendor string, entity_name string, schema_format string, model int, latest_uri string",
     )
-    paired = with_uri_parts(entities).join(F.broadcast(latest), latest.columns[:-1])
+    paired = with_uri_parts(entities).join(latest, latest.columns[:-1])
 
     def passes(uri: str) -> str:
         return f"({verdict_sql(uri, 'data', registry)}).outcome = '{VALID}'"

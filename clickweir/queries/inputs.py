@@ -1,5 +1,6 @@
 """Inputs that several jobs share."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickweir.functions.times import LOCAL_ZONE
 from clickweir.operators.bookkeeping import ControlTables, LoadSettings
 from clickweir.operators.enrich import check_messages
+from clickweir.operators.entities import explode_entities, schemas_to_compile
+from clickweir.operators.payloads import explode_payloads
 from clickweir.sources.registry import Registry, load_registry
 from clickweir.sources.scratch import scratch_folder
 from clickweir.sources.tables import read_table
@@ -22,13 +25,20 @@ def registry(spark: SparkSession, folder: str) -> Registry:
 
 
 def messages_to_parse(spark: SparkSession, folder: str) -> DataFrame:
-    """The message log, spread over all cores."""
+    """The message log, for jobs that parse its bodies."""
     return read_table(spark, folder, "hub_messages", spread=True)
 
 
-def checked_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every event of the message log with its errors."""
-    return check_messages(messages_to_parse(spark, folder), registry(spark, folder))
+def registry_for(messages: DataFrame, folder: str) -> Registry:
+    """Those of the folder's schemas that a plan needs to judge the messages."""
+    whole = registry(messages.sparkSession, folder)
+    return schemas_to_compile(whole, lambda: explode_entities(explode_payloads(messages)))
+
+
+def checked_events(spark: SparkSession, folder: str, log: str = "hub_messages") -> DataFrame:
+    """Every event of a message log with its errors."""
+    messages = read_table(spark, folder, log, spread=True)
+    return check_messages(messages, registry_for(messages, folder))
 
 
 def landed_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +60,6 @@ def load_settings(spark: SparkSession, folder: str) -> LoadSettings:
 
 def new_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """An empty warehouse whose ledger starts as a copy of the folder's."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), f"clickweir_{uuid.uuid4().hex}_")
     warehouse.ledger.import_history(read_table(spark, folder, "run_ledger"))
     return warehouse

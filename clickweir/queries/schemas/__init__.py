@@ -6,7 +6,7 @@ from clickweir.functions.text import sorted_list
 from clickweir.operators.entities import explode_entities, validate_entities
 from clickweir.operators.payloads import explode_payloads
 from clickweir.operators.schema_usage import schemas_in_use, undeclared_fields, upgrade_impact
-from clickweir.queries.inputs import messages_to_parse, registry
+from clickweir.queries.inputs import messages_to_parse, registry, registry_for
 from clickweir.sources.tables import EVENT_POSITION, read_table
 
 
@@ -21,7 +21,8 @@ def schema_resolve(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_validate(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's outcome under its registered schema, and the fields at fault."""
-    return validate_entities(_entities(spark, folder), registry(spark, folder)).select(
+    schemas = registry_for(messages_to_parse(spark, folder), folder)
+    return validate_entities(_entities(spark, folder), schemas).select(
         *EVENT_POSITION,
         "source_key",
         "entity_index",
@@ -38,4 +39,4 @@ def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_upgrade_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How many of today's entities the latest version of their schema would newly reject or accept."""
-    return upgrade_impact(_entities(spark, folder), registry(spark, folder))
+    return upgrade_impact(_entities(spark, folder), registry_for(messages_to_parse(spark, folder), folder))

@@ -1,6 +1,7 @@
 """The schema registry: which JSON Schema each schema URI stands for."""
 
 import json
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,6 @@ from clickweir.functions.json_schema import UnsupportedSchema, require_supported
 # The resolved JSON Schema of each URI.
 Registry = Mapping[str, dict]
 
-# Schemas are code, not data: each becomes part of the query plan, so their number must be small.
-MAX_REGISTRY_ROWS = 2_000
-
 
 def _ranked(entries: DataFrame) -> DataFrame:
     """Add ``precedence``, least for the entry that serves a URI.
@@ -39,15 +37,17 @@ def resolve_schemas(entries: DataFrame) -> DataFrame:
 def load_registry(entries: DataFrame) -> Registry:
     """Resolve every URI of a registry table, refusing schemas that cannot be checked in full."""
     ranked = _ranked(entries).select("precedence", "schema_uri", "repository", "json_schema")
-    rows = ranked.coalesce(1).take(MAX_REGISTRY_ROWS + 1)
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"the registry has more than {MAX_REGISTRY_ROWS} entries")
-    registry = {}
-    for row in sorted(rows, key=lambda row: (row.schema_uri, row.precedence)):
+    serving = {}
+    for row in ranked.toLocalIterator():
         try:
             schema = json.loads(row.json_schema)
             require_supported(schema)
         except ValueError as error:
             raise UnsupportedSchema(f"{row.schema_uri} in {row.repository}: {error}") from error
-        registry.setdefault(row.schema_uri, schema)
-    return registry
+        if row.schema_uri not in serving or row.precedence < serving[row.schema_uri][0]:
+            serving[row.schema_uri] = row.precedence, schema
+    return {uri: serving[uri][1] for uri in sorted(serving, key=_in_version_order)}
+
+
+def _in_version_order(uri: str) -> str:
+    return re.sub("[0-9]+", lambda number: number[0].zfill(9), uri)
