@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 
 from clickweir.functions.times import local_date
 from clickweir.operators.routing import EventRouter, letter_identity, split_routed
-from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.day_table import DAY_COLUMN, DayTable
 from clickweir.sources.event_store import EventStore
-from clickweir.sources.scratch import cached
-from clickweir.sources.tables import EVENT_POSITION, POSITION
+from clickweir.sources.scratch import materialized
+from clickweir.sources.tables import POSITION
 
 
 def store_routed(routed: DataFrame, folder: str, batch: str = "initial") -> EventStore:
@@ -19,39 +18,45 @@ def store_routed(routed: DataFrame, folder: str, batch: str = "initial") -> Even
 
 
 def replay_dead_letters(
-    dead_letters: DataFrame, router: EventRouter, events_path: str, remaining_path: str
+    dead_letters: DataFrame,
+    router: EventRouter,
+    events_path: str,
+    remaining_path: str,
+    sql_name: str | None = None,
 ) -> EventStore:
     """Check dead letters again, typically with a newer registry, without reading the log.
 
     Only a letter's own event is replayed, with its original collector time. Recovered events are
     appended to the event table unless it has them already, so replaying again adds nothing; the
-    table must keep the events' origin for that. Events that still fail are written as dead
-    letters to ``remaining_path``.
+    table must keep the events' origin for that. Under ``sql_name`` they show at once, with any new
+    fields. Events that still fail are written as dead letters to ``remaining_path``.
     """
     identity = letter_identity(dead_letters)
-    routed = router.route_dead_letters(dead_letters.dropDuplicates(identity))
+    routed = materialized(router.route_dead_letters(dead_letters.dropDuplicates(identity)))
     store = EventStore(routed, events_path, remaining_path)
-    with cached(routed):
-        recovered, failing = split_routed(routed)
-        store.events.append_missing(recovered, identity)
-        store.dead_letters.append_missing(failing, identity)
+    if sql_name:
+        store.events.register(sql_name)
+    recovered, failing = split_routed(routed)
+    store.events.append_missing(recovered, identity)
+    store.dead_letters.append_missing(failing, identity)
     return store
 
 
-def rebuild_days(messages: DataFrame, router: EventRouter, folder: str) -> tuple[DayTable, BatchTable]:
-    """Rebuild an event table in day folders from archived messages.
+def rebuild_days(messages: DataFrame, router: EventRouter, folder: str) -> tuple[DayTable, DayTable]:
+    """Rebuild an event table and its dead letters, both in day folders, from archived messages.
 
-    Messages that were captured twice count once. The local days on which the messages have good
-    events are replaced and all others stay, so pass whole days. Returns the event table and the
-    dead letters.
+    Messages that were captured twice count once. Each local day that has a message is replaced in both
+    tables, if need be by nothing, and all others stay, so pass whole days.
     """
     distinct = messages.select(*POSITION, "enqueued_time", "body").distinct()
-    with cached(router.route_messages(distinct)) as routed:
-        good, bad = split_routed(routed)
-        good = good.withColumn(DAY_COLUMN, local_date("collector_tstamp"))
-        spark = messages.sparkSession
-        dead_letters = BatchTable(spark, f"{folder}/dead_letters", bad.schema, "json")
-        dead_letters.append_missing(bad, EVENT_POSITION)
-        events = DayTable(spark, f"{folder}/events", good.schema)
-        events.replace_days(good.hint("rebalance", DAY_COLUMN))
-    return events, dead_letters
+    dated = distinct.withColumn(DAY_COLUMN, local_date("enqueued_time"))
+    routed = materialized(router.route_messages(dated, beside=[DAY_COLUMN]))
+    days = [day for (day,) in routed.select(DAY_COLUMN).distinct().collect()]
+
+    def rebuild(side: str, name: str, file_format: str) -> DayTable:
+        rows = routed.where(f"{side} IS NOT NULL").select(f"{side}.*", DAY_COLUMN)
+        table = DayTable(messages.sparkSession, f"{folder}/{name}", rows.schema, file_format)
+        table.replace_days(rows.hint("rebalance", DAY_COLUMN), days)
+        return table
+
+    return rebuild("good", "events", "parquet"), rebuild("bad", "dead_letters", "json")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.sql_text import identifier, literal, struct_sql
 from clickweir.operators.layouts import nested_field_names, parse_layouts, project_layout, wanted_columns
 from clickweir.plans.concurrency import map_concurrently
-from clickweir.sources.scratch import cached
+from clickweir.sources.scratch import materialized
 from clickweir.sources.storage import local_rows, no_rows, stored
 
 logger = logging.getLogger(__name__)
@@ -32,15 +32,13 @@ def write_layout_tables(events: DataFrame, configs: DataFrame, folder: str) -> D
         problems.write.json(f"{folder}/invalid_layouts")
     if not layouts:
         return no_rows(spark, _REPORT_SCHEMA)
-    wanted = project_layout(events, wanted_columns(events.schema, layouts.values()))
+    wanted = materialized(project_layout(events, wanted_columns(events.schema, layouts.values())))
 
     def write(numbered: tuple[int, str]) -> DataFrame:
         number, text = numbered
         return _fill_report(stored(project_layout(wanted, layouts[text]), f"{folder}/layout_{number}"), text)
 
-    with cached(wanted):
-        wanted.count()
-        return reduce(DataFrame.union, map_concurrently(write, enumerate(sorted(layouts))))
+    return reduce(DataFrame.union, map_concurrently(write, enumerate(sorted(layouts))))
 
 
 def _fill_report(table: DataFrame, layout: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Exchanging events with other systems as lines of text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweir.operators.exports import LEGACY_FIELDS, from_tsv, scrub_nulls, to_json_lines, to_tsv
-from clickweir.sources.scratch import cached, scratch_folder
+from clickweir.sources.scratch import materialized, scratch_folder
 from clickweir.sources.storage import stored, stored_lines
 from clickweir.sources.tables import read_table
 
@@ -27,10 +28,10 @@ def events_to_json(spark: SparkSession, folder: str) -> DataFrame:
 def events_from_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Load legacy event lines into a typed table, set aside those that fail, and list both."""
     output = scratch_folder(spark, "tsv-import")
-    with cached(from_tsv(read_table(spark, folder, "event_lines", spread=True))) as parsed:
-        valid = stored(parsed.where("errors = ''").drop("line", "errors"), f"{output}/events")
-        failed = parsed.where("errors != ''").select("line_id", "line", "errors")
-        rejected = stored(failed, f"{output}/rejected")
+    parsed = from_tsv(read_table(spark, folder, "event_lines", spread=True))
+    parsed = materialized(parsed.withColumn("line", F.expr("if(errors = '', NULL, line)")))
+    valid = stored(parsed.where("errors = ''").drop("line", "errors"), f"{output}/events")
+    rejected = stored(parsed.where("errors != ''").select("line_id", "line", "errors"), f"{output}/rejected")
     return valid.unionByName(rejected, allowMissingColumns=True).selectExpr(
         "line_id",
         "coalesce(errors, '') AS errors",

@@ -1,6 +1,8 @@
-"""A Parquet table in day folders whose days can be replaced one by one."""
+"""A table in day folders whose days can be replaced one by one."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +12,7 @@ from clickweir.sources.catalog import register_table, table_identifier
 from clickweir.sources.storage import child_names, no_rows, qualified, write_once
 
 DAY_COLUMN = "local_date"
+_REVISION = "revision="
 
 
 @dataclass
@@ -23,22 +26,23 @@ class DayTable:
     spark: SparkSession
     path: str
     schema: StructType
+    file_format: str = "parquet"
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace exactly the days that occur in the rows."""
-        revisions = child_names(self.spark, self.path, prefix="revision=")
-        number = int(revisions[-1].partition("=")[2]) + 1 if revisions else 0
-        folder = f"{self.path}/revision={number:08d}"
-        if not write_once(self.spark, rows.write.partitionBy(DAY_COLUMN), folder):
+    def replace_days(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace exactly the days that occur in the rows, and empty any further ``days``."""
+        revisions = child_names(self.spark, self.path, _REVISION)
+        number = int(revisions[-1].removeprefix(_REVISION)) + 1 if revisions else 0
+        folder = f"{self.path}/{_REVISION}{number:08d}"
+        writer = rows.write.format(self.file_format).partitionBy(DAY_COLUMN)
+        if not write_once(self.spark, writer, folder, [f"{DAY_COLUMN}={day}" for day in days]):
             raise OSError(f"another job has written {folder}")
 
     def read(self) -> DataFrame:
         """The current rows of all days."""
-        folders = self._day_folders().values()
+        folders = list(_day_folders(self.spark, self.path).values())
         if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("revision")
+        return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path).drop("revision")
 
     def register(self, name: str) -> None:
         """Point a SQL table at the current folder of every day."""
@@ -46,7 +50,7 @@ class DayTable:
         table = table_identifier(name)
         known = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         additions = []
-        for day, folder in self._day_folders().items():
+        for day, folder in _day_folders(self.spark, self.path).items():
             partition = f"PARTITION ({DAY_COLUMN} = {literal(day.partition('=')[2])})"
             if day in known:
                 self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {literal(folder)}")
@@ -55,10 +59,19 @@ class DayTable:
         if additions:
             self.spark.sql(f"ALTER TABLE {table} ADD {' '.join(additions)}")
 
-    def _day_folders(self) -> dict[str, str]:
-        root = qualified(self.spark, self.path)
-        return {
-            day: f"{root}/{revision}/{day}"
-            for revision in child_names(self.spark, root, prefix="revision=")
-            for day in child_names(self.spark, f"{root}/{revision}", prefix=f"{DAY_COLUMN}=")
-        }
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of any Parquet folder, with all columns of all files; of a day table, only the current ones."""
+    folders = list(_day_folders(spark, path).values())
+    if not folders:
+        return spark.read.load(path, "parquet", mergeSchema=True)
+    return spark.read.load(folders, "parquet", mergeSchema=True, basePath=path).drop("revision")
+
+
+def _day_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    root = qualified(spark, path)
+    return {
+        day: f"{root}/{revision}/{day}"
+        for revision in child_names(spark, root, _REVISION)
+        for day in child_names(spark, f"{root}/{revision}", prefix=f"{DAY_COLUMN}=")
+    }

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from clickweir.operators.routing import split_routed
 from clickweir.sources.batch_table import BatchTable
-from clickweir.sources.scratch import cached
+from clickweir.sources.storage import make_folder, staging_area
+
+# Holds the dead letters while a batch is staged. In the event table's files it is always null.
+LETTER_COLUMN = "_dead_letter"
 
 
 class EventStore:
@@ -24,11 +26,21 @@ class EventStore:
         return cls(routed, f"{folder}/events", f"{folder}/dead_letters")
 
     def append(self, routed: DataFrame, batch: str) -> None:
-        """Write both sides from one pass over the input.
+        """Write both sides from one pass over the input, keeping nothing on the executors.
 
-        After a stop between the two, appending the batch again writes only the missing side.
+        All rows are staged in one write, partitioned by outcome. The good side is then renamed into place
+        as it is. After a stop between the two sides, appending the batch again adds only the missing one.
         """
-        with cached(routed):
-            good, bad = split_routed(routed)
-            self.events.append(good, batch)
-            self.dead_letters.append(bad, batch)
+        if self.events.has_batch(batch) and self.dead_letters.has_batch(batch):
+            self.events.announce(batch)
+            return
+        spark = routed.sparkSession
+        sides = routed.selectExpr("good.*", f"to_json(bad) AS {LETTER_COLUMN}", "bad IS NULL AS `is-good`")
+        with staging_area(spark, self.events.path) as name:
+            staging = f"{self.events.path}/{name}"
+            sides.write.parquet(staging, partitionBy="is-good")
+            good, bad = f"{staging}/is-good=true", f"{staging}/is-good=false"
+            for side in (good, bad):
+                make_folder(spark, side)
+            self.dead_letters.append_encoded(spark.read.schema(f"{LETTER_COLUMN} string").parquet(bad), batch)
+            self.events.adopt(good, batch)
