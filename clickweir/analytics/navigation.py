@@ -18,7 +18,7 @@ from clickweir.functions.sql_text import literals
 from clickweir.functions.times import local_date, micros_between
 from clickweir.operators.graphs import propagate
 from clickweir.operators.hot_keys import exact_median
-from clickweir.sources.scratch import checkpointed
+from clickweir.sources.scratch import checkpointed, materialized
 from clickweir.sources.storage import local_rows
 
 
@@ -48,7 +48,7 @@ def page_flow(events: DataFrame) -> DataFrame:
 def top_paths(events: DataFrame, length: int = 4, top: int = 100) -> DataFrame:
     """The journeys of ``length`` screens that the most sessions take; a reload is no step."""
     order = view_order(events)
-    changes = (
+    changes = materialized(
         order.with_neighbours(screen_views(events), "screen_name", before=-1)
         .where("screen_name IS DISTINCT FROM before")
         .select(VIEW)

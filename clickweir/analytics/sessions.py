@@ -9,7 +9,7 @@ from clickweir.analytics.views import VIEW_ORDER
 from clickweir.functions.text import is_filled
 from clickweir.functions.times import micros, micros_between, time_slot
 from clickweir.operators.graphs import find_roots
-from clickweir.operators.hot_keys import Total, with_group_totals
+from clickweir.operators.hot_keys import Total, with_group_totals, with_looked_up
 from clickweir.sources.scratch import checkpointed
 
 VISIT_GAP = timedelta(minutes=30)
@@ -54,8 +54,9 @@ def session_chains(events: DataFrame) -> DataFrame:
     links = events.where(is_filled("session_id")).select("session_id", "previous_session_id")
     links = checkpointed(links.distinct())
     sessions = checkpointed(links.select("session_id").distinct())
-    known = sessions.toDF("previous_session_id")
-    usable = links.where("previous_session_id != session_id").join(known, known.columns, "left_semi")
+    known = sessions.selectExpr("session_id AS previous_session_id", "true AS is_known")
+    named = links.where("previous_session_id NOT IN (session_id, '')")
+    usable = with_looked_up(named, known, "previous_session_id", salt_by="session_id").where("is_known")
     parents = checkpointed(
         sessions.unionByName(usable, allowMissingColumns=True)
         .groupBy(F.col("session_id").alias("node"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.operators.hot_keys import Total, with_group_totals
+from clickweir.operators.hot_keys import Total, with_group_totals, with_looked_up
 from clickweir.sources.scratch import checkpointed, materialized
 
-_HOPS_PER_PASS = 4
+_HOPS_PER_PASS = 2
 _STEPS_PER_CHECKPOINT = 5
 # A matrix with no more entries than this is sent to every task; a larger one is joined by shuffling.
 _BROADCAST_WEIGHTS = 250_000
@@ -69,7 +69,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
         targets = pointers.selectExpr("node AS root", "struct(root, depth, arrived) AS next")
         moving = pointers.where("NOT arrived")
         for _ in range(_HOPS_PER_PASS):
-            moving = moving.join(targets, "root").selectExpr(
+            moving = with_looked_up(moving, targets, "root", salt_by="node").selectExpr(
                 "node", "next.root", "depth + next.depth AS depth", "next.arrived"
             )
         pointers = materialized(pointers.where("arrived").unionByName(moving).hint("rebalance"))

@@ -65,11 +65,13 @@ class SlicedOrder:
     def balanced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedOrder":
         """Cut at a bounded sample of the rows, so that slices are even however keys and times cluster.
 
-        The sample decides only where the work is divided, never a result.
+        The sample is a mergeable sketch, the row with the least hash in each of a fixed number of buckets,
+        so no task's input grows with the table. It decides only where work is divided, never a result.
         """
         count = min(_CUTS_PER_TASK * task_count(rows.sparkSession), _MAX_CUTS)
         place = F.struct(*keys, *order)
-        sample = rows.select(place.alias("cut")).orderBy(F.xxhash64("cut")).limit(count)
+        hashed = rows.select(place.alias("cut"), F.xxhash64(place).alias("hash"))
+        sample = hashed.groupBy(F.pmod("hash", F.lit(count))).agg(F.min_by("cut", "hash").alias("cut"))
         listed = sample.select(F.collect_list("cut").alias("cuts"))
         (text,) = listed.select(F.to_json("cuts", _EXACT_TIMES)).first()
         cuts = F.sort_array(F.from_json(F.lit(text), listed.schema["cuts"].dataType, _EXACT_TIMES))
@@ -83,24 +85,24 @@ class SlicedOrder:
     def with_neighbours(self, rows: DataFrame, value: Column | str, **steps: int) -> DataFrame:
         """Add, under each name, the value of the row that many steps ahead (or back if negative).
 
-        Rows near the edge of a slice meet the edge rows of their key's other slices in a second window.
-        The order must not have ties.
+        Only rows near the edge of a slice are shuffled again, to meet the edge rows of their key's other
+        slices. The order must not have ties.
         """
         reach = max(map(abs, steps.values()))
-        in_slice, among_edges = self._window(_SLICE), self._window("_inner_slice")
+        in_slice, among_edges = self._window(_SLICE), Window.partitionBy(*self.keys).orderBy(*self.order)
 
         def has_neighbour(step: int) -> Column:
             return F.lead(_SLICE, step).over(in_slice).isNotNull()
 
-        local = {"_inner_slice": F.when(has_neighbour(reach) & has_neighbour(-reach), F.col(_SLICE))}
-        settled = {}
+        local, settled = {"_is_inner": has_neighbour(reach) & has_neighbour(-reach)}, {}
         for name, step in steps.items():
             local[name] = F.lead(value, step).over(in_slice)
             local[f"_{name}_is_near"] = has_neighbour(step)
             beyond = F.lead(value, step).over(among_edges)
             settled[name] = F.when(F.col(f"_{name}_is_near"), F.col(name)).otherwise(beyond)
-        sliced = rows.withColumn(_SLICE, self.slice_of)
-        return sliced.withColumns(local).withColumns(settled).select(*rows.columns, *steps)
+        sliced = rows.withColumn(_SLICE, self.slice_of).withColumns(local)
+        edges = sliced.where("NOT _is_inner").withColumns(settled)
+        return sliced.where("_is_inner").union(edges).select(*rows.columns, *steps)
 
     def with_running(
         self,
@@ -145,6 +147,13 @@ def with_group_totals(
     return salted.join(complete, [*keys, _SLICE]).drop(_SLICE)
 
 
+def with_looked_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """Left-join a table with one row per key, spreading the rows of a hot key by a column that varies."""
+    salted = rows.withColumn(_SLICE, F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    answers = salted.select(key, _SLICE).distinct().join(table, key)
+    return salted.join(answers, [key, _SLICE], "left").drop(_SLICE)
+
+
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct non-null integer of a group with the ranks that it fills, and the group's size."""
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))

@@ -17,9 +17,12 @@ def body_bytes() -> Column:
     return F.expr("bigint(coalesce(octet_length(body), 0))")
 
 
+def _sequence_slice() -> Column:
+    return F.shiftright("sequence_number", _SEQUENCE_SLICE_BITS)
+
+
 def _in_sequence() -> SlicedOrder:
-    slice_of = F.shiftright("sequence_number", _SEQUENCE_SLICE_BITS)
-    return SlicedOrder(PARTITION, ["sequence_number"], slice_of)
+    return SlicedOrder(PARTITION, ["sequence_number"], _sequence_slice())
 
 
 def as_text_messages(messages: DataFrame) -> DataFrame:
@@ -31,16 +34,23 @@ def as_text_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def messages_from(messages: DataFrame, positions: DataFrame, otherwise: int | None = FROM_START) -> DataFrame:
     """The messages at or after each partition's ``next_sequence_number``, its ``start_position``.
 
-    A partition without a position is read from its start.
+    A partition without a position is read from ``otherwise``, or not at all. A pass that reads no body
+    finds the slices of the log that are wanted. Their oldest message bounds the scan, and messages meet
+    their position by slice, so a busy partition is no hot key.
     """
-    start = F.coalesce("next_sequence_number", F.lit(FROM_START))
-    joined = messages.join(materialized(positions), PARTITION, "left")
-    return joined.select(*messages.columns, start.alias("start_position")).where(
-        "sequence_number >= start_position"
-    )
+    in_slice = [*PARTITION, "slice"]
+    sliced = messages.withColumn("slice", _sequence_slice())
+    slices = sliced.groupBy(in_slice).agg(F.max("sequence_number").alias("last"), F.min("enqueued_time").alias("since"))
+    start = F.coalesce("next_sequence_number", F.lit(otherwise)).alias("start_position")
+    slices = slices.join(positions, PARTITION, "left").select(*in_slice, "last", "since", start)
+    wanted = materialized(slices.where("last >= start_position"))
+    since, lowest = wanted.select(F.unix_micros(F.min("since")), F.min("start_position")).first()
+    is_recent = (F.col("enqueued_time") >= F.timestamp_micros(F.lit(since or 0))) & (F.col("sequence_number") >= lowest)
+    placed = sliced.where(is_recent).join(wanted, in_slice).where("sequence_number >= start_position")
+    return placed.select(*messages.columns, "start_position")
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
@@ -81,8 +91,8 @@ def consumer_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     counted once however many streams read its partition.
     """
     positions = materialized(positions)
-    slowest = positions.groupBy(PARTITION).agg(F.min("next_sequence_number").alias("slowest"))
-    waiting = messages.join(checkpointed(slowest), PARTITION).where("sequence_number >= slowest")
+    slowest = positions.groupBy(PARTITION).agg(F.min("next_sequence_number").alias("next_sequence_number"))
+    waiting = messages_from(messages, slowest, otherwise=None)
     marks = positions.dropna(subset=PARTITION).selectExpr(
         *PARTITION, "next_sequence_number AS sequence_number", "true AS is_position"
     )

@@ -3,13 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickweir.analytics.navigation import top_paths
 from clickweir.operators.enrich import check_messages, is_good
-from clickweir.operators.log_audit import sequence_gaps
+from clickweir.operators.log_audit import messages_from, sequence_gaps
 from clickweir.operators.routing import EventRouter, split_routed
 from clickweir.sources.archive import MessageArchive
-from clickweir.sources.tables import read_table
-from tests.samples import message, table, write_table
+from clickweir.sources.tables import PARSE_TASKS_SETTING, PARTITION, read_table
+from tests.samples import message, table
 
 
 @pytest.fixture
@@ -26,10 +28,11 @@ def test_ingestion_needs_no_shuffle_and_no_python(spark, tables, registry, plan_
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_a_filter_on_the_outcome_parses_no_layer_of_json_twice(spark, tables, registry, plan_of):
+def test_a_filter_on_the_outcome_repeats_no_parsing(spark, tables, registry, plan_of):
     checked = check_messages(read_table(spark, tables, "hub_messages"), registry)
-    plan = plan_of(checked.where(is_good()).select("event_id"))
-    assert (plan.count("parseJson"), plan.count("from_json")) == (3, 1)
+    whole, filtered = plan_of(checked), plan_of(checked.where(is_good()).select("event_id"))
+    for parser, layers in (("parseJson", 3), ("from_json", 1)):
+        assert filtered.count(parser) == whole.count(parser) <= layers
 
 
 def test_only_bad_events_have_their_message_encoded(spark, tables, registry, plan_of):
@@ -43,10 +46,21 @@ def test_a_collector_line_is_decoded_once(spark, tables, registry, plan_of):
     assert plan_of(good).count("decode_collector_line(") == 1
 
 
-def test_a_table_with_a_file_per_core_is_not_spread(spark, tmp_path, plan_of):
-    for offset in range(spark.sparkContext.defaultParallelism):
-        write_table(tmp_path, "hub_messages", [message(offset, None)])
-    assert "Exchange" not in plan_of(read_table(spark, str(tmp_path), "hub_messages", spread=True))
+def test_a_table_is_shuffled_before_parsing_only_if_the_session_asks(spark, tables, plan_of):
+    session = spark.newSession()
+    assert "Exchange" not in plan_of(read_table(session, tables, "hub_messages", spread=True))
+    session.conf.set(PARSE_TASKS_SETTING, 3)
+    assert "Exchange" in plan_of(read_table(session, tables, "hub_messages", spread=True))
+
+
+def test_a_scan_from_positions_is_bounded_where_the_files_are_read(spark, tables, plan_of):
+    log = read_table(spark, tables, "hub_messages")
+    last = log.groupBy(PARTITION).agg(F.max("sequence_number").alias("next_sequence_number"))
+    assert "GreaterThanOrEqual(enqueued_time" in plan_of(messages_from(log, last))
+
+
+def test_paths_need_few_shuffles(spark, tables, plan_of):
+    assert len(re.findall(r"\) Exchange", plan_of(top_paths(read_table(spark, tables, "landed_events"))))) <= 5
 
 
 def test_an_audit_of_positions_reads_no_body(spark, tables, plan_of):
