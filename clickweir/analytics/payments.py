@@ -55,3 +55,16 @@ def match_payments(
         "answer.collector_tstamp AS answered_at",
         "answer.se_label AS result_label",
     )
+
+
+def first_matches(matches: DataFrame) -> DataFrame:
+    """Combine rows of ``match_payments`` over parts of the events: the first submission's best answer wins."""
+    best = F.min(nulls_last("submitted_at", "answered_at", "result_label"))
+    return matches.groupBy("payment_ref").agg(best.alias("best"), F.max("amount").alias("amount")).selectExpr(
+        "payment_ref",
+        "best.submitted_at",
+        "amount",
+        "best.answered_at IS NOT NULL AS answered",
+        "best.answered_at",
+        "best.result_label",
+    )

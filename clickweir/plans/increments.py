@@ -21,7 +21,6 @@ from clickweir.operators.merges import (
 from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.extracts import read_extracts
 from clickweir.sources.keyed_table import KeyedTable
-from clickweir.sources.scratch import cached
 
 
 def split_at(rows: DataFrame, time: str, cuts: Sequence[datetime]) -> dict[int, DataFrame]:
@@ -34,8 +33,8 @@ def merge_events(increments: Mapping[int, DataFrame], path: str) -> KeyedTable:
     """Merge appended events into a table with one row per event id, without resends or retries."""
     for number, events in sorted(increments.items()):
         versions = event_versions(events)
-        table = KeyedTable(events.sparkSession, path, versions.schema, ["event_id"])
-        table.merge(versions, number, first_copies)
+        table = KeyedTable(events.sparkSession, path, versions.schema, ["event_id"], first_copies)
+        table.merge(versions, number)
     return table
 
 
@@ -45,12 +44,10 @@ def merge_extracts(increments: Mapping[int, DataFrame], root: str, folder: str)
     Unsound records are kept with their text in ``unsound``, beside the table.
     """
     for number, files in sorted(increments.items()):
-        spark = files.sparkSession
-        with cached(read_extracts(files, root)) as records:
-            unsound = records.where("NOT is_sound").select("file_path", "text")
-            aside = BatchTable(spark, f"{folder}/unsound", unsound.schema, "json")
-            aside.append(unsound, f"increment-{number}")
-            versions = record_versions(records)
-            table = KeyedTable(spark, f"{folder}/table", versions.schema, RECORD)
-            table.merge(versions, number, latest_records)
+        spark, records = files.sparkSession, read_extracts(files, root)
+        unsound = records.where("NOT is_sound").select("file_path", "text")
+        BatchTable(spark, f"{folder}/unsound", unsound.schema, "json").append(unsound, f"increment-{number}")
+        versions = record_versions(records)
+        table = KeyedTable(spark, f"{folder}/table", versions.schema, RECORD, latest_records)
+        table.merge(versions, number)
     return table

@@ -1,79 +1,70 @@
-"""A Parquet table with one current row per key, changed by numbered upserts."""
+"""Parquet tables that change by numbered versions, each of which costs only what it brings."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickweir.sources.scratch import materialized
-from clickweir.sources.storage import child_names, exists, files_and_bytes, no_rows, write_once
+from clickweir.functions.schema_types import type_sql
+from clickweir.functions.sql_text import identifier
+from clickweir.sources.catalog import table_identifier
+from clickweir.sources.storage import (
+    child_names,
+    escape_pattern,
+    exists,
+    files_and_bytes,
+    no_rows,
+    qualified,
+    write_once,
+)
 
 _VERSION, _DELETED = "_version", "_deleted"
 _PREFIX = "versions-"
 
 
 class _Part(NamedTuple):
-    """A folder with the newest row of each key that a range of versions has changed."""
+    """A folder with what a range of versions has brought."""
 
     first: int
     last: int
 
+    def __str__(self) -> str:
+        return f"{_PREFIX}{self.first}-{self.last}"
+
 
 @dataclass
-class KeyedTable:
-    """An upsert stores only the rows that it changes; readers take each key's newest row.
+class VersionedRows:
+    """Rows that one writer adds in versions, which count up from 0 as the batch ids of a stream do.
 
-    Versions count up from 0, as the batch ids of a stream do. An upsert whose version is stored already
-    changes nothing, which makes retries safe. Readers open at most ``max_parts`` folders. Keys are not null.
+    A version that is stored already changes nothing, which makes retries safe. Small folders are rewritten
+    as one, so that readers open at most ``max_parts``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    key: list[str]
-    max_parts: int = 32
-    view_name: str | None = None
-
-    def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> bool:
-        """Store rows with distinct keys; those for which ``deleted`` holds remove their key.
+    max_parts: int = field(default=32, kw_only=True)
+    _written: list[_Part] | None = field(default=None, init=False)
 
-        Returns False if the version was stored before.
-        """
+    def add(self, rows: DataFrame, version: int, deleted: Column | None = None) -> bool:
+        """Store rows as a version. Returns False if it was stored before."""
         part = _Part(version, version)
-        if any(p.last > version for p in self._parts()) and not exists(self.spark, self._folder(part)):
+        if any(p.last > version for p in self._parts()) and not exists(self.spark, f"{self.path}/{part}"):
             raise ValueError(f"version {version} of {self.path} comes after a later one")
         is_new = self._store(self._marked(rows, version, deleted), part)
         self._combine_newest_parts()
         return is_new
 
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Make the rows the whole table."""
-        self._store(self._marked(rows, version), _Part(0, version))
-
-    def merge(self, rows: DataFrame, version: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert rows together with the stored rows of their keys.
-
-        ``combine`` reduces rows of the table's schema to one per key, in any grouping or order. The rows
-        are read a second time for their keys, so cache them if they are costly.
-        """
-        self.upsert(combine(rows.unionByName(self.read(keys=rows))), version)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``keys``."""
-        parts = self._parts()
-        if not parts:
-            return no_rows(self.spark, self.schema)
-        # With their size measured, few keys are broadcast and the table is not shuffled at all.
-        wanted = None if keys is None else materialized(keys.select(self.key).distinct())
-        return self._newest(parts, wanted).where(~F.col(_DELETED)).select(self.schema.names)
+    def version(self, version: int) -> DataFrame:
+        """The rows of one version."""
+        return self._scan([_Part(version, version)]).select(self.schema.names)
 
-    def register(self, name: str) -> None:
-        """Keep a view of the current rows under a name, for SQL in this session."""
-        self.view_name = name
-        self.read().createOrReplaceTempView(name)
+    def before(self, version: int) -> DataFrame:
+        """The rows of all earlier versions."""
+        return self._scan(self._parts()).where(F.col(_VERSION) < version).select(self.schema.names)
 
     def _marked(self, rows: DataFrame, version: int, deleted: Column | None = None) -> DataFrame:
         is_deleted = F.lit(False) if deleted is None else deleted
@@ -81,43 +72,107 @@ class KeyedTable:
         return rows.select(*self.schema.names, *marks)
 
     def _store(self, rows: DataFrame, part: _Part) -> bool:
-        is_new = write_once(self.spark, rows.write, self._folder(part))
-        if self.view_name:
-            self.register(self.view_name)
+        is_new = write_once(self.spark, rows.write, f"{self.path}/{part}")
+        self._written = _widest([*self._parts(), part])
         return is_new
 
     def _combine_newest_parts(self) -> None:
         """Keep the parts few. One is rewritten only when those after it have grown as large."""
         parts = self._parts()
         if len(parts) > self.max_parts:
-            sizes = [files_and_bytes(self.spark, self._folder(part))[1] for part in parts]
+            sizes = [files_and_bytes(self.spark, f"{self.path}/{part}")[1] for part in parts]
             start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
-            self._store(self._newest(parts[start:]), _Part(parts[start].first, parts[-1].last))
+            self._store(self._reduced(parts[start:]), _Part(parts[start].first, parts[-1].last))
 
     def _parts(self) -> list[_Part]:
-        """The parts that no wider one includes, oldest first."""
+        """The parts in use, oldest first. The writer lists them only once."""
+        if self._written is not None:
+            return self._written
         names = child_names(self.spark, self.path, _PREFIX)
-        stored = (_Part(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in names)
-        parts = []
-        for part in sorted(stored, key=lambda part: (part.first, -part.last)):
-            if not parts or part.last > parts[-1].last:
-                parts.append(part)
-        return parts
-
-    def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{_PREFIX}{part.first}-{part.last}"
-
-    def _newest(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
-        """Each key's newest row. The oldest part, usually by far the largest, is only filtered."""
-        oldest = self._scan(parts[:1], keys)
-        if len(parts) == 1:
-            return oldest
-        changes = self._scan(parts[1:], keys)
-        age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
-        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-        return oldest.join(changes, self.key, "left_anti").unionByName(newest)
+        return _widest([_Part(*map(int, name.removeprefix(_PREFIX).split("-"))) for name in names])
+
+    def _reduced(self, parts: list[_Part]) -> DataFrame:
+        return self._scan(parts)
 
-    def _scan(self, parts: list[_Part], keys: DataFrame | None) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long").add(_DELETED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
-        return rows if keys is None else rows.join(keys, self.key, "left_semi")
+        folders = [f"{self.path}/{part}" for part in parts]
+        return self.spark.read.schema(schema).parquet(*folders) if parts else no_rows(self.spark, schema)
+
+
+@dataclass
+class KeyedTable(VersionedRows):
+    """One current row per non-null key. A write never looks at stored rows; readers settle each key.
+
+    They take its newest row or, given ``combine``, what that makes of all its rows. ``combine`` must reduce
+    rows of the table's schema to one per key, with the same result in any grouping or order.
+    """
+
+    key: list[str]
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    _view: tuple[str, str] | None = field(default=None, init=False)
+
+    def upsert(self, rows: DataFrame, version: int, deleted: Column | None = None) -> bool:
+        """Store rows with distinct keys; those for which ``deleted`` holds remove their key.
+
+        Returns False if the version was stored before.
+        """
+        return self.add(rows, version, deleted)
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Make the rows the whole table."""
+        self._store(self._marked(rows, version), _Part(0, version))
+
+    def merge(self, rows: DataFrame, version: int) -> None:
+        """Store rows that are to be combined with the other rows of their keys."""
+        self.add(self.combine(rows), version)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. ``where`` skips stored files, and must hold for all later rows of a key once it does."""
+        current = self._reduced(self._parts(), where)
+        return current.where(~F.col(_DELETED)).select(self.schema.names)
+
+    def register(self, name: str, precedence: str = f"{_VERSION} DESC") -> None:
+        """Keep a view in the catalog, for any session, of each key's first row in an SQL sort order."""
+        self._view = name, precedence
+        columns = ", ".join(map(identifier, self.schema.names))
+        if parts := self._parts():
+            folders = f"{escape_pattern(qualified(self.spark, self.path))}/{{{','.join(map(str, parts))}}}"
+            rank = f"row_number() OVER (PARTITION BY {', '.join(map(identifier, self.key))} ORDER BY {precedence})"
+            ranked = f"SELECT *, {rank} AS _rank FROM parquet.{identifier(folders)}"
+            query = f"SELECT {columns} FROM ({ranked}) WHERE _rank = 1 AND NOT {_DELETED}"
+        else:
+            nulls = ", ".join(f"cast(NULL AS {type_sql(f.dataType)}) AS {identifier(f.name)}" for f in self.schema)
+            query = f"SELECT {nulls} WHERE false"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {table_identifier(name)} AS {query}")
+        self.spark.sql(f"ALTER VIEW {table_identifier(name)} AS {query}")
+
+    def _store(self, rows: DataFrame, part: _Part) -> bool:
+        is_new = super()._store(rows, part)
+        if self._view:
+            self.register(*self._view)
+        return is_new
+
+    def _reduced(self, parts: list[_Part], where: Column | None = None) -> DataFrame:
+        """Each key's settled row. The oldest part, usually by far the largest, is only filtered."""
+        wanted = F.lit(True) if where is None else where
+        oldest, changes = (self._scan(some).where(wanted) for some in (parts[:1], parts[1:]))
+        if len(parts) <= 1:
+            return oldest
+        changed_keys = changes.select(self.key)
+        if self.combine:
+            versions = oldest.join(changed_keys, self.key, "left_semi").unionByName(changes)
+            settled = self._marked(self.combine(versions.select(self.schema.names)), parts[-1].last)
+        else:
+            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc(_VERSION)))
+            settled = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return oldest.join(changed_keys, self.key, "left_anti").unionByName(settled)
+
+
+def _widest(parts: list[_Part]) -> list[_Part]:
+    """The parts that no wider one includes, oldest first."""
+    widest = []
+    for part in sorted(parts, key=lambda part: (part.first, -part.last)):
+        if not widest or part.last > widest[-1].last:
+            widest.append(part)
+    return widest

@@ -3,6 +3,7 @@
 Devices upload days late, and such a row can split a move, join two visits or answer a payment.
 So instead of dropping it behind a watermark, each job keeps a narrow history and recomputes only
 what a micro-batch touches. Batch boundaries and reading order never change the result.
+Times by which a job looks rows up are also stored as integers, for which Parquet keeps statistics.
 """
 
 from datetime import timedelta
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickweir.analytics.payments import (
     ANSWER_WITHIN,
+    first_matches,
     match_payments,
     payment_events,
     submissions_of,
@@ -19,7 +21,7 @@ from clickweir.analytics.payments import (
 from clickweir.analytics.sessions import VISIT_GAP, cut_visits
 from clickweir.analytics.views import VIEW_ORDER, screen_moves
 from clickweir.functions.text import is_filled
-from clickweir.functions.times import micros, micros_between
+from clickweir.functions.times import micros
 from clickweir.operators.enrich import check_messages, is_good, with_visit_columns
 from clickweir.operators.merges import device_versions, latest_device_facts
 from clickweir.sources.registry import Registry
@@ -35,7 +37,8 @@ _VISIT = ["domain_userid", "visit_start"]
 def start_device_state(events: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """One current row per device; ``device_values`` gives its facts as plain columns."""
     versions = device_versions(events)
-    return start_merging(versions, ["domain_userid"], latest_device_facts, folder, interval)
+    table = table_for(versions, ["domain_userid"], folder, latest_device_facts)
+    return start_merging(versions, table, folder, interval)
 
 
 def start_page_flow(
@@ -71,49 +74,53 @@ def start_visits(
     events: DataFrame, folder: str, gap: timedelta = VISIT_GAP, interval: str | None = None
 ) -> LiveTable:
     """Each device's visits, cut by inactivity at the collector."""
-    rows = events.where(is_filled("domain_userid")).select(
-        "domain_userid", "collector_tstamp", "event_id", "session_id"
+    rows = events.where(is_filled("domain_userid")).selectExpr(
+        "domain_userid", "collector_tstamp", "event_id", "session_id", "unix_micros(collector_tstamp) AS micros"
     )
     history = History(rows, folder)
-    table = table_for(cut_visits(no_rows(rows.sparkSession, rows.schema)), _VISIT, folder)
+
+    def visits_of(some: DataFrame) -> DataFrame:
+        return cut_visits(some, gap).withColumn("end_micros", F.unix_micros("visit_end"))
+
+    table = table_for(visits_of(no_rows(rows.sparkSession, rows.schema)), _VISIT, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived, earlier = history.record(batch, batch_id)
         if batch_id == 0:
-            table.upsert(cut_visits(arrived, gap), batch_id)
+            table.upsert(visits_of(arrived), batch_id)
             return
-        news = arrived.groupBy("domain_userid").agg(F.min("collector_tstamp").alias("first_new"))
-        reopened = table.read().join(news, "domain_userid")
-        reopened = reopened.where(micros_between("visit_end", "first_new") <= micros(gap))
-        since = materialized(reopened.groupBy("domain_userid").agg(F.min("visit_start").alias("since")))
-        revisited = (
-            earlier.where(F.col("collector_tstamp") >= since.select(F.min("since")).scalar())
-            .join(since, "domain_userid")
-            .where("collector_tstamp >= since")
-            .drop("since")
-        )
-        visits = cut_visits(arrived.unionByName(revisited), gap)
-        changes = visits.join(reopened.select(_VISIT), _VISIT, "full")
+        news = arrived.groupBy("domain_userid").agg((F.min("micros") - micros(gap)).alias("reach"))
+        recent = table.read(F.col("end_micros") >= _least(news, "reach"))
+        reopened = materialized(recent.join(news, "domain_userid").where("end_micros >= reach"))
+        since = reopened.groupBy("domain_userid").agg(F.unix_micros(F.min("visit_start")).alias("since"))
+        revisited = earlier.where(F.col("micros") >= _least(since, "since")).join(since, "domain_userid")
+        visits = visits_of(arrived.unionByName(revisited.where("micros >= since").drop("since")))
+        changes = visits.join(reopened.selectExpr(*_VISIT, "end_micros AS old_end"), _VISIT, "full")
+        changes = changes.withColumn("end_micros", F.coalesce("end_micros", "old_end"))
         table.upsert(changes, batch_id, deleted=F.isnull("visit_end"))
 
-    return LiveTable(start_batches(rows, update, folder, interval), table)
+    return LiveTable(start_batches(rows, update, folder, interval), table, lambda stored: stored.drop("end_micros"))
+
+
+def _least(rows: DataFrame, column: str) -> int | None:
+    return rows.select(F.min(column)).first()[0]
 
 
 def start_payment_match(
     events: DataFrame, folder: str, within: timedelta = ANSWER_WITHIN, interval: str | None = None
 ) -> LiveTable:
     """Each submitted payment with its result, or marked as unanswered so far."""
-    rows = payment_events(events)
+    rows = payment_events(events).withColumn("micros", F.unix_micros("collector_tstamp"))
     history = History(rows, folder)
     nothing = no_rows(rows.sparkSession, rows.schema)
-    table = table_for(match_payments(submissions_of(nothing), nothing), ["payment_ref"], folder)
+    table = table_for(match_payments(submissions_of(nothing), nothing), ["payment_ref"], folder, first_matches)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # Whichever of a submission and its result comes second finds the other this close in time.
         arrived, earlier = history.record(batch, batch_id)
-        submitted = submissions_of(arrived)
-        submitted = submitted.unionByName(table.read(keys=arrived).select(submitted.columns))
-        since = F.timestamp_micros(F.unix_micros(F.min("submitted_at")) - micros(within))
-        recent = earlier.where(F.col("collector_tstamp") >= submitted.select(since).scalar())
-        table.upsert(match_payments(submitted, arrived.unionByName(recent), within), batch_id)
+        reach = arrived.select(F.min("micros") - micros(within), F.max("micros") + micros(within)).first()
+        nearby = earlier.where(F.col("micros").between(*reach)).unionByName(arrived)
+        matched = match_payments(submissions_of(nearby), nearby, within)
+        table.merge(matched.join(arrived.select("payment_ref").distinct(), "payment_ref"), batch_id)
 
     return LiveTable(start_batches(rows, update, folder, interval), table)

@@ -1,24 +1,30 @@
 """Live views of the message log's health.
 
-These are streaming aggregations whose state grows with hubs and time, not with messages. By default they
+Rates are streaming aggregations whose state grows with hubs and time, not with messages. By default they
 set no watermark, so no message is ever dropped as late. Where ``max_lateness`` is given, such as
 ``"7 days"``, older groups leave the state and their rows in the table no longer change.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, micros, micros_between, time_slot
+from clickweir.functions.times import HOUR, micros, time_slot
 from clickweir.operators.enrich import ERROR_CODES, check_messages, is_good
 from clickweir.operators.log_audit import body_bytes
 from clickweir.sources.registry import Registry
-from clickweir.sources.scratch import checkpointed
+from clickweir.sources.scratch import materialized
 from clickweir.sources.storage import no_rows
 from clickweir.sources.tables import HUB, PARTITION
 from clickweir.streaming.runner import LiveTable, start_batches, start_upserting, table_for
 
+# A silence lasts between two times in microseconds, of which this one stands for an open end.
+_NEVER = 2**61
+_SILENCE = [*PARTITION, "until"]
+_SILENCE_SCHEMA = "event_namespace string, event_hub string, partition_id bigint, since bigint, until bigint"
+
 
 def start_throughput(
     messages: DataFrame,
@@ -84,26 +90,49 @@ def start_silence_watch(
     """The times for which a partition received nothing for longer than ``limit``.
 
     A silence is open, with a null ``resumed_at``, while the rest of the log moves on without the
-    partition. The state is each partition's first and last time in slots too short to hide one.
+    partition. The table of silences is the job's only state: each partition starts with one that has
+    neither start nor end, and a micro-batch cuts those into which its messages fall.
     """
-    slots = messages.groupBy(*PARTITION, time_slot("enqueued_time", limit).alias("slot")).agg(
-        F.min("enqueued_time").alias("first"), F.max("enqueued_time").alias("last")
+    table = table_for(no_rows(messages.sparkSession, _SILENCE_SCHEMA), _SILENCE, folder)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # No silence fits inside a slot, so only the first and last time of each matter.
+        time = F.unix_micros("enqueued_time")
+        slots = batch.groupBy(*PARTITION, time_slot("enqueued_time", limit).alias("slot"))
+        slots = materialized(slots.agg(F.min(time).alias("first"), F.max(time).alias("last")))
+        stored = table.read(F.col("until") > slots.select(F.min("first")).first()[0])
+        unseen = slots.select(PARTITION).distinct().join(stored, PARTITION, "left_anti")
+        silences = stored.unionByName(unseen.withColumns({"since": F.lit(-_NEVER), "until": F.lit(_NEVER)}))
+        is_short = F.col("until") - F.col("since") <= micros(limit)
+        pieces = _cut(silences, slots).where(F.col("is_last") | ~is_short)
+        table.upsert(pieces, batch_id, deleted=is_short)
+
+    return LiveTable(start_batches(messages, update, folder, interval), table, partial(_measured, limit=limit))
+
+
+def _cut(silences: DataFrame, slots: DataFrame) -> DataFrame:
+    """What is left of the silences that slots fall into: a piece before each slot, and one after the last."""
+    inside = silences.join(slots, PARTITION).where("first < until AND last > since")
+    in_order = Window.partitionBy(_SILENCE).orderBy("slot")
+    neighbours = {"before": F.lag("last").over(in_order), "after": F.lead("first").over(in_order)}
+    pieces = "stack(2, coalesce(before, since), first, false, last, until, true) AS (start, end, is_last)"
+    return (
+        inside.withColumns(neighbours)
+        .selectExpr(*PARTITION, "after", pieces)
+        .where("NOT is_last OR after IS NULL")
+        .selectExpr(*PARTITION, "start AS since", "end AS until", "is_last")
     )
-    shape = _silences(no_rows(messages.sparkSession, slots.schema), limit)
-    table = table_for(shape, [*PARTITION, "silent_since"], folder)
-
-    def replace(all_slots: DataFrame, batch_id: int) -> None:
-        table.replace(_silences(checkpointed(all_slots), limit), batch_id)
 
-    return LiveTable(start_batches(slots, replace, folder, interval, "complete"), table)
 
-
-def _silences(slots: DataFrame, limit: timedelta) -> DataFrame:
-    resumed_at = F.lead("first").over(Window.partitionBy(PARTITION).orderBy("slot"))
-    until = F.coalesce("resumed_at", slots.select(F.max("last")).scalar())
+def _measured(silences: DataFrame, limit: timedelta) -> DataFrame:
+    end = F.least("until", silences.select(F.max("since")).scalar())
     return (
-        slots.select(*PARTITION, F.col("last").alias("silent_since"), resumed_at.alias("resumed_at"))
-        .withColumn("micros", micros_between("silent_since", until))
-        .where(F.col("micros") > micros(limit))
-        .selectExpr("* EXCEPT (micros)", "micros DIV 1000000 AS silent_seconds")
+        silences.withColumn("micros", end - F.col("since"))
+        .where((F.col("since") > -_NEVER) & (F.col("micros") > micros(limit)))
+        .selectExpr(
+            *PARTITION,
+            "timestamp_micros(since) AS silent_since",
+            f"timestamp_micros(nullif(until, {_NEVER})) AS resumed_at",
+            "micros DIV 1000000 AS silent_seconds",
+        )
     )

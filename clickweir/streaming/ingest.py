@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweir.operators.enrich import check_messages, is_good
-from clickweir.operators.flatten import flatten_events
+from clickweir.operators.flatten import good_flat_events
 from clickweir.operators.merges import HUB_EVENT, first_arrivals
 from clickweir.operators.routing import EventRouter
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.event_store import EventStore
 from clickweir.sources.registry import Registry
 from clickweir.sources.tables import EVENT_POSITION
-from clickweir.streaming.runner import LiveTable, batch_name, start_batches, start_merging
+from clickweir.streaming.runner import LiveTable, batch_name, start_batches, start_merging, table_for
 
 
 @dataclass(frozen=True)
@@ -40,31 +39,29 @@ def start_ingest(
 
     Every event reaches exactly one of the two exactly once, also across restarts.
     """
-    routed = router.route_messages(messages)
-    store = EventStore.in_folder(routed, folder)
+    store = EventStore.in_folder(router.no_messages(messages.sparkSession), folder)
     if sql_name:
         store.events.register(sql_name)
-    return start_storing(routed, store, folder, interval)
+    return start_storing(messages, router, store, folder, interval)
 
 
 def start_storing(
-    routed: DataFrame, store: EventStore, folder: str, interval: str | None = None
+    messages: DataFrame, router: EventRouter, store: EventStore, folder: str, interval: str | None = None
 ) -> Ingestion:
-    """Append a stream of routed events to a store, which other streams may share."""
+    """Route each micro-batch of messages into a store, which other streams may share."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch, batch_name(batch, batch_id))
+        store.append(router.route_messages(batch), batch_name(batch, batch_id))
 
-    return Ingestion(start_batches(routed, append, folder, interval), store)
+    return Ingestion(start_batches(messages, append, folder, interval), store)
 
 
 def start_deduplicated_ingest(
     messages: DataFrame, registry: Registry, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Keep one flat event per hub and event id: the first, however much later its resends come."""
-    good = check_messages(messages, registry).where(is_good())
-    events = flatten_events(good, registry, keep=[*EVENT_POSITION, "enqueued_time"])
-    return start_merging(events, HUB_EVENT, first_arrivals, folder, interval)
+    events = good_flat_events(messages, registry, keep=[*EVENT_POSITION, "enqueued_time"])
+    return start_merging(events, table_for(events, HUB_EVENT, folder, first_arrivals), folder, interval)
 
 
 def start_capture(

@@ -6,30 +6,28 @@ on the same folder resumes it.
 """
 
 from collections.abc import Callable
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickweir.sources.batch_table import BATCH_COLUMN, BatchTable
-from clickweir.sources.keyed_table import KeyedTable
-from clickweir.sources.scratch import cached
+from clickweir.sources.keyed_table import KeyedTable, VersionedRows
+from clickweir.sources.scratch import scratch_scope
 from clickweir.sources.storage import exists
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running stream and the table that it maintains."""
+    """A running stream and the table that it maintains, whose rows ``present`` turns into the result."""
 
     query: StreamingQuery
     table: KeyedTable
+    present: Callable[[DataFrame], DataFrame] | None = None
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, and read the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.present(self.table.read()) if self.present else self.table.read()
 
 
 def start_batches(
@@ -39,10 +37,18 @@ def start_batches(
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write_batch``, which must tolerate being retried."""
+    """Hand each micro-batch to ``write_batch``, which must tolerate being retried.
+
+    The scratch tables that it makes are removed when it returns.
+    """
+
+    def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write_batch(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        stream.writeStream.foreachBatch(write_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(**trigger)
@@ -56,37 +62,23 @@ def batch_name(batch: DataFrame, batch_id: int) -> str:
     return f"{stream_id}-{batch_id:012d}"
 
 
-def table_for(rows: DataFrame, key: list[str], folder: str) -> KeyedTable:
+def table_for(
+    rows: DataFrame, key: list[str], folder: str, combine: Callable[[DataFrame], DataFrame] | None = None
+) -> KeyedTable:
     """The result table, shaped like ``rows``, of the job in a folder."""
     spark, path = rows.sparkSession, f"{folder}/table"
     if exists(spark, path) and not exists(spark, f"{folder}/checkpoint"):
         # Batch ids would start again, and the table would take the new batches for retries.
         raise FileNotFoundError(f"{folder} has a table but has lost its checkpoint")
-    return KeyedTable(spark, path, rows.schema, key)
+    return KeyedTable(spark, path, rows.schema, key, combine)
 
 
-def start_merging(
-    versions: DataFrame,
-    key: list[str],
-    combine: Callable[[DataFrame], DataFrame],
-    folder: str,
-    interval: str | None = None,
-    view_name: str | None = None,
-) -> LiveTable:
-    """Merge each micro-batch into a table with one row per key.
+def start_merging(versions: DataFrame, table: KeyedTable, folder: str, interval: str | None = None) -> LiveTable:
+    """Merge each micro-batch into a table with one row per key, without reading that table.
 
     This suits keys that grow with the data, which would outgrow a state store.
     """
-    table = table_for(versions, key, folder)
-    if view_name:
-        table.register(view_name)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # The first batch finds no stored rows to look up, and is read only once.
-        with cached(batch) if batch_id > 0 else nullcontext():
-            table.merge(batch, batch_id, combine)
-
-    return LiveTable(start_batches(versions, merge, folder, interval), table)
+    return LiveTable(start_batches(versions, table.merge, folder, interval), table)
 
 
 def start_upserting(
@@ -108,14 +100,15 @@ def start_upserting(
 
 
 class History:
-    """The rows that a stream has seen, for results that a row can change however late it comes."""
+    """The rows that a stream has seen, for results that a row can change however late it comes.
+
+    They lie in the order of their arrival, so a filter on an integer time skips the older files.
+    """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
-        self._table = BatchTable(stream.sparkSession, f"{folder}/history", stream.schema)
+        self._rows = VersionedRows(stream.sparkSession, f"{folder}/history", stream.schema)
 
     def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch. Returns its rows, and those of all earlier batches."""
-        name = f"batch-{batch_id:012d}"
-        earlier = self._table.read_with_batch().where(F.col(BATCH_COLUMN) < name).drop(BATCH_COLUMN)
-        self._table.append(batch, name)
-        return self._table.read_batch(name), earlier
+        self._rows.add(batch, batch_id)
+        return self._rows.version(batch_id), self._rows.before(batch_id)

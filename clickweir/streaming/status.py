@@ -1,49 +1,122 @@
 """Status tables with one row per micro-batch, for monitoring dashboards."""
 
+import time
+from collections import deque
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from threading import Event, Lock
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import QueryProgressEvent, QueryStartedEvent, QueryTerminatedEvent
 
 from clickweir.operators.progress import BATCH, one_per_batch, parse_reports
 from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.storage import local_rows
-from clickweir.streaming.runner import LiveTable, start_merging
+from clickweir.streaming.runner import LiveTable, start_merging, table_for
+
+_POLL_SECONDS = 0.5
+_LAST_REPORT_SECONDS = 120
 
 
 def start_progress_history(
-    reports: DataFrame, folder: str, view_name: str, interval: str | None = None
+    reports: DataFrame, folder: str, sql_name: str, interval: str | None = None
 ) -> LiveTable:
-    """Turn a stream of sampled progress reports into a table with one row per batch."""
-    return start_merging(parse_reports(reports), BATCH, one_per_batch, folder, interval, view_name)
+    """Turn a stream of sampled progress reports into a table with one row per batch, for any SQL session."""
+    parsed = parse_reports(reports)
+    table = table_for(parsed, BATCH, folder, one_per_batch)
+    table.register(sql_name, precedence="input_rows DESC NULLS LAST, report_id")
+    return start_merging(parsed, table, folder, interval)
+
+
+@dataclass
+class _Inbox:
+    reports: deque[tuple[int, str]] = field(default_factory=deque)
+    has_ended: Event = field(default_factory=Event)
+
+
+class _ProgressListener(StreamingQueryListener):
+    """Sorts reports into the inboxes of the watched runs, and listens only while there are any."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._streams, self._inboxes, self._lock = spark.streams, {}, Lock()
+
+    def follow(self, start: Callable[[], StreamingQuery]) -> tuple[StreamingQuery, _Inbox]:
+        """Start a query. Reports wait until it has an inbox, so that not even the first is missed."""
+        with self._lock:
+            if not self._inboxes:
+                self._streams.addListener(self)
+            try:
+                query = start()
+                return query, self._inboxes.setdefault(str(query.runId), _Inbox())
+            finally:
+                self._leave_if_idle()
+
+    def forget(self, query: StreamingQuery) -> None:
+        """Drop a query's inbox."""
+        with self._lock:
+            del self._inboxes[str(query.runId)]
+            self._leave_if_idle()
+
+    def onQueryStarted(self, event: QueryStartedEvent) -> None:
+        """A start is no batch."""
+
+    def onQueryProgress(self, event: QueryProgressEvent) -> None:
+        """Keep a batch's report. An idle stream reports too, under the number of the batch yet to come."""
+        if "addBatch" in event.progress.durationMs:
+            self._inbox_of(event.progress.runId).reports.append((event.progress.batchId, event.progress.json))
+
+    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        """This comes after all reports of the run."""
+        self._inbox_of(event.runId).has_ended.set()
+
+    def _inbox_of(self, run_id: object) -> _Inbox:
+        with self._lock:
+            return self._inboxes.get(str(run_id), _Inbox())
+
+    def _leave_if_idle(self) -> None:
+        if not self._inboxes:
+            self._streams.removeListener(self)
 
 
 class StreamMonitor:
     """Appends the progress of running streams to a status table that SQL can query."""
 
     def __init__(self, spark: SparkSession, path: str, sql_name: str) -> None:
-        self._spark = spark
+        self._spark, self._listener = spark, _ProgressListener(spark)
         self.table = BatchTable(spark, path, self._typed([]).schema)
         self.table.register(sql_name)
 
-    def watch(self, query: StreamingQuery, every_seconds: float = 30) -> None:
-        """Record each batch of the query once, until it ends; its failure is raised here.
+    def watch(
+        self,
+        start: Callable[[], StreamingQuery],
+        every_seconds: float = 30,
+        steer: Callable[[StreamingQuery], None] | None = None,
+    ) -> StreamingQuery:
+        """Start a query and record each of its batches once, until it ends; its failure is raised here.
 
-        Spark remembers a query's last 100 batches by default, so look more often than that fills.
+        Reports are stored together every so many seconds. ``steer`` is called twice a second, and may
+        stop the query.
         """
-        last_batch, has_ended = -1, False
-        while not has_ended:
-            try:
-                has_ended = query.awaitTermination(every_seconds)
-            finally:
-                last_batch = self._record(query, after=last_batch)
-
-    def _record(self, query: StreamingQuery, after: int) -> int:
-        # While a stream is idle it reports under the number of the batch that is yet to come.
-        fresh = [p for p in query.recentProgress if p.batchId > after and "addBatch" in p.durationMs]
-        if not fresh:
-            return after
-        rows = self._typed([(progress.batchId, progress.json) for progress in fresh])
-        self.table.append(rows.coalesce(1), f"{query.runId}-{fresh[0].batchId:012d}")
-        return fresh[-1].batchId
+        query, inbox = self._listener.follow(start)
+        try:
+            due = time.monotonic() + every_seconds
+            while not query.awaitTermination(_POLL_SECONDS):
+                if steer:
+                    steer(query)
+                if time.monotonic() >= due:
+                    due = time.monotonic() + every_seconds
+                    self._record(query, inbox)
+        finally:
+            query.stop()
+            inbox.has_ended.wait(_LAST_REPORT_SECONDS)
+            self._listener.forget(query)
+            self._record(query, inbox)
+        return query
+
+    def _record(self, query: StreamingQuery, inbox: _Inbox) -> None:
+        if reports := [inbox.reports.popleft() for _ in range(len(inbox.reports))]:
+            self.table.append(self._typed(reports).coalesce(1), f"{query.runId}-{reports[0][0]:012d}")
 
     def _typed(self, reports: list[tuple[int, str]]) -> DataFrame:
         rows = local_rows(self._spark, reports, "report_id bigint, report string")

@@ -36,6 +36,16 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert batches.read().count() == spark.table(name).count() == 8
 
 
+def test_registering_again_shows_new_nested_fields(spark, tmp_path):
+    name = f"{new_database(spark, str(tmp_path))}.carts"
+    for batch, item in enumerate(["struct(1 AS a)", "struct(2 AS a, 3 AS b)", "struct(4 AS a)"]):
+        rows = spark.sql(f"SELECT array({item}) AS items")
+        batches = BatchTable(spark, f"{tmp_path}/carts", rows.schema)
+        batches.register(name)
+        batches.append(rows, str(batch))
+    assert_rows(spark.newSession().sql(f"SELECT inline(items) FROM {name}"), [(1, None), (2, 3), (4, None)])
+
+
 def test_a_name_is_not_taken_from_another_table(spark, tmp_path):
     name, schema = f"{new_database(spark, str(tmp_path))}.numbers", spark.range(1).schema
     BatchTable(spark, f"{tmp_path}/first", schema).register(name)
@@ -55,8 +65,8 @@ def test_upserts_replace_and_delete_keys_across_rewrites_and_retries(spark, tmp_
         assert keyed.upsert(rows(*change.items()), version, deleted=F.isnull("value"))
         assert not keyed.upsert(rows(("a", 99)), version)
         current = {key: value for key, value in (current | change).items() if value is not None}
-        assert_rows(spark.table("keyed_rows"), current.items())
-    assert_rows(keyed.read(keys=rows(("b", 0), ("b", 1), ("c", 0))), [("b", 3)])
+        assert_rows(spark.newSession().table("keyed_rows"), current.items())
+    assert_rows(keyed.read(F.col("key").isin("b", "c")), [("b", 3)])
     assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) <= 2
 
 
