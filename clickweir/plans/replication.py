@@ -51,10 +51,7 @@ def replicate(lines: DataFrame, source: str, destination: str, report_folder: st
         "manifest", "line_number", "fields", "if(is_valid, 'no_files', 'invalid') AS problem"
     )
     copied = map_files(selected, _copy, _MEASURES, source, destination)
-    return Replication(
-        stored(copied.selectExpr("*", _STATUS_SQL), f"{report_folder}/files"),
-        stored(problems, f"{report_folder}/problems"),
-    )
+    return Replication(_stored_verdicts(copied, report_folder), stored(problems, f"{report_folder}/problems"))
 
 
 def verify(spark: SparkSession, source: str, replica: str, report_folder: str) -> DataFrame:
@@ -65,7 +62,14 @@ def verify(spark: SparkSession, source: str, replica: str, report_folder: str) -
     _require_separate(spark, source, replica)
     paths = list_files(spark, source).union(list_files(spark, replica)).select("file_path")
     compared = map_files(dealt_out(paths, "file_path").distinct(), _compare, _MEASURES, source, replica)
-    return stored(compared.selectExpr("*", _STATUS_SQL), f"{report_folder}/files")
+    return _stored_verdicts(compared, report_folder)
+
+
+def _stored_verdicts(measured: DataFrame, report_folder: str) -> DataFrame:
+    """Store each file by its status, so that the folder ``files/status=ok`` lists the removable sources."""
+    judged, path = measured.selectExpr("*", _STATUS_SQL), f"{report_folder}/files"
+    judged.write.parquet(path, partitionBy="status")
+    return judged.sparkSession.read.schema(judged.schema).parquet(path)
 
 
 def digests(spark: SparkSession, root: str) -> DataFrame:

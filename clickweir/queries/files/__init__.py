@@ -162,7 +162,7 @@ def dated_extract_scan(spark: SparkSession, folder: str, now: datetime = AS_OF)
     """The records of the listed CSV and JSON extracts, typed; unsound ones are also set aside."""
     source = _container(spark, folder)
     files = _selected_files(_manifest_lines(spark, folder, now, "table"), source)
-    records = checkpointed(read_extracts(files, source.root))
+    records = read_extracts(files, source.root)
     records.where("NOT is_sound").write.json(scratch_folder(spark, "unsound-records"))
     return records.drop("text")
 

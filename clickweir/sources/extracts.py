@@ -1,8 +1,9 @@
 """Dated table extracts: CSV and JSON files at ``db/table/yyyy-MM-dd/...``."""
 
+import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from io import BufferedReader
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +13,12 @@ from clickweir.functions.sql_text import identifier, let_sql, literal, matches_s
 from clickweir.functions.times import SECOND_FORM, parse_date_sql, parse_time_sql
 from clickweir.operators.projection import with_computed_once
 from clickweir.sources.cluster import dealt_out
-from clickweir.sources.file_tasks import CHUNK_BYTES, Folder, map_files
+from clickweir.sources.file_tasks import Folder, map_files
+from clickweir.sources.scratch import materialized, scratch_folder
+from clickweir.sources.storage import local_rows, no_rows, read_paths
 
-_SPLIT_BYTES = 128 * 2**20
+# Spark takes these names for hidden files, or Hadoop for locations.
+_UNREADABLE_NAME = re.compile(r"(/[_.]|:)[^/]*\Z")
 _INTEGER_TYPES = ("int", "bigint")
 
 
@@ -46,45 +50,58 @@ def extract_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_extracts(
-    files: DataFrame,
-    root: str,
-    schema: RecordSchema = ACCOUNT_RECORDS,
-    split_bytes: int = _SPLIT_BYTES,
-) -> DataFrame:
-    """One row per record of the extracts among the files; no other file is opened.
+def read_extracts(files: DataFrame, root: str, schema: RecordSchema = ACCOUNT_RECORDS) -> DataFrame:
+    """One row per record of the extracts among the files, stored for reuse; no other file is opened.
 
     The columns are ``file_path``, ``table_name``, ``extract_date``, ``is_sound`` and those of the
-    schema. An unsound record has nulls in the latter, and its ``text`` instead. Files are read in
-    pieces of ``split_bytes``, so a large one is shared among tasks.
+    schema. An unsound record has nulls in the latter, and its ``text`` instead.
     """
-    pieces = extract_files(files).selectExpr(
+    lines = _lines(extract_files(files), root).selectExpr(
         "file_path",
-        "table_name",
-        "folder_date AS extract_date",
-        f"explode(sequence(0L, size_bytes, {split_bytes}L)) AS first_byte",
+        "substring_index(file_path, '/', 2) AS table_name",
+        "cast(split_part(file_path, '/', 3) AS date) AS extract_date",
+        "may_be_header",
+        "monotonically_increasing_id() AS place",
+        r"if(endswith(value, '\r'), string(substr(binary(value), 1, octet_length(value) - 1)), value) AS text",
     )
-    lines = map_files(
-        dealt_out(pieces.withColumn("split_bytes", F.lit(split_bytes)), "file_path", "first_byte"),
-        _read_piece,
-        "file_path string, table_name string, extract_date date, text binary",
-        root,
-    )
-    return parse_records(lines.withColumn("text", F.col("text").cast("string")), schema)
-
-
-def _read_piece(piece: dict, root: Folder) -> Iterator[dict]:
-    """The non-empty lines that start within the piece, without a CSV file's header."""
-    start = piece["first_byte"]
-    file = root.file_system.open_input_file(root.path(piece["file_path"]))
-    with BufferedReader(file, min(CHUNK_BYTES, piece["split_bytes"])) as stream:
-        position = stream.seek(max(start - 1, 0))
-        if start > 0 or piece["file_path"].endswith(".csv"):
-            position += len(stream.readline())
-        while position < start + piece["split_bytes"] and (line := stream.readline()):
-            position += len(line)
-            if text := line.removesuffix(b"\n").removesuffix(b"\r"):
-                yield {**piece, "text": text}
+    records = materialized(parse_records(lines, schema))
+    headers = records.where("may_be_header").groupBy("file_path").agg(F.min("place").alias("place"))
+    kept = records.join(materialized(headers.select("place")), "place", "left_anti")
+    return kept.where("text IS DISTINCT FROM ''").drop("may_be_header", "place")
+
+
+def _lines(files: DataFrame, root: str) -> DataFrame:
+    """The lines of the files, by Spark's own reader. Files that it would skip are copied to other names."""
+    spark = files.sparkSession
+
+    def read(folder: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(spark, "file_path string, value string, may_be_header boolean")
+        lines = read_paths(spark.read.format("text").option("lineSep", "\n"), folder, paths)
+        opens_csv = "_metadata.file_block_start = 0 AND endswith(file_path, '.csv')"
+        return lines.selectExpr("file_path", "value", f"{opens_csv} AS may_be_header")
+
+    paths = [row.file_path for row in files.select("file_path").collect()]
+    lines = read(root, [path for path in paths if not _UNREADABLE_NAME.search(path)])
+    copies = {path: _copy_name(path) for path in paths if _UNREADABLE_NAME.search(path)}
+    if not copies:
+        return lines
+    scratch = scratch_folder(spark, "extracts")
+    orders = dealt_out(local_rows(spark, copies.items(), "file_path string, copy string"), "file_path")
+    map_files(orders, _copy, orders.schema, root, scratch).count()
+    name = "substring_index(file_path, '/', -1)"
+    original = f"left(file_path, length(file_path) - length({name})) || url_decode(substr({name}, 2))"
+    return lines.union(read(scratch, list(copies.values())).withColumn("file_path", F.expr(original)))
+
+
+def _copy_name(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/x{quote(name)}"
+
+
+def _copy(order: dict, root: Folder, scratch: Folder) -> Iterator[dict]:
+    scratch.write(order["copy"], root.chunks(order["file_path"]))
+    yield order
 
 
 def parse_records(lines: DataFrame, schema: RecordSchema) -> DataFrame:

@@ -106,21 +106,27 @@ def test_no_file_is_laid_out_beyond_its_container(spark):
         staged(spark, {"a/../../escape": b""})
 
 
-def records_in(spark, folder: Path, files: dict[str, bytes], **options):
+def records_in(spark, folder: Path, files: dict[str, bytes]):
     root = write_files(folder, {f"db/t/2024-01-05/{name}": content for name, content in files.items()})
-    return read_extracts(with_path_parts(list_files(spark, root)), root, **options)
+    return read_extracts(with_path_parts(list_files(spark, root)), root)
 
 
-@pytest.mark.parametrize("split_bytes", [1, 17, 10_000])
+@pytest.mark.parametrize("split_bytes", [17, 64, 10_000])
 def test_each_line_is_read_once_wherever_a_file_is_split(spark, tmp_path, split_bytes):
     files = {
         "_a.csv": b"header\r\n" + b"".join(b"%d,,,,,\xe5\x80\xbc\r\n" % n for n in range(20)) + b"\r\n",
         "b.json": b"\n".join(b'{"record_id":%d,"note":"\xe5\x80\xbc"}' % n for n in range(20, 40)),
+        "c d+%.csv": b"40,,,,,header\n40,,,,,\xe5\x80\xbc",
+        "10:30.csv": b"\n41,,,,,\xe5\x80\xbc",
         "empty.csv": b"",
         "other.txt": b"1,,,,,",
     }
-    records = records_in(spark, tmp_path, files, split_bytes=split_bytes)
-    assert_rows(records.select("record_id", "note"), [(n, "值") for n in range(40)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 8)
+    records = records_in(session, tmp_path, files)
+    assert {row.file_path.rpartition("/")[2] for row in records.collect()} == set(list(files)[:4])
+    assert_rows(records.select("record_id", "note"), [(n, "值") for n in range(42)])
 
 
 def test_a_record_is_sound_only_if_every_value_fits(spark, tmp_path):
