@@ -44,9 +44,10 @@ def test_archiving_and_loading(spark, registry, tmp_path):
     assert stored.read().count() == len(LOG)
     configs = table(spark, "load_configs", [config(1)])
     settings = LoadSettings(configs, table(spark, "connection_configs", [CONNECTION]), registry)
-    runs = BatchLoader(settings, stored, Warehouse(spark, str(tmp_path)), AS_OF).load_all_daily()
+    runs = BatchLoader(settings, stored, Warehouse(spark, str(tmp_path)), lambda: AS_OF).load_all_daily()
     assert_rows(runs.select("final_records_processed"), [(2,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/tables/target_1").select("event_id"), [("first",), ("last",)])
+    target = spark.read.parquet(f"{tmp_path}/tables/default/target_1")
+    assert_rows(target.select("event_id"), [("first",), ("last",)])
 
 
 def test_moving_files(spark, tmp_path):
