@@ -22,15 +22,16 @@ from clickweir.queries.inputs import load_settings, registry
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.batch_table import BATCH_COLUMN
 from clickweir.sources.captured_files import check_containers, read_captured
-from clickweir.sources.event_store import EventStore
+from clickweir.sources.day_table import read_current
+from clickweir.sources.event_store import LETTER_COLUMN, EventStore
 from clickweir.sources.inventory import list_files, with_path_parts
 from clickweir.sources.manifests import parse_manifest_lines, read_manifests
-from clickweir.sources.message_log import message_stream
+from clickweir.sources.message_log import Subscription, message_stream
 from clickweir.sources.scratch import checkpointed
-from clickweir.sources.storage import exists, no_rows
-from clickweir.sources.tables import SCHEMAS, read_table
+from clickweir.sources.storage import exists
+from clickweir.sources.tables import read_table
 from clickweir.sources.warehouse import Warehouse
-from clickweir.streaming.configured import StreamJob
+from clickweir.streaming.configured import StreamJob, request_stop
 from clickweir.streaming.ingest import start_capture, start_ingest
 from clickweir.streaming.status import StreamMonitor
 
@@ -39,7 +40,8 @@ def ingest(spark: SparkSession, args: Namespace) -> int:
     """Stream the whole message log into an event table and dead letters."""
     router = EventRouter(registry(spark, args.tables))
     monitor = StreamMonitor(spark, f"{args.folder}/status", f"{args.name}_status")
-    monitor.watch(start_ingest(_log(spark, args), router, args.folder, args.name, args.interval).query)
+    log = _log(spark, args)
+    monitor.watch(lambda: start_ingest(log, router, args.folder, args.name, args.interval).query)
     return 0
 
 
@@ -49,13 +51,24 @@ def stream(spark: SparkSession, args: Namespace) -> int:
         load_settings(spark, args.tables),
         _warehouse(spark, args),
         args.database,
-        open_log=lambda connections: _log(spark, args),
+        open_log=lambda subscriptions: _log(spark, args, subscriptions),
         clock=lambda: datetime.now(UTC),
         interval=args.interval,
     )
     return _report(job.run(args.group, args.environment, args.config_id), "outcome != 'stopped'")
 
 
+def stop(spark: SparkSession, args: Namespace) -> int:
+    """Ask a config's running stream to finish its micro-batch and close its run as stopped."""
+    warehouse = Warehouse(spark, args.warehouse)
+    runs = warehouse.ledger.read().where(f"config_id = {args.config_id} AND last_known_status = 'running'")
+    (run_id,) = runs.select(F.max("run_id")).first()
+    if run_id is None:
+        return 1
+    request_stop(warehouse, args.config_id, run_id)
+    return 0
+
+
 def capture(spark: SparkSession, args: Namespace) -> int:
     """Archive the message log as Avro files."""
     archive = MessageArchive(spark, args.archive)
@@ -78,8 +91,8 @@ def backfill(spark: SparkSession, args: Namespace) -> int:
 def replay(spark: SparkSession, args: Namespace) -> int:
     """Check the dead letters of an ingestion again, and add the recovered events to its table."""
     router = EventRouter(registry(spark, args.tables))
-    store = EventStore.in_folder(router.route_messages(no_rows(spark, SCHEMAS["hub_messages"])), args.folder)
-    replay_dead_letters(store.dead_letters.read(), router, store.events.path, args.output)
+    store = EventStore.in_folder(router.no_messages(spark), args.folder)
+    replay_dead_letters(store.dead_letters.read(), router, store.events.path, args.output, args.name)
     return 0
 
 
@@ -98,7 +111,7 @@ def reprocess(spark: SparkSession, args: Namespace) -> int:
 
 def compact(spark: SparkSession, args: Namespace) -> int:
     """Rewrite an event table's small files into day folders."""
-    events = spark.read.option("mergeSchema", True).parquet(args.source).drop(BATCH_COLUMN)
+    events = read_current(spark, args.source).drop(BATCH_COLUMN, LETTER_COLUMN)
     compact_by_day(events, args.output, args.file_megabytes * 2**20).register(args.name)
     return 0
 
@@ -136,8 +149,8 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return message_stream(spark, args.log_format, dict(args.log_option), args.log_namespace)
+def _log(spark: SparkSession, args: Namespace, hubs: Sequence[Subscription] | None = None) -> DataFrame:
+    return message_stream(spark, args.log_format, dict(args.log_option), args.log_namespace, hubs)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -148,8 +161,14 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _loader(spark: SparkSession, args: Namespace) -> BatchLoader:
-    archive = MessageArchive(spark, args.archive)
-    return BatchLoader(load_settings(spark, args.tables), archive, _warehouse(spark, args), args.now)
+    clock_offset = args.now - datetime.now(UTC)
+    return BatchLoader(
+        load_settings(spark, args.tables),
+        MessageArchive(spark, args.archive),
+        _warehouse(spark, args),
+        clock=lambda: datetime.now(UTC) + clock_offset,
+        database=args.database,
+    )
 
 
 def _report(outcomes: DataFrame, is_failure: str) -> int:
@@ -179,7 +198,7 @@ def _options() -> dict[str, dict]:
         "replica": {"help": "folder of the copies"},
         "output": {"help": "folder for the result"},
         "name": {"help": "name of the table in SQL"},
-        "database": {"help": "SQL database of the target", "default": "default"},
+        "database": {"help": "SQL database of targets that name none", "default": "default"},
         "group": {"help": "job group", "type": int},
         "environment": {"help": "environment name"},
         "config-id": {"help": "config to run", "type": int},
@@ -205,10 +224,11 @@ _LOG_OPTIONS = "log-format log-option log-namespace interval"
 _COMMANDS = {
     ingest: f"tables folder name {_LOG_OPTIONS}",
     stream: f"tables warehouse group environment config-id database {_LOG_OPTIONS}",
+    stop: "warehouse config-id",
     capture: f"archive folder {_LOG_OPTIONS}",
-    daily_load: "tables archive warehouse group environment now",
-    backfill: "tables archive warehouse environment namespace hub start end target now",
-    replay: "tables folder output",
+    daily_load: "tables archive warehouse group environment database now",
+    backfill: "tables archive warehouse environment namespace hub start end target database now",
+    replay: "tables folder name output",
     reprocess: "tables source output day",
     compact: "source output name file-megabytes",
     replicate: "manifests kind source replica output now",

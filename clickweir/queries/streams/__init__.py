@@ -11,6 +11,7 @@ from clickweir.queries.ingestion import EVENT_OVERVIEW
 from clickweir.queries.inputs import AS_OF, load_settings, new_warehouse, registry
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.catalog import new_database
+from clickweir.sources.message_log import subscribed
 from clickweir.sources.scratch import scratch_folder
 from clickweir.sources.tables import EVENT_POSITION, HUB, POSITION, stream_table
 from clickweir.streaming import activity, hub_watch
@@ -49,7 +50,7 @@ def stream_self_monitoring(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the log while recording each batch's durations, rates and offsets for dashboards."""
     output = scratch_folder(spark, "monitoring")
     monitor = StreamMonitor(spark, f"{output}/status", f"{new_database(spark, output)}.stream_status")
-    monitor.watch(_start_ingest(spark, folder).query)
+    monitor.watch(lambda: _start_ingest(spark, folder).query)
     return spark.table(monitor.table.sql_name).selectExpr(
         "stream_id",
         "stream_run_id",
@@ -72,8 +73,8 @@ def stream_job_run(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
     job = StreamJob(
         settings,
         warehouse,
-        new_database(spark, warehouse.root),
-        open_log=lambda connections: _log(spark, folder),
+        "streams",
+        open_log=lambda subscriptions: subscribed(_log(spark, folder), subscriptions),
         clock=lambda: now,
     )
     return job.run_all(settings.configs.where("run_mode = 'stream'"))
@@ -111,10 +112,12 @@ def archive_capture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def progress_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Turn sampled progress reports into the view ``stream_status``, with one row per batch."""
+    """Turn sampled progress reports into a status table with one row per batch, and query it by name."""
     reports = stream_table(spark, folder, "progress_reports", spread=True)
-    live = start_progress_history(reports, scratch_folder(spark, "status"), "stream_status")
-    return live.result().drop("report_id", "durations_ms", "sources", "offsets")
+    output = scratch_folder(spark, "status")
+    name = f"{new_database(spark, output)}.stream_status"
+    start_progress_history(reports, output, name).query.awaitTermination()
+    return spark.table(name).drop("report_id", "durations_ms", "sources", "offsets")
 
 
 def stream_hub_throughput(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The partitioned message log as a stream, whichever connector delivers it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickweir.functions.sql_text import literal
 from clickweir.sources.storage import streamable
 from clickweir.sources.tables import SCHEMAS
 
@@ -21,6 +24,15 @@ KAFKA_COLUMNS = {
 }
 
 
+class Subscription(NamedTuple):
+    """A hub, the consumer group under which it is read, and ``scope/name`` of the secret that opens it."""
+
+    event_namespace: str
+    event_hub: str
+    consumer_group: str
+    secret_name: str | None = None
+
+
 def messages_from_kafka(records: DataFrame, namespace: str) -> DataFrame:
     """Give rows of the Kafka source the columns of the message log."""
     renamed = {name: F.col(source) for name, source in KAFKA_COLUMNS.items()}
@@ -30,15 +42,35 @@ def messages_from_kafka(records: DataFrame, namespace: str) -> DataFrame:
 
 
 def message_stream(
-    spark: SparkSession, source_format: str, options: Mapping[str, str], namespace: str = ""
+    spark: SparkSession,
+    source_format: str,
+    options: Mapping[str, str],
+    namespace: str = "",
+    subscriptions: Sequence[Subscription] | None = None,
 ) -> DataFrame:
-    """Open the log with the given reader options.
+    """Open the log with the given reader options, or only the hubs that ``subscriptions`` name.
 
-    ``kafka`` needs Spark's Kafka connector and the ``namespace`` that its topics belong to. Any
-    other format is a file source whose ``path`` holds the columns of the message log.
+    ``kafka`` needs Spark's Kafka connector. Without subscriptions its options name the topics, which
+    belong to ``namespace``. Any other format is a file source whose ``path`` holds the log's columns.
     """
-    reader = spark.readStream.format(source_format)
-    if source_format == "kafka":
-        return messages_from_kafka(reader.load(**options), namespace)
-    located = {**options, "path": streamable(spark, options["path"])}
-    return reader.load(schema=SCHEMAS["hub_messages"], **located)
+    if source_format != "kafka":
+        located = {**options, "path": streamable(spark, options["path"])}
+        log = spark.readStream.format(source_format).load(schema=SCHEMAS["hub_messages"], **located)
+        return log if subscriptions is None else subscribed(log, subscriptions)
+    readers = [(namespace, options)]
+    if subscriptions is not None:
+        readers = [(each.event_namespace, kafka_options(options, each)) for each in subscriptions]
+    streams = (messages_from_kafka(spark.readStream.format("kafka").load(**own), name) for name, own in readers)
+    return reduce(DataFrame.union, streams)
+
+
+def kafka_options(options: Mapping[str, str], subscription: Subscription) -> dict[str, str]:
+    """The options that read one hub for one consumer group; ``{namespace}`` in a value is filled in."""
+    filled = {key: value.replace("{namespace}", subscription.event_namespace) for key, value in options.items()}
+    return filled | {"subscribe": subscription.event_hub, "kafka.group.id": subscription.consumer_group}
+
+
+def subscribed(messages: DataFrame, subscriptions: Sequence[Subscription]) -> DataFrame:
+    """The messages of some hubs, by a filter that file sources use to skip folders and row groups."""
+    hubs = (f"event_namespace = {literal(name)} AND event_hub = {literal(hub)}" for name, hub, *_ in subscriptions)
+    return messages.where(" OR ".join(hubs) or "false")

@@ -1,50 +1,68 @@
 """Streaming ingestion as a configured job, recorded in the run ledger."""
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from clickweir.functions.text import is_filled
-from clickweir.operators.bookkeeping import SECRET_NAME, LoadSettings
+from clickweir.functions.text import is_filled, non_blank
+from clickweir.operators.bookkeeping import LoadSettings
 from clickweir.operators.layouts import parse_layouts
-from clickweir.operators.routing import EventRouter
+from clickweir.operators.routing import EventRouter, split_routed
 from clickweir.plans.concurrency import map_concurrently
-from clickweir.sources.batch_table import BATCH_COLUMN
+from clickweir.sources.batch_table import BATCH_COLUMN, BatchTable
+from clickweir.sources.catalog import create_database
 from clickweir.sources.event_store import EventStore
+from clickweir.sources.message_log import Subscription
 from clickweir.sources.run_ledger import LOAD, RUN
-from clickweir.sources.scratch import checkpointed, materialized
-from clickweir.sources.storage import local_rows
+from clickweir.sources.scratch import cached, checkpointed
+from clickweir.sources.storage import child_names, local_rows, make_folder
 from clickweir.sources.tables import HUB
-from clickweir.sources.warehouse import Warehouse, target_folder, target_name
-from clickweir.streaming.ingest import start_storing
+from clickweir.sources.warehouse import TARGETS, Warehouse, target_of
+from clickweir.streaming.runner import batch_name, start_batches
 from clickweir.streaming.status import StreamMonitor
 
 # The job group of all streams, and the environments in which one may run.
 STREAM_GROUP = 0
 ENVIRONMENTS = ("dev", "UAT", "UAT1", "UAT2", "PRE", "PROD")
+DEFAULT_CONSUMER_GROUP = "$Default"
 
 BAD_PARAMETER, BAD_CONFIG = "bad_parameter", "bad_config"
 
-# Each stream needs a thread and a query plan of its own in the application that runs it; others wait.
-STREAMS_AT_ONCE = 32
-
-LOG_COORDINATES = [*HUB, "event_consumer_group", *SECRET_NAME]
-# Opens the message log as a stream, given the LOG_COORDINATES of a config's connections.
-OpenLog = Callable[[DataFrame], DataFrame]
+# Opens some hubs of the message log as one stream.
+OpenLog = Callable[[Sequence[Subscription]], DataFrame]
 
+_AFTER_BATCH, _WHEN_CAUGHT_UP = "after_batch", "when_caught_up"
+_POLL_SECONDS = 0.1
 _LAUNCH_SCHEMA = "group_id bigint, environment_name string, config_id bigint"
 _OUTCOME_SCHEMA = "config_id bigint, environment_name string, run_id bigint, status string, records bigint"
+_INTAKE_SCHEMA = "config_id bigint, run_id bigint, event_namespace string, event_hub string, messages bigint"
+
+
+def request_stop(warehouse: Warehouse, config_id: int, run_id: int, catch_up: bool = False) -> None:
+    """Ask a run to stop after its current micro-batch, or once it has stored all that is waiting.
+
+    The request is a folder in the warehouse, so any application can make it.
+    """
+    when = _WHEN_CAUGHT_UP if catch_up else _AFTER_BATCH
+    make_folder(warehouse.spark, f"{_stop_folder(warehouse, config_id, run_id)}/{when}")
+
+
+def _stop_folder(warehouse: Warehouse, config_id: int, run_id: int) -> str:
+    return f"{warehouse.stream_folder(config_id)}/stop_requests/run_{run_id}"
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streams the events of configs into their targets, which are registered in ``database``.
+    """Streams the events of configs into their targets, which lie in ``database`` unless they name one.
 
-    ``clock`` tells the time at which a run is opened or closed.
+    ``clock`` tells the time at which a run is opened or closed. With an ``interval`` a stream runs until
+    ``request_stop`` names its run; without one it ends when it has caught up.
     """
 
     settings: LoadSettings
@@ -54,43 +72,55 @@ class StreamJob:
     clock: Callable[[], datetime]
     interval: str | None = None
 
+    @property
+    def intake(self) -> BatchTable:
+        """How many messages each micro-batch of each run has read from each hub."""
+        path = f"{self.warehouse.root}/stream_intake"
+        return BatchTable(self.warehouse.spark, path, StructType.fromDDL(_INTAKE_SCHEMA))
+
     def run(self, group_id: int, environment: str, config_id: int) -> DataFrame:
         """Run one config until its stream ends."""
         launch = (group_id, environment, config_id)
         return self.run_all(local_rows(self.warehouse.spark, [launch], _LAUNCH_SCHEMA))
 
     def run_all(self, launches: DataFrame) -> DataFrame:
-        """Run a stream for each row of ``group_id``, ``environment_name`` and ``config_id``, side by side.
+        """Run a stream for each row of ``group_id``, ``environment_name`` and ``config_id``, side by side."""
+        return self.serve(self.open_runs(launches))
 
-        Returns each config's target and ``outcome`` and, if a run was opened, its ``run_id`` and the
-        ``records`` that it stored, as the ledger has them.
-        """
-        warehouse = self.warehouse
-        control = self.settings.control(warehouse.ledger, self.clock())
+    def open_runs(self, launches: DataFrame) -> DataFrame:
+        """Open a run for each launch without a ``refusal``. Returns all, with their ``subscriptions``."""
+        control = self.settings.control(self.warehouse.ledger, self.clock())
         launched = launches.select(*LOAD, F.col("group_id").alias("launched_group"))
         configs = launched.join(control.configs, LOAD, "left")
         connections = control.config_connections().join(launched, "config_id", "left_semi")
-        connections = materialized(connections.select("config_id", *LOG_COORDINATES))
-        layouts, _ = parse_layouts(configs)
-        judged = checkpointed(_with_refusal(control.next_runs(configs), connections, list(layouts)))
-        runs = judged.where("refusal IS NULL").withColumns({"table": target_name(), "path": target_folder()})
-        if self.interval and runs.count() > STREAMS_AT_ONCE:
-            raise ValueError(f"streams that never end must be launched at most {STREAMS_AT_ONCE} at a time")
-        warehouse.ledger.open_runs(runs, control.now)
-        status_path, status_name = f"{warehouse.root}/stream_status", f"{self.database}.stream_status"
-        monitor = StreamMonitor(warehouse.spark, status_path, status_name)
+        planned = control.next_runs(configs).join(_subscriptions(connections), "config_id", "left")
+        judged = checkpointed(_with_refusal(planned, list(parse_layouts(configs)[0])))
+        self.warehouse.ledger.open_runs(judged.where("refusal IS NULL"), control.now)
+        return judged
+
+    def serve(self, opened: DataFrame) -> DataFrame:
+        """Stream the runs of ``open_runs`` until each has ended, and close them.
+
+        Returns each config's target and ``outcome`` and, if a run was opened, its ``run_id`` and the
+        ``records`` that it stored, as the ledger has them.
+        """
+        warehouse, database = self.warehouse, self.warehouse.sql_name(self.database)
+        create_database(warehouse.spark, database, f"{warehouse.root}/{TARGETS}/{self.database}")
+        monitor = StreamMonitor(warehouse.spark, f"{warehouse.root}/stream_status", f"{database}.stream_status")
+        layouts, _ = parse_layouts(opened)
 
         def run_stream(run: Row) -> None:
-            own = connections.where(F.col("config_id") == run.config_id)
             status, records = "failed", None
             try:
-                status, records = "stopped", self._stream(run, own, layouts[run.event_struct_layout], monitor)
+                status, records = "stopped", self._stream(run, layouts[run.event_struct_layout], monitor)
             finally:
                 self._close(run, status, records)
 
-        map_concurrently(run_stream, runs.toLocalIterator(), STREAMS_AT_ONCE)
+        # Every stream has a thread and a plan of its own in this application, so its config is here too.
+        runs = opened.where("refusal IS NULL").withColumn("target", target_of(self.database)).collect()
+        map_concurrently(run_stream, runs, workers=len(runs))
         closed = warehouse.ledger.read().select(*RUN, "last_known_status", "final_records_processed")
-        return judged.join(closed, RUN, "left").selectExpr(
+        return opened.join(closed, RUN, "left").selectExpr(
             "config_id",
             "target_table_name",
             "coalesce(refusal, last_known_status) AS outcome",
@@ -98,35 +128,82 @@ class StreamJob:
             "final_records_processed AS records",
         )
 
+    def intake_by_hub(self, opened: DataFrame) -> DataFrame:
+        """For the runs of ``open_runs``, the messages read from each subscribed hub and the run's outcome."""
+        run_hub = ["config_id", "run_id", *HUB]
+        read = self.intake.read().groupBy(run_hub).agg(F.sum("messages").alias("messages"))
+        hubs = opened.where("refusal IS NULL").select(*RUN, F.inline("subscriptions"))
+        return hubs.join(read, run_hub, "left").join(self.warehouse.ledger.read(), RUN).selectExpr(
+            *run_hub,
+            "consumer_group",
+            "coalesce(messages, 0) AS messages",
+            "last_known_status",
+            "final_records_processed",
+        )
+
     def _close(self, run: Row, status: str, records: int | None) -> None:
         outcome = (run.config_id, run.environment_name, run.run_id, status, records)
         outcomes = local_rows(self.warehouse.spark, [outcome], _OUTCOME_SCHEMA)
         self.warehouse.ledger.close_runs(outcomes, self.clock())
 
-    def _stream(self, run: Row, connections: DataFrame, layout: StructType, monitor: StreamMonitor) -> int:
+    def _stream(self, run: Row, layout: StructType, monitor: StreamMonitor) -> int:
         """Run one stream to its end. Returns the number of events that it added to its target."""
         folder = self.warehouse.stream_folder(run.config_id)
-        messages = self.open_log(connections).join(connections, HUB, "left_semi")
-        routed = EventRouter(self.settings.registry, layout=layout).route_messages(messages)
-        store = EventStore(routed, f"{self.warehouse.root}/{run.path}", f"{folder}/dead_letters")
-        store.events.register(f"{self.database}.{run.table}")
-        earlier = store.events.batch_names()
-        query = start_storing(routed, store, folder, self.interval).query
-        try:
-            monitor.watch(query)
-        finally:
-            query.stop()
-        own = str(query.id)
+        target = self.warehouse.registered_target(run.target, layout)
+        if not run.subscriptions:
+            return 0
+        router = EventRouter(self.settings.registry, layout=layout)
+        letters = EventStore.in_folder(router.no_messages(self.warehouse.spark), folder).dead_letters
+        own_run = (f"{run.config_id}L AS config_id", f"{run.run_id}L AS run_id")
+
+        def store(messages: DataFrame, batch_id: int) -> None:
+            batch = batch_name(messages, batch_id)
+            with cached(router.route_messages(messages, beside=[*HUB, "event_index"])) as routed:
+                read = routed.where("event_index <= 0").groupBy(HUB).agg(F.count("*").alias("messages"))
+                sides = (*split_routed(routed), read.selectExpr(*own_run, "*"))
+                for table, rows in zip((target, letters, self.intake), sides):
+                    table.append(rows, batch)
+
+        def start() -> StreamingQuery:
+            messages = self.open_log([Subscription(*each) for each in run.subscriptions])
+            return start_batches(messages, store, folder, self.interval)
+
+        earlier = target.batch_names()
+        own = str(monitor.watch(start, steer=lambda query: self._stop_if_asked(run, query)).id)
         resumed_after = max((name for name in earlier if name.startswith(own)), default=own)
         batch = F.col(BATCH_COLUMN)
-        return store.events.read_with_batch().where(batch.startswith(own) & (batch > resumed_after)).count()
+        return target.read_with_batch().where(batch.startswith(own) & (batch > resumed_after)).count()
+
+    def _stop_if_asked(self, run: Row, query: StreamingQuery) -> None:
+        folder = _stop_folder(self.warehouse, run.config_id, run.run_id)
+        if not (requests := child_names(self.warehouse.spark, folder, prefix="")):
+            return
+        if _AFTER_BATCH not in requests:
+            query.processAllAvailable()
+        last_report = _last_report_time(query)
+        while query.isActive and query.status["isTriggerActive"] and _last_report_time(query) == last_report:
+            time.sleep(_POLL_SECONDS)
+        query.stop()
+
+
+def _last_report_time(query: StreamingQuery) -> str | None:
+    return progress.timestamp if (progress := query.lastProgress) else None
+
+
+def _subscriptions(connections: DataFrame) -> DataFrame:
+    """Each connected config's named hubs, with the least of their consumer groups and secret references."""
+    group = F.coalesce(F.min(non_blank("event_consumer_group")), F.lit(DEFAULT_CONSUMER_GROUP))
+    secret = F.min(F.concat("kv_scope", F.lit("/"), "secret_url"))
+    hubs = connections.groupBy("config_id", *HUB).agg(group.alias("consumer_group"), secret.alias("secret_name"))
+    is_named = F.isnotnull("event_namespace") & F.isnotnull("event_hub")
+    named = F.collect_list(F.when(is_named, F.struct(*Subscription._fields)))
+    return hubs.groupBy("config_id").agg(F.sort_array(named).alias("subscriptions"))
 
 
-def _with_refusal(configs: DataFrame, connections: DataFrame, layouts: list[str]) -> DataFrame:
+def _with_refusal(configs: DataFrame, layouts: list[str]) -> DataFrame:
     """Add ``refusal``, the reason why a launch opens no run, or null."""
-    connected = connections.select("config_id", F.lit(True).alias("is_connected")).distinct()
     is_allowed = (F.col("launched_group") == STREAM_GROUP) & F.col("environment_name").isin(*ENVIRONMENTS)
     has_layout = F.col("event_struct_layout").isin(layouts)
-    can_run = is_allowed & F.col("is_connected") & is_filled("target_table_name") & has_layout
+    can_run = is_allowed & F.isnotnull("subscriptions") & is_filled("target_table_name") & has_layout
     refusal = F.when(can_run, None).when(is_allowed, BAD_CONFIG).otherwise(BAD_PARAMETER)
-    return configs.join(connected, "config_id", "left").withColumn("refusal", refusal)
+    return configs.withColumn("refusal", refusal)

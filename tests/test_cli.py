@@ -35,14 +35,15 @@ def folder(spark, tables, tmp_path):
 
 def test_capture_then_load(spark, folder):
     log = f"path={folder}/hub_messages.parquet/0.parquet"
-    places = {"tables": folder, "warehouse": folder / "warehouse", "environment": "PROD"}
+    database = new_database(spark, str(folder))
+    places = {"tables": folder, "warehouse": folder / "warehouse", "environment": "PROD", "database": database}
     loading = {**places, "archive": folder / "archive", "now": "2024-01-31T09:00"}
     assert run("capture", archive=folder / "archive", folder=folder / "capture", log_option=log) == 0
     assert run("daily-load", group=1, **loading) == 0
     assert run("backfill", namespace="ns", hub="hub", start="2024-02-30", **loading) == 1
-    database = new_database(spark, str(folder))
-    assert run("stream", group=0, config_id=2, database=database, log_option=log, **places) == 0
-    assert spark.read.parquet(f"{folder}/warehouse/tables/target_1").count() == 2
+    assert run("stream", group=0, config_id=2, log_option=log, **places) == 0
+    assert run("stop", warehouse=folder / "warehouse", config_id=2) == 1
+    assert spark.newSession().table(f"{database}.target_1").count() == 2
     assert spark.table(f"{database}.target_2").count() == 4
     with pytest.raises(SystemExit, match="2"):
         run("daily-load", group=99, **loading)
@@ -57,9 +58,9 @@ def test_ingest_replay_and_compact(spark, folder):
     assert spark.table(f"{database}.live").count() == 5
     published = {"repository": "new", "priority": 0, "vendor_prefixes": [], "json_schema": "{}"}
     write_table(folder, "schema_registry", [{"schema_uri": f"iglu:{uri}", **published}])
-    assert run("replay", output=folder / "still_dead", **job) == 0
-    assert run("ingest", name=f"{database}.live", log_option=log, **job) == 0
-    assert spark.table(f"{database}.live").where("contexts_com_shop_cart_1 IS NOT NULL").count() == 1
+    assert run("replay", name=f"{database}.live", output=folder / "still_dead", **job) == 0
+    live = spark.newSession().table(f"{database}.live")
+    assert live.where("contexts_com_shop_cart_1 IS NOT NULL").count() == 1
     assert run("compact", source=folder / "job/events", output=folder / "days", name=f"{database}.days") == 0
     assert spark.table(f"{database}.days").count() == 6
 
@@ -84,6 +85,9 @@ def test_reprocessing_one_day_again_changes_no_row(spark, tables, tmp_path):
     run("reprocess", day=day, **job)
     again = spark.read.parquet(f"{tmp_path}/out/events").where("revision = 1").select(whole.columns)
     assert_rows(again, rows_of(whole.where(whole.local_date == day)))
+    name = f"{new_database(spark, str(tmp_path))}.days"
+    assert run("compact", source=tmp_path / "out/events", output=tmp_path / "days", name=name) == 0
+    assert spark.table(name).count() == whole.count()
 
 
 def test_a_ready_made_job(spark, folder):

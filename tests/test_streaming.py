@@ -11,7 +11,8 @@ from clickweir.operators.routing import EventRouter
 from clickweir.queries.definitions import definition
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.catalog import new_database
-from clickweir.sources.message_log import messages_from_kafka
+from clickweir.sources.message_log import Subscription, kafka_options, messages_from_kafka
+from clickweir.sources.scratch import shared_folder
 from clickweir.sources.tables import read_table, stream_table
 from clickweir.streaming import activity, hub_watch
 from clickweir.streaming.ingest import start_capture, start_deduplicated_ingest, start_ingest
@@ -92,7 +93,7 @@ def test_device_state_survives_them(deliver_shuffled, tables):
 
 def test_the_progress_view_survives_them(spark, deliver_shuffled, tables):
     deliver_shuffled("progress_reports", lambda *job: start_progress_history(*job, "batches").result())
-    assert_as_defined(spark.table("batches"), "progress_history", tables)
+    assert_as_defined(spark.newSession().table("batches"), "progress_history", tables)
 
 
 def test_ingestion_stores_every_event_once_on_one_side(spark, deliver_shuffled, tables, registry, tmp_path):
@@ -154,13 +155,54 @@ def test_the_monitor_records_each_batch_once(spark, registry, tmp_path):
     name = f"{new_database(spark, str(tmp_path))}.status"
     log = stream_table(spark, str(tmp_path), "hub_messages", files_per_batch=1)
     monitor = StreamMonitor(spark, f"{tmp_path}/status", name)
-    monitor.watch(start_ingest(log, EventRouter(registry), f"{tmp_path}/job").query, every_seconds=0.5)
+    monitor.watch(lambda: start_ingest(log, EventRouter(registry), f"{tmp_path}/job").query, every_seconds=0.5)
     status = spark.table(name).orderBy("batch_id").collect()
     assert [row.batch_id for row in status] == [0, 1, 2]
     assert sorted(row.input_rows for row in status) == [1, 2, 3]
     assert all(row.trigger_ms >= row.add_batch_ms > 0 and row.sources[0].end_offset for row in status)
 
 
+def test_the_monitor_misses_no_batch_that_spark_has_forgotten(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
+    for offset in range(20):
+        write_table(tmp_path, "hub_messages", [message(offset, None)])
+    log = stream_table(session, str(tmp_path), "hub_messages", files_per_batch=1)
+    writer = log.writeStream.format("noop").trigger(availableNow=True)
+    monitor = StreamMonitor(session, f"{tmp_path}/status", f"{new_database(session, str(tmp_path))}.status")
+    monitor.watch(lambda: writer.start(checkpointLocation=f"{tmp_path}/checkpoint"))
+    assert_rows(monitor.table.read().select("batch_id"), zip(range(20)))
+
+
+@pytest.mark.parametrize("start", [activity.start_device_state, activity.start_visits, activity.start_payment_match])
+def test_a_batch_reads_no_old_rows_and_leaves_no_scratch(spark, tmp_path, start):
+    def rows_read_for(day, size):
+        at = {"collector_tstamp": utc(f"2024-01-0{day}"), "se_action": "pay_submit"}
+        rows = [{"domain_userid": f"d{n}", "event_id": f"{day}-{n}", "se_property": f"p{n}", **at} for n in range(size)]
+        write_table(tmp_path, "landed_events", rows)
+        before = rows_read(spark)
+        start(stream_table(spark, str(tmp_path), "landed_events"), f"{tmp_path}/job").query.awaitTermination()
+        return sum(rows for stage, rows in rows_read(spark).items() if stage not in before)
+
+    scratch = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+    assert rows_read_for(1, 20_000) >= 20_000 and rows_read_for(2, 10) < 500
+    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) <= scratch
+
+
+def rows_read(spark):
+    """The input rows of each stage that Spark remembers."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(300)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+def test_a_subscription_names_the_topic_and_group_for_kafka():
+    options = kafka_options({"kafka.bootstrap.servers": "{namespace}.example.org:9093"}, Subscription("n", "h", "g"))
+    assert options == {"kafka.bootstrap.servers": "n.example.org:9093", "subscribe": "h", "kafka.group.id": "g"}
+
+
 def test_kafka_records_become_log_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     records = spark.createDataFrame([(b"device", b"{}", "wallet", 2, 41, utc("2024-01-01"))], schema)
