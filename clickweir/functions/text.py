@@ -33,21 +33,23 @@ def nulls_last(*names: str) -> Column:
 
 
 def plain_decimal(name: str) -> Column:
+    """A double column as ``plain_decimal_sql`` spells it."""
+    return F.expr(plain_decimal_sql(identifier(name)))
+
+
+def plain_decimal_sql(value: str) -> str:
     """The shortest decimal without exponent that reads back as the double; null if not finite.
 
     The JVM's own text is right for everyday values. For the rest it uses an exponent and sometimes a digit
     too many, so those try each precision in turn.
     """
-    value = identifier(name)
     text = f"cast({value} AS string)"
     is_long = "size BETWEEN 1e16 AND 9.223372036854775e18"
     spelled = f"if({is_long}, {_whole_sql('size')}, {_spelled_sql('size')})"
     unsigned = let_sql("size", f"abs({value})", spelled)
-    return F.expr(
-        f"""CASE WHEN NOT coalesce(abs({value}) < double('inf'), false) THEN NULL
-                 WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
-                 ELSE if({value} < 0, '-', '') || {unsigned} END"""
-    )
+    return f"""CASE WHEN NOT coalesce(abs({value}) < double('inf'), false) THEN NULL
+                    WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
+                    ELSE if({value} < 0, '-', '') || {unsigned} END"""
 
 
 def _whole_sql(size: str) -> str:

@@ -9,14 +9,12 @@ from clickweir.functions.json_values import as_object_sql
 from clickweir.operators.enrich import (
     MALFORMED_PAYLOAD,
     Enrichment,
-    check_messages,
     error_codes,
-    is_good,
     with_collector_time,
     with_visit_columns,
 )
 from clickweir.operators.entities import URI_PARTS, explode_entities, with_uri_parts
-from clickweir.operators.flatten import flatten_events
+from clickweir.operators.flatten import good_flat_events
 from clickweir.operators.payloads import (
     explode_payloads,
     explode_raw_payloads,
@@ -26,6 +24,7 @@ from clickweir.operators.payloads import (
 from clickweir.operators.quality import reconcile_ingestion, triage_errors
 from clickweir.operators.routing import EventRouter
 from clickweir.plans.ingestion import store_routed
+from clickweir.plans.layout_drafts import try_drafts
 from clickweir.plans.layout_fill import write_layout_tables
 from clickweir.queries.inputs import checked_events, messages_to_parse, registry
 from clickweir.sources.scratch import materialized, scratch_folder
@@ -51,9 +50,7 @@ EVENT_OVERVIEW = [
 def _flat_events(
     spark: SparkSession, folder: str, keep: Sequence[str], enrichments: Sequence[Enrichment] = ()
 ) -> DataFrame:
-    schemas = registry(spark, folder)
-    good = check_messages(messages_to_parse(spark, folder), schemas).where(is_good())
-    return flatten_events(good, schemas, keep, enrichments)
+    return good_flat_events(messages_to_parse(spark, folder), registry(spark, folder), keep, enrichments)
 
 
 def valid_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +167,12 @@ def layout_project(spark: SparkSession, folder: str) -> DataFrame:
     return write_layout_tables(events, configs, scratch_folder(spark, "layouts"))
 
 
+def layout_value_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all good events in each drafted layout, and count what every field keeps and loses."""
+    drafts = read_table(spark, folder, "layout_drafts")
+    return try_drafts(_flat_events(spark, folder, keep=()), drafts, scratch_folder(spark, "drafts"))
+
+
 def ingest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per hub and local day, how many events were accepted, rejected or sent again."""
     return reconcile_ingestion(checked_events(spark, folder))

@@ -1,6 +1,7 @@
 """The shape of flat events, and of layouts cut from them."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from clickweir.operators.flatten import CANONICAL_COLUMNS, flat_event_schema
 from clickweir.operators.layouts import InvalidLayout, parse_layout, project_layout
 from clickweir.operators.routing import EventRouter, split_routed
+from clickweir.plans.ingestion import store_routed
+from clickweir.plans.layout_drafts import try_drafts
 from clickweir.plans.layout_fill import write_layout_tables
 from tests.comparing import assert_rows
 from tests.samples import body, entity, event, messages, table, utc
@@ -67,7 +70,7 @@ def test_a_layout_sees_the_flat_event_only(spark):
 def test_values_are_matched_by_exact_name_and_are_null_unless_they_fit(spark):
     events = spark.sql(
         """SELECT 'x' AS name, '12' AS digits, 'abc' AS word, 1.5D AS half, 2D AS whole, 300 AS big,
-                  TIMESTAMP '2024-03-10 02:30:00Z' AS at, '2024-03-10 02:30:00' AS spelled,
+                  TIMESTAMP '2024-03-10 02:30:00Z' AS at, '2024-03-10T02:30:00.000Z' AS spelled,
                   array(named_struct('a', 1, 'b', 2)) AS items, named_struct('a', 1) AS box"""
     )
     layout = parse_layout(
@@ -75,7 +78,7 @@ def test_values_are_matched_by_exact_name_and_are_null_unless_they_fit(spark):
         """items ARRAY<STRUCT<b: BIGINT, A: INT>>, Name STRING, digits INT, word INT, half INT, whole INT,
            big TINYINT, at DATE, spelled TIMESTAMP, box INT""",
     )
-    fitted = (None, 12, None, None, 2, None, date(2024, 3, 10), utc("2024-03-10 02:30"), None)
+    fitted = (*[None] * 6, date(2024, 3, 10), utc("2024-03-10 02:30"), None)
     assert_rows(project_layout(events, layout), [([{"b": 2, "A": None}], *fitted)])
 
 
@@ -93,3 +96,54 @@ def test_an_invalid_layout_is_reported_and_stops_no_other(spark, tmp_path):
     assert_rows(report.select("column_name", "events", "filled"), filled)
     assert_rows(spark.read.json(f"{tmp_path}/invalid_layouts").select("layout"), [("drop table x;",)])
     assert spark.read.parquet(f"{tmp_path}/layout_0").dtypes == [("event_id", "string"), ("gone", "int")]
+
+
+def test_fields_that_differ_only_in_case_are_both_kept(spark, tmp_path):
+    versions = [["userId"], ["userid"], ["userid", "userId"]]
+    registry = {f"iglu:{CART}/1-0-{n}": {"properties": dict.fromkeys(names, {})} for n, names in enumerate(versions)}
+    sent = event(contexts=[entity(f"{CART}/1-0-{n}", userId="A", userid="b") for n in range(3)])
+    store = store_routed(EventRouter(registry).route_messages(messages(spark, [body(sent)])), str(tmp_path))
+    carts = store.events.read().selectExpr("inline(contexts_com_shop_the_cart_1)")
+    assert_rows(carts.select("userId", "userid_2"), [("A", None), (None, "b"), ("A", "b")])
+
+
+def test_conversions_between_types(spark):
+    box = r"""named_struct('z', '["é\n', 'none', string(NULL), 'a', array(1e7D, NULL), 'ok', true)"""
+    cases = [
+        (box, "string", r'{"a":[10000000.0,null],"ok":true,"z":"[\"é\n"}'),
+        ("TIMESTAMP '2024-03-10 02:30:00.5Z'", "string", "2024-03-10T02:30:00.500Z"),
+        ("TIMESTAMP '1969-12-31 23:59:59.5Z'", "date", date(1969, 12, 31)),
+        ("TIMESTAMP '2024-03-10 02:30:00Z'", "bigint", None),
+        ("'2024-03-10 02:30:00'", "timestamp", None),
+        ("86400", "timestamp", utc("1970-01-02")),
+        ("9000000000000000000", "timestamp", None),
+        ("-1.25D", "decimal(3,1)", Decimal("-1.3")),
+        ("1.005D", "decimal(3,2)", Decimal("1.01")),
+        ("99.95D", "decimal(3,1)", None),
+        ("127L", "tinyint", 127),
+        ("7", "double", 7.0),
+        ("1", "boolean", None),
+        ("'1.5'", "double", None),
+    ]
+    values = spark.sql("SELECT " + ", ".join(f"{value} AS c{n}" for n, (value, _, _) in enumerate(cases)))
+    layout = parse_layout(spark, ", ".join(f"c{n} {wanted}" for n, (_, wanted, _) in enumerate(cases)))
+    assert_rows(project_layout(values, layout), [tuple(expected for *_, expected in cases)])
+
+
+def test_drafts_report_kept_and_lost_values_per_leaf(spark, tmp_path):
+    events = spark.sql(
+        """VALUES ('a', 1.25D, array(named_struct('n', 1, 'tags', array('x', 'x', NULL)), named_struct('n', 300, 'tags', NULL))),
+                  ('a', NULL, NULL) AS events(event_id, price, items)"""
+    )
+    layouts = [
+        "items ARRAY<STRUCT<n: TINYINT, tags: ARRAY<STRING>, gone: INT>>, price DECIMAL(9,8), Event_Id STRING",
+        "event_id INT, price STRUCT<cents: INT>",
+        "price FLOAT",
+        "price",
+        None,
+    ]
+    drafts = table(spark, "layout_drafts", [{"layout_id": n, "layout": text} for n, text in enumerate(layouts)])
+    expected = [(0, "items.n", "1", 1), (0, "items.n", None, 1), (0, "items.tags", "x", 2), (0, "price", "1.25000000", 1)]
+    expected += [(1, "event_id", None, 2), *((n, None, None, None) for n in (2, 3, 4))]
+    assert_rows(try_drafts(events, drafts, str(tmp_path)), expected)
+    assert spark.read.parquet(f"{tmp_path}/draft_1").dtypes == [("event_id", "int"), ("price", "struct<cents:int>")]
