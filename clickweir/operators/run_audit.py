@@ -5,10 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import micros_between
+from clickweir.functions.times import MINUTE, micros_between, time_slot
+from clickweir.operators.bookkeeping import ControlTables
+from clickweir.operators.enrich import is_good
 from clickweir.operators.hot_keys import SlicedOrder, Total, exact_median, with_group_totals
 from clickweir.sources.run_ledger import LOAD, RUN
 from clickweir.sources.scratch import checkpointed
+from clickweir.sources.tables import HUB
 
 _WINDOW = ["start_run_timestamp", "end_run_timestamp"]
 _IS_SUCCESS = "last_known_status = 'success'"
@@ -81,6 +84,41 @@ def coverage_gaps(ledger: DataFrame) -> DataFrame:
     )
 
 
+def recount_runs(control: ControlTables, checked: DataFrame, since: datetime) -> DataFrame:
+    """Hold the count of each successful run from ``since`` on against the checked events of its window.
+
+    Window bounds are sorted in among a hub's events and read off running totals, so an event is counted
+    once however many windows hold it.
+    """
+    start, end = map(F.col, _WINDOW)
+    run = ["config_id", "run_id", *_WINDOW]
+    runs = control.runs.where(F.expr(_IS_SUCCESS) & (start >= since) & (end > start) & (end <= control.now))
+    runs = runs.join(control.configs, LOAD, "left_semi").groupBy(run)
+    runs = checkpointed(runs.agg(F.max("final_records_processed").alias("recorded")))
+    bounds = runs.join(control.config_hubs().dropna(), "config_id").selectExpr(
+        *run, *HUB, "stack(2, start_run_timestamp, 1, end_run_timestamp, -1) AS (at, sign)"
+    )
+    instants = (
+        checked.select(*HUB, F.col("enqueued_time").alias("at"), is_good().alias("is_good"))
+        .unionByName(bounds.select(*HUB, "at"), allowMissingColumns=True)
+        .groupBy(*HUB, "at")
+        .agg(
+            F.expr("count_if(is_good) AS good"),
+            F.expr("count_if(NOT is_good) AS bad"),
+            F.expr("any(is_good IS NULL) AS is_bound"),
+        )
+    )
+    remaining = SlicedOrder(HUB, ["at"], time_slot("at", 5 * MINUTE)).with_running(
+        checkpointed(instants), from_here={"good_left": Total.sum("good"), "bad_left": Total.sum("bad")}
+    )
+    counts = bounds.join(remaining.where("is_bound"), [*HUB, "at"]).groupBy(run).agg(
+        F.expr("sum(sign * good_left) AS good_events"), F.expr("sum(sign * bad_left) AS bad_events")
+    )
+    finding = """CASE WHEN recorded IS NULL THEN 'unrecorded' WHEN recorded < good_events THEN 'short'
+                      WHEN recorded > good_events THEN 'excess' ELSE 'ok' END AS finding"""
+    return runs.join(counts, run, "left").fillna(0, ["good_events", "bad_events"]).selectExpr("*", finding)
+
+
 def interrupted_runs(
     ledger: DataFrame, now: datetime, patience: timedelta = timedelta(hours=6)
 ) -> DataFrame:

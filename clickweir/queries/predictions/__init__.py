@@ -46,3 +46,8 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 def abnormal_publishers(spark: SparkSession, folder: str) -> DataFrame:
     """Score each device's sending behaviour, and flag likely bots, load tests and broken builds."""
     return flag_abnormal_publishers(checked_events(spark, folder))
+
+
+def abnormal_public_publishers(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the hub that is open to any sender, where such devices are most to be expected."""
+    return flag_abnormal_publishers(checked_events(spark, folder, "public_messages"))

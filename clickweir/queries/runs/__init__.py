@@ -1,18 +1,24 @@
 """Planning, running, recording and auditing loads."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickweir.functions.times import DAY, local_midnight
 from clickweir.operators import config_audit, run_audit
 from clickweir.operators.bookkeeping import CONNECTION_DETAILS, SECRET_NAME, SUCCESS
 from clickweir.plans.loads import BatchLoader
-from clickweir.queries.inputs import AS_OF, control_tables, load_settings, new_warehouse
+from clickweir.plans.target_audit import target_totals
+from clickweir.queries.inputs import AS_OF, checked_events, control_tables, load_settings, new_warehouse
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.scratch import checkpointed, scratch_folder
 from clickweir.sources.tables import read_table
 
+# How many days before today the message log still holds.
+LOG_RETENTION = 7 * DAY
+
 _LEDGER_COLUMNS = [
     "config_id",
     "run_id",
@@ -35,7 +41,7 @@ def _loader(spark: SparkSession, folder: str, now: datetime) -> BatchLoader:
     """A loader that reads a new archive of the message log and fills a new warehouse."""
     archive = MessageArchive(spark, scratch_folder(spark, "archive"))
     archive.append(read_table(spark, folder, "hub_messages"), "log")
-    return BatchLoader(load_settings(spark, folder), archive, new_warehouse(spark, folder), now)
+    return BatchLoader(load_settings(spark, folder), archive, new_warehouse(spark, folder), lambda: now)
 
 
 def config_connections(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +134,25 @@ def adhoc_backfill(spark: SparkSession, folder: str, now: datetime = AS_OF) -> D
     )
 
 
+def load_targets_publish(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Run all daily and ad hoc loads into databases of those names, and query every target by name.
+
+    Each kind of load has its own copy of the ledger, so neither moves the other's windows.
+    """
+    daily = replace(_loader(spark, folder, now), database="daily")
+    adhoc = replace(daily, database="adhoc", warehouse=replace(daily.warehouse, ledger_name="adhoc_ledger"))
+    adhoc.warehouse.ledger.import_history(read_table(spark, folder, "run_ledger"))
+    daily.load_all_daily()
+    adhoc.serve_requests(_requests(spark, folder, "adhoc"))
+    return target_totals(daily.warehouse)
+
+
+def run_count_audit(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Recount from the log the windows of recent successful runs, to find those that lost or doubled events."""
+    control = control_tables(spark, folder, now)
+    return run_audit.recount_runs(control, checked_events(spark, folder), local_midnight(now) - LOG_RETENTION)
+
+
 def config_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Configs with a misspelled flag, a missing or ambiguous connection, or no usable target."""
     return config_audit.config_problems(control_tables(spark, folder))
