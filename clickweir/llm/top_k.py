@@ -3,7 +3,8 @@
 The vectors are dealt into shards of bounded size. A task gets one shard and one block of queries, builds
 the shard's ball tree and searches it by branch and bound. Queries visit the shards in waves of growing
 width, and each carries its current kth score into the next wave, so that later shards prune from the start
-and return only what improves on it.
+and return only what improves on it. No wave sends a shard more queries than it has rows, so each shuffles a
+fixed multiple of the table however many there are.
 """
 
 import heapq
@@ -27,6 +28,7 @@ _NO_SCORE = np.iinfo(np.int64).min
 _MAX_SQUARED_LENGTH = 9e18
 # Bounds are widened by this share, far more than the rounding of doubles could take from them.
 _ROUNDING_MARGIN = 1e-9
+_TILE = ["shard", "block"]
 _MATCHES = "query_id bigint, query_hash bigint, id bigint, score bigint"
 
 
@@ -75,7 +77,7 @@ def top_k_inner_product(
     ranking = F.row_number().over(Window.partitionBy(*query).orderBy(F.desc("score"), "id"))
     search = partial(_search_tile, k=k, skip_own_id=skip_own_id, leaf_rows=leaf_rows)
     informed, best = asked.withColumn("kth_score", F.lit(None).cast("bigint")), None
-    for wave in _waves(shards):
+    for wave in _waves(shards, max_width=ceil(shard_rows / max(1, queries_per_shard))):
         blocks = max(1, ceil(queries_per_shard * len(wave) / block_rows))
         visits = informed.withColumn("step", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))).selectExpr(
             "*",
@@ -84,7 +86,7 @@ def top_k_inner_product(
         )
         hosts = sharded.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         tasks = min(max(task_count(spark), shards), 2 * shards * blocks)
-        visits, hosts = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (visits, hosts))
+        visits, hosts = (side.repartition(tasks, *_TILE).groupBy(_TILE) for side in (visits, hosts))
         found = visits.cogroup(hosts).applyInArrow(lambda block, shard: search(block, shard), _MATCHES)
         found = found if best is None else found.unionByName(best.drop("rank"))
         best = materialized(found.withColumn("rank", ranking).where(F.col("rank") <= k))
@@ -101,12 +103,12 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return typed.where(f"id IS NOT NULL AND {squared_length} < {_MAX_SQUARED_LENGTH}")
 
 
-def _waves(shards: int) -> Iterator[range]:
+def _waves(shards: int, max_width: int) -> Iterator[range]:
     """How far past its own first shard a query goes in each wave."""
     start, end = 0, 1
     while start < shards:
         yield range(start, end)
-        start, end = end, min(end * _WAVE_GROWTH, shards)
+        start, end = end, min(end * _WAVE_GROWTH, end + max_width, shards)
 
 
 @dataclass(frozen=True)
