@@ -8,6 +8,7 @@ each distinct fragment of a batch is encoded once and on its own, and the result
 import heapq
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -228,7 +229,9 @@ class BpeTokenizer:
         return self.merges.apply(self.symbol_ids[data.view(np.uint16)], np.diff(offsets) // 2)
 
 
-def _concatenated(encode, parts: pa.Array, offsets: np.ndarray) -> pa.LargeListArray:
+def _concatenated(
+    encode: Callable[[pa.Array], pa.LargeListArray], parts: pa.Array, offsets: np.ndarray
+) -> pa.LargeListArray:
     """Encode each distinct part once, and join the ids of the parts between consecutive offsets."""
     distinct = parts.dictionary_encode()
     encoded = encode(distinct.dictionary).take(distinct.indices)
@@ -260,7 +263,8 @@ def _require_supported(settings: dict) -> None:
         raise ValueError("only the byte-level decoder, or none, is supported")
     for token in settings["added_tokens"]:
         normalized = token["normalized"] and settings["normalizer"]
-        if normalized or token["single_word"] or token["lstrip"] or token["rstrip"] or len(token["content"].split()) != 1:
+        needs_context = token["single_word"] or token["lstrip"] or token["rstrip"]
+        if normalized or needs_context or re.search(r"\s", token["content"]):
             raise ValueError("added tokens must be matched literally and hold no white space")
 
 

@@ -1,14 +1,12 @@
-"""Joins that stay safe when a side is large or a key is hot."""
+"""Keys and sides for joins that must stay safe at any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.arrays import unused_name
 from clickweir.sources.scratch import materialized
 
 BROADCAST_BYTES = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 48
-_SALTS = 1024
 
 
 def row_key(id_column: str, text_column: str) -> Column:
@@ -22,11 +20,3 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = table.select(F.sum(row_bytes)).first()
     return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
-
-
-def with_looked_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left-join a table with one row per key, spreading the rows of a hot key by a column that varies."""
-    salt = unused_name()
-    salted = rows.withColumn(salt, F.pmod(F.hash(salt_by), F.lit(_SALTS)))
-    answers = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(answers, [key, salt], "left").drop(salt)

@@ -49,6 +49,8 @@ _LETTER = r"\p{L}"
 _EPOCHS = 30
 _TOLERANCE = 0.05
 _SAMPLE_SURPLUS = 1.5
+# Which share of a language's texts is drawn, and how many of them go to which side of which machine.
+_SAMPLE_PLAN = "label string, share double, seats array<struct<machine int, sign int, quota int>>"
 _SLICE_BYTES = 2**18
 _PREDICTION = "lang_pred string, score double"
 
@@ -92,7 +94,7 @@ class LanguageModel:
                 for label in side:
                     seats[label].append((machine, sign, ceil(texts_per_side / len(side))))
         plan = [(label, _SAMPLE_SURPLUS * (texts_per_side + 20) / size, seats[label]) for label, size in sizes.items()]
-        plan = local_rows(spark, plan, "label string, share double, seats array<struct<machine int, sign int, quota int>>")
+        plan = local_rows(spark, plan, _SAMPLE_PLAN)
         lots = labelled.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53)
         drawn = lots.join(F.broadcast(plan.drop("seats")), "label").where("lot < share").distinct()
         drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("lot")))

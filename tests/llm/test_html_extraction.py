@@ -22,8 +22,8 @@ STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 ARTICLE = f"Flood\n\n{FIRST}\n\nNo.\n\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another section</a>" * 4 + "</ul>"
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article><aside><p>{NOISE}</aside></main>",
-    "named": f"<div id=topNav>{LINKS}</div><div class='post has-sidebar'>{STORY}</div><div class=cookie-bar>{NOISE}</div>",
+    "semantic": f"<header><h1>Site</h1>{LINKS}</header><main><article>{STORY}</article><aside><p>{NOISE}</main>",
+    "named": f"<div id=topNav>{LINKS}</div><div class='post has-sidebar'>{STORY}</div><div class=cookie-bar>{NOISE}",
     "unmarked": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>All rights reserved</div>",
     "unmarked_divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/c>Contact</a></table>",
@@ -31,9 +31,9 @@ LAYOUTS = {
     "inner_noise": f"<article>{STORY.replace('<p>No', f'<div class=ad><p>{NOISE}</div><form>{NOISE}</form><p>No')}",
     "own_header": f"<article>{STORY.replace('<h1>Flood</h1>', '<header><h1>Flood</h1><p>By us</header>')}<footer>Tags",
     "teasers": f"<article>{STORY}</article><article><h2>Elsewhere</h2><p>{NOISE}</article><p>{NOISE}",
-    "page_in_form": f"<body class=sidebar><form><div class=menu>{LINKS}</div><div>{STORY}</div><button>Go</button></form>",
+    "page_in_form": f"<body class=sidebar><form><div class=menu>{LINKS}</div><div>{STORY}</div><button>Go</form>",
     "unclosed_menu": f"<nav>{LINKS}<main>{STORY}</main><footer>{NOISE}</footer>",
-    "unseen": f"<title>T</title><script>a='<p>x'</SCRIPT><!-- <p>x --><article>{STORY}<p hidden>{NOISE}<p></p><svg>x</svg>",
+    "unseen": f"<title>T</title><script>a='<p>x'</SCRIPT><!-- <p>x --><article>{STORY}<p hidden>{NOISE}<p></p><svg>x",
 }
 
 
@@ -63,7 +63,7 @@ def test_references_inline_markup_and_white_space():
 
 
 def test_odd_pages(spark):
-    pages = [None, "", "<", "<nav>only a menu</nav>", f"<p>&#{'9' * 5000};<![x", LAYOUTS["named"], LAYOUTS["named"], FIRST]
+    pages = [None, "", "<", "<nav>only a menu</nav>", f"<p>&#{'9' * 5000};<![x", *[LAYOUTS["named"]] * 2, FIRST]
     rows = local_rows(spark, [(html, 1) for html in pages], "html string, text int")
     texts = ["", "", "", "", "�", ARTICLE, ARTICLE, FIRST]
     assert_rows(with_main_text(rows), zip(pages, texts))
@@ -71,7 +71,9 @@ def test_odd_pages(spark):
     assert with_main_text(rows.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("piece", ["<div>word ", "<b><p>A line.", '<a href="', "<!--", "</i>x", "<p><a href=/>x</a><p>y."])
+@pytest.mark.parametrize(
+    "piece", ["<div>word ", "<b><p>A line.", '<a href="', "<!--", "</i>x", "<p><a href=/>x</a><p>y."]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     BlockClassifier().main_text(piece * 30_000)

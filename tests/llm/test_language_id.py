@@ -43,6 +43,7 @@ def test_families_come_first_and_odd_rows_have_a_result(spark):
     assert_rows(predicted.selectExpr("text", "lang_pred", "score > 0"), [(t, lang, lang != "und") for t, lang in cases])
     assert_rows(keep_identified(docs, model), [(None, text, "extra") for text, lang in cases if lang != "und"])
     assert_rows(keep_identified(docs, model, ["de"]), [(None, text, "extra") for text, lang in cases if lang == "de"])
+    assert_rows(with_language(documents(spark, [(1, None)]), model), [(1, None, "und", 0.0)])
     assert with_language(documents(spark, []), model).collect() == []
 
 

@@ -7,7 +7,7 @@ import corpus_pipeline
 from clickweir.llm.queries import read_table, word_tokenizer
 from clickweir.sources.scratch import materialized
 from clickweir.sources.storage import local_rows
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import prose
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -35,7 +35,7 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest(spark, tables):
     assert kept == [[1, 1, 2, 2, 5, 5, 6, 6, None, None], [1, 5, 6, None], *[[1, 6, None]] * 3]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     masked = f"{prose(3, 100)} [REDACTED]"
-    assert set(rows_of(results[-2].select("text", "n_chars"))) == {(texts[1], -1), (texts[None], -1), (masked, len(masked))}
+    assert_rows(results[-2].select("text", "n_chars"), [(texts[1], -1), (texts[None], -1), (masked, len(masked))])
     (ids,) = word_tokenizer().encode(pa.array([masked])).to_pylist()
     assert rows_of(results[-1].where("doc_id = 6").select("token_ids", "n_tokens")) == [(ids, len(ids))]
 

@@ -59,7 +59,8 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, tables, tmp_path):
 
 def test_odd_texts_and_ids_are_grouped(spark):
     long = prose(1, 20_000)
-    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (19, f"{long} more"), (None, long), (None, "alone"), (3, "x")]
+    rows = [*enumerate(ODD_TEXTS), (20, long), (20, long), (19, f"{long} more")]
+    rows += [(None, long), (None, "alone"), (3, "x")]
     docs = documents(spark, rows).withColumns({name: F.lit("extra") for name in ("fingerprint", "id", "component")})
     assert_rows(near_duplicate_groups(docs), [(i, signed(own), leader) for i, own, leader in brute_force(rows)])
 
@@ -79,7 +80,8 @@ def test_the_grid_join_connects_what_all_close_pairs_connect(spark, join):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = prose(3, 5000), prose(4, 50)
-    rows = [(7, text), (5, f"{text} tail"), (5, f"{text} tail"), (None, text), (5, other), (None, "x"), (9, None), (8, "")]
+    rows = [(7, text), (5, f"{text} tail"), (5, f"{text} tail"), (None, text)]
+    rows += [(5, other), (None, "x"), (9, None), (8, "")]
     kept = drop_near_duplicates(documents(spark, rows).withColumn("component_id", F.lit("extra")))
     assert_rows(kept, [(5, f"{text} tail", "extra"), (5, other, "extra"), (None, "x", "extra"), (8, "", "extra")])
 
