@@ -14,6 +14,7 @@ from clickweir.sources.scratch import checkpointed
 from clickweir.sources.tables import HUB
 
 _WINDOW = ["start_run_timestamp", "end_run_timestamp"]
+_CELL = ["start_cell", "end_cell"]
 _IS_SUCCESS = "last_known_status = 'success'"
 _IS_FAILURE = "last_known_status = 'failed'"
 
@@ -132,16 +133,13 @@ def interrupted_runs(
     newest = Total.max("create_timestamp")
     stale = with_group_totals(marked.distinct(), LOAD, identity, newest=newest).where("is_stale")
     stale = checkpointed(stale)
-    successes = ledger.where(_IS_SUCCESS).dropna(subset=_WINDOW)
-    successes = successes.select(*RUN, "create_timestamp", F.struct(_WINDOW).alias("cover"))
-
-    # Each stale run asks every distinct window that covers it for its lowest later run. Questions
-    # sort after successes of the same instant, so that only strictly later ones answer.
-    covers = _covering_windows(stale.select(*LOAD, *_WINDOW).distinct(), successes)
-    questions = stale.join(covers, [*LOAD, *_WINDOW]).withColumn("is_question", F.lit(True))
-    answers = successes.withColumn("is_question", F.lit(False))
-    timeline = checkpointed(answers.unionByName(questions, allowMissingColumns=True))
-    order = SlicedOrder.balanced(timeline, [*LOAD, "cover"], ["create_timestamp", "is_question", "run_id"])
+    successes = ledger.where(_IS_SUCCESS).selectExpr(*identity, "false AS is_question")
+    runs = successes.unionByName(stale.withColumn("is_question", F.lit(True)), allowMissingColumns=True)
+
+    # In each of its cells a stale run asks for the lowest later run. Questions sort after successes of
+    # the same instant, so that only strictly later ones answer.
+    timeline = checkpointed(_in_covering_cells(runs.dropna(subset=_WINDOW)))
+    order = SlicedOrder.balanced(timeline, [*LOAD, *_CELL], ["create_timestamp", "is_question", "run_id"])
     lowest_later = Total.min(F.expr("if(is_question, NULL, run_id)"))
     answered = order.with_running(timeline, from_here={"recovered_by": lowest_later})
     return (
@@ -157,33 +155,23 @@ def interrupted_runs(
     )
 
 
-def _covering_windows(windows: DataFrame, successes: DataFrame) -> DataFrame:
-    """Pair windows with each distinct ``cover`` of their load that contains them.
+def _in_covering_cells(runs: DataFrame) -> DataFrame:
+    """File runs so that a success and a question share a cell exactly if its window covers the question's.
 
-    A cover is filed in a grid whose cells are as long as the cover, to the next power of two, so
-    it touches two cells at most and is compared only with windows that start near it. A reversed
-    window can lie far from its covers, and looks in a last grid that has a single cell.
+    Each bound is replaced by the number of questions up to it, so covering means a lesser number at both
+    ends. Of two numbers, the lesser has a 0 where they first differ, so a success is filed under the prefix
+    before each of its 0 bits and a question under that before each 1. No two runs are ever paired, and a
+    run has at most log² of its load's questions in cells.
     """
-    single_cell = 63
-
-    def cell(time: str) -> str:
-        return f"if(grid = {single_cell}, 0, shiftright(unix_micros({time}), grid))"
-
-    start, end = "cover.start_run_timestamp", "cover.end_run_timestamp"
-    own_grid = f"length(bin(abs(unix_micros({end}) - unix_micros({start}))))"
-    filed = (
-        successes.select(*LOAD, "cover")
-        .distinct()
-        .selectExpr("*", f"explode(array({own_grid}, {single_cell})) AS grid")
-        .selectExpr("*", f"explode(array_distinct(array({cell(start)}, {cell(end)}))) AS cell")
-    )
-    lookups = (
-        windows.join(filed.select(*LOAD, "grid").distinct(), LOAD)
-        .where(f"(grid = {single_cell}) = (start_run_timestamp > end_run_timestamp)")
-        .selectExpr("*", f"{cell('start_run_timestamp')} AS cell")
-    )
-    return (
-        lookups.join(filed, [*LOAD, "grid", "cell"])
-        .where(f"{start} <= start_run_timestamp AND {end} >= end_run_timestamp")
-        .select(*LOAD, *_WINDOW, "cover")
-    )
+    asked = Total.sum(F.col("is_question").cast("bigint"))
+    runs = with_group_totals(runs, LOAD, ["run_id", "create_timestamp"], questions=asked).where("questions > 0")
+    runs = runs.selectExpr("*", "start_run_timestamp AS start_cell", "-unix_micros(end_run_timestamp) AS end_cell")
+    for side in _CELL:
+        runs = checkpointed(runs)
+        order = SlicedOrder.balanced(runs, LOAD, [side, "is_question", "create_timestamp", "run_id"])
+        runs = order.with_running(runs, {"rank": asked}).drop(side).withColumnRenamed("rank", side)
+    for side in _CELL:
+        bits = f"filter(sequence(0, length(bin(questions)) - 1), bit -> getbit({side}, bit) = int(is_question))"
+        prefixes = f"transform({bits}, bit -> shiftright({side} + {2**62}, bit + 1))"
+        runs = runs.withColumn(side, F.explode(F.expr(prefixes)))
+    return runs
