@@ -132,7 +132,8 @@ def test_conversions_between_types(spark):
 
 def test_drafts_report_kept_and_lost_values_per_leaf(spark, tmp_path):
     events = spark.sql(
-        """VALUES ('a', 1.25D, array(named_struct('n', 1, 'tags', array('x', 'x', NULL)), named_struct('n', 300, 'tags', NULL))),
+        """VALUES ('a', 1.25D, array(named_struct('n', 1, 'tags', array('x', 'x', NULL)),
+                                     named_struct('n', 300, 'tags', NULL))),
                   ('a', NULL, NULL) AS events(event_id, price, items)"""
     )
     layouts = [
@@ -143,7 +144,7 @@ def test_drafts_report_kept_and_lost_values_per_leaf(spark, tmp_path):
         None,
     ]
     drafts = table(spark, "layout_drafts", [{"layout_id": n, "layout": text} for n, text in enumerate(layouts)])
-    expected = [(0, "items.n", "1", 1), (0, "items.n", None, 1), (0, "items.tags", "x", 2), (0, "price", "1.25000000", 1)]
-    expected += [(1, "event_id", None, 2), *((n, None, None, None) for n in (2, 3, 4))]
+    expected = [(0, "items.n", "1", 1), (0, "items.n", None, 1), (0, "items.tags", "x", 2)]
+    expected += [(0, "price", "1.25000000", 1), (1, "event_id", None, 2), *((n, None, None, None) for n in (2, 3, 4))]
     assert_rows(try_drafts(events, drafts, str(tmp_path)), expected)
     assert spark.read.parquet(f"{tmp_path}/draft_1").dtypes == [("event_id", "int"), ("price", "struct<cents:int>")]

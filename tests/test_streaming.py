@@ -180,9 +180,9 @@ def test_a_batch_reads_no_old_rows_and_leaves_no_scratch(spark, tmp_path, start)
         at = {"collector_tstamp": utc(f"2024-01-0{day}"), "se_action": "pay_submit"}
         rows = [{"domain_userid": f"d{n}", "event_id": f"{day}-{n}", "se_property": f"p{n}", **at} for n in range(size)]
         write_table(tmp_path, "landed_events", rows)
-        before = rows_read(spark)
+        last_stage = max(rows_read(spark), default=-1)
         start(stream_table(spark, str(tmp_path), "landed_events"), f"{tmp_path}/job").query.awaitTermination()
-        return sum(rows for stage, rows in rows_read(spark).items() if stage not in before)
+        return sum(rows for stage, rows in rows_read(spark).items() if stage > last_stage)
 
     scratch = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
     assert rows_read_for(1, 20_000) >= 20_000 and rows_read_for(2, 10) < 500
