@@ -6,6 +6,7 @@ document's k-grams finds every shared span of the guaranteed length. Each hit is
 around it, which are compared word for word. Everything is a built-in Spark expression.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from clickweir.sources.scratch import materialized
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
+_BLOCK_WORDS = 512
+_NO_HASH = f"{2**63 - 1}L"
 
 
 @dataclass(frozen=True)
@@ -28,18 +31,19 @@ class _Winnowing:
     guarantee: int
     gram_words: int
 
-    def grams_sql(self, words: str) -> str:
-        """The hash of the k-gram at each position of an array of at least ``guarantee`` words."""
-        gram = ", ".join(f"{words}[i + {step}]" for step in range(self.gram_words))
-        return f"transform(sequence(0, size({words}) - {self.gram_words}), i -> xxhash64({self.guarantee}, {gram}))"
+    @property
+    def width(self) -> int:
+        """How many k-grams a run of ``guarantee`` words has."""
+        return self.guarantee - self.gram_words + 1
 
-    def minima_sql(self, grams: str) -> str:
-        """The least hash in each sliding window of k-grams."""
-        width = self.guarantee - self.gram_words + 1
-        if width == 1:
-            return grams
-        window = ", ".join(f"{grams}[i + {step}]" for step in range(width))
-        return f"transform(sequence(0, size({grams}) - {width}), i -> least({window}))"
+    def grams_sql(self, word_hashes: Sequence[str]) -> list[str]:
+        """The hash of each k-gram of some consecutive words."""
+        grams = zip(*(word_hashes[start:] for start in range(self.gram_words)))
+        return [f"xxhash64({self.guarantee}, {', '.join(gram)})" for gram in grams]
+
+    def opening_sql(self, words: str) -> str:
+        """The fingerprint of the first run in an array of words."""
+        return _least_sql(self.grams_sql([f"xxhash64(get({words}, {place}))" for place in range(self.guarantee)]))
 
 
 @dataclass(frozen=True)
@@ -81,11 +85,10 @@ class BenchmarkIndex:
             "words",
             "size(words) AS length",
             f"if(length = {window_words}, length, shiftleft(1, len(bin(length)) - 1)) AS guarantee",
-            "slice(words, 1, guarantee) AS opening",
         )
         in_use = [row.guarantee for row in measured.select("guarantee").distinct().collect()]
         schemes = tuple(_Winnowing(words, min(gram_words, words)) for words in sorted(in_use or [window_words]))
-        cases = " ".join(f"WHEN {each.guarantee} THEN array_min({each.grams_sql('opening')})" for each in schemes)
+        cases = " ".join(f"WHEN {each.guarantee} THEN {each.opening_sql('words')}" for each in schemes)
         fingerprints = measured.groupBy(F.expr(f"CASE guarantee {cases} END AS fingerprint")).agg(
             F.collect_set("length").alias("lengths")
         )
@@ -98,23 +101,43 @@ class BenchmarkIndex:
             hits = hits.unionByName(self._winnowed(texts, scheme))
         extensions = """flatten(transform(lengths, length -> transform(
             filter(sequence(0, runs - 1), shift -> shift + length <= size(words)),
-            shift -> struct(first + shift AS start, length, concat_ws(' ', slice(words, shift + 1, length))))))"""
+            shift -> struct(first + shift, length, concat_ws(' ', slice(words, shift + 1, length))))))"""
         hits = with_computed_once(hits.join(self.fingerprints, "fingerprint"), words=F.split("context", " "))
         extended = hits.selectExpr("key", f"inline_outer({extensions}) AS (start, length, window)")
         return extended.join(self.windows, "window").drop("window")
 
     def _winnowed(self, texts: DataFrame, scheme: _Winnowing) -> DataFrame:
-        """One row for each stretch of consecutive ``runs`` with one fingerprint, with the words in reach."""
+        """Each selected k-gram, the ``first`` of the ``runs`` that can select it, and their words.
+
+        Texts are cut into overlapping blocks, so that no row is long, and then into a row per run. That
+        keeps the sliding window in generated code, which is much faster than a lambda per word.
+        """
+        reach = scheme.width + self.window_words - 1
         rows = with_computed_once(texts, words=_words("text")).where(F.size("words") >= scheme.guarantee)
-        rows = with_computed_once(rows, grams=F.expr(scheme.grams_sql("words")))
-        rows = with_computed_once(rows, minima=F.expr(scheme.minima_sql("grams")))
-        changes = "filter(sequence(0, size(minima)), i -> get(minima, i) IS DISTINCT FROM get(minima, i - 1))"
-        rows = with_computed_once(rows, changes=F.expr(changes))
-        stretches = f"""zip_with(
-            slice(changes, 1, size(changes) - 1), slice(changes, 2, size(changes) - 1),
-            (first, next) -> struct(minima[first], first, next - first,
-                concat_ws(' ', slice(words, first + 1, next - first + {self.window_words - 1}))))"""
-        return rows.selectExpr("key", f"inline_outer({stretches}) AS (fingerprint, first, runs, context)")
+        blocks = f"""transform(sequence(0, size(words) - {scheme.guarantee}, {_BLOCK_WORDS}),
+                               start -> struct(start, slice(words, start + 1, {_BLOCK_WORDS + reach})))"""
+        rows = rows.selectExpr("key", f"inline_outer({blocks}) AS (start, words)")
+        rows = with_computed_once(rows, hashes=F.expr("transform(words, word -> xxhash64(word))"))
+        last_run = f"least({_BLOCK_WORDS - 1}, size(words) - {scheme.guarantee})"
+        rows = rows.selectExpr("*", f"explode_outer(sequence(0, {last_run})) AS run")
+
+        hashes = [f"coalesce(get(hashes, run + {step}), 0)" for step in range(-1, scheme.guarantee)]
+        grams = {f"gram{place}": F.expr(gram) for place, gram in enumerate(scheme.grams_sql(hashes))}
+        left, *kept, entered = grams
+        # The leftmost minimum changes when it leaves the window, or when a lesser k-gram enters.
+        is_new = f"run = 0 OR {left} <= {_least_sql(kept)} OR {entered} < {_least_sql(kept)}"
+        selected = f"explode(if({is_new}, array({_least_sql([*kept, entered])}), NULL)) AS fingerprint"
+        return rows.withColumns(grams).selectExpr(
+            "key",
+            selected,
+            "start + run AS first",
+            f"{scheme.width} AS runs",
+            f"concat_ws(' ', slice(words, run + 1, {reach})) AS context",
+        )
+
+
+def _least_sql(hashes: Sequence[str]) -> str:
+    return f"least({', '.join(hashes)}, {_NO_HASH})" if hashes else _NO_HASH
 
 
 def _words(text_column: str) -> Column:

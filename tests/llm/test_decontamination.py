@@ -63,7 +63,8 @@ def test_no_window_of_any_length_is_missed(spark, monkeypatch, gram_words, broad
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     passage = prose(6, 30)
-    items = [(1, passage), (1, passage), (None, "two words"), (2, None), (3, "?!"), (4, "a " * 12), (5, "É İ"), (6, "é")]
+    items = [(1, passage), (1, passage), (None, "two words"), (2, None), (3, "?!")]
+    items += [(4, "a " * 12), (5, "É İ"), (6, "é")]
     rows = [*enumerate(ODD_TEXTS), (20, passage.upper().replace(" ", ",\n")), (20, "clean"), (None, passage)]
     rows += [(21, f"{prose(7, 20_000)} {passage}")] * 2 + [(22, " ".join(passage.split()[:9]))]
     docs = documents(spark, rows).withColumns({"words": F.lit(0), "key": F.lit(0)})
@@ -72,6 +73,12 @@ def test_odd_rows_are_judged_by_their_own_text(spark):
     assert_rows(drop_contaminated(docs, index), [(*row, 0, 0) for row, found in zip(rows, expected) if not found[2]])
 
 
+def test_a_window_is_found_at_every_distance_from_a_block_boundary(spark):
+    items = [(1, "a b c d e f g h i j"), (2, "a b c d e f g")]
+    rows = [(lead, f"{prose(lead, lead)} {items[0][1]} {prose(0, lead % 3)}") for lead in range(495, 530)]
+    assert_rows(contamination(documents(spark, rows), index_of(spark, items)), [brute_force(*r, items) for r in rows])
+
+
 def test_empty_tables(spark):
     assert_rows(contamination(documents(spark, [(1, "a b")]), index_of(spark, [])), [(1, 2, 0, [], [])])
     assert contamination(documents(spark, []), index_of(spark, [(1, "a")])).count() == 0
