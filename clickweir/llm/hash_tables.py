@@ -88,11 +88,12 @@ class HashTable:
             if (shard := int(shards[places[0]])) not in self.empty_shards:
                 directory, keys, codes, values = self._mapped(shard)
                 buckets, wanted = self._split(hashes[places], (len(directory) - 1).bit_length() - 1)
-                at, end = directory[buckets].astype(np.int64), directory[buckets + 1].astype(np.int64)
-                for power in reversed(range(int((end - at).max()).bit_length())):
-                    ahead = at + (1 << power)
-                    at = np.where((ahead < end) & (keys.take(ahead, mode="clip") <= wanted), ahead, at)
-                is_present = (at < end) & (keys.take(at, mode="clip") == wanted)
+                at, last = directory[buckets], directory[1:][buckets] - 1
+                is_filled = at <= last
+                for power in reversed(range(int((last - at).max()).bit_length())):
+                    step = np.minimum(last - at, 1 << power)
+                    at += step * (keys.take(at + step) <= wanted)
+                is_present = is_filled & (keys.take(at, mode="clip") == wanted)
                 found[places[is_present]] = values.reshape(-1, self.width).take(codes[at[is_present]], axis=0)
         return found
 

@@ -8,7 +8,7 @@ sharded by the whole n-gram, so no frequent word or context is a hot key. Nothin
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from math import ceil
 
 import numpy as np
@@ -97,16 +97,13 @@ class NgramModel:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """The columns that ``with_scores`` adds, for non-null texts."""
-        ids, counts, offsets = _token_ids(texts, self.vocabulary)
-        stream, places = _with_start_marks(ids, offsets, len(self.tables))
-        probabilities = np.full(len(ids), 1 / (self.distinct_tokens + 1))
+        ids, counts, tokens, offsets = _coded(texts, self.vocabulary)
+        stream, places = _with_start_marks(tokens, offsets, len(self.tables))
+        probabilities = np.full(len(tokens), 1 / (self.distinct_tokens + 1))
         contexts = np.array([self.empty_context])
-        hashes = np.zeros(len(stream), np.uint64)
-        for table, discounts in zip(self.tables, self.discounts):
-            hashes = _extended(np.roll(hashes, 1), stream)
-            counters = table.look_up(hashes)
+        for counters, discounts in zip(self._counters(ids, stream), self.discounts):
             own, total = counters[places, 0], contexts[:, 0]
-            kept = own - np.array([0, *discounts])[np.minimum(own, 3)]
+            kept = own - np.array([0, *discounts]).take(own, mode="clip")
             freed = sum(discount * contexts[:, size] for size, discount in enumerate(discounts, 1))
             np.divide(kept + freed * probabilities, total, out=probabilities, where=total > 0)
             contexts = counters.take(places - 1, axis=0)[:, 1:]
@@ -115,12 +112,21 @@ class NgramModel:
         scores = np.add.reduceat(np.log10(probabilities), offsets[:-1])
         return struct_of(
             n_tokens=np.diff(offsets),
-            n_known=np.diff(offsets_of(counts > 0)[offsets]),
-            base_score=np.add.reduceat(add_one, offsets[:-1]),
+            n_known=np.diff(offsets_of((counts > 0)[tokens])[offsets]),
+            base_score=np.add.reduceat(add_one[tokens], offsets[:-1]),
             score=scores,
             perplexity=10 ** (-scores / np.diff(offsets)),
         )
 
+    def _counters(self, ids: np.ndarray, stream: np.ndarray) -> Iterator[np.ndarray]:
+        """For each order, the counters of the n-gram that ends at each place of the stream."""
+        hashes = _hashes([ids])
+        yield self.tables[0].look_up(hashes).take(stream, axis=0)
+        hashes, words = hashes[stream], ids[stream]
+        for table in self.tables[1:]:
+            hashes = _extended(np.roll(hashes, 1), words)
+            yield table.look_up(hashes)
+
 
 def with_scores(docs: DataFrame, model: NgramModel, text_column: str = "text") -> DataFrame:
     """Add the model's log10 probability of each whole text as ``score``, and its ``perplexity``.
@@ -156,11 +162,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.fromiter(hashes, np.uint64), coded.indices.to_numpy(), offsets_of(words.value_lengths().to_numpy())
 
 
-def _token_ids(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's id and count in training, and where each text's tokens start."""
-    hashes, which, offsets = _tokens(texts)
+def _coded(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
+    """Like ``_tokens``, with each distinct token's id and training count, and the start mark as the first."""
+    hashes, tokens, offsets = _tokens(texts)
     ids, counts = vocabulary.look_up(hashes).T
-    return np.where(counts > 0, ids, _UNKNOWN)[which], counts[which], offsets
+    return np.append(_START, np.where(counts > 0, ids, _UNKNOWN)), np.append(0, counts), tokens + 1, offsets
 
 
 def _with_start_marks(ids: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,8 +213,8 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashTable, int, int]:
         return pa.table({"shard": [shard], "tokens": [counts.sum()], "words": [len(counts)]})
 
     counted = texts.mapInArrow(count, "hash bigint, count bigint")
-    sharded = counted.withColumn("shard", F.expr(f"(hash & {2**32 - 1}) % {table.shards}"))
-    by_shard = sharded.repartition(table.shards, "shard").groupBy("shard")
+    sharded = counted.withColumn("shard", F.expr(f"int((hash & {2**32 - 1}) % {table.shards})"))
+    by_shard = sharded.repartitionById(table.shards, "shard").groupBy("shard")
     written = by_shard.applyInArrow(store, "shard bigint, tokens bigint, words bigint").collect()
     table = table.with_written(row.shard for row in written)
     return table, sum(row.tokens for row in written), sum(row.words for row in written)
@@ -223,13 +229,13 @@ def _count_ngrams(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(batch["text"], _COUNTING_BYTES):
-                ids, _, offsets = _token_ids(some, vocabulary)
-                stream, places = _with_start_marks(ids, offsets, order)
+                ids, _, tokens, offsets = _coded(some, vocabulary)
+                stream, places = _with_start_marks(ids[tokens], offsets, order)
                 words = [stream[places - back] for back in reversed(range(order))]
-                yield pa.RecordBatch.from_pylist(_blocks(tables[-1], words, [np.ones_like(ids)]), _BLOCK)
+                yield pa.RecordBatch.from_pylist(_blocks(tables[-1], words, [np.ones_like(places)]), _BLOCK)
 
     def sum_order(blocks: DataFrame, n: int) -> DataFrame:
-        by_shard = blocks.repartition(tables[n - 1].shards, "shard").groupBy("shard")
+        by_shard = blocks.repartitionById(tables[n - 1].shards, "shard").groupBy("shard")
         return by_shard.applyInArrow(lambda rows: _finish_shard(rows, tables[:n]), _BLOCK_DDL)
 
     blocks = texts.mapInArrow(count, _BLOCK_DDL)
@@ -309,6 +315,6 @@ def _unpacked(blocks: list[dict]) -> list[np.ndarray]:
     for block, start, end in zip(blocks, offsets, offsets[1:]):
         for column, planes in zip(columns, block["columns"]):
             for byte, plane in enumerate(planes):
-                column[start:end].view(np.uint8)[byte::8] = np.frombuffer(codec.decompress(plane, end - start), np.uint8)
+                column[start:end].view(np.uint8)[byte::8] = np.frombuffer(codec.decompress(plane, end - start), "u1")
         np.cumsum(columns[0][start:end], out=columns[0][start:end])
     return columns
