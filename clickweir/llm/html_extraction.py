@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, islice
 from math import sumprod
 from typing import NamedTuple
 
@@ -42,6 +43,7 @@ _SENTENCE_ENDS = tuple(".!?:;\"'…”»。！？")
 _IN_BOILERPLATE = -20.0
 _IN_CONTAINER = {"article": 5.0, "main": 3.0}
 _IN_NAMED_CONTAINER = 2.0
+_LEAD_CHARS, _LEAD_FACTOR = 80, 4
 _NEIGHBOUR_EDGE, _SIBLING_EDGE = 4.0, 1.0
 _CAPACITY_UNITS = 100
 _PULL_TO_PRIOR = 0.05
@@ -58,6 +60,7 @@ class Features(NamedTuple):
     is_prose: float
     is_heading: float
     is_headline: float
+    precedes_headline: float
     in_densest_part: float
 
 
@@ -65,7 +68,17 @@ class Features(NamedTuple):
 class BlockClassifier:
     """Logistic regression on a block's features. The default weights are a prior that ``fit`` refines."""
 
-    weights: Features = Features(-2.5, 3.0, -5.0, 0.7, 0.7, 0.5, 2.0, 2.5)
+    weights: Features = Features(
+        constant=-4.0,
+        length=3.0,
+        link_share=-7.0,
+        ends_sentence=0.7,
+        is_prose=0.7,
+        is_heading=0.5,
+        is_headline=3.5,
+        precedes_headline=-2.0,
+        in_densest_part=4.0,
+    )
 
     @classmethod
     def fit(cls, pages: DataFrame, sample_pages: int = 2000, html_column: str = "html") -> "BlockClassifier":
@@ -143,7 +156,7 @@ def _described(page: Page) -> Iterator[tuple[float, Features]]:
     outline = _Outline(page)
     containers, certainty = outline.containers()
     in_container, in_densest = outline.within(containers), outline.within(outline.densest_part())
-    for block in page.blocks:
+    for place, block in enumerate(page.blocks):
         element = block.element
         if element in outline.boilerplate:
             evidence = _IN_BOILERPLATE
@@ -160,6 +173,7 @@ def _described(page: Page) -> Iterator[tuple[float, Features]]:
             is_prose=element.tag in _PROSE_TAGS,
             is_heading=element.tag in HEADINGS,
             is_headline=element.tag == "h1",
+            precedes_headline=place < outline.headline_place,
             in_densest_part=element in in_densest,
         )
 
@@ -173,6 +187,8 @@ class _Outline:
         self.with_headline = self._holding({element for element in page.elements if element.tag == "h1"})
         self.boilerplate = self._boilerplate()
         self._free_blocks = [block for block in page.blocks if block.element not in self.boilerplate]
+        headlines = (place for place, block in enumerate(page.blocks) if self._is_headline(block))
+        self.headline_place = next(headlines, 0)
 
     def within(self, elements: set[Element]) -> set[Element]:
         """The elements and all inside them."""
@@ -194,13 +210,29 @@ class _Outline:
         return set(), 0.0
 
     def densest_part(self) -> set[Element]:
-        """The element with the most unlinked text in its children and, counted half, its grandchildren."""
-        scores = Counter()
+        """The element with the most unlinked text close below it, and its like siblings with much of their own.
+
+        Text counts in full for its parent and half for its grandparent. The first long block after the
+        headline favours its parent, so that a short article is not outweighed by its comments.
+        """
+        in_children, scores = Counter(), Counter()
         for block in self._free_blocks:
-            holder, size = block.element.parent or block.element, _unlinked_size(block)
+            in_children[_holder(block.element)] += _unlinked_size(block)
+        for holder, size in in_children.items():
             scores[holder] += size
-            scores[holder.parent or holder] += size / 2
-        return {element for element, score in scores.most_common(1) if score}
+            scores[_holder(holder)] += size / 2
+        from_headline = dropwhile(lambda block: not self._is_headline(block), self._free_blocks)
+        long_blocks = (block for block in islice(from_headline, 1, None) if _unlinked_size(block) >= _LEAD_CHARS)
+        if lead := next(long_blocks, None):
+            scores[_holder(lead.element)] *= _LEAD_FACTOR
+        if not +scores:
+            return set()
+        best = max(scores, key=scores.get)
+        alike = (e for e in in_children if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names))
+        return {best, *(element for element in alike if 2 * in_children[element] >= in_children[best])}
+
+    def _is_headline(self, block: Block) -> bool:
+        return block.element.tag == "h1" and block.element not in self.boilerplate
 
     def _boilerplate(self) -> set[Element]:
         """All that lies in a marked element, unless that wraps the whole article or is its own heading."""
@@ -243,6 +275,10 @@ class _Outline:
         return sizes
 
 
+def _holder(element: Element) -> Element:
+    return element.parent or element
+
+
 def _unlinked_size(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 

@@ -26,6 +26,10 @@ LAYOUTS = {
     "named": f"<div id=topNav>{LINKS}</div><div class='post has-sidebar'>{STORY}</div><div class=cookie-bar>{NOISE}",
     "unmarked": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>All rights reserved</div>",
     "unmarked_divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
+    "unmarked_comments": f"<div class=a>{STORY}</div><div class=b>{f'<div><b>A reader</b><p>{NOISE}</div>' * 9}</div>",
+    "unmarked_notices": f"<div class=a><p>{NOISE}</div><div class=b>{STORY}</div><div class=c><p>{NOISE}{LINKS}</div>",
+    "sections": f"<div>{LINKS}</div><div><div>{STORY.replace('<p>No', '</div><div><p>No')}</div></div>",
+    "links_in_article": f"<article>{STORY}{LINKS}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/c>Contact</a></table>",
     "comments": f"<article>{STORY}<section id=comments>{f'<article><p>{NOISE}</article>' * 9}</section></article>",
     "inner_noise": f"<article>{STORY.replace('<p>No', f'<div class=ad><p>{NOISE}</div><form>{NOISE}</form><p>No')}",
@@ -57,6 +61,15 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(classifiers, la
     assert [classifier.main_text(LAYOUTS[layout]) for classifier in classifiers] == [ARTICLE, ARTICLE]
 
 
+def test_lists_quotes_code_and_a_lone_link_stay_in_the_article(classifiers):
+    inner = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>So.</blockquote>"
+    inner += "<pre>a  = 1</pre><table><td>3<td>4</table>"
+    expected = [ARTICLE, "Part", "one", "two", "So.", "a = 1", "3", "4", FIRST, "See the report.", SECOND]
+    for tag in ("article", "main", "div"):
+        html = f"<div>{LINKS}</div><{tag}>{STORY}{inner}<p>{FIRST}<p>See <a href=/r>the report</a>.<p>{SECOND}</{tag}>"
+        assert [classifier.main_text(html) for classifier in classifiers] == ["\n\n".join(expected)] * 2
+
+
 def test_references_inline_markup_and_white_space():
     html = "<article><P title='a > b'> 1 &lt; 2 <3 &amp;amp; caf&eacute;&#33;\n\t<b>bo</b>ld<br>on&nbsp;it <li>x<li>y"
     assert BlockClassifier().main_text(html) == "1 < 2 <3 &amp; café! bold on it\n\nx\n\ny"
