@@ -16,6 +16,7 @@ from clickweir.sources.cluster import task_count
 from clickweir.sources.scratch import materialized
 
 _COPIES_PER_STRETCH = 2**16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 def with_shards(
@@ -32,14 +33,13 @@ def with_shards(
         raise ValueError("shards and virtual nodes must be positive, and slack must not be negative")
     spark = rows.sparkSession
     points, owners = _ring(spark, shards, virtual_nodes)
-    content = rows.withColumns({"shard": F.lit(0), "slot": F.lit(0)})
     keyed = rows.select(F.xxhash64(key_column).alias("position"), F.struct("*").alias("row"))
     distinct = keyed.groupBy("position", "row").agg(F.count("*").alias("copies"))
     # An arc's rows are ranked by a hash of their content, so that ranges of it split even a single key.
     placed = materialized(
         distinct.select(
             _arc_of(F.col("position"), points).alias("arc"),
-            F.xxhash64(F.to_json("row", {"timeZone": "UTC"})).alias("turn"),
+            F.xxhash64(F.to_json("row", _EXACT_TIMES)).alias("turn"),
             "row",
             "copies",
         )
@@ -51,7 +51,7 @@ def with_shards(
     routed = _one_row_per_copy(_ranked(placed)).withColumn("route", route)
     whole = F.col("row").withField("shard", F.col("route.shard"))
     whole = whole.withField("slot", F.expr("route.slot + rank - route.rank"))
-    return routed.select(whole.alias("row")).select("row.*").toDF(*content.columns)
+    return routed.select(whole.alias("row")).select("row.*")
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
