@@ -75,13 +75,11 @@ class NgramModel:
         texts = docs.select(text_or_empty(text_column).alias("text"))
         vocabulary, tokens, distinct = _count_words(texts, folder)
         make_mappable(spark, vocabulary.folder)
-
-        def new_table(n: int) -> HashTable:
-            entries = tokens if n > 1 else distinct
-            shards = max(spark.sparkContext.defaultParallelism, ceil(entries / shard_entries))
-            return HashTable.new(folder, f"{n}-grams", shards, 1 + _CONTEXT_COUNTERS * (n < order))
-
-        tables, tallies = _count_ngrams(texts, vocabulary, [new_table(n) for n in range(1, order + 1)])
+        # Even unigrams need this many shards: there are few of them, but every bigram shard sends its own.
+        shards = max(spark.sparkContext.defaultParallelism, ceil(tokens / shard_entries))
+        widths = [*[1 + _CONTEXT_COUNTERS] * (order - 1), 1]
+        tables = [HashTable.new(folder, f"{n}-grams", shards, width) for n, width in enumerate(widths, 1)]
+        tables, tallies = _count_ngrams(texts, vocabulary, tables)
         total, once, twice, *more_often = tallies[0]
         discounts = [_discounts(*tally[1:5]) for tally in tallies]
         model = cls(vocabulary, tables, discounts, [total, once, twice, sum(more_often)], tokens, distinct)
@@ -207,15 +205,16 @@ def _count_words(texts: DataFrame, folder: str) -> tuple[HashTable, int, int]:
 
     def store(rows: pa.Table) -> pa.Table:
         shard, hashes = rows["shard"][0].as_py(), rows["hash"].to_numpy().view(np.uint64)
-        first, (counts,) = _summed(hashes, [rows["count"].to_numpy()])
+        order = np.argsort(hashes)
+        counts = rows["count"].to_numpy()[order]
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
-        table.write_shard(shard, hashes[first], [_FIRST_WORD + ranks * table.shards + shard, counts])
+        table.write_shard(shard, hashes[order], [_FIRST_WORD + ranks * table.shards + shard, counts])
         return pa.table({"shard": [shard], "tokens": [counts.sum()], "words": [len(counts)]})
 
     counted = texts.mapInArrow(count, "hash bigint, count bigint")
     sharded = counted.withColumn("shard", F.expr(f"int((hash & {2**32 - 1}) % {table.shards})"))
-    by_shard = sharded.repartitionById(table.shards, "shard").groupBy("shard")
-    written = by_shard.applyInArrow(store, "shard bigint, tokens bigint, words bigint").collect()
+    summed = sharded.repartitionById(table.shards, "shard").groupBy("shard", "hash").agg(F.sum("count").alias("count"))
+    written = summed.groupBy("shard").applyInArrow(store, "shard bigint, tokens bigint, words bigint").collect()
     table = table.with_written(row.shard for row in written)
     return table, sum(row.tokens for row in written), sum(row.words for row in written)
 
@@ -252,7 +251,7 @@ def _finish_shard(rows: pa.Table, tables: list[HashTable]) -> pa.Table:
     n, table, shard = len(tables), tables[-1], rows["shard"][0].as_py()
     blocks = rows.to_pylist()
     passed_on = [block for block in blocks if block["tally"]]
-    if columns := _unpacked([block for block in blocks if block["records"]]):
+    if columns := _unpacked([block for block in blocks if block["records"]], n):
         hashes = _hashes(columns[:n])
         first, counters = _summed(hashes, columns[n:])
         table.write_shard(shard, hashes[first], counters)
@@ -307,14 +306,18 @@ def _byte_planes(column: np.ndarray | None) -> list[np.ndarray]:
     return [(column >> shift).astype(np.uint8) for shift in range(0, bits, 8)]
 
 
-def _unpacked(blocks: list[dict]) -> list[np.ndarray]:
-    if not blocks:
-        return []
+def _unpacked(blocks: list[dict], n: int) -> list[np.ndarray]:
+    """The ``n`` columns of word ids in some blocks, and then their counters in types just wide enough."""
     codec, offsets = pa.Codec("zstd"), offsets_of([block["records"] for block in blocks])
-    columns = [np.zeros(offsets[-1], "<i8") for _ in blocks[0]["columns"]]
-    for block, start, end in zip(blocks, offsets, offsets[1:]):
-        for column, planes in zip(columns, block["columns"]):
+    columns = []
+    for packed in zip(*(block["columns"] for block in blocks)):
+        width = next(size for size in (1, 2, 4, 8) if size >= max(map(len, packed)))
+        column = np.zeros((offsets[-1], width), np.uint8)
+        for planes, start, end in zip(packed, offsets, offsets[1:]):
             for byte, plane in enumerate(planes):
-                column[start:end].view(np.uint8)[byte::8] = np.frombuffer(codec.decompress(plane, end - start), "u1")
+                column[start:end, byte] = np.frombuffer(codec.decompress(plane, end - start), np.uint8)
+        columns.append(column.view(f"<u{width}").ravel())
+    columns[:n] = [ids.astype(np.int64) for ids in columns[:n]]
+    for start, end in zip(offsets, offsets[1:]):
         np.cumsum(columns[0][start:end], out=columns[0][start:end])
     return columns
