@@ -21,6 +21,9 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 _BLOCK_WORDS = 512
+# Which of about a million words of the Bloom filter a fingerprint belongs to, and its bits there.
+_SIEVE_WORD = f"fingerprint & {2**20 - 1} AS sieve_word"
+_SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (20, 26, 32))
 _NO_HASH = f"{2**63 - 1}L"
 
 
@@ -48,10 +51,15 @@ class _Winnowing:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """The windows of a benchmark with the ids of their items, and the fingerprints that lead to them."""
+    """The windows of a benchmark with the ids of their items, and the fingerprints that lead to them.
+
+    ``sieve`` is a Bloom filter of the fingerprints with a fixed greatest size. It is always broadcast, so
+    even against a benchmark too large for that, few fingerprints of clean documents reach a shuffle.
+    """
 
     windows: DataFrame
     fingerprints: DataFrame
+    sieve: DataFrame
     schemes: tuple[_Winnowing, ...]
     window_words: int
 
@@ -92,13 +100,15 @@ class BenchmarkIndex:
         fingerprints = measured.groupBy(F.expr(f"CASE guarantee {cases} END AS fingerprint")).agg(
             F.collect_set("length").alias("lengths")
         )
-        return cls(broadcast_if_small(windows), broadcast_if_small(fingerprints), schemes, window_words)
+        sieve = materialized(fingerprints.groupBy(F.expr(_SIEVE_WORD)).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS bits")))
+        return cls(*map(broadcast_if_small, (windows, fingerprints)), F.broadcast(sieve), schemes, window_words)
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
         """Every occurrence of a window in rows of ``key`` and ``text``: key, start, length and items."""
         hits = self._winnowed(texts, self.schemes[0])
         for scheme in self.schemes[1:]:
             hits = hits.unionByName(self._winnowed(texts, scheme))
+        hits = hits.selectExpr("*", _SIEVE_WORD).join(self.sieve, "sieve_word").where(f"({_SIEVE_BITS}) & ~bits = 0")
         extensions = """flatten(transform(lengths, length -> transform(
             filter(sequence(0, runs - 1), shift -> shift + length <= size(words)),
             shift -> struct(first + shift, length, concat_ws(' ', slice(words, shift + 1, length))))))"""
