@@ -20,8 +20,8 @@ def unused_name() -> str:
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(name), F.lit(""))
+    """A text column with null read as the empty text, and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name)), F.lit(""))
 
 
 def with_computed(

@@ -192,7 +192,7 @@ def format_chats(
 
 
 def _ordered_turns(turns: DataFrame) -> DataFrame:
-    spelled = F.lower(F.btrim("role", F.lit(" \t\r\n")))
+    spelled = F.lower(F.btrim(F.make_valid_utf8("role"), F.lit(" \t\r\n")))
     aliases = F.create_map(*(F.lit(name) for pair in ROLE_ALIASES.items() for name in pair))
     role = F.coalesce(F.try_element_at(aliases, spelled), spelled)
     return turns.select("conv_id", "turn", role.alias("role"), text_or_empty("text").alias("text")).selectExpr(

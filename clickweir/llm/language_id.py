@@ -79,7 +79,7 @@ class LanguageModel:
         ``cost`` is the penalty for a training text inside the margin.
         """
         spark = docs.sparkSession
-        labelled = docs.select(F.col(label_column).cast("string").alias("label"), F.col(text_column).alias("text"))
+        labelled = docs.select(F.col(label_column).cast("string"), text_or_empty(text_column)).toDF("label", "text")
         labelled = labelled.where(F.isnotnull("label") & F.col("text").rlike(_LETTER))
         sizes = dict(labelled.groupBy("label").agg(F.approx_count_distinct("text")).collect())
         groups = _grouped(sorted(sizes), families)

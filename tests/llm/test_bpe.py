@@ -17,7 +17,8 @@ from tests.comparing import assert_rows, rows_of
 from tests.llm.samples import ODD_TEXTS, documents
 
 WORD_ENDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
-PIECES = [*" \n\t 　'aesth1!Σİ́語😀", "  ", "'ll", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|"]
+ODD_CHARACTERS = "\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}\N{COMBINING ACUTE ACCENT}Σİ語😀"
+PIECES = [*" \n\t'aesth1!", *ODD_CHARACTERS, "  ", "'ll", "the", "</w>", "<|endoftext|>", "<|startoftext|>", "<|"]
 
 
 def both(name):

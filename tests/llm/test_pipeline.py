@@ -44,3 +44,11 @@ def test_an_empty_corpus_gives_an_empty_result(spark, tables, tmp_path):
     local_rows(spark, [], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
     shutil.copy(f"{tables}/benchmark.parquet", tmp_path)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_no_utf8_stop_no_stage(spark, tables):
+    # A deliberately corrupted text, made up for the test.
+    docs = spark.sql("SELECT 1L doc_id, 'the ' || string(X'FFC3') || ' end' text, 'en' lang, '' source, 9L n_chars")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialized(stage(spark, docs, tables))
+    assert docs.first().n_tokens > 2
