@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.functions.json_values import parse_json_sql
-from clickweir.functions.sql_text import let_sql, literal, literals, matches_sql
+from clickweir.functions.sql_text import let_sql, literals, matches_sql, struct_sql
 from clickweir.functions.text import sorted_list
 from clickweir.functions.tracker import PARAMS_TYPE, invalid_keys_sql, tracker_columns_sql
 from clickweir.operators.projection import aliased, with_computed_once
@@ -26,23 +26,16 @@ def payload_sql(body: str, event_type: str = PARAMS_TYPE) -> str:
     """The envelope's ``schema`` and its events as ``data``, or null if the body is unreadable.
 
     Readable means UTF-8 JSON in a known envelope whose data is a non-empty array of objects with
-    only string values. The variant parser judges that, being strict and keeping types. The values
-    come from ``from_json``, which is cheaper than casting them out of the variant one by one.
+    only string values. The body is parsed once, as a variant, which is strict and keeps types.
     """
-    is_readable = let_sql(
-        "envelope",
-        parse_json_sql("text", "struct<schema: string, data: array<variant>>"),
-        f"""envelope.schema IN ({literals(PAYLOAD_SCHEMAS)})
-            AND array_size(envelope.data) > 0
-            AND forall(envelope.data,
-                       event -> {matches_sql("schema_of_variant(event)", _STRING_OBJECT_FORM)})""",
-    )
-    envelope_type = literal(f"schema string, data array<{event_type}>")
-    return let_sql(
-        "text",
-        f"try_validate_utf8(cast({body} AS string))",
-        f"if({is_readable}, from_json(text, {envelope_type}), NULL)",
-    )
+    is_readable = f"""envelope.schema IN ({literals(PAYLOAD_SCHEMAS)})
+        AND array_size(envelope.data) > 0
+        AND forall(envelope.data, event -> {matches_sql("schema_of_variant(event)", _STRING_OBJECT_FORM)})"""
+    events = f"transform(envelope.data, event -> try_cast(event AS {event_type}))"
+    payload = struct_sql({"schema": "envelope.schema", "data": events})
+    parsed = parse_json_sql("text", "struct<schema: string, data: array<variant>>")
+    envelope = let_sql("text", f"try_validate_utf8(cast({body} AS string))", parsed)
+    return let_sql("envelope", envelope, f"if({is_readable}, {payload}, NULL)")
 
 
 def numbered_sql(events: str) -> str:

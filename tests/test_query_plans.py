@@ -28,11 +28,10 @@ def test_ingestion_needs_no_shuffle_and_no_python(spark, tables, registry, plan_
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_a_filter_on_the_outcome_repeats_no_parsing(spark, tables, registry, plan_of):
+def test_a_filter_on_the_outcome_parses_no_layer_of_json_twice(spark, tables, registry, plan_of):
     checked = check_messages(read_table(spark, tables, "hub_messages"), registry)
-    whole, filtered = plan_of(checked), plan_of(checked.where(is_good()).select("event_id"))
-    for parser, layers in (("parseJson", 3), ("from_json", 1)):
-        assert filtered.count(parser) == whole.count(parser) <= layers
+    plan = plan_of(checked.where(is_good()).select("event_id"))
+    assert plan.count("parseJson") + plan.count("from_json") == len(["body", "co", "ue_pr"])
 
 
 def test_only_bad_events_have_their_message_encoded(spark, tables, registry, plan_of):
