@@ -44,11 +44,17 @@ def start_device_state(events: DataFrame, folder: str, interval: str | None = No
 def start_page_flow(
     messages: DataFrame, registry: Registry, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """The number of moves between screens, straight from the raw message stream."""
+    """The number of moves between screens, straight from the raw message stream.
+
+    The state store keeps one time per session, that of its first message, and reports it whenever the
+    session goes on. A micro-batch reads the history only back to the earliest of those.
+    """
     good = check_messages(messages, registry).where(is_good())
-    views = with_visit_columns(good).selectExpr("client_session_id AS session_id", *VIEW_ORDER)
-    views = views.dropna()
-    history = History(views, folder)
+    arrival = "unix_micros(enqueued_time) AS micros"
+    views = with_visit_columns(good).selectExpr("client_session_id AS session_id", *VIEW_ORDER, arrival).dropna()
+    session_starts = views.groupBy("session_id").agg(F.min("micros").alias("micros"))
+    rows = views.unionByName(session_starts, allowMissingColumns=True)
+    history = History(rows, folder)
     table = table_for(no_rows(views.sparkSession, _MOVES_SCHEMA), _MOVE, folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -57,13 +63,14 @@ def start_page_flow(
             table.replace(_moves(arrived), batch_id)
             return
         touched = materialized(arrived.select("session_id").distinct())
-        before = materialized(earlier.join(touched, "session_id", "left_semi"))
+        recent = earlier.where(F.col("micros") >= _least(arrived, "micros"))
+        before = materialized(recent.join(touched, "session_id", "left_semi"))
         withdrawn = _moves(before).withColumn("moves", -F.col("moves"))
         changes = _moves(before.unionByName(arrived)).unionByName(withdrawn)
         totals = changes.unionByName(table.read()).groupBy(_MOVE).agg(F.sum("moves").alias("moves"))
         table.replace(totals.where("moves > 0"), batch_id)
 
-    return LiveTable(start_batches(views, update, folder, interval), table)
+    return LiveTable(start_batches(rows, update, folder, interval, "update"), table)
 
 
 def _moves(views: DataFrame) -> DataFrame:

@@ -93,12 +93,16 @@ def start_upserting(
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if not table.upsert(changed, batch_id, deleted):
-            # The state store advances only if the retried batch is computed all the same.
-            changed.write.format("noop").mode("append").save()
+            _advance_state(changed)
 
     return LiveTable(start_batches(aggregate, upsert, folder, interval, "update"), table)
 
 
+def _advance_state(retried: DataFrame) -> None:
+    """The state store advances only if a batch that is stored already is computed all the same."""
+    retried.write.format("noop").mode("append").save()
+
+
 class History:
     """The rows that a stream has seen, for results that a row can change however late it comes.
 
@@ -110,5 +114,6 @@ class History:
 
     def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a micro-batch. Returns its rows, and those of all earlier batches."""
-        self._rows.add(batch, batch_id)
+        if not self._rows.add(batch, batch_id):
+            _advance_state(batch)
         return self._rows.version(batch_id), self._rows.before(batch_id)

@@ -18,7 +18,7 @@ from clickweir.streaming import activity, hub_watch
 from clickweir.streaming.ingest import start_capture, start_deduplicated_ingest, start_ingest
 from clickweir.streaming.status import StreamMonitor, start_progress_history
 from tests.comparing import assert_rows, rows_of, run_sql
-from tests.samples import body, event, message, read_rows, utc, write_table
+from tests.samples import body, entity, event, message, read_rows, utc, write_table
 
 
 def forget_last_commit(folder: Path) -> None:
@@ -189,6 +189,23 @@ def test_a_batch_reads_no_old_rows_and_leaves_no_scratch(spark, tmp_path, start)
     assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) <= scratch
 
 
+def test_page_flow_reads_old_views_only_for_a_session_that_goes_on(spark, tmp_path):
+    session, screen = (f"org.example.tracker/{name}/jsonschema/1-0-0" for name in ("client_session", "screen_view"))
+    registry = {f"iglu:{session}": {}, f"iglu:{screen}": {}}
+
+    def deliver_views(day, sessions):
+        views = (event("e", [entity(session, sessionId=f"s{n}")], entity(screen, name=day), dtm=day) for n in sessions)
+        write_table(tmp_path, "hub_messages", [message(0, body(*views), f"2024-01-0{day}")])
+        last_stage = max(rows_read(spark), default=-1)
+        log = stream_table(spark, str(tmp_path), "hub_messages")
+        moves = rows_of(activity.start_page_flow(log, registry, f"{tmp_path}/job").result())
+        return moves, sum(rows for stage, rows in rows_read(spark).items() if stage > last_stage) > 1000
+
+    assert deliver_views("1", range(2000)) == ([], True)
+    assert deliver_views("2", [-1]) == ([], False)
+    assert deliver_views("3", [7]) == ([("1", "3", 1)], True)
+
+
 def rows_read(spark):
     """The input rows of each stage that Spark remembers."""
     context = spark.sparkContext._jsc.sc()
