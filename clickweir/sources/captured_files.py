@@ -23,19 +23,20 @@ _SYNC_MARK_BYTES = 16
 
 
 def check_containers(files: DataFrame, root: str) -> DataFrame:
-    """Each archive of some whole day folders, with its ``problem``: null if all of it can be read.
+    """Each archive of some whole day folders, with its ``messages``, or else the ``problem`` with reading them.
 
     Spark decodes the files, and stops at the first damage in each. It does not say where that happened,
     and takes a file that was cut short for a smaller one, so what it found is held against the number of
     messages that the file's blocks declare.
     """
     sized = dealt_out(files.select("file_path", "size_bytes"), "file_path")
-    framed = materialized(map_files(sized, _check_frames, "file_path string, problem string, declared bigint", root))
+    framed = materialized(map_files(sized, _check_frames, "file_path string, problem string, messages bigint", root))
     messages = _scan(framed, root, ignoreCorruptFiles=True)
     # Avro skips unread fields unchecked, so the count has to depend on all of them.
     decoded = messages.groupBy("file_path").agg(F.count_if(F.bit_count(F.hash(*_RECORD_COLUMNS)) >= 0).alias("decoded"))
-    damage = "if(declared = coalesce(decoded, 0), NULL, 'a block cannot be decoded')"
-    return framed.join(decoded, "file_path", "left").selectExpr("file_path", f"coalesce(problem, {damage}) AS problem")
+    damage = "if(messages = coalesce(decoded, 0), NULL, 'a block cannot be decoded')"
+    judged = framed.join(decoded, "file_path", "left").withColumn("problem", F.expr(f"coalesce(problem, {damage})"))
+    return judged.selectExpr("file_path", "problem", "if(problem IS NULL, messages, NULL) AS messages")
 
 
 def read_captured(checked: DataFrame, root: str) -> DataFrame:
@@ -47,19 +48,19 @@ def _scan(checked: DataFrame, root: str, **options: bool) -> DataFrame:
     """Read by day folder. Filters on the path alone keep Spark from opening any file that they reject."""
     spark = checked.sparkSession
     days = checked.groupBy(F.substring_index("file_path", "/", _DAY_FOLDER_DEPTH).alias("folder"))
-    days = days.agg(F.expr("collect_list(file_path) FILTER (WHERE problem IS NOT NULL) AS damaged")).collect()
+    days = days.agg(F.expr("collect_list(file_path) FILTER (WHERE coalesce(messages, 0) = 0) AS skipped")).collect()
     if not days:
         return with_path_parts(no_rows(spark, f"{_RECORD_SCHEMA}, file_path string"))
     reader = spark.read.format(AVRO_FORMAT).schema(_RECORD_SCHEMA).options(recursiveFileLookup=True, **options)
     stored = read_paths(reader, root, (day.folder for day in days))
-    damaged = literals(["", *(path for day in days for path in day.damaged)])
-    return with_path_parts(stored.where(f"file_path NOT IN ({damaged})")).where("layout = 'archive'")
+    skipped = literals(["", *(path for day in days for path in day.skipped)])
+    return with_path_parts(stored.where(f"file_path NOT IN ({skipped})")).where("layout = 'archive'")
 
 
 def _check_frames(file: dict, root: Folder) -> Iterator[dict]:
     with BufferedReader(root.file_system.open_input_file(root.path(file["file_path"]))) as stream:
         try:
-            file["declared"] = sum(_block_counts(stream, file["size_bytes"]))
+            file["messages"] = sum(_block_counts(stream, file["size_bytes"]))
         except ValueError as error:
             file["problem"] = str(error)
     yield file
