@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.functions.times import HOUR, time_slot
+from clickweir.functions.times import MINUTE, time_slot
 from clickweir.operators.enrich import is_good
 from clickweir.sources.scratch import checkpointed
 
@@ -15,6 +15,7 @@ _SIGNALS = {
     "rate": ("ln(events / active_hours)", 0.25),
     "resends": (f"resent_events / (events + {_SHARE_PRIOR})", 0.05),
     "errors": (f"bad_events / (events + {_SHARE_PRIOR})", 0.05),
+    "timer": (f"timed_gaps / (active_minutes + {_SHARE_PRIOR})", 0.1),
     # Wide enough to let a clock pass that is merely set to the wrong time zone.
     "clock": ("log1p(abs(coalesce(clock_offset_seconds, 0)))", 3.0),
 }
@@ -23,21 +24,29 @@ _QUARTILE_RANGE = 1.349
 
 
 def publisher_behaviour(checked: DataFrame) -> DataFrame:
-    """Each publisher's events, active hours, resends, errors and typical clock offset.
+    """Each publisher's events, active time, resends, errors and typical clock offset.
 
-    The set of a publisher's hours is bounded by the calendar, however much it sends.
+    ``timed_gaps`` counts the pauses of several minutes that are as long as the one before, as those of a
+    bot on a timer are. The set of a publisher's minutes is bounded by the calendar, however much it sends.
     """
     offset = F.unix_seconds("device_sent_tstamp") - F.unix_seconds("enqueued_time")
+    gap, gap_before = "(minute - get(minutes, i - 1))", "(get(minutes, i - 1) - get(minutes, i - 2))"
     return (
         checked.dropna(subset="publisher")
         .groupBy("publisher")
         .agg(
             F.count("*").alias("events"),
-            F.size(F.collect_set(time_slot("enqueued_time", HOUR))).alias("active_hours"),
+            F.sort_array(F.collect_set(time_slot("enqueued_time", MINUTE))).alias("minutes"),
             (F.count("event_id") - F.count_distinct("event_id")).alias("resent_events"),
             F.count_if(~is_good()).alias("bad_events"),
             F.percentile_approx(offset, 0.5, 1000).alias("clock_offset_seconds"),
         )
+        .selectExpr(
+            "* EXCEPT (minutes)",
+            "size(array_distinct(transform(minutes, minute -> floor(minute / 60)))) AS active_hours",
+            "size(minutes) AS active_minutes",
+            f"size(filter(minutes, (minute, i) -> {gap} > 2 AND abs({gap} - {gap_before}) <= 1)) AS timed_gaps",
+        )
     )
 
 

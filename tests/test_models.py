@@ -191,7 +191,10 @@ def test_planted_misbehaving_publishers_are_flagged_and_no_others(spark, registr
     send("broken build", [""] * 40)
     send("wrong clock", [f"e{n}" for n in range(30)], clock_error=-52 * WEEK)
     send(None, [""] * 500)
+    for beat in range(40):
+        time = utc("2024-01-25") + timedelta(seconds=4321 * beat)
+        log.append(message(len(log), body(event(f"e{beat}")), enqueued_time=time, publisher="bot"))
     scored = flag_abnormal_publishers(check_messages(table(spark, "hub_messages", log), registry))
-    expected = {"load test": "volume,rate", "stuck queue": "resends", "broken build": "errors"}
+    expected = {"load test": "volume,rate", "stuck queue": "resends", "broken build": "errors", "bot": "timer"}
     flagged = scored.where("is_abnormal").select("publisher", "reasons")
     assert_rows(flagged, [*expected.items(), ("wrong clock", "clock")])
