@@ -61,11 +61,11 @@ class Block:
 
 
 class Page:
-    """The block-level elements of a page, parents first, and its visible text blocks in order."""
+    """The block-level elements of a page, parents first, its visible text blocks in order, and its title."""
 
     def __init__(self, html: str) -> None:
         root = Element("")
-        self.elements, self.blocks = [root], []
+        self.elements, self.blocks, self.title = [root], [], ""
         self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
         self._pieces, self._link_chars, self._shallowest = [], 0, 0
         position = 0
@@ -84,14 +84,16 @@ class Page:
             elif tag not in _RAW_TEXT_END:
                 self._start(tag, attributes)
             elif not attributes.endswith("/"):
-                position = _RAW_TEXT_END[tag].search(html, position).end()
+                end = _RAW_TEXT_END[tag].search(html, position)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[position : end.start()]).split())
+                position = end.end()
         self._add_text(html[position:])
         self._end_block()
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_hidden:
-            if "&" in text:
-                text = unescape(_OVERLONG_NUMBER.sub(r"&#0\1", text))
+            text = _decoded(text)
             self._pieces.append(text)
             if self._open[-1].is_link:
                 self._link_chars += len(text.strip())
@@ -137,3 +139,8 @@ class Page:
             self.blocks.append(Block(text, min(1.0, self._link_chars / len(text)), element, distance))
             self._shallowest = element.depth
         self._pieces, self._link_chars = [], 0
+
+
+def _decoded(text: str) -> str:
+    """Decode character references. A number too long for Python to read is shortened to one as invalid."""
+    return unescape(_OVERLONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text

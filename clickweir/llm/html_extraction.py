@@ -10,7 +10,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import dropwhile, islice
 from math import sumprod
 from typing import NamedTuple
 
@@ -36,6 +35,7 @@ _BOILERPLATE_WORDS = frozenset(
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_TITLE_SEPARATOR = re.compile(" [-|:·–—»]+ ")
 _PROSE_TAGS = frozenset(("p", "blockquote", "pre"))
 _SENTENCE_ENDS = tuple(".!?:;\"'…”»。！？")
 
@@ -43,6 +43,8 @@ _SENTENCE_ENDS = tuple(".!?:;\"'…”»。！？")
 _IN_BOILERPLATE = -20.0
 _IN_CONTAINER = {"article": 5.0, "main": 3.0}
 _IN_NAMED_CONTAINER = 2.0
+# A marked element with a headline merely wraps the page from this share of its text on, less around an article.
+_WRAPPER_SHARE = {False: 0.6, True: 0.25}
 _LEAD_CHARS, _LEAD_FACTOR = 80, 4
 _NEIGHBOUR_EDGE, _SIBLING_EDGE = 4.0, 1.0
 _CAPACITY_UNITS = 100
@@ -156,15 +158,15 @@ def _described(page: Page) -> Iterator[tuple[float, Features]]:
     outline = _Outline(page)
     containers, certainty = outline.containers()
     in_container, in_densest = outline.within(containers), outline.within(outline.densest_part())
+    headline_is_outside = not containers & outline.with_headline
     for place, block in enumerate(page.blocks):
-        element = block.element
+        element, is_headline = block.element, place == outline.headline_place
         if element in outline.boilerplate:
             evidence = _IN_BOILERPLATE
         elif element in in_container:
             evidence = certainty
         else:
-            is_only_headline = element.tag == "h1" and not containers & outline.with_headline
-            evidence = 0.0 if is_only_headline else -certainty
+            evidence = 0.0 if is_headline and headline_is_outside else -certainty
         yield evidence, Features(
             constant=1,
             length=min((len(block.text) // 4).bit_length(), 8) / 8,
@@ -172,7 +174,7 @@ def _described(page: Page) -> Iterator[tuple[float, Features]]:
             ends_sentence=block.text.endswith(_SENTENCE_ENDS),
             is_prose=element.tag in _PROSE_TAGS,
             is_heading=element.tag in HEADINGS,
-            is_headline=element.tag == "h1",
+            is_headline=is_headline,
             precedes_headline=place < outline.headline_place,
             in_densest_part=element in in_densest,
         )
@@ -184,16 +186,18 @@ class _Outline:
     def __init__(self, page: Page) -> None:
         self._page = page
         self._words = {element: _name_words(element.names) for element in page.elements if element.names}
-        self.with_headline = self._holding({element for element in page.elements if element.tag == "h1"})
+        headlines = _headline_places(page)
+        self.with_headline = self._holding({page.blocks[place].element for place in headlines})
         self.boilerplate = self._boilerplate()
         self._free_blocks = [block for block in page.blocks if block.element not in self.boilerplate]
-        headlines = (place for place, block in enumerate(page.blocks) if self._is_headline(block))
-        self.headline_place = next(headlines, 0)
+        self.headline_place = next((p for p in headlines if page.blocks[p].element not in self.boilerplate), -1)
 
     def within(self, elements: set[Element]) -> set[Element]:
         """The elements and all inside them."""
         inside = set(elements)
-        inside.update(element for element in self._page.elements if element.parent in inside)
+        for element in self._page.elements:
+            if element.parent in inside:
+                inside.add(element)
         return inside
 
     def containers(self) -> tuple[set[Element], float]:
@@ -221,9 +225,9 @@ class _Outline:
         for holder, size in in_children.items():
             scores[holder] += size
             scores[_holder(holder)] += size / 2
-        from_headline = dropwhile(lambda block: not self._is_headline(block), self._free_blocks)
-        long_blocks = (block for block in islice(from_headline, 1, None) if _unlinked_size(block) >= _LEAD_CHARS)
-        if lead := next(long_blocks, None):
+        following = self._page.blocks[self.headline_place + 1 :] if self.headline_place >= 0 else []
+        leads = (b for b in following if _unlinked_size(b) >= _LEAD_CHARS and b.element not in self.boilerplate)
+        if lead := next(leads, None):
             scores[_holder(lead.element)] *= _LEAD_FACTOR
         if not +scores:
             return set()
@@ -231,9 +235,6 @@ class _Outline:
         alike = (e for e in in_children if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names))
         return {best, *(element for element in alike if 2 * in_children[element] >= in_children[best])}
 
-    def _is_headline(self, block: Block) -> bool:
-        return block.element.tag == "h1" and block.element not in self.boilerplate
-
     def _boilerplate(self) -> set[Element]:
         """All that lies in a marked element, unless that wraps the whole article or is its own heading."""
         elements, sizes = self._page.elements, self._text_sizes(self._page.blocks)
@@ -251,7 +252,7 @@ class _Outline:
             share = sizes[element] / max(1, sizes[elements[0]])
             if marks == {"header"} and element not in with_story:
                 (own_headers if element in in_article or element in in_main else marked).add(element)
-            elif element not in self.with_headline or share < (0.25 if element in with_story else 0.6):
+            elif element not in self.with_headline or share < _WRAPPER_SHARE[element in with_story]:
                 marked.add(element)
         return self.within(marked) | {element for element in self.within(own_headers) if element.tag not in HEADINGS}
 
@@ -275,6 +276,15 @@ class _Outline:
         return sizes
 
 
+def _headline_places(page: Page) -> list[int]:
+    """The blocks that may be the headline: first headings that the title repeats, longest first, then any h1."""
+    title_parts = {page.title, *_TITLE_SEPARATOR.split(page.title)}
+    headings = {place: block for place, block in enumerate(page.blocks) if block.element.tag in HEADINGS}
+    repeated = [place for place, block in headings.items() if block.text in title_parts]
+    repeated.sort(key=lambda place: -len(headings[place].text))
+    return repeated + [place for place, block in headings.items() if block.element.tag == "h1"]
+
+
 def _holder(element: Element) -> Element:
     return element.parent or element
 

@@ -28,6 +28,7 @@ LAYOUTS = {
     "unmarked_divs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><div>Imprint</div>",
     "unmarked_comments": f"<div class=a>{STORY}</div><div class=b>{f'<div><b>A reader</b><p>{NOISE}</div>' * 9}</div>",
     "unmarked_notices": f"<div class=a><p>{NOISE}</div><div class=b>{STORY}</div><div class=c><p>{NOISE}{LINKS}</div>",
+    "site_name": f"<title>Flood | Us</title><div><h1>Us</h1><p>{NOISE}</div><div class=b>{STORY.replace('h1', 'h2')}",
     "sections": f"<div>{LINKS}</div><div><div>{STORY.replace('<p>No', '</div><div><p>No')}</div></div>",
     "links_in_article": f"<article>{STORY}{LINKS}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td><a href=/>Home</a> | <a href=/c>Contact</a></table>",
