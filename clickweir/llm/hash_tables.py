@@ -16,18 +16,21 @@ from pyspark.sql import SparkSession
 
 from clickweir.llm.arrays import run_starts
 from clickweir.sources.file_tasks import Folder
+from clickweir.sources.storage import make_folder
 
 _BUCKET_SIZE_BITS = 5
+_MOUNTED = "file:"
 
 
 def make_mappable(spark: SparkSession, folder: str) -> None:
     """Let workers map a folder's files: in place if it is mounted, else from a copy that Spark fetches."""
-    if not folder.startswith("file:"):
+    if not folder.startswith(_MOUNTED):
+        make_folder(spark, folder)
         spark.sparkContext.addFile(folder, recursive=True)
 
 
 def _mappable_path(folder: str) -> str:
-    return folder.removeprefix("file:") if folder.startswith("file:") else SparkFiles.get(folder.split("/")[-1])
+    return folder.removeprefix(_MOUNTED) if folder.startswith(_MOUNTED) else SparkFiles.get(folder.split("/")[-1])
 
 
 @dataclass(frozen=True)

@@ -5,8 +5,10 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from clickweir.llm import hash_tables
 from clickweir.llm.hash_tables import HashTable
 from clickweir.llm.kneser_ney import NgramModel, with_scores
 from clickweir.llm.queries import ngram_scores, read_table
@@ -92,6 +94,22 @@ def test_odd_rows_under_a_reloaded_model_of_any_order(spark, tmp_path, order):
     assert_rows(scored, [(*row, *plain.scores(row[1])) for row in rows])
 
 
+def test_a_model_survives_lost_tasks_and_a_store_that_is_not_mounted(spark, tmp_path, monkeypatch):
+    write_shard = HashTable.write_shard
+
+    def write_then_fail(table, *arguments):
+        write_shard(table, *arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    monkeypatch.setattr(HashTable, "write_shard", write_then_fail)
+    monkeypatch.setattr(hash_tables, "_MOUNTED", "nothing:")
+    texts = [prose(seed, 200) for seed in range(5)]
+    docs, plain = documents(spark, list(enumerate(texts))), PlainModel(texts, 3)
+    scored = with_scores(docs, NgramModel.train(docs, f"{tmp_path}/model"))
+    assert_rows(scored, [(doc_id, text, *plain.scores(text)) for doc_id, text in enumerate(texts)])
+
+
 def test_a_model_of_no_texts_and_a_table_of_none(spark, tmp_path):
     model = NgramModel.train(documents(spark, []), f"{tmp_path}/model")
     assert_rows(with_scores(documents(spark, [(1, "a b")]), model), [(1, "a b", 3, 0, 0.0, 0.0, 1.0)])
