@@ -60,7 +60,7 @@ SCHEMAS["public_messages"] = SCHEMAS["hub_messages"]
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table. Ask for ``spread`` before heavy per-row work, so that ``PARSE_TASKS_SETTING`` applies."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    return _spread(table) if spread else table
+    return spread_for_parsing(table, table.columns[0]) if spread else table
 
 
 def stream_table(
@@ -73,9 +73,10 @@ def stream_table(
     """Read a table, a single file or a folder that files are added to, as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(streamable(spark, f"{folder}/{name}.parquet"))
-    return _spread(stream) if spread else stream
+    return spread_for_parsing(stream, stream.columns[0]) if spread else stream
 
 
-def _spread(rows: DataFrame) -> DataFrame:
+def spread_for_parsing(rows: DataFrame, by: str) -> DataFrame:
+    """Shuffle rows by a column if the session's ``PARSE_TASKS_SETTING`` asks for it."""
     tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
-    return rows.repartition(int(tasks), rows.columns[0]) if tasks else rows
+    return rows.repartition(int(tasks), by) if tasks else rows

@@ -179,7 +179,7 @@ def test_planted_misbehaving_publishers_are_flagged_and_no_others(spark, registr
 
     def send(publisher, event_ids, hours=40, clock_error=timedelta()):
         for event_id in event_ids:
-            time = utc("2024-01-25") + chance.randrange(hours) * HOUR
+            time = utc("2024-01-25") + chance.uniform(0, hours) * HOUR
             sent = int((time + clock_error).timestamp() * 1000) - chance.randrange(5000)
             content = body(event(event_id, stm=str(sent)))
             log.append(message(len(log), content, enqueued_time=time, publisher=publisher))
