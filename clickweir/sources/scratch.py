@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +11,7 @@ from clickweir.sources.cluster import is_single_machine
 from clickweir.sources.storage import qualified, staging_area, stored
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_SCOPE_PROPERTY = "clickweir.scratchScope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,19 +32,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder inside the shared folder."""
-    return qualified(spark, f"{_SCOPE.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove afterwards the scratch folders that this thread makes inside the block."""
-    parent = shared_folder(spark)
+    context, parent = spark.sparkContext, shared_folder(spark)
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
     with staging_area(spark, parent) as name:
-        outer = _SCOPE.set(f"{parent}/{name}")
+        context.setLocalProperty(_SCOPE_PROPERTY, f"{parent}/{name}")
         try:
             yield
         finally:
-            _SCOPE.reset(outer)
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
