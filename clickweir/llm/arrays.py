@@ -50,7 +50,10 @@ def with_computed(
 
 
 def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``size`` bytes (list elements, structs), without cutting any value."""
+    """Consecutive slices of about ``size`` bytes (list elements, structs), without cutting any value.
+
+    After each, Arrow's freed memory goes back to the system, so that a long-lived worker does not keep its peak.
+    """
     if pa.types.is_struct(values.type):
         lengths = np.ones(len(values), np.int64)
     else:
@@ -59,6 +62,7 @@ def slices(values: pa.Array, size: int) -> Iterator[pa.Array]:
     starts = run_starts(offsets_of(lengths)[:-1] // size).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+        pa.default_memory_pool().release_unused()
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -33,7 +33,7 @@ _PROBE = "It's  a\n\nprobe,\n of 12 cuts.\nÉtat\t x "
 _WORD_END = 256
 _NO_MERGE = 2**31
 _LOCKSTEP_SYMBOLS = 64
-_SLICE_BYTES = 2**23
+_SLICE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,15 @@ class _Words:
     opens_chunk: np.ndarray
 
     def chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Texts cut before each last space of a gap, which no word spans, and each text's first chunk."""
+        """Texts cut where no word goes on, and each text's first chunk.
+
+        That is before the last space of a gap, and before a comma or stop that follows a letter.
+        """
         data, offsets = bytes_of(texts)
+        before, after = data[:-1], data[1:]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data[1:])] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self.opens_chunk[data[1:]]
+        is_cut[: len(before)] = ((before == ord(" ")) | (before == ord("\n"))) & self.opens_chunk[after]
+        is_cut[1:-1] |= (before >= ord("a")) & (before <= ord("z")) & ((after == ord(",")) | (after == ord(".")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
@@ -163,9 +168,10 @@ class BpeTokenizer:
         opens_chunk[_SPACE_LEADS + [content.encode()[0] for content in added]] = False
         any_added = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
         words = _Words(library.normalizer, library.pre_tokenizer, re.compile(f"({any_added})"), opens_chunk)
-        chunks = words.chunks(pa.array([_PROBE]))[0].to_pylist()
-        if words.of(_PROBE) != [word for chunk in chunks for word in words.of(chunk.decode())]:
-            raise ValueError("the pre-tokenizer forms words across white space")
+        probe = " ".join([_PROBE, *added])
+        chunks = words.chunks(pa.array([probe]))[0].to_pylist()
+        if words.of(probe) != [word for chunk in chunks for word in words.of(chunk.decode())]:
+            raise ValueError("the pre-tokenizer forms words across white space or punctuation")
 
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in settings["model"]["merges"]]
         merges = _Merges(
