@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweir.llm.arrays import slices, text_or_empty, unused_name, with_computed
+from clickweir.llm.arrays import offsets_of, slices, text_or_empty, unused_name, with_computed
 from clickweir.llm.joins import broadcast_if_small
 from clickweir.operators.graphs import connected_components
 from clickweir.operators.hot_keys import Total, with_group_totals, with_looked_up
@@ -107,16 +107,14 @@ class GridJoin:
         return tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").drop("tile")
 
     def _spanning_forest(self, tiles: pa.ListArray) -> pa.RecordBatch:
-        members = tiles.flatten().to_numpy().view(np.uint64)
-        sizes = tiles.value_lengths().to_numpy()
-        tile_ends = np.repeat(np.cumsum(sizes), sizes)
+        """Compare every member with the next, then the next but one, and so on, largest tiles foremost."""
+        tiles = tiles.take(np.argsort(-tiles.value_lengths().to_numpy()))
+        members, sizes = tiles.flatten().to_numpy().view(np.uint64), tiles.value_lengths().to_numpy()
         points = self._unary_points(members)
         nodes, node_of = np.unique(members, return_inverse=True)
-        roots = np.arange(len(nodes))
-        pending = np.arange(len(members))
-        for gap in range(1, sizes.max()):
-            pending = pending[pending + gap < tile_ends[pending]]
-            near = pending[np.bitwise_count(points[pending] ^ points[pending + gap]) <= self.max_distance]
+        roots, gaps = np.arange(len(nodes)), np.arange(1, sizes[0])
+        for gap, end in zip(gaps, offsets_of(sizes)[np.searchsorted(-sizes, -gaps)]):
+            near = np.flatnonzero(np.bitwise_count(points[: end - gap] ^ points[gap:end]) <= self.max_distance)
             near = near[np.bitwise_count(members[near] ^ members[near + gap]) <= self.max_distance]
             roots = _united(roots, node_of[near], node_of[near + gap])
         linked, nodes = roots != np.arange(len(nodes)), nodes.view(np.int64)
