@@ -253,11 +253,12 @@ def _finish_shard(rows: pa.Table, tables: list[HashTable]) -> pa.Table:
     passed_on = [block for block in blocks if block["tally"]]
     if columns := _unpacked([block for block in blocks if block["records"]], n):
         hashes = _hashes(columns[:n])
-        first, counters = _summed(hashes, columns[n:])
+        order = _rough_order(hashes)
+        first, counters = _summed(hashes, columns[n:], order[np.argsort(hashes[order], kind="stable")])
         table.write_shard(shard, hashes[first], counters)
         counts = counters[0][counters[0] > 0]
         words = [ids[first[counters[0] > 0]] for ids in columns[:n]]
-        del columns, hashes, counters
+        del columns, hashes, order, counters
         sizes = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
         passed_on.append({"shard": shard, "tally": [n, shard, counts.sum(), *sizes]})
         if n > 1:
@@ -266,9 +267,14 @@ def _finish_shard(rows: pa.Table, tables: list[HashTable]) -> pa.Table:
     return pa.Table.from_pylist(passed_on, _BLOCK)
 
 
-def _summed(hashes: np.ndarray, counters: list, order: np.ndarray | None = None) -> tuple[np.ndarray, list]:
-    """One record of each run of equal hashes in ``order`` (default: ascending), and the runs' sums."""
-    order = np.argsort(hashes) if order is None else order
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """Order by all but the lowest bits, which carry each key's place: sorting is far faster than argsort."""
+    places = np.uint64(2 ** len(keys).bit_length() - 1)
+    return (np.sort(keys & ~places | np.arange(len(keys), dtype=np.uint64)) & places).view(np.int64)
+
+
+def _summed(hashes: np.ndarray, counters: list, order: np.ndarray) -> tuple[np.ndarray, list]:
+    """One record of each run of equal hashes in ``order``, and the runs' sums."""
     starts = run_starts(hashes[order])
     sums = [None if each is None else np.add.reduceat(each[order], starts, dtype=np.int64) for each in counters]
     return order[starts], sums
@@ -283,7 +289,7 @@ def _blocks(table: HashTable, words: list[np.ndarray], counters: list[np.ndarray
     hashes = _hashes(words)
     shards = table.shard_of(hashes)
     spare_bits = 64 - int(words[0].max(initial=1)).bit_length()
-    order = np.argsort(words[0].view(np.uint64) << spare_bits | hashes >> (64 - spare_bits))
+    order = _rough_order(words[0].view(np.uint64) << spare_bits | hashes >> (64 - spare_bits))
     first, counters = _summed(hashes, counters, order[np.argsort(shards[order], kind="stable")])
     shards, leading, *others = (column[first] for column in (shards, *words))
     starts = run_starts(shards)
