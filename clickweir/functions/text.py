@@ -44,32 +44,41 @@ def plain_decimal_sql(value: str) -> str:
     too many, so those try each precision in turn.
     """
     text = f"cast({value} AS string)"
-    is_long = "size BETWEEN 1e16 AND 9.223372036854775e18"
-    spelled = f"if({is_long}, {_whole_sql('size')}, {_spelled_sql('size')})"
-    unsigned = let_sql("size", f"abs({value})", spelled)
+    unsigned = let_sql("size", f"abs({value})", _spelled_sql(_shortest_sql("size")))
     return f"""CASE WHEN NOT coalesce(abs({value}) < double('inf'), false) THEN NULL
                     WHEN length({text}) <= 16 AND NOT contains({text}, 'E') THEN {text}
                     ELSE if({value} < 0, '-', '') || {unsigned} END"""
 
 
-def _whole_sql(size: str) -> str:
-    """Shorten a large whole number from its exact digits; the JVM's are shortened once already."""
-    exact = f"cast(try_cast({size} AS bigint) AS decimal(20, 0))"
-    candidates = ", ".join(f"cast(bround({exact}, {-zeros}) AS string)" for zeros in range(4, -1, -1))
-    return f"filter(array({candidates}), c -> cast(c AS double) = {size})[0] || '.0'"
+def _digits_sql(size: str) -> str:
+    """At least 17 ``digits`` of a positive double, and how many of them precede the ``point``.
 
+    The JVM's digits of a large whole number can be off in the last place, so those are multiplied out exactly.
+    """
+    scale = f"shiftleft(1L, greatest(0, int(log2({size})) - 60))"
+    exact = f"string(try_cast(try_cast({size} / {scale} AS bigint) AS decimal(19)) * try_cast({scale} AS decimal(18)))"
+    whole = let_sql("exact", exact, "named_struct('digits', exact, 'point', length(exact))")
+    parts = f"split(format_string('%.17e', {size}), 'e')"
+    printed = let_sql("s", parts, "named_struct('digits', replace(s[0], '.'), 'point', int(s[1]) + 1)")
+    return f"if({size} BETWEEN 1e16 AND 1e35, {whole}, {printed})"
 
-def _spelled_sql(size: str) -> str:
-    candidates = f"transform(sequence(0, 16), p -> format_string('%.' || p || 'e', {size}))"
-    shortest = f"filter({candidates}, c -> cast(c AS double) = {size})[0]"
-    split = let_sql(
-        "s",
-        f"split({shortest}, 'e')",
-        "named_struct('digits', replace(s[0], '.'), 'point', cast(s[1] AS int) + 1)",
-    )
+
+def _shortest_sql(size: str) -> str:
+    """The fewest ``digits`` that read back as a positive double, with their ``point``.
+
+    Each precision tries the nearest number and then the one above, as a power of two has more room upwards.
+    """
+    candidates = """flatten(transform(sequence(1, 17), p -> transform(
+        transform(array(int(substr(long.digits, p + 1) >= '5'), 1), up -> string(bigint(left(long.digits, p)) + up)),
+        r -> named_struct('digits', trim(TRAILING '0' FROM r), 'point', long.point + length(r) - p))))"""
+    first = f"filter({candidates}, c -> double('0.' || c.digits || 'e' || c.point) = {size})[0]"
+    return let_sql("long", _digits_sql(size), first)
+
+
+def _spelled_sql(number: str) -> str:
     return let_sql(
         "n",
-        split,
+        number,
         """CASE WHEN n.point <= 0 THEN '0.' || repeat('0', -n.point) || n.digits
                 WHEN n.point >= length(n.digits) THEN rpad(n.digits, n.point, '0') || '.0'
                 ELSE left(n.digits, n.point) || '.' || substr(n.digits, n.point + 1) END""",

@@ -21,6 +21,9 @@ def test_decimals_are_plain_and_shortest(spark):
     values = [0.0, -0.0, 1.0, 0.1 + 0.2, 1e7, 1e-4, -1234567.125, 2e23, 5e-324, 1.7976931348623157e308]
     values += [chance.randrange(10**6) * 10.0 ** chance.randrange(-12, 12) for _ in range(500)]
     values += [struct.unpack("d", chance.randbytes(8))[0] for _ in range(500)]
+    values += [chance.uniform(1.9e25, 3.9e25) for _ in range(500)]
+    values += [10 ** chance.uniform(15, 38) for _ in range(2000)]
+    values += [2.0**power for power in range(-1074, 1024)] + [float(f"1e{power}") for power in range(40)]
     rows = [(value, np.format_float_positional(value, trim="0")) for value in values if math.isfinite(value)]
     rows += [(value, None) for value in (None, math.nan, math.inf, -math.inf)]
     numbers = spark.createDataFrame([row[:1] for row in rows], "value double")
