@@ -147,11 +147,11 @@ def with_group_totals(
     return salted.join(complete, [*keys, _SLICE]).drop(_SLICE)
 
 
-def with_looked_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str) -> DataFrame:
-    """Left-join a table with one row per key, spreading the rows of a hot key by a column that varies."""
+def with_looked_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "left") -> DataFrame:
+    """Join a table with few rows per key, spreading the rows of a hot key by a column that varies."""
     salted = rows.withColumn(_SLICE, F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     answers = salted.select(key, _SLICE).distinct().join(table, key)
-    return salted.join(answers, [key, _SLICE], "left").drop(_SLICE)
+    return salted.join(answers, [key, _SLICE], how).drop(_SLICE)
 
 
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
