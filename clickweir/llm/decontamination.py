@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import text_or_empty, unused_name
-from clickweir.llm.joins import broadcast_if_small, row_key
+from clickweir.llm.joins import Lookup, broadcast_if_small, row_key
 from clickweir.operators.projection import with_computed_once
 from clickweir.sources.scratch import materialized
 
@@ -21,6 +21,8 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 _BLOCK_WORDS = 512
+# The items that share a window, such as an instruction that opens them all, are listed in up to so many parts.
+_ITEM_LISTS = 256
 # Which of about a million words of the Bloom filter a fingerprint belongs to, and its bits there.
 _SIEVE_WORD = f"fingerprint & {2**20 - 1} AS sieve_word"
 _SIEVE_BITS = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {shift}) & 63))" for shift in (20, 26, 32))
@@ -54,11 +56,12 @@ class BenchmarkIndex:
     """The windows of a benchmark with the ids of their items, and the fingerprints that lead to them.
 
     ``sieve`` is a Bloom filter of the fingerprints with a fixed greatest size. It is always broadcast, so
-    even against a benchmark too large for that, few fingerprints of clean documents reach a shuffle.
+    even against a benchmark too large for that, few fingerprints of clean documents reach a shuffle. Those
+    shuffles are salted, so a passage that many documents quote is spread over many tasks.
     """
 
-    windows: DataFrame
-    fingerprints: DataFrame
+    windows: Lookup
+    fingerprints: Lookup
     sieve: DataFrame
     schemes: tuple[_Winnowing, ...]
     window_words: int
@@ -87,9 +90,9 @@ class BenchmarkIndex:
         runs = worded.selectExpr(
             "item", f"explode(transform({starts}, i -> concat_ws(' ', slice(words, i, {window_words})))) AS window"
         )
-        windows = runs.groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items"))
-        windows = materialized(windows)
-        measured = windows.selectExpr("split(window, ' ') AS words").selectExpr(
+        parts = runs.groupBy("window", F.expr(f"pmod(hash(item), {_ITEM_LISTS}) AS part"))
+        windows = Lookup.of(parts.agg(F.expr("sort_array(collect_set(item)) AS items")).drop("part"), "window")
+        measured = windows.table.selectExpr("split(window, ' ') AS words").selectExpr(
             "words",
             "size(words) AS length",
             f"if(length = {window_words}, length, shiftleft(1, len(bin(length)) - 1)) AS guarantee",
@@ -97,14 +100,16 @@ class BenchmarkIndex:
         in_use = [row.guarantee for row in measured.select("guarantee").distinct().collect()]
         schemes = tuple(_Winnowing(words, min(gram_words, words)) for words in sorted(in_use or [window_words]))
         cases = " ".join(f"WHEN {each.guarantee} THEN {each.opening_sql('words')}" for each in schemes)
-        fingerprints = measured.groupBy(F.expr(f"CASE guarantee {cases} END AS fingerprint")).agg(
-            F.collect_set("length").alias("lengths")
-        )
-        sieve = materialized(fingerprints.groupBy(F.expr(_SIEVE_WORD)).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS bits")))
-        return cls(*map(broadcast_if_small, (windows, fingerprints)), F.broadcast(sieve), schemes, window_words)
+        by_fingerprint = measured.groupBy(F.expr(f"CASE guarantee {cases} END AS fingerprint"))
+        fingerprints = Lookup.of(by_fingerprint.agg(F.collect_set("length").alias("lengths")), "fingerprint")
+        sieve = fingerprints.table.groupBy(F.expr(_SIEVE_WORD)).agg(F.expr(f"bit_or({_SIEVE_BITS}) AS bits"))
+        return cls(windows, fingerprints, F.broadcast(materialized(sieve)), schemes, window_words)
 
     def occurrences(self, texts: DataFrame) -> DataFrame:
-        """Every occurrence of a window in rows of ``key`` and ``text``: key, start, length and items."""
+        """Every occurrence of a window in rows of ``key`` and ``text``: key, start, length and items.
+
+        An occurrence may have several rows, which together list all its items.
+        """
         hits = self._winnowed(texts, self.schemes[0])
         for scheme in self.schemes[1:]:
             hits = hits.unionByName(self._winnowed(texts, scheme))
@@ -112,9 +117,10 @@ class BenchmarkIndex:
         extensions = """flatten(transform(lengths, length -> transform(
             filter(sequence(0, runs - 1), shift -> shift + length <= size(words)),
             shift -> struct(first + shift, length, concat_ws(' ', slice(words, shift + 1, length))))))"""
-        hits = with_computed_once(hits.join(self.fingerprints, "fingerprint"), words=F.split("context", " "))
+        hits = self.fingerprints.matched(hits.drop("sieve_word", "bits"), salt_by="key")
+        hits = with_computed_once(hits, words=F.split("context", " "))
         extended = hits.selectExpr("key", f"inline_outer({extensions}) AS (start, length, window)")
-        return extended.join(self.windows, "window").drop("window")
+        return self.windows.matched(extended, salt_by="key").drop("window")
 
     def _winnowed(self, texts: DataFrame, scheme: _Winnowing) -> DataFrame:
         """Each selected k-gram, the ``first`` of the ``runs`` that can select it, and their words.

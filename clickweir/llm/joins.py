@@ -1,8 +1,11 @@
 """Keys and sides for joins that must stay safe at any size."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.operators.hot_keys import with_looked_up
 from clickweir.sources.scratch import materialized
 
 BROADCAST_BYTES = 64 * 2**20
@@ -17,6 +20,31 @@ def row_key(id_column: str, text_column: str) -> Column:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Store and measure a join side: up to ``BROADCAST_BYTES`` it is broadcast, beyond that shuffled."""
     table = materialized(rows)
+    return F.broadcast(table) if _is_small(table) else table
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table for joins in which very many rows may ask for the same key."""
+
+    table: DataFrame
+    key: str
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "Lookup":
+        """Store and measure the rows."""
+        table = materialized(rows)
+        return cls(table, key, _is_small(table))
+
+    def matched(self, rows: DataFrame, salt_by: str) -> DataFrame:
+        """The inner join: by broadcast up to ``BROADCAST_BYTES``, beyond that salted by a column that varies."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key)
+        return with_looked_up(materialized(rows), self.table, self.key, salt_by, how="inner")
+
+
+def _is_small(table: DataFrame) -> bool:
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
     (size,) = table.select(F.sum(row_bytes)).first()
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return (size or 0) <= BROADCAST_BYTES

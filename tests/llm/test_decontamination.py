@@ -61,6 +61,24 @@ def test_no_window_of_any_length_is_missed(spark, monkeypatch, gram_words, broad
     assert_rows(found, [brute_force(*row, items) for row in rows])
 
 
+def test_a_passage_that_all_items_and_documents_share_is_split_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    instruction = "choose the one answer that fits the following question best"
+    index = index_of(session, [(item, f"{instruction} q{item}") for item in range(600)])
+    assert index.windows.table.select(F.max(F.size("items"))).first()[0] < 20
+
+    docs = documents(session, [(doc_id, instruction) for doc_id in range(300)])
+    by_task = index.occurrences(docs.toDF("key", "text")).groupBy(F.spark_partition_id()).count()
+    loads = [row["count"] for row in by_task.collect()]
+    assert max(loads) < sum(loads) / 4
+    whole = 10, 10, list(range(600)), [{"start": 0, "end": 10}]
+    assert_rows(contamination(docs, index), [(doc_id, *whole) for doc_id in range(300)])
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     passage = prose(6, 30)
     items = [(1, passage), (1, passage), (None, "two words"), (2, None), (3, "?!")]
