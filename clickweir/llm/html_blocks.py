@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
+from clickweir.llm.html_names import BOILERPLATE_WORDS, naming_words
+
 # Classes of HTML elements, by how they affect the text around and inside them.
 _BLOCK = frozenset(
     """address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
@@ -18,6 +20,7 @@ _RAW_TEXT_END = {
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINERS = frozenset(["", *"article body center div html main section".split()])
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -40,14 +43,15 @@ _OVERLONG_NUMBER = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9])")
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A node of the page's tree; ``names`` holds its id, classes, role and item property."""
+    """A node of the page's tree; ``names`` holds its classes, role, item property, label and custom tag."""
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
-    names: str = ""
     depth: int = 0
     is_hidden: bool = False
     is_link: bool = False
+    id: str = ""
+    names: str = ""
 
 
 @dataclass(slots=True)
@@ -61,7 +65,10 @@ class Block:
 
 
 class Page:
-    """The block-level elements of a page, parents first, its visible text blocks in order, and its title."""
+    """The block-level elements of a page, parents first, its visible text blocks in order, and its title.
+
+    An inline element counts as block-level if it is named as boilerplate and stands outside running text.
+    """
 
     def __init__(self, html: str) -> None:
         root = Element("")
@@ -94,7 +101,8 @@ class Page:
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_hidden:
             text = _decoded(text)
-            self._pieces.append(text)
+            if self._pieces or text.strip():
+                self._pieces.append(text)
             if self._open[-1].is_link:
                 self._link_chars += len(text.strip())
 
@@ -107,12 +115,14 @@ class Page:
         if tag in _VOID or (not is_block and attributes.endswith("/") and tag != "a"):
             return
         outer, holder = self._open[-1], self._open_blocks[-1]
-        element = Element(tag, holder, "", holder.depth + 1, outer.is_hidden or tag in _UNSEEN, outer.is_link)
-        if attributes:
+        element = Element(tag, holder, holder.depth + 1, outer.is_hidden or tag in _UNSEEN, outer.is_link)
+        if attributes or "-" in tag:
             values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
             element.is_link |= tag == "a" and "href" in values
             element.is_hidden |= "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-            element.names = " ".join(filter(None, map(values.get, ("id", "class", "role", "itemprop"))))
+            if is_block or (holder.tag in _CONTAINERS and not self._pieces):
+                element.id, element.names = values.get("id", ""), _names_of(tag, values)
+                is_block = is_block or bool(naming_words(f"{element.id} {element.names}") & BOILERPLATE_WORDS)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
@@ -125,15 +135,15 @@ class Page:
         closed = None
         while self._open_tags[tag] and closed != tag:
             closed = self._open[-1].tag
-            if closed in _BLOCK:
+            if self._open[-1] is self._open_blocks[-1]:
                 if not self._open[-1].is_hidden:
                     self._end_block()
                 self._shallowest = min(self._shallowest, self._open_blocks.pop().depth - 1)
             self._open_tags[self._open.pop().tag] -= 1
 
     def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            element = self._open_blocks[-1]
+        if self._pieces:
+            text, element = " ".join("".join(self._pieces).split()), self._open_blocks[-1]
             depth_before = self.blocks[-1].element.depth if self.blocks else 0
             distance = depth_before + element.depth - 2 * self._shallowest
             self.blocks.append(Block(text, min(1.0, self._link_chars / len(text)), element, distance))
@@ -141,6 +151,13 @@ class Page:
         self._pieces, self._link_chars = [], 0
 
 
+def _names_of(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called besides its id. A label of several words is a title rather than a name."""
+    label = attributes.get("aria-label", "")
+    names = [attributes.get(name, "") for name in ("class", "role", "itemprop")]
+    return " ".join(filter(None, [*names, "" if " " in label else label, tag if "-" in tag else ""]))
+
+
 def _decoded(text: str) -> str:
     """Decode character references. A number too long for Python to read is shortened to one as invalid."""
     return unescape(_OVERLONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text

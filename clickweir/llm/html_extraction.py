@@ -6,8 +6,6 @@ neighbours on the page and siblings in the tree, and the minimum cut separates c
 that a short line inside an article stays while a long one inside a menu goes.
 """
 
-import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import sumprod
@@ -19,33 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweir.llm.arrays import text_or_empty, with_computed
-from clickweir.llm.html_blocks import HEADINGS, Block, Element, Page
+from clickweir.llm.html_blocks import HEADINGS, Block, Page
+from clickweir.llm.html_outline import IN_CONTAINER, Outline
 from clickweir.llm.min_cut import source_side
 
-# Tags, and words in ids, classes and roles, by which authors mark what is not the article.
-_BOILERPLATE_TAGS = frozenset("aside dialog fieldset footer form header menu nav search".split())
-_BOILERPLATE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion
-    disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-# Words by which they mark the article, and first words of classes that only describe it or its layout.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_TITLE_SEPARATOR = re.compile(" [-|:·–—»]+ ")
 _PROSE_TAGS = frozenset(("p", "blockquote", "pre"))
 _SENTENCE_ENDS = tuple(".!?:;\"'…”»。！？")
 
-# Log-odds that the markup adds: in boilerplate, and inside (or outside) each kind of article container.
+# Log-odds that the markup adds in boilerplate.
 _IN_BOILERPLATE = -20.0
-_IN_CONTAINER = {"article": 5.0, "main": 3.0}
-_IN_NAMED_CONTAINER = 2.0
-# A marked element with a headline merely wraps the page from this share of its text on, less around an article.
-_WRAPPER_SHARE = {False: 0.6, True: 0.25}
-_LEAD_CHARS, _LEAD_FACTOR = 80, 4
 _NEIGHBOUR_EDGE, _SIBLING_EDGE = 4.0, 1.0
 _CAPACITY_UNITS = 100
 _PULL_TO_PRIOR = 0.05
@@ -138,7 +118,7 @@ def _regressed(prior: Features, features: np.ndarray, labels: np.ndarray, counts
 
 def _labelled(page: Page) -> Iterator[tuple[list[float], bool]]:
     for evidence, features in _described(page):
-        if evidence in (_IN_BOILERPLATE, _IN_CONTAINER["article"]):
+        if evidence in (_IN_BOILERPLATE, IN_CONTAINER["article"]):
             yield list(map(float, features)), evidence > 0
 
 
@@ -155,7 +135,7 @@ def _edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, float]]:
 
 def _described(page: Page) -> Iterator[tuple[float, Features]]:
     """For each block the log-odds that its place in the markup adds, and its features."""
-    outline = _Outline(page)
+    outline = Outline(page)
     containers, certainty = outline.containers()
     in_container, in_densest = outline.within(containers), outline.within(outline.densest_part())
     headline_is_outside = not containers & outline.with_headline
@@ -178,121 +158,3 @@ def _described(page: Page) -> Iterator[tuple[float, Features]]:
             precedes_headline=place < outline.headline_place,
             in_densest_part=element in in_densest,
         )
-
-
-class _Outline:
-    """What a page's tree says about where its article is."""
-
-    def __init__(self, page: Page) -> None:
-        self._page = page
-        self._words = {element: _name_words(element.names) for element in page.elements if element.names}
-        headlines = _headline_places(page)
-        self.with_headline = self._holding({page.blocks[place].element for place in headlines})
-        self.boilerplate = self._boilerplate()
-        self._free_blocks = [block for block in page.blocks if block.element not in self.boilerplate]
-        self.headline_place = next((p for p in headlines if page.blocks[p].element not in self.boilerplate), -1)
-
-    def within(self, elements: set[Element]) -> set[Element]:
-        """The elements and all inside them."""
-        inside = set(elements)
-        for element in self._page.elements:
-            if element.parent in inside:
-                inside.add(element)
-        return inside
-
-    def containers(self) -> tuple[set[Element], float]:
-        """The elements marked as the article, bar small ones such as teasers, and how sure that mark is."""
-        sizes = self._text_sizes(self._free_blocks)
-        marked = {tag: {element for element in sizes if element.tag == tag} for tag in _IN_CONTAINER}
-        marked[None] = {element for element, words in self._words.items() if words & _CONTENT_WORDS}
-        for tag, elements in marked.items():
-            headed = {element for element in elements & self.with_headline if sizes[element]}
-            largest = max((sizes[element] for element in elements), default=0)
-            if headed or 4 * largest > sizes[self._page.elements[0]]:
-                sizeable = {element for element in elements if 3 * sizes[element] >= largest}
-                return headed if tag and headed else headed | sizeable, _IN_CONTAINER.get(tag, _IN_NAMED_CONTAINER)
-        return set(), 0.0
-
-    def densest_part(self) -> set[Element]:
-        """The element with the most unlinked text close below it, and its like siblings with much of their own.
-
-        Text counts in full for its parent and half for its grandparent. The first long block after the
-        headline favours its parent, so that a short article is not outweighed by its comments.
-        """
-        in_children, scores = Counter(), Counter()
-        for block in self._free_blocks:
-            in_children[_holder(block.element)] += _unlinked_size(block)
-        for holder, size in in_children.items():
-            scores[holder] += size
-            scores[_holder(holder)] += size / 2
-        following = self._page.blocks[self.headline_place + 1 :] if self.headline_place >= 0 else []
-        leads = (b for b in following if _unlinked_size(b) >= _LEAD_CHARS and b.element not in self.boilerplate)
-        if lead := next(leads, None):
-            scores[_holder(lead.element)] *= _LEAD_FACTOR
-        if not +scores:
-            return set()
-        best = max(scores, key=scores.get)
-        alike = (e for e in in_children if (e.parent, e.tag, e.names) == (best.parent, best.tag, best.names))
-        return {best, *(element for element in alike if 2 * in_children[element] >= in_children[best])}
-
-    def _boilerplate(self) -> set[Element]:
-        """All that lies in a marked element, unless that wraps the whole article or is its own heading."""
-        elements, sizes = self._page.elements, self._text_sizes(self._page.blocks)
-        with_main = self._holding({element for element in elements if element.tag == "main"})
-        articles = {element for element in elements if element.tag == "article"}
-        in_article, in_main = self.within(articles), self.within({e for e in with_main if e.tag == "main"})
-        with_story = self._holding(articles & self.with_headline)
-        marked, own_headers = set(), set()
-        for element in elements:
-            marks = self._words[element] & _BOILERPLATE_WORDS if element.names else set()
-            if element.tag in _BOILERPLATE_TAGS or (element in articles and element.parent in in_article):
-                marks.add(element.tag)
-            if not marks or element.tag in ("html", "body") or element in with_main:
-                continue
-            share = sizes[element] / max(1, sizes[elements[0]])
-            if marks == {"header"} and element not in with_story:
-                (own_headers if element in in_article or element in in_main else marked).add(element)
-            elif element not in self.with_headline or share < _WRAPPER_SHARE[element in with_story]:
-                marked.add(element)
-        return self.within(marked) | {element for element in self.within(own_headers) if element.tag not in HEADINGS}
-
-    def _holding(self, elements: set[Element]) -> set[Element]:
-        """The elements and all around them."""
-        around = set()
-        for element in elements:
-            while element and element not in around:
-                around.add(element)
-                element = element.parent
-        return around
-
-    def _text_sizes(self, blocks: Sequence[Block]) -> Counter:
-        """The unlinked characters of the blocks inside each element."""
-        sizes = Counter()
-        for block in blocks:
-            sizes[block.element] += _unlinked_size(block)
-        for element in reversed(self._page.elements[1:]):
-            if element in sizes:
-                sizes[element.parent] += sizes[element]
-        return sizes
-
-
-def _headline_places(page: Page) -> list[int]:
-    """The blocks that may be the headline: first headings that the title repeats, longest first, then any h1."""
-    title_parts = {page.title, *_TITLE_SEPARATOR.split(page.title)}
-    headings = {place: block for place, block in enumerate(page.blocks) if block.element.tag in HEADINGS}
-    repeated = [place for place, block in headings.items() if block.text in title_parts]
-    repeated.sort(key=lambda place: -len(headings[place].text))
-    return repeated + [place for place, block in headings.items() if block.element.tag == "h1"]
-
-
-def _holder(element: Element) -> Element:
-    return element.parent or element
-
-
-def _unlinked_size(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _name_words(names: str) -> set[str]:
-    spelled = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
-    return {word for words in spelled if words and words[0] not in _DESCRIPTIVE_WORDS for word in words}

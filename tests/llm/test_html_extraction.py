@@ -18,7 +18,8 @@ from tests.comparing import assert_rows, rows_of
 FIRST = "The river rose through the night, and by morning the lower road was closed to all traffic."
 SECOND = "Engineers expect the water to fall by Friday, although more rain is forecast for the hills."
 NOISE = "This long sentence belongs to the site rather than to the story, however much it may read like prose."
-STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
+BODY = f"<p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
+STORY = f"<h1>Flood</h1>{BODY}"
 ARTICLE = f"Flood\n\n{FIRST}\n\nNo.\n\n{SECOND}"
 LINKS = "<ul>" + "<li><a href='/x'>Another section</a>" * 4 + "</ul>"
 LAYOUTS = {
@@ -39,6 +40,21 @@ LAYOUTS = {
     "page_in_form": f"<body class=sidebar><form><div class=menu>{LINKS}</div><div>{STORY}</div><button>Go</form>",
     "unclosed_menu": f"<nav>{LINKS}<main>{STORY}</main><footer>{NOISE}</footer>",
     "unseen": f"<title>T</title><script>a='<p>x'</SCRIPT><!-- <p>x --><article>{STORY}<p hidden>{NOISE}<p></p><svg>x",
+    "state_class": f"<article class='post comments-open'>{STORY}</article><div id=comments>{f'<p>{NOISE}' * 9}</div>",
+    "outweighed_wrapper": f"<div class=sidebar-left><article>{STORY}</div><div id=comments>{f'<p>{NOISE}' * 30}</div>",
+    "inline_advert": f"<article>{STORY.replace('<p>No', f'<ins class=adsbygoogle>{NOISE}</ins><p>No')}</article>",
+    "custom_tags": f"<article>{STORY}<comment-list><p>{NOISE}</comment-list><amp-ad><div>{NOISE}</div></amp-ad>",
+    "captioned_comments": f"<article>{STORY}<section><h2>3 Comments</h2>{f'<div><p>{NOISE}</div>' * 3}</section>",
+    "labelled_advert": f"<article aria-label='The social side'>{STORY}<div aria-label=Advertisement><p>{NOISE}</div>",
+    "named_own_header": f"<div class=post><div class=entry-header><h1>Flood</div><div class=entry-content>{BODY}",
+    "teasers_with_h1": f"<article>{STORY}</article><aside><article><h1>Elsewhere</h1><p>{NOISE}</article></aside>",
+}
+LAYOUTS_WITHOUT_HEADLINE = {
+    "wrapper": f"<div class=content-sidebar-wrap><article>{BODY}</article><aside>{NOISE}</aside></div>",
+    "form": f"<form><div class=menu>{LINKS}</div><div class=content>{BODY}</div><div class=footer>{NOISE}</form>",
+    "state_class": f"<nav>{LINKS}</nav><article class='post comments-open'>{BODY}</article><footer>{NOISE}</footer>",
+    "teaser": f"<div>{BODY}</div><div class=sidebar><article><p>{NOISE}</article></div>",
+    "outweighed": f"<div class=a>{f'<p>{NOISE}' * 9}</div><article>{BODY}</article>",
 }
 
 
@@ -62,6 +78,25 @@ def test_the_article_is_found_in_layouts_that_training_never_saw(classifiers, la
     assert [classifier.main_text(LAYOUTS[layout]) for classifier in classifiers] == [ARTICLE, ARTICLE]
 
 
+@pytest.mark.parametrize("layout", LAYOUTS_WITHOUT_HEADLINE)
+def test_an_article_needs_no_headline(classifiers, layout):
+    found = [classifier.main_text(LAYOUTS_WITHOUT_HEADLINE[layout]) for classifier in classifiers]
+    assert found == [ARTICLE.removeprefix("Flood\n\n")] * 2
+
+
+def test_comments_alone_are_no_article(classifiers):
+    comment = f"<article><div class=content><p>{NOISE}</div><footer>Reply</footer></article>"
+    html = f"<nav>{LINKS}</nav><div id=comments>{comment * 3}</div>"
+    assert [classifier.main_text(html) for classifier in classifiers] == ["", ""]
+
+
+def test_anchors_and_names_in_running_text_mark_nothing(classifiers):
+    inner = f"<h2 id=side-effects>Side effects</h2><section id=binary-search><h2>Binary search</h2><p>{FIRST}</section>"
+    inner += "<pre><span class=comment># halve</span> n</pre><div>Its <span class=share>share</span> grew.</div>"
+    expected = "\n\n".join([ARTICLE, "Side effects", "Binary search", FIRST, "# halve n", "Its share grew."])
+    assert [classifier.main_text(f"<article>{STORY}{inner}") for classifier in classifiers] == [expected] * 2
+
+
 def test_lists_quotes_code_and_a_lone_link_stay_in_the_article(classifiers):
     inner = "<h2>Part</h2><ul><li>one<li>two</ul><blockquote><p>So.</blockquote>"
     inner += "<pre>a  = 1</pre><table><td>3<td>4</table>"
@@ -86,7 +121,8 @@ def test_odd_pages(spark):
 
 
 @pytest.mark.parametrize(
-    "piece", ["<div>word ", "<b><p>A line.", '<a href="', "<!--", "</i>x", "<p><a href=/>x</a><p>y."]
+    "piece",
+    ["<div>word ", "<b><p>A line.", '<a href="', "<!--", "</i>x", "<p><a href=/>x</a><p>y.", "<div><i id=ad><h2>x"],
 )
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
