@@ -1,5 +1,7 @@
 """Small text and ordering expressions."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A-Z only. Unlike ``lower``, this spares each JVM the seconds that Unicode's case tables take."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def sorted_list(names: Column | str) -> Column:
     """The distinct texts of an array, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(names)), ",")
