@@ -12,12 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.text import ascii_lower
 from clickweir.llm.arrays import text_or_empty, unused_name
 from clickweir.llm.joins import Lookup, broadcast_if_small, row_key
 from clickweir.operators.projection import with_computed_once
 from clickweir.sources.scratch import materialized
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}0-9A-Z]+"
 _BLOCK_WORDS = 512
@@ -157,7 +157,7 @@ def _least_sql(hashes: Sequence[str]) -> str:
 
 
 def _words(text_column: str) -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(text_column), _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
+    return F.regexp_extract_all(ascii_lower(text_or_empty(text_column)), F.lit(_WORD), 0)
 
 
 def _keyed_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
