@@ -16,7 +16,8 @@ from clickweir.sources.cluster import task_count
 from clickweir.sources.scratch import materialized
 
 _COPIES_PER_STRETCH = 2**16
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
+_TO_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timestampFormat": _TO_MICROSECONDS, "timestampNTZFormat": _TO_MICROSECONDS, "timeZone": "UTC"}
 
 
 def with_shards(
@@ -33,11 +34,9 @@ def with_shards(
         raise ValueError("shards and virtual nodes must be positive, and slack must not be negative")
     spark = rows.sparkSession
     points, owners = _ring(spark, shards, virtual_nodes)
-    keyed = rows.select(F.xxhash64(key_column).alias("position"), F.struct("*").alias("row"))
-    distinct = keyed.groupBy("position", "row").agg(F.count("*").alias("copies"))
     # An arc's rows are ranked by a hash of their content, so that ranges of it split even a single key.
     placed = materialized(
-        distinct.select(
+        _distinct_rows(rows, key_column).select(
             _arc_of(F.col("position"), points).alias("arc"),
             F.xxhash64(F.to_json("row", _EXACT_TIMES)).alias("turn"),
             "row",
@@ -60,6 +59,19 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000)
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
 
 
+def _distinct_rows(rows: DataFrame, key_column: str) -> DataFrame:
+    """Each distinct ``row`` with its ``position`` on the ring and its ``copies``. Variants are compared as JSON."""
+    names = {f"column{number}": name for number, name in enumerate(rows.columns)}
+    numbered = rows.select(F.xxhash64(key_column), "*").toDF("position", *names)
+    with_variant = [field.name for field in numbered.schema if '"variant"' in field.dataType.json()]
+    keys = [F.to_json(F.struct(name), _EXACT_TIMES) if name in with_variant else name for name in numbered.columns]
+    counted = numbered.groupBy(keys).agg(
+        F.count("*").alias("copies"), *(F.any_value(name).alias(name) for name in with_variant)
+    )
+    row = F.struct(*(F.col(column).alias(name) for column, name in names.items()))
+    return counted.select("position", row.alias("row"), "copies")
+
+
 def _ring(spark: SparkSession, shards: int, virtual_nodes: int) -> tuple[list[int], list[int]]:
     """The ascending positions of all virtual nodes, and the shard of each."""
     nodes = spark.range(shards * virtual_nodes).selectExpr(

@@ -57,6 +57,13 @@ def test_hot_keys_repeated_rows_and_clashing_names(spark, monkeypatch):
     assert_even_and_gapless(sharded, 8)
 
 
+def test_rows_may_differ_only_in_a_variant(spark):
+    rows = spark.range(9).selectExpr("1 AS doc_id", "parse_json(string(id % 3)) AS meta", "map(1, array(meta)) AS more")
+    sharded = with_shards(rows, 2)
+    assert_rows(sharded.selectExpr("int(meta)", "int(more[1][0])"), [(n % 3, n % 3) for n in range(9)])
+    assert_even_and_gapless(sharded, 2)
+
+
 def test_fewer_rows_than_shards_or_none(spark):
     assert_even_and_gapless(with_shards(documents(spark, [(1, "a"), (2, "a")]), 8), 8)
     assert with_shards(documents(spark, []), 8).collect() == []
