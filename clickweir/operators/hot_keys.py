@@ -14,7 +14,8 @@ from clickweir.operators.projection import with_computed_once
 from clickweir.sources.cluster import task_count
 
 _SLICE = "_slice"
-_SALTS = 1024
+_MIN_SALTS = 1024
+_SALTS_PER_TASK = 4
 _CUTS_PER_TASK = 16
 _MAX_CUTS = 8191
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timeZone": "UTC"}
@@ -138,7 +139,7 @@ def with_group_totals(
 
     Rows meet their totals on the keys and a hash of ``salt_by``, columns that vary within a key.
     """
-    salted = rows.withColumn(_SLICE, F.pmod(F.hash(*salt_by), F.lit(_SALTS)))
+    salted = _salted(rows, salt_by)
     partial = salted.groupBy(*keys, _SLICE).agg(
         *(total.aggregate(total.value).alias(name) for name, total in totals.items())
     )
@@ -149,11 +150,17 @@ def with_group_totals(
 
 def with_looked_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "left") -> DataFrame:
     """Join a table with few rows per key, spreading the rows of a hot key by a column that varies."""
-    salted = rows.withColumn(_SLICE, F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    salted = _salted(rows, [salt_by])
     answers = salted.select(key, _SLICE).distinct().join(table, key)
     return salted.join(answers, [key, _SLICE], how).drop(_SLICE)
 
 
+def _salted(rows: DataFrame, salt_by: Sequence[str]) -> DataFrame:
+    """Cut each key into enough slices for a hot one to reach every task, however large the cluster."""
+    salts = max(_MIN_SALTS, _SALTS_PER_TASK * task_count(rows.sparkSession))
+    return rows.withColumn(_SLICE, F.pmod(F.hash(*salt_by), F.lit(salts)))
+
+
 def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each distinct non-null integer of a group with the ranks that it fills, and the group's size."""
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("copies"))
