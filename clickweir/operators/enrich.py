@@ -21,10 +21,12 @@ from clickweir.operators.entities import (
     VALID,
     contexts_sql,
     custom_events_sql,
+    explode_entities,
     first_field_sql,
+    schemas_to_compile,
     verdict_sql,
 )
-from clickweir.operators.payloads import message_events_sql, with_tracker_columns
+from clickweir.operators.payloads import explode_payloads, message_events_sql, with_tracker_columns
 from clickweir.sources.registry import Registry
 
 MALFORMED_PAYLOAD = "malformed_payload"
@@ -98,6 +100,11 @@ def with_collector_time(messages: DataFrame) -> DataFrame:
     return messages.withColumn("collector_tstamp", whole_seconds("enqueued_time"))
 
 
+def schemas_for_messages(messages: DataFrame, registry: Registry) -> Registry:
+    """Those of a registry's schemas that a plan needs to judge the messages."""
+    return schemas_to_compile(registry, lambda: explode_entities(explode_payloads(messages)))
+
+
 def check_messages(messages: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
     """The checked events of log messages; an unreadable message is one bad event."""
     return check_events(with_collector_time(messages), message_events_sql(), "body", registry, etl_time)

@@ -9,9 +9,8 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from clickweir.functions.schema_types import merged_fields, type_sql, typed_sql
 from clickweir.functions.sql_text import identifier, literal, literals
 from clickweir.functions.tracker import TRACKER_COLUMNS
-from clickweir.operators.enrich import Enrichment, check_messages, is_good
-from clickweir.operators.entities import entity_type, explode_entities, schemas_to_compile
-from clickweir.operators.payloads import explode_payloads
+from clickweir.operators.enrich import Enrichment, check_messages, is_good, schemas_for_messages
+from clickweir.operators.entities import entity_type
 from clickweir.operators.projection import aliased
 from clickweir.sources.registry import Registry
 from clickweir.sources.storage import no_rows
@@ -90,7 +89,7 @@ def good_flat_events(
     messages: DataFrame, registry: Registry, keep: Sequence[str] = (), enrichments: Sequence[Enrichment] = ()
 ) -> DataFrame:
     """The good events of log messages as flat events, with a column for every type in the registry."""
-    compiled = schemas_to_compile(registry, lambda: explode_entities(explode_payloads(messages)))
+    compiled = schemas_for_messages(messages, registry)
     flat = flatten_events(check_messages(messages, compiled).where(is_good()), compiled, keep, enrichments)
     absent = entity_fields({uri: schema for uri, schema in registry.items() if uri not in compiled})
     return flat.selectExpr("*", *aliased({f.name: f"cast(NULL AS {type_sql(f.dataType)})" for f in absent}))

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweir.functions.times import LOCAL_ZONE
 from clickweir.operators.bookkeeping import ControlTables, LoadSettings
-from clickweir.operators.enrich import check_messages
-from clickweir.operators.entities import explode_entities, schemas_to_compile
-from clickweir.operators.payloads import explode_payloads
+from clickweir.operators.enrich import check_messages, schemas_for_messages
 from clickweir.sources.registry import Registry, load_registry
 from clickweir.sources.scratch import scratch_folder
 from clickweir.sources.tables import read_table
@@ -31,8 +29,7 @@ def messages_to_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def registry_for(messages: DataFrame, folder: str) -> Registry:
     """Those of the folder's schemas that a plan needs to judge the messages."""
-    whole = registry(messages.sparkSession, folder)
-    return schemas_to_compile(whole, lambda: explode_entities(explode_payloads(messages)))
+    return schemas_for_messages(messages, registry(messages.sparkSession, folder))
 
 
 def checked_events(spark: SparkSession, folder: str, log: str = "hub_messages") -> DataFrame:

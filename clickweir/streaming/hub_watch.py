@@ -1,8 +1,8 @@
 """Live views of the message log's health.
 
-Rates are streaming aggregations whose state grows with hubs and time, not with messages. By default they
-set no watermark, so no message is ever dropped as late. Where ``max_lateness`` is given, such as
-``"7 days"``, older groups leave the state and their rows in the table no longer change.
+No message is dropped as late. Only throughput keeps state in Spark's store, which grows with hubs and time but
+not with messages. Where its ``max_lateness`` is given, such as ``"7 days"``, older windows leave the state and
+their rows in the table no longer change.
 """
 
 from datetime import timedelta
@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweir.functions.times import HOUR, micros, time_slot
-from clickweir.operators.enrich import ERROR_CODES, check_messages, is_good
+from clickweir.operators.enrich import ERROR_CODES, check_messages, is_good, schemas_for_messages
 from clickweir.operators.log_audit import body_bytes
 from clickweir.sources.registry import Registry
 from clickweir.sources.scratch import materialized
 from clickweir.sources.storage import no_rows
 from clickweir.sources.tables import HUB, PARTITION
-from clickweir.streaming.runner import LiveTable, start_batches, start_upserting, table_for
+from clickweir.streaming.runner import History, LiveTable, start_batches, start_upserting, table_for
 
 # A silence lasts between two times in microseconds, of which this one stands for an open end.
 _NEVER = 2**61
@@ -35,14 +35,16 @@ def start_throughput(
     interval: str | None = None,
 ) -> LiveTable:
     """Each hub's messages, bytes and active partitions in sliding windows."""
-    sliding = F.window("enqueued_time", length, slide)
-    windows = _watermarked(messages, max_lateness).groupBy(*HUB, sliding).agg(
+    if max_lateness:
+        messages = messages.withWatermark("enqueued_time", max_lateness)
+    windows = messages.groupBy(*HUB, F.window("enqueued_time", length, slide)).agg(
         F.count("*").alias("messages"),
         F.sum(body_bytes()).alias("body_bytes"),
         F.max(body_bytes()).alias("largest_body"),
         F.size(F.collect_set("partition_id")).cast("bigint").alias("active_partitions"),
     )
-    return start_upserting(_by_start(windows, "window_start"), [*HUB, "window_start"], folder, interval)
+    by_start = windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", "window_start")
+    return start_upserting(by_start, [*HUB, "window_start"], folder, interval)
 
 
 def start_bad_rate_alerts(
@@ -51,37 +53,45 @@ def start_bad_rate_alerts(
     folder: str,
     min_events: int = 20,
     max_bad_percent: float = 10,
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> LiveTable:
     """The hours in which a hub's share of bad events is too high, with the most frequent error.
 
-    An alert is withdrawn if later messages bring its hour back under the limit.
+    Each micro-batch stores its counts by hub and hour, and judges again the hours that it touches. An alert is
+    withdrawn if later messages bring its hour back under the limit.
     """
-    ranking = ", ".join(
-        f"struct(-count_if(array_contains(errors.code, '{code}')) AS rank, '{code}' AS code)"
-        for code in ERROR_CODES
-    )
-    hours = (
-        check_messages(_watermarked(messages, max_lateness), registry)
-        .groupBy(*HUB, F.window("enqueued_time", "1 hour"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(~is_good()).alias("bad_events"),
-            (F.count_if(~is_good()) / F.count("*")).alias("bad_share"),
-            F.expr(f"least({ranking}).code AS top_error"),
-        )
-    )
+    no_counts = _hourly_counts(no_rows(messages.sparkSession, messages.schema), registry={})
+    history = History(no_counts, folder)
+    table = table_for(_bad_rates(no_counts), [*HUB, "hour_start"], folder)
     is_alert = F.expr(f"events >= {min_events} AND bad_events * 100 > events * {max_bad_percent}")
-    return start_upserting(_by_start(hours, "hour_start"), [*HUB, "hour_start"], folder, interval, ~is_alert)
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        arrived, earlier = history.record(_hourly_counts(batch, registry), batch_id)
+        recent = earlier.where(F.col("hour") >= arrived.select(F.min("hour")).first()[0])
+        touched = recent.join(arrived.select("hour").distinct(), "hour", "left_semi")
+        table.upsert(_bad_rates(touched.unionByName(arrived)), batch_id, deleted=~is_alert)
 
-def _watermarked(messages: DataFrame, max_lateness: str | None) -> DataFrame:
-    return messages.withWatermark("enqueued_time", max_lateness) if max_lateness else messages
+    return LiveTable(start_batches(messages, update, folder, interval), table)
 
 
-def _by_start(windows: DataFrame, name: str) -> DataFrame:
-    return windows.withColumn("window", F.col("window.start")).withColumnRenamed("window", name)
+def _hourly_counts(messages: DataFrame, registry: Registry) -> DataFrame:
+    """By hub and ``hour``, how many events there are, how many are bad, and how many carry each error code."""
+    events = check_messages(messages.dropna(subset="enqueued_time"), schemas_for_messages(messages, registry))
+    return events.groupBy(*HUB, time_slot("enqueued_time", HOUR).alias("hour")).agg(
+        F.count("*").alias("events"),
+        F.count_if(~is_good()).alias("bad_events"),
+        *(F.count_if(F.array_contains("errors.code", code)).alias(code) for code in ERROR_CODES),
+    )
+
+
+def _bad_rates(counts: DataFrame) -> DataFrame:
+    ranking = ", ".join(f"struct(-sum({code}) AS rank, '{code}' AS code)" for code in ERROR_CODES)
+    return counts.groupBy(*HUB, F.timestamp_micros(F.col("hour") * micros(HOUR)).alias("hour_start")).agg(
+        F.sum("events").alias("events"),
+        F.sum("bad_events").alias("bad_events"),
+        (F.sum("bad_events") / F.sum("events")).alias("bad_share"),
+        F.expr(f"least({ranking}).code AS top_error"),
+    )
 
 
 def start_silence_watch(

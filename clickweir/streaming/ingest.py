@@ -1,6 +1,7 @@
 """Continuous ingestion and archiving of the message log."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +12,9 @@ from clickweir.operators.routing import EventRouter
 from clickweir.sources.archive import MessageArchive
 from clickweir.sources.event_store import EventStore
 from clickweir.sources.registry import Registry
+from clickweir.sources.storage import no_rows
 from clickweir.sources.tables import EVENT_POSITION
-from clickweir.streaming.runner import LiveTable, batch_name, start_batches, start_merging, table_for
+from clickweir.streaming.runner import LiveTable, batch_name, start_batches, table_for
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,13 @@ def start_deduplicated_ingest(
     messages: DataFrame, registry: Registry, folder: str, interval: str | None = None
 ) -> LiveTable:
     """Keep one flat event per hub and event id: the first, however much later its resends come."""
-    events = good_flat_events(messages, registry, keep=[*EVENT_POSITION, "enqueued_time"])
-    return start_merging(events, table_for(events, HUB_EVENT, folder, first_arrivals), folder, interval)
+    events_of = partial(good_flat_events, registry=registry, keep=[*EVENT_POSITION, "enqueued_time"])
+    table = table_for(events_of(no_rows(messages.sparkSession, messages.schema)), HUB_EVENT, folder, first_arrivals)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(events_of(batch).select(table.schema.names), batch_id)
+
+    return LiveTable(start_batches(messages, merge, folder, interval), table)
 
 
 def start_capture(

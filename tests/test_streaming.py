@@ -121,6 +121,37 @@ def test_an_alert_is_withdrawn_when_later_messages_are_good(deliver, registry):
     assert_rows(deliver("hub_messages", [message(11, body(*[event()] * 180))], alerts), [])
 
 
+@pytest.fixture
+def large_registry():
+    return {
+        f"iglu:v/t{n // 25}/jsonschema/1-0-{n % 25}": {"required": [f"f{n}"], "properties": {f"f{n}": {"minimum": n}}}
+        for n in range(2500)
+    }
+
+
+def test_alerts_judge_each_batch_by_its_own_part_of_a_large_registry(deliver, large_registry):
+    def alerts(log, folder):
+        live = hub_watch.start_bad_rate_alerts(log, large_registry, folder, min_events=2)
+        return live.result().select("events", "bad_events", "top_error")
+
+    sent = [entity("v/t0/jsonschema/1-0-1"), entity("v/t99/jsonschema/1-0-24", f2499=2499)]
+    assert_rows(deliver("hub_messages", [message(0, body(event(custom=sent[0])))], alerts), [])
+    later = [message(1, body(event(custom=sent[1]))), message(2, None, enqueued_time=None)]
+    assert_rows(deliver("hub_messages", later, alerts), [(2, 1, "schema_violation")])
+    assert_rows(deliver("hub_messages", [], alerts), [(2, 1, "schema_violation")])
+
+
+def test_deduplicated_batches_may_use_different_parts_of_a_large_registry(deliver, large_registry):
+    def events(log, folder):
+        stored = start_deduplicated_ingest(log, large_registry, folder).result()
+        return stored.select("event_id", "unstruct_event_v_t0_1.f1", "unstruct_event_v_t99_1.f2499")
+
+    first, other = entity("v/t0/jsonschema/1-0-1", f1="x"), entity("v/t99/jsonschema/1-0-24", f2499="y")
+    deliver("hub_messages", [message(0, body(event("a", custom=first)))], events)
+    later = [message(1, body(event("a", custom=other), event("b", custom=other)))]
+    assert_rows(deliver("hub_messages", later, events), [("a", "x", None), ("b", None, "y")])
+
+
 def test_old_windows_are_final_only_if_a_lateness_is_given(deliver):
     def windows(log, folder):
         live = hub_watch.start_throughput(log, folder, "1 day", "1 day", max_lateness="2 days")
