@@ -154,3 +154,12 @@ def test_a_window_lists_no_folder_of_another_hub_or_month(spark, tmp_path):
     day = (date(2024, 1, 30) - date(1970, 1, 1)).days
     (found,) = _find_days({"event_namespace": "ns", "event_hub": "hub", "days": [[day, day]]}, watched)
     assert len(listed) == 4 and all(found["folder"].startswith(path) for path in listed)
+
+
+def test_the_messages_of_one_busy_file_reach_several_tasks(spark, log, tmp_path):
+    archive = MessageArchive(spark, str(tmp_path))
+    archive.append(log.where("event_hub = 'hub' AND partition_id = 0"), "batch")
+    rows = [("ns", "hub", utc("2024-01-01"), utc("2024-02-01"))]
+    windows = spark.createDataFrame(rows, ["event_namespace", "event_hub", "window_start", "window_end"])
+    tasks = [task for (task,) in archive.read_windows(windows).selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 200 and max(map(tasks.count, tasks)) < 100
