@@ -1,6 +1,7 @@
 """Batch ingestion, replay of dead letters and rebuilding from captured archives."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickweir.functions.times import local_date
 from clickweir.operators.routing import EventRouter, letter_identity, split_routed
@@ -32,7 +33,7 @@ def replay_dead_letters(
     fields. Events that still fail are written as dead letters to ``remaining_path``.
     """
     identity = letter_identity(dead_letters)
-    routed = materialized(router.route_dead_letters(dead_letters.dropDuplicates(identity)))
+    routed = materialized(router.route_dead_letters(_once_each(dead_letters, identity)))
     store = EventStore(routed, events_path, remaining_path)
     if sql_name:
         store.events.register(sql_name)
@@ -42,6 +43,17 @@ def replay_dead_letters(
     return store
 
 
+def _once_each(letters: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop repeated letters. Each holds a whole message, so repeats are found by identity alone."""
+    counts = letters.groupBy(F.struct(identity).alias("repeated")).count()
+    repeated = materialized(counts.where("count > 1").select("repeated"))
+    if repeated.isEmpty():
+        return letters
+    is_repeated = F.struct(identity) == F.col("repeated")
+    copies = letters.join(repeated, is_repeated, "left_semi")
+    return letters.join(repeated, is_repeated, "left_anti").unionByName(copies.dropDuplicates(identity))
+
+
 def rebuild_days(messages: DataFrame, router: EventRouter, folder: str) -> tuple[DayTable, DayTable]:
     """Rebuild an event table and its dead letters, both in day folders, from archived messages.
 

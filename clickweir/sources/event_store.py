@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 
 from clickweir.sources.batch_table import BatchTable
+from clickweir.sources.cluster import tuned
 from clickweir.sources.storage import make_folder, staging_area
 
 # Holds the dead letters while a batch is staged. In the event table's files it is always null.
 LETTER_COLUMN = "_dead_letter"
+# Unless a task may keep more files open than there are outcomes, it sorts all its rows by outcome first.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 class EventStore:
@@ -38,7 +41,8 @@ class EventStore:
         sides = routed.selectExpr("good.*", f"to_json(bad) AS {LETTER_COLUMN}", "bad IS NULL AS `is-good`")
         with staging_area(spark, self.events.path) as name:
             staging = f"{self.events.path}/{name}"
-            sides.write.parquet(staging, partitionBy="is-good")
+            with tuned(spark, _OPEN_FILES_SETTING, 3):
+                sides.write.parquet(staging, partitionBy="is-good")
             good, bad = f"{staging}/is-good=true", f"{staging}/is-good=false"
             for side in (good, bad):
                 make_folder(spark, side)
