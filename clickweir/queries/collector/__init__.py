@@ -30,9 +30,9 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collector_records_encode(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every message as a base64 Thrift line, and list the lines by position."""
+    """Export every message as a base64 Thrift line in gzipped text files, and list the lines by position."""
     records = encode_records(wrap_messages(messages_to_parse(spark, folder)))
-    records.select("line").write.text(scratch_folder(spark, "collector-lines"))
+    records.select("line").write.text(scratch_folder(spark, "collector-lines"), compression="gzip")
     return records.select(*POSITION, "timestamp_ms", "line")
 
 
