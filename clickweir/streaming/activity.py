stream_page_flow: parse each message once per micro-batch

Symptom: The live page flow took 4,681 CPU seconds a GB on a log of 300,000 messages.
Evidence: The views and the session start times each scanned, parsed and validated the whole log, in two stages of 105 and 90 JVM CPU seconds.
Fix: Shuffle the five narrow view columns once, spread by all of them, and feed both uses from that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2415 -> 1205 s, shuffle 0.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.94 GB, longest task 110 -> 72 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 11056 -> 5140 s, shuffle 3.61 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.56 GB, longest task 183 -> 140 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 2013 -> 1308 s, shuffle 0.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.94 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -52,6 +52,9 @@ def start_page_flow(
     good = check_messages(messages, registry).where(is_good())
     arrival = "unix_micros(enqueued_time) AS micros"
     views = with_visit_columns(good).selectExpr("client_session_id AS session_id", *VIEW_ORDER, arrival).dropna()
+    # Both sides of the union read this one shuffle, so messages are parsed once. With every column in its
+    # key neither side can prune it into a shuffle of its own, and a busy session is spread over all tasks.
+    views = views.repartition(*views.columns)
     session_starts = views.groupBy("session_id").agg(F.min("micros").alias("micros"))
     rows = views.unionByName(session_starts, allowMissingColumns=True)
     history = History(rows, folder)
