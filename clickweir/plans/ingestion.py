@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickweir.functions.times import local_date
 from clickweir.operators.routing import EventRouter, letter_identity, split_routed
 from clickweir.sources.day_table import DAY_COLUMN, DayTable
-from clickweir.sources.event_store import EventStore
+from clickweir.sources.event_store import EventStore, materialized_by_side
 from clickweir.sources.scratch import materialized
 from clickweir.sources.tables import POSITION
 
@@ -33,7 +33,7 @@ def replay_dead_letters(
     fields. Events that still fail are written as dead letters to ``remaining_path``.
     """
     identity = letter_identity(dead_letters)
-    routed = materialized(router.route_dead_letters(_once_each(dead_letters, identity)))
+    routed = materialized_by_side(router.route_dead_letters(_once_each(dead_letters, identity)))
     store = EventStore(routed, events_path, remaining_path)
     if sql_name:
         store.events.register(sql_name)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from clickweir.sources.batch_table import BatchTable
 from clickweir.sources.cluster import tuned
+from clickweir.sources.scratch import scratch_folder
 from clickweir.sources.storage import make_folder, staging_area
 
 # Holds the dead letters while a batch is staged. In the event table's files it is always null.
@@ -48,3 +49,15 @@ class EventStore:
                 make_folder(spark, side)
             self.dead_letters.append_encoded(spark.read.schema(f"{LETTER_COLUMN} string").parquet(bad), batch)
             self.events.adopt(good, batch)
+
+
+def materialized_by_side(routed: DataFrame) -> DataFrame:
+    """Write routed events as a scratch table in which a reader of one side skips the files of the other."""
+    spark = routed.sparkSession
+    folder = scratch_folder(spark, "routed")
+    marked = routed.selectExpr("good", "bad", "if(bad IS NULL, 'good', 'bad') AS side")
+    with tuned(spark, _OPEN_FILES_SETTING, 3):
+        marked.write.parquet(folder, partitionBy="side")
+    table = spark.read.schema(marked.schema).parquet(folder)
+    good, bad = (table.where(table.side == side).select(side) for side in ("good", "bad"))
+    return good.unionByName(bad, allowMissingColumns=True)
