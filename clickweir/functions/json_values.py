stream_page_flow: validate only events that can be screen views

Symptom: The live page flow still took 2,091 CPU seconds a GB, nearly all of it in parsing and validation.
Evidence: That stage spent 85 JVM CPU seconds on the entities of all events in 300,000 messages, to keep only the 285,296 screen views.
Fix: check_messages takes an optional custom event name and drops events whose JSON cannot spell it before it parses their entities. Events with Unicode escapes are always checked, so no view is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2415 -> 1205 s, shuffle 0.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.94 GB, longest task 110 -> 72 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 11056 -> 5140 s, shuffle 3.61 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.56 GB, longest task 183 -> 140 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 2013 -> 1308 s, shuffle 0.60 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.94 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -41,6 +41,14 @@ def _without_lone_surrogates_sql(text: str) -> str:
     return f"if(contains({text}, {literal(r'\u')}), {moved}, {text})"
 
 
+def may_hold_word_sql(text: str, word: str) -> str:
+    """False only if no string in the JSON text can contain the word, which takes no parsing to tell.
+
+    The word must consist of letters, digits and ``._-``, which JSON can spell only as they are or by their code.
+    """
+    return f"(contains({text}, {literal(word)}) OR contains({text}, {literal(r'\u')}))"
+
+
 def has_type_sql(value: str, json_type: str) -> str:
     """Whether a variant has the JSON type; an integer is also a number, but ``1.0`` no integer."""
     kind = f"schema_of_variant({value})"

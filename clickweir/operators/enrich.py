@@ -11,6 +11,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweir.functions.json_values import may_hold_word_sql
 from clickweir.functions.sql_text import let_sql, literal, struct_sql
 from clickweir.functions.text import sorted_list
 from clickweir.functions.times import whole_seconds
@@ -33,6 +34,9 @@ MALFORMED_PAYLOAD = "malformed_payload"
 INVALID_FIELD = "invalid_field"
 ERROR_CODES = (INVALID_FIELD, MALFORMED_PAYLOAD, SCHEMA_NOT_FOUND, SCHEMA_VIOLATION)
 
+# The name of the custom event that says which screen is shown.
+SCREEN_VIEW = "screen_view"
+
 # Adds columns to checked events; the event table keeps them.
 Enrichment = Callable[[DataFrame], DataFrame]
 
@@ -105,9 +109,18 @@ def schemas_for_messages(messages: DataFrame, registry: Registry) -> Registry:
     return schemas_to_compile(registry, lambda: explode_entities(explode_payloads(messages)))
 
 
-def check_messages(messages: DataFrame, registry: Registry, etl_time: datetime | None = None) -> DataFrame:
-    """The checked events of log messages; an unreadable message is one bad event."""
-    return check_events(with_collector_time(messages), message_events_sql(), "body", registry, etl_time)
+def check_messages(
+    messages: DataFrame, registry: Registry, etl_time: datetime | None = None, custom_event: str | None = None
+) -> DataFrame:
+    """The checked events of log messages; an unreadable message is one bad event.
+
+    Given the name of a ``custom_event``, events that cannot have one of that name are left out before their
+    entities are parsed. Some others remain, so the caller still has to pick its events.
+    """
+    events = message_events_sql()
+    if custom_event:
+        events = f"filter({events}, e -> {may_hold_word_sql('e.params.ue_pr', custom_event)})"
+    return check_events(with_collector_time(messages), events, "body", registry, etl_time)
 
 
 def is_good() -> Column:
@@ -124,7 +137,7 @@ def with_visit_columns(events: DataFrame) -> DataFrame:
     """Enrichment that lifts the session, screen and operating system out of the entities."""
     sources = {
         "client_session_id": ("contexts", "org.example.tracker/client_session", "sessionId"),
-        "screen_name": ("custom_events", "org.example.tracker/screen_view", "name"),
+        "screen_name": ("custom_events", f"org.example.tracker/{SCREEN_VIEW}", "name"),
         "os_type": ("contexts", "org.example.tracker/mobile_context", "osType"),
     }
     return events.withColumns({name: F.expr(first_field_sql(*at)) for name, at in sources.items()})

@@ -22,7 +22,7 @@ from clickweir.analytics.sessions import VISIT_GAP, cut_visits
 from clickweir.analytics.views import VIEW_ORDER, screen_moves
 from clickweir.functions.text import is_filled
 from clickweir.functions.times import micros
-from clickweir.operators.enrich import check_messages, is_good, with_visit_columns
+from clickweir.operators.enrich import SCREEN_VIEW, check_messages, is_good, with_visit_columns
 from clickweir.operators.merges import device_versions, latest_device_facts
 from clickweir.sources.registry import Registry
 from clickweir.sources.scratch import materialized
@@ -49,7 +49,7 @@ def start_page_flow(
     The state store keeps one time per session, that of its first message, and reports it whenever the
     session goes on. A micro-batch reads the history only back to the earliest of those.
     """
-    good = check_messages(messages, registry).where(is_good())
+    good = check_messages(messages, registry, custom_event=SCREEN_VIEW).where(is_good())
     arrival = "unix_micros(enqueued_time) AS micros"
     views = with_visit_columns(good).selectExpr("client_session_id AS session_id", *VIEW_ORDER, arrival).dropna()
     # Both sides of the union read this one shuffle, so messages are parsed once. With every column in its

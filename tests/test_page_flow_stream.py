@@ -2,11 +2,12 @@
 
 import pytest
 
+from clickweir.operators.enrich import SCREEN_VIEW, check_messages
 from clickweir.sources.tables import stream_table
 from clickweir.streaming.activity import start_page_flow
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.measuring import rows_read_by
-from tests.samples import body, entity, event, message, write_table
+from tests.samples import body, entity, event, message, messages, write_table
 
 SESSION, SCREEN = (f"org.example.tracker/{name}/jsonschema/1-0-0" for name in ("client_session", "screen_view"))
 REGISTRY = {f"iglu:{SESSION}": {}, f"iglu:{SCREEN}": {}}
@@ -44,3 +45,19 @@ def test_incomplete_and_repeated_views_make_no_moves(moves_after):
     assert moves_after([]) == []
     assert moves_after([*unreadable, *incomplete, whole, whole]) == [("a", "", 1)]
     assert moves_after([whole, message(6, body(view("late", 2)), "2024-02-05")]) == [("a", "late", 1), ("late", "", 1)]
+
+
+def test_events_that_cannot_be_views_are_not_checked(spark):
+    other = event("other", custom=entity("com.shop/cart/jsonschema/1-0-0"))
+    log = messages(spark, [body(event("plain"), other, view("a", 1)), body(other), None])
+    checked = check_messages(log, REGISTRY, custom_event=SCREEN_VIEW)
+    assert_rows(checked.select("message_offset", "event_index"), [(0, 2)])
+
+
+def test_a_view_counts_however_its_json_is_escaped(moves_after):
+    inner, outer = view("inner", 2), view("outer", 4)
+    inner["ue_pr"] = inner["ue_pr"].replace("/screen_view", r"\/screen\u005fview")
+    mention = event("e", [entity(SESSION, sessionId="s")], entity(SESSION, name="screen_view"), dtm="3")
+    bodies = [body(view("a", 1), inner, mention), body(outer).replace(b"screen_view", rb"\u0073creen_view")]
+    log = [message(offset, content) for offset, content in enumerate(bodies)]
+    assert moves_after(log) == [("a", "inner", 1), ("inner", "outer", 1)]
